@@ -1,0 +1,91 @@
+"""Growing one small station's forest inside a task.
+
+A Spark ML fit is a dozen cluster-wide jobs, which suits one large model but not thousands of small
+ones. This grows the same kind of model in milliseconds: bootstrapped rows, a random third of the
+features per node, and the best of up to 31 thresholds per feature.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from stationcast.models.forest import ROOT, Forest
+from stationcast.schema import FEATURES
+
+_BINS = 32
+
+# A split must lower the squared error by more than rounding does.
+_LEAST_GAIN = 1e-9
+
+
+def grow_forest(
+    inputs: np.ndarray, labels: np.ndarray, num_trees: int, max_depth: int, seed: int
+) -> Forest:
+    """Fit `labels` on the `FEATURES` columns of `inputs`, one level of all trees at a time."""
+    random = np.random.default_rng(seed)
+    thresholds = np.array([_thresholds(column) for column in inputs.T])
+    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(thresholds, inputs.T)])
+    is_constant = np.isinf(thresholds[:, 0])
+
+    # Every tree draws its own rows. `place` is the node of this level that each draw is in.
+    draws = random.integers(len(labels), size=num_trees * len(labels))
+    place = np.repeat(np.arange(num_trees), len(labels))
+    tree_no, node_no = np.arange(num_trees), np.full(num_trees, ROOT)
+    nodes = []
+    for depth in range(max_depth + 1):
+        rows = np.bincount(place)
+        mean = np.bincount(place, labels[draws]) / rows
+        deviation = labels[draws] - mean[place]
+        variance = np.bincount(place, deviation**2) / rows
+
+        order = np.argsort(random.random((len(rows), len(FEATURES))) + is_constant)
+        tried = order[:, : math.ceil(len(FEATURES) / 3) if depth < max_depth else 0]
+        slot, last_bin = _best_splits(bins, draws, place, deviation, tried)
+        splits = slot >= 0
+
+        feature = np.where(splits, np.array(FEATURES, dtype=object)[slot], None)
+        threshold = np.where(splits, thresholds[slot, last_bin], None)
+        fields = (tree_no, node_no, feature, threshold, rows, mean, variance)
+        nodes += zip(*(field.tolist() for field in fields))
+        if not splits.any():
+            break
+
+        draws, place = draws[splits[place]], place[splits[place]]
+        goes_right = bins[draws, slot[place]] > last_bin[place]
+        place = 2 * (np.cumsum(splits) - 1)[place] + goes_right
+        tree_no = np.repeat(tree_no[splits], 2)
+        node_no = (2 * node_no[splits, None] + [0, 1]).ravel()
+    return Forest.from_nodes(nodes)
+
+
+def _thresholds(column: np.ndarray) -> np.ndarray:
+    """Midpoints between neighbouring values, thinned to quantiles and padded with infinity."""
+    values, counts = np.unique(column, return_counts=True)
+    midpoints = values[:-1] / 2 + values[1:] / 2
+    if len(values) > _BINS:
+        at_quantile = np.searchsorted(np.cumsum(counts), np.arange(1, _BINS) * len(column) / _BINS)
+        midpoints = np.unique(midpoints.take(at_quantile, mode="clip"))
+    return np.concatenate([midpoints, np.full(_BINS - len(midpoints), np.inf)])
+
+
+def _best_splits(
+    bins: np.ndarray, draws: np.ndarray, place: np.ndarray, deviation: np.ndarray, tried: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node: the best of its `tried` feature slots, or -1, and the last bin that goes left."""
+    nodes = len(tried)
+    best_gain, best_slot = np.full(nodes, _LEAST_GAIN), np.full(nodes, -1)
+    best_bin = np.zeros(nodes, dtype=int)
+    for slot in tried.T:
+        cell = place * _BINS + bins[draws, slot[place]]
+        left_rows = np.bincount(cell, None, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1)
+        left_sum = np.bincount(cell, deviation, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1)
+        rows = left_rows[:, -1:]
+        balance = left_rows * (rows - left_rows) / rows
+        gains = np.divide(left_sum**2, balance, out=np.zeros_like(left_sum), where=balance > 0)
+        better = gains.max(axis=1) > best_gain
+        best_gain[better] = gains.max(axis=1)[better]
+        best_slot[better] = slot[better]
+        best_bin[better] = gains.argmax(axis=1)[better]
+    return best_slot, best_bin
