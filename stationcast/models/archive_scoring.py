@@ -64,7 +64,7 @@ def estimate_missing_labels(observations: DataFrame, forest: Forest) -> DataFram
         .agg(F.count("*").alias("labelled_rows"), F.avg(residual()).alias("correction"))
     )
     gaps = usable.where(~labelled).select("obs_id", "station_id", *FEATURES)
-    return forest.transform(lookup_join(gaps, corrections, "station_id", "left")).select(
+    return forest.transform(lookup_join(gaps, corrections, ["station_id"], "left")).select(
         "obs_id",
         "station_id",
         F.col("prediction").alias("forest_estimate"),

@@ -1,0 +1,77 @@
+"""Shrinking a large training table to weighted points, without dropping a row.
+
+Spark ML bins every feature into 32 values before it grows a tree, yet it still caches each row and
+visits it at every level. Rows in the same bins can never be parted by a split, and a split's gain
+and a leaf's mean depend only on their count and mean label. So they are summed first, in one
+aggregation. The bins bound the number of points, and the cost of the fit stops growing with the data.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stationcast.execution import cached
+from stationcast.functions.values import all_finite, quoted, step_function
+
+BINS = 32
+
+# Below this, most rows have their bins to themselves and there is little to gain.
+CONDENSE_ABOVE_ROWS = 500_000
+
+# Bins are placed from a sample, as Spark ML places its own.
+_SAMPLE_ROWS = 20_000
+
+# Each tree draws a bootstrap of points. A point with more than this share of the rows is dealt out
+# as several, so that no single draw matters more than it would among this many plain rows.
+_HEAVIEST_SHARE = 1e-5
+
+
+@contextmanager
+def weighted_points(
+    train: DataFrame, features: Sequence[str], label: str, seed: int
+) -> Iterator[DataFrame]:
+    """What to fit on: `features`, mean `label`, `weight` in rows and the `label_variance` within."""
+    rows = train.count()
+    if not rows:
+        raise ValueError("There are no rows to train on")
+    if rows <= CONDENSE_ABOVE_ROWS:
+        yield train.withColumns({"weight": F.lit(1.0), "label_variance": F.lit(0.0)})
+    else:
+        with cached(_condense(train, rows, features, label, seed)) as points:
+            yield points
+
+
+def _condense(
+    train: DataFrame, rows: int, features: Sequence[str], label: str, seed: int
+) -> DataFrame:
+    sample = train.select(*features).sample(min(_SAMPLE_ROWS / rows, 1.0), seed).toArrow()
+    binned = [_to_bin_centre(name, sample[name].to_numpy()).alias(name) for name in features]
+    checked_label = F.when(all_finite(features), F.col(quoted(label))).otherwise(
+        F.raise_error("A training row has a feature that is not finite")
+    )
+    cells = train.groupBy(*binned).agg(
+        F.count("*").alias("rows"),
+        F.avg(checked_label).alias(label),
+        F.var_pop(quoted(label)).alias("label_variance"),
+    )
+    parts = F.ceil(F.col("rows") / math.ceil(rows * _HEAVIEST_SHARE)).cast("int")
+    weights = F.explode(F.array_repeat(F.col("rows") / parts, parts))
+    return cells.sortWithinPartitions(*features).withColumn("weight", weights).drop("rows")
+
+
+def _to_bin_centre(name: str, sample: np.ndarray) -> Column:
+    """Move a feature to the nearest of at most `BINS` typical values.
+
+    Spark ML splits halfway between two values, which is just where these bins meet. The fitted
+    trees therefore apply to the raw features as they are.
+    """
+    centres = np.unique(sample)
+    if len(centres) > BINS:
+        centres = np.unique(np.quantile(sample, (np.arange(BINS) + 0.5) / BINS, method="nearest"))
+    return step_function(name, centres[:-1] / 2 + centres[1:] / 2, centres)

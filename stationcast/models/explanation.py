@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.values import all_finite
-from stationcast.models.forest import ROOT, Forest, Node, Tree
+from stationcast.functions.values import all_finite, constant
+from stationcast.models.forest import ROOT, Forest, Node
 from stationcast.operators.requests import type_requests
 from stationcast.schema import FEATURES
 
@@ -22,11 +22,7 @@ def explain_estimates(requests: DataFrame, forest: Forest) -> DataFrame:
     Each step from root to leaf credits its change of the mean to the feature it tested. The path is
     fixed by the leaf, so the credits are worked out once per leaf and only looked up per request.
     """
-    trees = {tree[ROOT].tree_no: tree for tree in forest.trees}
-    facts = [
-        {"mean": leaf.node_mean, **_path_credits(trees[leaf.tree_no], leaf)}
-        for leaf in forest.leaves()
-    ]
+    facts = [{"mean": leaf.node_mean, **_credits(forest.path_to(leaf))} for leaf in forest.leaves()]
     fields = ", ".join(f"{name} double" for name in ("mean", *FEATURES))
     base = sum(tree[ROOT].node_mean for tree in forest.trees) / len(forest.trees)
     return _with_leaves(requests, forest, facts, fields).select(
@@ -61,22 +57,18 @@ def estimate_uncertainty(requests: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _path_credits(tree: Tree, leaf: Node) -> dict[str, float]:
-    credits = dict.fromkeys(FEATURES, 0.0)
-    node = leaf
-    while node.node_no != ROOT:
-        parent = tree[node.node_no // 2]
-        credits[parent.feature] += node.node_mean - parent.node_mean
-        node = parent
-    return credits
+def _credits(path: Sequence[Node]) -> dict[str, float]:
+    by_feature = dict.fromkeys(FEATURES, 0.0)
+    for parent, child in itertools.pairwise(path):
+        by_feature[parent.feature] += child.node_mean - parent.node_mean
+    return by_feature
 
 
 def _with_leaves(
     requests: DataFrame, forest: Forest, facts: Sequence[Mapping], fields: str
 ) -> DataFrame:
     """The usable requests with `leaves`: for each tree, the `facts` of the leaf reached."""
-    # Spark folds this into one constant array, where a literal per value would take seconds.
-    table = F.from_json(F.lit(json.dumps(facts)), f"array<struct<{fields}>>")
+    table = constant(facts, f"array<struct<{fields}>>")
     leaves = F.transform(forest.leaf_indexes(), lambda index: table[index])
     usable = type_requests(requests.where(all_finite(FEATURES)))
     return usable.select("request_id", leaves.alias("leaves"))

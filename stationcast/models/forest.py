@@ -62,6 +62,11 @@ class Forest:
         """All leaves, in the order of `nodes`."""
         return [node for node in self.nodes() if node.feature is None]
 
+    def path_to(self, node: Node) -> list[Node]:
+        """The nodes from the root of its tree down to `node`."""
+        tree = next(tree for tree in self.trees if tree[ROOT].tree_no == node.tree_no)
+        return [tree[node.node_no >> up] for up in reversed(range(node.node_no.bit_length()))]
+
     def estimate(self) -> Column:
         """The mean over the trees of the leaf reached. The feature columns must be finite."""
         trees = (_descend(tree, lambda leaf: double_sql(leaf.node_mean)) for tree in self.trees)
@@ -92,16 +97,6 @@ class Forest:
         total = sum(shares.values())
         return {feature: share / total if total else 0.0 for feature, share in shares.items()}
 
-    def cut_to(self, num_trees: int, max_depth: int) -> Forest:
-        """The first trees, with every node at `max_depth` made a leaf."""
-        last_level = range(2**max_depth, 2 ** (max_depth + 1))
-        return Forest.from_nodes(
-            node._replace(feature=None, threshold=None) if node.node_no in last_level else node
-            for tree in self.trees[:num_trees]
-            for node in tree.values()
-            if node.node_no < last_level.stop
-        )
-
 
 def _descend(tree: Tree, leaf_sql: Callable[[Node], str], node_no: int = ROOT) -> str:
     """A tree as nested `if`s. One string is far cheaper to build than hundreds of Columns."""

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stationcast.execution import run_concurrently
 from stationcast.models.registry import ModelRegistry
-from stationcast.models.training import STANDARD_FOREST, ForestSettings, to_forest, train_forest
+from stationcast.models.training import STANDARD_FOREST, ForestSettings, train_servable_forest
 from stationcast.models.validation import model_rmse
 
 
@@ -32,15 +30,11 @@ def challenge_incumbent(
     incumbent = registry.serving()
     if incumbent is None:
         raise LookupError(f"No model is in service in {registry.path}")
-    fitted, incumbent_rmse = run_concurrently(
-        registry.spark,
-        [partial(train_forest, train, **settings._asdict()), partial(model_rmse, incumbent, test)],
-    )
+    incumbent_rmse = model_rmse(incumbent, test)
     if incumbent_rmse is None:
         raise ValueError("There are no held-out rows to compare the models on")
-    forest, candidate_rmse = run_concurrently(
-        registry.spark, [partial(to_forest, fitted), partial(model_rmse, fitted, test)]
-    )
+    forest = train_servable_forest(train, settings)
+    candidate_rmse = model_rmse(forest, test)
     candidate = registry.save(forest, settings._asdict(), candidate_rmse)
     promoted = candidate_rmse < incumbent_rmse
     if promoted:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationcast.execution import materialize, task_count
 from stationcast.functions.metrics import squared
-from stationcast.functions.values import all_finite, double_sql
+from stationcast.functions.values import all_finite, step_function
 from stationcast.models.forest import Forest
 from stationcast.models.training import complete_rows
 from stationcast.schema import FEATURES, FILL_DEFAULTS, LABEL, REQUEST_DOMAINS
@@ -114,19 +114,11 @@ def what_if(cells: DataFrame, forest: Forest, scenarios: Scenarios) -> DataFrame
 
 def _cells(rows: DataFrame, forest: Forest) -> DataFrame:
     """Sum the rows by cell, each feature raised to the top of its interval."""
-    tops = [F.expr(_search(name, _interval_tops(forest, name))).alias(name) for name in FEATURES]
+    intervals = {name: _interval_tops(forest, name) for name in FEATURES}
+    tops = [step_function(name, ends[:-1], ends).alias(name) for name, ends in intervals.items()]
     sums = (F.count("*"), F.sum(LABEL), F.sum(squared(LABEL)))
     return rows.groupBy(*tops).agg(*(total.alias(name) for total, name in zip(sums, _CELL_SUMS)))
 
 
 def _interval_tops(forest: Forest, feature: str) -> list[float]:
     return sorted({*forest.thresholds(feature), math.inf})
-
-
-def _search(feature: str, tops: Sequence[float]) -> str:
-    """A binary search, in SQL, for the least of `tops` that is at or above the value."""
-    if len(tops) == 1:
-        return double_sql(tops[0])
-    lower, upper = tops[: len(tops) // 2], tops[len(tops) // 2 :]
-    branches = f"{_search(feature, lower)}, {_search(feature, upper)}"
-    return f"if({feature} <= {double_sql(lower[-1])}, {branches})"

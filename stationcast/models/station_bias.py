@@ -30,7 +30,9 @@ PENALTY = 10.0
 # The system of this many days is a matrix of 32 MB.
 MAX_DIRECT_DAYS = 2000
 
-_MATRIX_CELLS_PER_TASK = 4_000_000
+# Stations are grouped so that a group's station-by-day matrix has about this many entries.
+MATRIX_CELLS_PER_TASK = 4_000_000
+
 _EFFECT_TOLERANCE = 1e-4
 _MAX_GRADIENT_STEPS = 1000
 _TERM_SCHEMA = "run_id bigint, day int, other_day int, weight double, target double"
@@ -53,15 +55,13 @@ def station_biases(
     short = [run for run in runs if run.days <= max_direct_days]
     long_ids = [run.run_id for run in runs if run.days > max_direct_days]
     largest = max((run.days * run.stations for run in short), default=1)
-    groups = math.ceil(largest / _MATRIX_CELLS_PER_TASK)
+    groups = math.ceil(largest / MATRIX_CELLS_PER_TASK)
     effects = _solve_directly(cells.where(~F.col("run_id").isin(long_ids)), groups, penalty)
     for run_id in long_ids:
         effects = effects.unionByName(_solve_by_gradients(cells, run_id, penalty))
 
-    run_day = F.struct("run_id", "day").alias("run_day")
-    day_count = sum(run.days for run in runs)
     return (
-        lookup_join(cells.select("*", run_day), effects.select(run_day, "effect"), "run_day", "inner", day_count)
+        lookup_join(cells, effects, ["run_id", "day"], lookup_rows=sum(run.days for run in runs))
         .groupBy("run_id", "station_id")
         .agg(
             F.sum("rows").alias("n"),
@@ -131,7 +131,7 @@ def _solve_by_gradients(cells: DataFrame, run_id: int, penalty: float) -> DataFr
         return typed_table(spark, records, _EFFECT_SCHEMA)
 
     def multiply(effect: np.ndarray) -> np.ndarray:
-        joined = lookup_join(run, as_table(effect).drop("run_id"), "day", lookup_rows=len(effect))
+        joined = lookup_join(run, as_table(effect), ["run_id", "day"], lookup_rows=len(effect))
         amounts = joined.withColumn("amount", F.col("rows") * F.col("effect"))
         return unexplained(amounts)["left"].to_numpy() + penalty * effect
 

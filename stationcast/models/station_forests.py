@@ -1,51 +1,40 @@
 """One forest per station: fitting them all, and scoring rows with their own station's.
 
 Stations differ in size by orders of magnitude. An ordinary one is fitted inside a task, thousands
-side by side. One with too many rows for a task is fitted across the cluster by Spark ML. Both end
-up as a row of the same model table.
+side by side. One with too many rows for a task is fitted across the cluster by Spark ML, and scored
+in shards. Both end up as a row of one model table, whose `nodes` any `Forest` can be built from.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from stationcast.execution import run_concurrently, ship_code_with_tasks
+from stationcast.execution import run_concurrently, ship_code_with_tasks, task_count
 from stationcast.functions.metrics import residual, rmse
-from stationcast.models.forest import ROOT, Forest
-from stationcast.models.task_forest import grow_forest
-from stationcast.models.training import STANDARD_FOREST, ForestSettings, to_forest, train_forest
+from stationcast.models.task_forest import grow_forest, predict
+from stationcast.models.training import STANDARD_FOREST, ForestSettings, train_servable_forest
 from stationcast.operators.joins import lookup_join
-from stationcast.schema import FEATURES, LABEL, MODEL_COLUMNS
+from stationcast.schema import FEATURES, FOREST_NODES_TYPE, LABEL, MODEL_COLUMNS
 from stationcast.sources.storage import new_folder
 from stationcast.sources.tables import typed_table, write_table
 
 # Over twenty years of hourly readings; fitting them takes a task about 150 MB.
 MAX_ROWS_PER_TASK = 200_000
 
-# A standard forest takes 15 kB, so this many make a broadcast of 30 MB.
-MAX_BROADCAST_MODELS = 2000
-
-# The nodes of all trees lie in parallel arrays. A node's right child follows its left one, and a
-# leaf is its own left child behind an infinite threshold, so `depth` steps always end on a leaf.
 MODEL_SCHEMA = (
-    "station_id bigint, train_rows bigint, train_mean double, top_feature string, depth int,"
-    " roots array<int>, slots array<int>, thresholds array<double>, left_children array<int>,"
-    " means array<double>"
+    "station_id bigint, train_rows bigint, train_mean double, top_feature string,"
+    f" nodes {FOREST_NODES_TYPE}"
 )
 
-_PREDICTION = """
-    aggregate(roots, 0D, (total, root) -> total + means[
-        aggregate(array_repeat(0, depth), root, (node, step) ->
-            left_children[node] + int(inputs[slots[node]] > thresholds[node]))
-    ]) / size(roots)
-"""
+_SHARD_KEY = ("station_id", "shard")
 
 
 def fit_station_forests(
@@ -56,43 +45,52 @@ def fit_station_forests(
     """Fit each station on all of its complete rows in `train`; one `MODEL_SCHEMA` row each."""
     spark = train.sparkSession
     rows = train.select("station_id", *MODEL_COLUMNS)
-    sizes = rows.groupBy("station_id").agg(F.count("*").alias("rows"), F.avg(LABEL).alias("mean"))
-    large = sizes.where(F.col("rows") > max_rows_per_task).collect()
+    large = _large_stations(rows, max_rows_per_task)
     is_large = F.col("station_id").isin([station.station_id for station in large])
-    arrow_schema = to_arrow_schema(StructType.fromDDL(MODEL_SCHEMA))
-
-    def fit_in_task(station: pa.Table) -> pa.Table:
-        # Sorting makes the fit independent of the order in which the shuffle delivered the rows.
-        station = station.sort_by([(name, "ascending") for name in MODEL_COLUMNS])
-        labels = station[LABEL].to_numpy()
-        inputs = np.column_stack([station[name].to_numpy() for name in FEATURES])
-        forest = grow_forest(inputs, labels, *settings)
-        record = _record(station["station_id"][0].as_py(), len(labels), labels.mean(), forest)
-        return pa.Table.from_pylist([record], arrow_schema)
 
     ship_code_with_tasks()
-    models = rows.where(~is_large).groupBy("station_id").applyInArrow(fit_in_task, MODEL_SCHEMA)
+    models = (
+        rows.where(~is_large)
+        .repartition(task_count(spark), "station_id")
+        .groupBy("station_id")
+        .applyInArrow(lambda station: _fit_in_task(station, settings), MODEL_SCHEMA)
+    )
     if not large:
         return models
 
     # Stored by station, so that each fit scans its own rows only.
     by_station = write_table(rows.where(is_large), new_folder(spark, "stations"), ["station_id"])
+    fits = [partial(_fit_on_cluster, by_station, station, settings) for station in large]
+    return models.unionByName(typed_table(spark, run_concurrently(spark, fits), MODEL_SCHEMA))
 
-    def fit_on_cluster(station: Row) -> dict:
-        own_rows = by_station.where(F.col("station_id") == station.station_id)
-        forest = to_forest(train_forest(own_rows, **settings._asdict()))
-        return _record(station.station_id, station.rows, station.mean, forest)
 
-    records = run_concurrently(spark, [partial(fit_on_cluster, station) for station in large])
-    return models.unionByName(typed_table(spark, records, MODEL_SCHEMA))
+def score_by_station(
+    models: DataFrame, rows: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
+    """Add `prediction` from a model table; rows of stations without a model are left out.
+
+    Rows and models are grouped side by side. A join would copy a whole forest onto every row.
+    """
+    spark = rows.sparkSession
+    large = _large_stations(rows, max_rows_per_task)
+    counts = [(station.station_id, math.ceil(station.rows / max_rows_per_task)) for station in large]
+    shard_counts = typed_table(spark, counts, "station_id bigint, shards int")
+    shards = F.coalesce("shards", F.lit(1))
 
+    def by_shard(df: DataFrame, shard: Column) -> GroupedData:
+        counted = lookup_join(df, shard_counts, ["station_id"], "left", len(counts))
+        sharded = counted.select(*df.columns, shard.alias("shard"))
+        return sharded.repartition(task_count(spark), *_SHARD_KEY).groupBy(*_SHARD_KEY)
 
-def score_by_station(models: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add `prediction` from a stored model table; rows of stations without a model are left out."""
-    joined = lookup_join(rows, models, "station_id", "inner", models.count(), MAX_BROADCAST_MODELS)
-    inputs = F.array(*(F.col(name).cast("double") for name in FEATURES))
-    return joined.withColumn("inputs", inputs).select(
-        *rows.columns, F.expr(_PREDICTION).alias("prediction")
+    ship_code_with_tasks()
+    dealt_rows = by_shard(rows, F.pmod(F.hash(*rows.columns), shards))
+    copied_models = by_shard(
+        models.select("station_id", "nodes"), F.explode(F.sequence(F.lit(0), shards - 1))
+    )
+    schema = StructType([*rows.schema, StructField("prediction", DoubleType())])
+    arrow_schema = to_arrow_schema(schema)
+    return dealt_rows.cogroup(copied_models).applyInArrow(
+        lambda shard, model: _score_in_task(shard, model, arrow_schema), schema
     )
 
 
@@ -110,22 +108,43 @@ def station_errors(models: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def _record(station_id: int, train_rows: int, train_mean: float, forest: Forest) -> dict:
-    nodes = forest.nodes()
-    index = {(node.tree_no, node.node_no): position for position, node in enumerate(nodes)}
+def _large_stations(rows: DataFrame, max_rows: int) -> list[Row]:
+    """The stations with more `rows` than a task takes: those where many loggers share one id."""
+    sizes = rows.groupBy("station_id").agg(F.count("*").alias("rows"))
+    return sizes.where(F.col("rows") > max_rows).collect()
+
+
+def _fit_in_task(station: pa.Table, settings: ForestSettings) -> pa.Table:
+    # Sorting makes the fit independent of the order in which the shuffle delivered the rows.
+    station = station.sort_by([(name, "ascending") for name in MODEL_COLUMNS])
+    labels = station[LABEL].to_numpy()
+    nodes, top_feature = grow_forest(_inputs(station), labels, *settings)
+    return pa.table(
+        {
+            "station_id": station["station_id"][:1],
+            "train_rows": [len(labels)],
+            "train_mean": [labels.mean()],
+            "top_feature": pa.array([top_feature], pa.string()),
+            "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes),
+        }
+    )
+
+
+def _fit_on_cluster(by_station: DataFrame, station: Row, settings: ForestSettings) -> tuple:
+    own_rows = by_station.where(F.col("station_id") == station.station_id)
+    forest = train_servable_forest(own_rows, settings)
     shares = forest.importances()
-    return {
-        "station_id": station_id,
-        "train_rows": train_rows,
-        "train_mean": train_mean,
-        "top_feature": max(shares, key=shares.get) if any(shares.values()) else None,
-        "depth": max(node.node_no for node in nodes).bit_length() - 1,
-        "roots": [position for position, node in enumerate(nodes) if node.node_no == ROOT],
-        "slots": [FEATURES.index(node.feature) if node.feature else 0 for node in nodes],
-        "thresholds": [node.threshold if node.feature else np.inf for node in nodes],
-        "left_children": [
-            index.get((node.tree_no, 2 * node.node_no), position)
-            for position, node in enumerate(nodes)
-        ],
-        "means": [node.node_mean for node in nodes],
-    }
+    top_feature = max(shares, key=shares.get) if any(shares.values()) else None
+    train_mean = own_rows.agg(F.avg(LABEL)).first()[0]
+    return (station.station_id, station.rows, train_mean, top_feature, forest.nodes())
+
+
+def _score_in_task(shard: pa.Table, model: pa.Table, schema: pa.Schema) -> pa.Table:
+    if not (len(shard) and len(model)):
+        return schema.empty_table()
+    predictions = pa.array(predict(model["nodes"][0].values, _inputs(shard)))
+    return shard.drop_columns("shard").append_column("prediction", predictions).cast(schema)
+
+
+def _inputs(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in FEATURES])

@@ -1,4 +1,4 @@
-"""Growing one small station's forest inside a task.
+"""Growing and applying one small station's forest inside a task.
 
 A Spark ML fit is a dozen cluster-wide jobs, which suits one large model but not thousands of small
 ones. This grows the same kind of model in milliseconds: bootstrapped rows, a random third of the
@@ -10,11 +10,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from stationcast.models.forest import ROOT, Forest
+from stationcast.models.condensing import BINS
+from stationcast.models.forest import ROOT, Node
 from stationcast.schema import FEATURES
 
-_BINS = 32
+_FEATURES_PER_NODE = math.ceil(len(FEATURES) / 3)
 
 # A split must lower the squared error by more than rounding does.
 _LEAST_GAIN = 1e-9
@@ -22,70 +25,98 @@ _LEAST_GAIN = 1e-9
 
 def grow_forest(
     inputs: np.ndarray, labels: np.ndarray, num_trees: int, max_depth: int, seed: int
-) -> Forest:
-    """Fit `labels` on the `FEATURES` columns of `inputs`, one level of all trees at a time."""
+) -> tuple[pa.StructArray, str | None]:
+    """Fit `labels` on the `FEATURES` columns of `inputs`, one level of all trees at a time.
+
+    Returns the nodes, with the fields of `Node`, and the most important feature if any tree splits.
+    """
     random = np.random.default_rng(seed)
     thresholds = np.array([_thresholds(column) for column in inputs.T])
     bins = np.column_stack([np.searchsorted(*pair) for pair in zip(thresholds, inputs.T)])
-    is_constant = np.isinf(thresholds[:, 0])
 
-    # Every tree draws its own rows. `place` is the node of this level that each draw is in.
-    draws = random.integers(len(labels), size=num_trees * len(labels))
-    place = np.repeat(np.arange(num_trees), len(labels))
+    # One entry per tree and row that it drew; `place` is the node of this level that it is in.
+    drawn = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), num_trees)
+    place, row = np.nonzero(drawn)
+    weight = drawn[place, row].astype(float)
     tree_no, node_no = np.arange(num_trees), np.full(num_trees, ROOT)
-    nodes = []
+    gains = np.zeros((num_trees, len(FEATURES)))
+    levels = []
     for depth in range(max_depth + 1):
-        rows = np.bincount(place)
-        mean = np.bincount(place, labels[draws]) / rows
-        deviation = labels[draws] - mean[place]
-        variance = np.bincount(place, deviation**2) / rows
-
-        order = np.argsort(random.random((len(rows), len(FEATURES))) + is_constant)
-        tried = order[:, : math.ceil(len(FEATURES) / 3) if depth < max_depth else 0]
-        slot, last_bin = _best_splits(bins, draws, place, deviation, tried)
-        splits = slot >= 0
+        rows = np.bincount(place, weight)
+        mean = np.bincount(place, weight * labels[row]) / rows
+        deviation = labels[row] - mean[place]
+        variance = np.bincount(place, weight * deviation**2) / rows
+
+        # Features that are constant at this station come last, and the last level tries none.
+        shuffled = np.argsort(random.random((len(rows), len(FEATURES))) + np.isinf(thresholds[:, 0]))
+        gain, slot, last_bin = np.zeros(len(rows)), np.full(len(rows), -1), np.zeros(len(rows), int)
+        for tried in shuffled.T[: _FEATURES_PER_NODE if depth < max_depth else 0]:
+            by_bin = _gain_by_bin(place, bins[row, tried[place]], weight, deviation, rows)
+            better = by_bin.max(axis=1) > np.maximum(gain, _LEAST_GAIN)
+            gain[better], slot[better] = by_bin[better].max(axis=1), tried[better]
+            last_bin[better] = by_bin[better].argmax(axis=1)
+        levels.append((tree_no, node_no, slot, thresholds[slot, last_bin], rows, mean, variance))
+        np.add.at(gains, (tree_no, slot), gain)
 
-        feature = np.where(splits, np.array(FEATURES, dtype=object)[slot], None)
-        threshold = np.where(splits, thresholds[slot, last_bin], None)
-        fields = (tree_no, node_no, feature, threshold, rows, mean, variance)
-        nodes += zip(*(field.tolist() for field in fields))
+        splits = slot >= 0
         if not splits.any():
             break
-
-        draws, place = draws[splits[place]], place[splits[place]]
-        goes_right = bins[draws, slot[place]] > last_bin[place]
-        place = 2 * (np.cumsum(splits) - 1)[place] + goes_right
+        goes_on = splits[place]
+        place, row, weight = place[goes_on], row[goes_on], weight[goes_on]
+        place = 2 * (np.cumsum(splits) - 1)[place] + (bins[row, slot[place]] > last_bin[place])
         tree_no = np.repeat(tree_no[splits], 2)
         node_no = (2 * node_no[splits, None] + [0, 1]).ravel()
-    return Forest.from_nodes(nodes)
+    return _as_nodes(levels), _top_feature(gains)
+
+
+def predict(nodes: pa.StructArray, inputs: np.ndarray) -> np.ndarray:
+    """The forest's estimate for each row of `inputs`."""
+    tree_no, node_no = nodes.field("tree_no").to_numpy(), nodes.field("node_no").to_numpy()
+    # Level by level, the roots come first and then the children of each split, in pairs.
+    nodes = nodes.take(np.lexsort((node_no, tree_no, np.frexp(node_no)[1])))
+    slot = pc.index_in(nodes.field("feature"), pa.array(FEATURES)).fill_null(-1).to_numpy()
+    threshold = nodes.field("threshold").fill_null(np.inf).to_numpy()
+    trees = np.count_nonzero(node_no == ROOT)
+    left = np.where(slot >= 0, trees + 2 * (np.cumsum(slot >= 0) - 1), np.arange(len(slot)))
+
+    at = np.tile(np.arange(trees), (len(inputs), 1))
+    while (slot[at] >= 0).any():
+        at = left[at] + (np.take_along_axis(inputs, slot[at], axis=1) > threshold[at])
+    return nodes.field("node_mean").to_numpy()[at].mean(axis=1)
 
 
 def _thresholds(column: np.ndarray) -> np.ndarray:
     """Midpoints between neighbouring values, thinned to quantiles and padded with infinity."""
     values, counts = np.unique(column, return_counts=True)
     midpoints = values[:-1] / 2 + values[1:] / 2
-    if len(values) > _BINS:
-        at_quantile = np.searchsorted(np.cumsum(counts), np.arange(1, _BINS) * len(column) / _BINS)
+    if len(values) > BINS:
+        at_quantile = np.searchsorted(np.cumsum(counts), np.arange(1, BINS) * len(column) / BINS)
         midpoints = np.unique(midpoints.take(at_quantile, mode="clip"))
-    return np.concatenate([midpoints, np.full(_BINS - len(midpoints), np.inf)])
-
-
-def _best_splits(
-    bins: np.ndarray, draws: np.ndarray, place: np.ndarray, deviation: np.ndarray, tried: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node: the best of its `tried` feature slots, or -1, and the last bin that goes left."""
-    nodes = len(tried)
-    best_gain, best_slot = np.full(nodes, _LEAST_GAIN), np.full(nodes, -1)
-    best_bin = np.zeros(nodes, dtype=int)
-    for slot in tried.T:
-        cell = place * _BINS + bins[draws, slot[place]]
-        left_rows = np.bincount(cell, None, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1)
-        left_sum = np.bincount(cell, deviation, nodes * _BINS).reshape(nodes, _BINS).cumsum(axis=1)
-        rows = left_rows[:, -1:]
-        balance = left_rows * (rows - left_rows) / rows
-        gains = np.divide(left_sum**2, balance, out=np.zeros_like(left_sum), where=balance > 0)
-        better = gains.max(axis=1) > best_gain
-        best_gain[better] = gains.max(axis=1)[better]
-        best_slot[better] = slot[better]
-        best_bin[better] = gains.argmax(axis=1)[better]
-    return best_slot, best_bin
+    return np.concatenate([midpoints, np.full(BINS - len(midpoints), np.inf)])
+
+
+def _gain_by_bin(
+    place: np.ndarray, bins: np.ndarray, weight: np.ndarray, deviation: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """Per node and bin: how much the squared error falls if the bins up to that one go left."""
+    left_rows, left_sum = (
+        np.bincount(place * BINS + bins, amount, len(rows) * BINS).reshape(-1, BINS).cumsum(axis=1)
+        for amount in (weight, weight * deviation)
+    )
+    balance = left_rows * (1 - left_rows / rows[:, None])
+    return np.divide(left_sum**2, balance, out=np.zeros_like(left_sum), where=balance > 0)
+
+
+def _as_nodes(levels: list[tuple[np.ndarray, ...]]) -> pa.StructArray:
+    tree_no, node_no, slot, threshold, rows, mean, variance = map(np.concatenate, zip(*levels))
+    feature = pa.array(FEATURES).take(pa.array(slot, mask=slot < 0))
+    threshold = pa.array(threshold, mask=slot < 0)
+    numbers = (tree_no.astype(np.int32), node_no.astype(np.int32))
+    fields = [*numbers, feature, threshold, rows.astype(np.int64), mean, variance]
+    return pa.StructArray.from_arrays(fields, Node._fields)
+
+
+def _top_feature(gains: np.ndarray) -> str | None:
+    splitting = gains[gains.any(axis=1)]
+    shares = (splitting / splitting.sum(axis=1, keepdims=True)).sum(axis=0)
+    return FEATURES[shares.argmax()] if shares.any() else None

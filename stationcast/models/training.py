@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationcast.execution import cached, spread
 from stationcast.functions.values import all_finite
+from stationcast.models.condensing import BINS, weighted_points
 from stationcast.models.forest import ROOT, Forest, Node
 from stationcast.operators.sampling import is_held_out
 from stationcast.schema import FEATURES, LABEL, MODEL_COLUMNS, SEED
@@ -71,10 +73,17 @@ def train_forest(
 ) -> PipelineModel:
     """Fit a random forest. An empty table or a value that is not finite is an error.
 
-    The fit reads `train` three times, so cache it if it is costly to compute.
+    The fit reads `train` several times, so cache it if it is costly to compute.
     """
-    forest = RandomForestRegressor(labelCol=label, numTrees=num_trees, maxDepth=max_depth, seed=seed)
-    return Pipeline(stages=[_assembler(features), forest]).fit(train)
+    with weighted_points(train, features, label, seed) as points:
+        return _fit(_forest(ForestSettings(num_trees, max_depth, seed)), points, features, label)
+
+
+def train_servable_forest(train: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> Forest:
+    """`train_forest` for temperature, as a `Forest` with the statistics of every node."""
+    with weighted_points(train, FEATURES, LABEL, settings.seed) as points:
+        forest = to_forest(_fit(_forest(settings), points, FEATURES, LABEL))
+        return _add_variance_within_points(forest, points)
 
 
 def train_boosted_trees(
@@ -82,10 +91,9 @@ def train_boosted_trees(
 ) -> PipelineModel:
     """Fit gradient-boosted trees of temperature under squared loss."""
     enable_checkpoints(train.sparkSession)
-    trees = GBTRegressor(
-        labelCol=LABEL, maxIter=iterations, maxDepth=max_depth, lossType="squared", seed=seed
-    )
-    return Pipeline(stages=[_assembler(FEATURES), trees]).fit(train)
+    trees = GBTRegressor(maxIter=iterations, maxDepth=max_depth, lossType="squared", seed=seed)
+    with weighted_points(train, FEATURES, LABEL, seed) as points:
+        return _fit(trees, points, FEATURES, LABEL)
 
 
 def score_table(model: Model, df: DataFrame) -> DataFrame:
@@ -100,10 +108,9 @@ def train_and_score(
 
     The split is a hash of `keys`, so the scored rows stay right after the cache is released.
     """
-    examples = mark_held_out(complete_rows(observations), keys)
-    with cached(examples.select(*MODEL_COLUMNS, "held_out")) as split:
+    with cached(mark_held_out(complete_rows(observations), keys)) as split:
         model = train_forest(split.where("NOT held_out"), **settings._asdict())
-    return model, score_table(model, examples.where("held_out").drop("held_out"))
+    return model, score_table(model, split.where("held_out").drop("held_out"))
 
 
 def feature_importances(model: PipelineModel | Forest) -> DataFrame:
@@ -150,5 +157,42 @@ def to_forest(model: PipelineModel) -> Forest:
     return Forest.from_nodes(nodes)
 
 
+def _add_variance_within_points(forest: Forest, points: DataFrame) -> Forest:
+    """Spark ML sees only each point's mean label, so its node variances lack the part within."""
+    if points.where("label_variance > 0").isEmpty():
+        return forest
+    reached = points.select("weight", "label_variance", forest.leaf_indexes().alias("leaves"))
+    per_leaf = (
+        reached.withColumn("leaf", F.explode_outer("leaves"))
+        .groupBy("leaf")
+        .agg(F.sum("weight"), F.expr("sum(weight * label_variance)"))
+    )
+    leaves = forest.leaves()
+    weights, squares = defaultdict(float), defaultdict(float)
+    for index, leaf_weight, leaf_squares in per_leaf.collect():
+        for node in forest.path_to(leaves[index]):
+            weights[node] += leaf_weight
+            squares[node] += leaf_squares
+    return Forest.from_nodes(
+        node._replace(node_variance=node.node_variance + squares[node] / weights[node])
+        for node in forest.nodes()
+    )
+
+
+def _forest(settings: ForestSettings) -> RandomForestRegressor:
+    num_trees, max_depth, seed = settings
+    return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed)
+
+
+def _fit(
+    trees: RandomForestRegressor | GBTRegressor,
+    points: DataFrame,
+    features: Sequence[str],
+    label: str,
+) -> PipelineModel:
+    trees.setParams(labelCol=label, weightCol="weight", maxBins=BINS)
+    return Pipeline(stages=[_assembler(features), trees]).fit(points)
+
+
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")

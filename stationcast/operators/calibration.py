@@ -26,9 +26,8 @@ def decile_calibration(scores: DataFrame) -> DataFrame:
     rows. Rows are ranked, by `example_id`, only for the values that straddle two deciles.
     """
     rows = with_residuals(scores).select("run_id", "example_id", "prediction", LABEL)
-    counted = rows.groupBy("run_id", "prediction").agg(
-        F.count("*").alias("n"), F.sum(LABEL).alias("actual_sum")
-    )
+    value = ["run_id", "prediction"]
+    counted = rows.groupBy(*value).agg(F.count("*").alias("n"), F.sum(LABEL).alias("actual_sum"))
     values = with_running_totals(counted, ["run_id"], ["prediction"], ["n"])
     values = values.withColumn("rows_before", F.col("n_so_far") - F.col("n"))
 
@@ -38,8 +37,8 @@ def decile_calibration(scores: DataFrame) -> DataFrame:
 
     straddles = decile_at(F.lit(1)) != decile_at(F.col("n"))
     whole = values.where(~straddles).withColumn("decile", decile_at(F.lit(1)))
-    ties = _rows_of_values(rows, values.where(straddles))
-    split = with_row_numbers(ties, ["run_id", "prediction"], ["example_id"], "place").withColumns(
+    ties = lookup_join(rows, values.where(straddles).select(*value, "rows_before", "n_total"), value)
+    split = with_row_numbers(ties, value, ["example_id"], "place").withColumns(
         {"decile": decile_at(F.col("place")), "n": F.lit(1), "actual_sum": F.col(LABEL)}
     )
 
@@ -58,12 +57,6 @@ def decile_calibration(scores: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of_values(rows: DataFrame, values: DataFrame) -> DataFrame:
-    key = F.struct("run_id", "prediction").alias("value")
-    lookup = values.select(key, "rows_before", "n_total")
-    return lookup_join(rows.select("*", key), lookup, "value").drop("value")
-
-
 def interval_coverage(scores: DataFrame, levels: Sequence[int] = (80, 90, 95)) -> DataFrame:
     """Per run and level: a split-conformal error margin, and the share of fresh rows within it.
 

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from stationcast.execution import materialize
 from stationcast.functions.clock import calendar_features
-from stationcast.functions.values import all_measured, is_measured, measured_or_null
+from stationcast.functions.values import all_measured, double_sql, is_measured, measured_or_null
 from stationcast.operators.hourly import current_per_hour
 from stationcast.operators.joins import lookup_join
 from stationcast.operators.ranking import with_running_totals
 from stationcast.schema import MEASUREMENTS, MODEL_COLUMNS
 
+# Ranks are then within 0.02% with 99% confidence, and exact for fewer values than this.
+_SKETCH_SIZE = 16_000
+
+# Sketches are merged in two steps, so that no task has to take in one from every input split.
+_MERGE_GROUPS = 1024
+
 
 def temperature_normals(observations: DataFrame) -> DataFrame:
     """Per station, month and hour of the day: the usual and the extreme temperatures.
@@ -29,30 +35,43 @@ def temperature_normals(observations: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n"),
             F.avg("temperature").alias("mean_temperature"),
-            F.median("temperature").alias("median_temperature"),
+            _median(F.sort_array(F.collect_list("temperature"))).alias("median_temperature"),
             F.min("temperature").alias("min_temperature"),
             F.max("temperature").alias("max_temperature"),
         )
     )
 
 
-def measurement_percentiles(observations: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Percentiles 1 to 99 of each measurement, to within `1 / accuracy` in rank, in one pass."""
-    shares = F.expr(f"array({', '.join(f'{pct / 100}D' for pct in range(1, 100))})")
+def _median(ascending: Column) -> Column:
+    """The middle of a short sorted array. Spark's `median` builds a hash map for every group."""
+    size = F.size(ascending)
+    return ascending[F.shiftright(size - 1, 1)] / 2 + ascending[F.shiftright(size, 1)] / 2
 
-    def profile(name: str) -> Column:
-        value = measured_or_null(name)
-        return F.struct(
+
+def measurement_percentiles(observations: DataFrame) -> DataFrame:
+    """Percentiles 1 to 99 of each measurement's measured values, from KLL sketches in one pass."""
+    sketches = [
+        F.struct(
             F.lit(name).alias("measurement"),
-            F.percentile_approx(value, shares, accuracy).alias("cuts"),
-            F.count(value).alias("n"),
+            F.kll_sketch_agg_double(measured_or_null(name), _SKETCH_SIZE).alias("sketch"),
+            F.count(measured_or_null(name)).alias("n"),
         )
-
-    profiles = observations.agg(F.array(*map(profile, MEASUREMENTS)).alias("profiles"))
-    cuts = profiles.select(F.inline("profiles")).select(
-        "measurement", F.posexplode("cuts").alias("pct", "cut_value"), "n"
+        for name in MEASUREMENTS
+    ]
+    partly_merged = (
+        observations.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+    )
+    merged = (
+        partly_merged.where("n > 0")
+        .groupBy("measurement")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"), F.sum("n").alias("n"))
     )
-    return cuts.withColumn("pct", F.col("pct") + 1)
+    shares = F.expr(f"array({', '.join(double_sql(pct / 100) for pct in range(1, 100))})")
+    cuts = F.posexplode(F.kll_sketch_get_quantile_double("sketch", shares)).alias("pct", "cut_value")
+    return merged.select("measurement", cuts, "n").withColumn("pct", F.col("pct") + 1)
 
 
 def correlations(observations: DataFrame, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
@@ -76,7 +95,7 @@ def correlations(observations: DataFrame, columns: Sequence[str] = MODEL_COLUMNS
         ranks = values.where(F.col("name") == name).selectExpr(
             f"value AS {name}", f"rank AS {name}_rank"
         )
-        rows = lookup_join(rows, ranks, name, lookup_rows=distinct_values)
+        rows = lookup_join(rows, ranks, [name], lookup_rows=distinct_values)
         rows = rows.withColumn(f"{name}_value", F.col(name) - mean)
         if distinct_values > 1:
             varying.add(name)

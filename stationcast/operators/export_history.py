@@ -42,7 +42,7 @@ def revisions(deliveries: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) -> Dat
     part in a revision have their lines parsed, each once.
     """
     pairs = materialize(_redeliveries(deliveries, fmt))
-    files = lookup_join(deliveries.select("export_id", "file_bytes"), _roles(pairs), "export_id")
+    files = lookup_join(deliveries.select("export_id", "file_bytes"), _roles(pairs), ["export_id"])
     readings = parse_exports(files, ["roles"], fmt).select(F.inline("roles"), "obs_ts", *MEASUREMENTS)
 
     # A revision holds two files at most, so one shuffle by revision serves all three groupings.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationcast.execution import evaluate_once
 from stationcast.functions.clock import calendar_features
 from stationcast.functions.parsing import parse_decimal_comma, parse_timestamp
-from stationcast.functions.values import ColumnOrName, names_where
+from stationcast.functions.values import names_where
 from stationcast.operators.columns import cast_columns, fill_defaults
 from stationcast.schema import MEASUREMENTS, MODEL_COLUMNS, OBSERVATION_SCHEMA
 from stationcast.sources.exports import READING_COLUMNS, failed_fields
@@ -25,9 +25,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     Works on batches and streams alike and drops nothing, not even copies.
     """
-    typed = {name: parse_decimal_comma(f"{name}_text") for name in MEASUREMENTS}
-    parsed = feed.withColumns({"obs_ts": parse_timestamp("date_text", "time_text"), **typed})
-    return evaluate_once(parsed, READING_COLUMNS).withColumns(
+    typed = {"obs_ts": parse_timestamp("date_text", "time_text"), **_measurements()}
+    return evaluate_once(feed.withColumns(typed), READING_COLUMNS).withColumns(
         {**calendar_features("obs_ts"), "failed": failed_fields()}
     )
 
@@ -54,8 +53,7 @@ def convert_with_defaults(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     `defaults_used`. A garbled measurement rejects the reading, which keeps its text and names the
     offending fields in `unconvertible`.
     """
-    garbled = {name: _is_garbled(f"{name}_text", name) for name in MEASUREMENTS}
-    checked = parse_feed(feed).withColumn("unconvertible", names_where(garbled))
+    checked = parse_feed(feed).withColumn("unconvertible", _unconvertible())
 
     gaps = sum(F.isnull(name).cast("int") for name in MODEL_COLUMNS)
     good = checked.where("unconvertible = ''").select(
@@ -70,9 +68,16 @@ def convert_with_defaults(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def garbled_cells(feed: DataFrame) -> DataFrame:
     """Per measurement and garbled text: how many readings and stations sent it, and when."""
-    texts = [F.trim(f"{name}_text").alias(name) for name in MEASUREMENTS]
-    cells = feed.unpivot(list(MESSAGE_COLUMNS), texts, "measurement", "cell_text")
-    garbled = cells.where(_is_garbled("cell_text", parse_decimal_comma("cell_text"))).distinct()
+    garbled_texts = [
+        F.when(_is_garbled(name), F.trim(f"{name}_text")).alias(name) for name in MEASUREMENTS
+    ]
+    garbled = (
+        evaluate_once(feed.withColumns(_measurements()), MEASUREMENTS)
+        .where(_unconvertible() != "")
+        .unpivot(list(MESSAGE_COLUMNS), garbled_texts, "measurement", "cell_text")
+        .dropna(subset="cell_text")
+        .distinct()
+    )
     return garbled.groupBy("measurement", "cell_text").agg(
         F.count("*").alias("readings"),
         F.count_distinct("station_id").alias("stations"),
@@ -81,5 +86,13 @@ def garbled_cells(feed: DataFrame) -> DataFrame:
     )
 
 
-def _is_garbled(text: ColumnOrName, number: ColumnOrName) -> Column:
-    return ~F.trim(text).isin(*MISSING_SPELLINGS) & F.isnull(number)
+def _measurements() -> dict[str, Column]:
+    return {name: parse_decimal_comma(f"{name}_text") for name in MEASUREMENTS}
+
+
+def _is_garbled(name: str) -> Column:
+    return F.isnull(name) & ~F.trim(f"{name}_text").isin(*MISSING_SPELLINGS)
+
+
+def _unconvertible() -> Column:
+    return names_where({name: _is_garbled(name) for name in MEASUREMENTS})

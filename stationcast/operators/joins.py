@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,35 +19,34 @@ HOT_KEY_SHARE = 0.002
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: Sequence[str],
     how: str = "inner",
     lookup_rows: int | None = None,
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Inner- or left-join `rows` to a `lookup` that has one row per key.
+    """Inner- or left-join `rows` to a `lookup` that has one narrow row per key.
 
     The lookup is computed once and counted, unless the caller knows `lookup_rows` already. If it
     is small it is broadcast and `rows` stay where they are. Otherwise `salted_join` takes over.
     """
-    if max_broadcast_rows is None:
-        max_broadcast_rows = MAX_BROADCAST_ROWS
     if lookup_rows is None:
         lookup = materialize(lookup)
         lookup_rows = lookup.count()
-    if lookup_rows <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), key, how)
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A shuffle join that deals the rows of hot and null keys out over all tasks.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that deals the rows of hot keys, null among them, out over all tasks.
 
-    One pass over the key column finds the hot keys. Only their lookup rows are copied.
+    One pass over the key columns finds the hot keys. Only their lookup rows are copied.
     """
-    salts = task_count(rows.sparkSession)
-    hot_keys = rows.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
-    salt_count = F.when(is_hot, salts).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salt_count))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    key_hash = F.xxhash64(*key)
+    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
+    salts = F.when(key_hash.isin(hot_hashes), task_count(rows.sparkSession)).otherwise(1)
+    # The partition parts even exact copies and, unlike a random salt, is the same after a retry.
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*key, "salt"], how).drop("salt")

@@ -95,7 +95,7 @@ def outside_seen_range(requests: DataFrame, observations: DataFrame) -> DataFram
         )
 
     ranges = per_station.withColumn("scope", F.lit("station"))
-    values = lookup_join(requests, ranges, "station_id", "left", network.stations).select(
+    values = lookup_join(requests, ranges, ["station_id"], "left", network.stations).select(
         "request_id",
         F.inline(F.array(*map(against_range, FEATURES))),
         F.coalesce("scope", F.lit("network")).alias("scope"),

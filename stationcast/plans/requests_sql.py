@@ -5,8 +5,8 @@ from stationcast.plans.shared_sql import (
     FEATURE_LIST,
     FOREST_WALK,
     LINEAR,
-    NEWEST_MODEL,
     RAIN,
+    SCORED_REQUESTS,
     VIOLATIONS,
     each,
     finite,
@@ -17,9 +17,6 @@ from stationcast.schema import FEATURES, MODEL_COLUMNS, SENSOR_FEATURES
 
 _AS_DOUBLES = each("{0}::DOUBLE AS {0}", FEATURES)
 _BY_METHOD = f"CASE method WHEN 'linear' THEN {LINEAR} WHEN 'rain' THEN {RAIN} END"
-_NEWEST_ON_USABLE = f"""{ASKED}, inputs AS (
-    SELECT request_id AS id, {NEWEST_MODEL} AS model_id, * FROM asked WHERE {finite(FEATURES)}
-), {FOREST_WALK}"""
 
 CHECK_REQUEST_DOMAINS = f"""
 SELECT DISTINCT request_id, {VIOLATIONS} = '' AS is_valid, {VIOLATIONS} AS violations FROM requests
@@ -57,14 +54,14 @@ _CREDITS = ", ".join(
 )
 
 EXPLAIN_REQUESTS = f"""
-WITH RECURSIVE {_NEWEST_ON_USABLE}
+WITH RECURSIVE {SCORED_REQUESTS}
 SELECT id AS request_id, avg(node_mean) FILTER (node_no = 1) AS base, {_CREDITS},
        avg(node_mean) FILTER (feature IS NULL) AS estimate
 FROM walk GROUP BY id
 """
 
 REQUEST_UNCERTAINTY = f"""
-WITH RECURSIVE {_NEWEST_ON_USABLE}
+WITH RECURSIVE {SCORED_REQUESTS}
 SELECT id AS request_id, avg(node_mean) AS estimate,
        min(node_mean) AS lowest_tree, max(node_mean) AS highest_tree,
        sqrt(avg(node_variance) + var_pop(node_mean)) AS spread, min(node_rows) AS least_support

@@ -60,12 +60,13 @@ FEATURE_LIST = ", ".join(FEATURES)
 MEASUREMENT_LIST = ", ".join(MEASUREMENTS)
 NEWEST_MODEL = "(SELECT model_id FROM saved_forests ORDER BY deployed_at DESC, model_id DESC LIMIT 1)"
 
+# Parquet statistics leave NaN out, so DuckDB may skip an upper bound that only NaN would break.
 VIOLATIONS = """concat_ws(',',
-    if(precipitation BETWEEN 0 AND 50, NULL, 'precipitation'),
-    if(pressure BETWEEN 900 AND 1050, NULL, 'pressure'),
-    if(humidity BETWEEN 0 AND 100, NULL, 'humidity'),
-    if(hour_utc BETWEEN 0 AND 23 AND hour_utc = floor(hour_utc), NULL, 'hour_utc'),
-    if(month_utc BETWEEN 1 AND 12 AND month_utc = floor(month_utc), NULL, 'month_utc'))"""
+    if(isfinite(precipitation) AND precipitation BETWEEN 0 AND 50, NULL, 'precipitation'),
+    if(isfinite(pressure) AND pressure BETWEEN 900 AND 1050, NULL, 'pressure'),
+    if(isfinite(humidity) AND humidity BETWEEN 0 AND 100, NULL, 'humidity'),
+    if(hour_utc % 1 = 0 AND hour_utc BETWEEN 0 AND 23, NULL, 'hour_utc'),
+    if(month_utc % 1 = 0 AND month_utc BETWEEN 1 AND 12, NULL, 'month_utc'))"""
 
 
 def cell(column: str) -> str:
@@ -164,3 +165,8 @@ nodes AS (
         FROM walk WHERE feature IS NULL GROUP BY id
     ) USING (id)
 )"""
+
+# `FOREST_WALK` of the newest forest over the usable requests.
+SCORED_REQUESTS = f"""{ASKED}, inputs AS (
+    SELECT request_id AS id, {NEWEST_MODEL} AS model_id, * FROM asked WHERE {finite(FEATURES)}
+), {FOREST_WALK}"""

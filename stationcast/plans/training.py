@@ -20,12 +20,13 @@ from stationcast.models.training import (
     feature_importances,
     mark_held_out,
     save_model,
-    train_and_score,
+    score_table,
     train_forest,
     training_examples,
 )
+from stationcast.models.tuning import tune_forest_size
 from stationcast.operators import sampling
-from stationcast.schema import LABEL, MODEL_COLUMNS
+from stationcast.schema import FEATURES, LABEL, MODEL_COLUMNS
 from stationcast.sources.storage import new_folder
 from stationcast.sources.tables import read_table, typed_table, write_table
 
@@ -62,13 +63,16 @@ def train_and_score_holdout(
     """Fit the forest on 80% of the archive; keep it as `model`, and the scored rest as `held_out`."""
     output_dir = output_dir or new_folder(spark, "training")
     examples = training_examples(read_table(spark, tables_dir, "observations"), ["station_id"])
-    model, scored = train_and_score(examples, ["obs_id"])
-    held_out = scored.select("obs_id", "station_id", LABEL, "prediction", residual().alias("residual"))
-    writes = [
-        partial(write_table, held_out, f"{output_dir}/held_out"),
-        partial(save_model, model, f"{output_dir}/model"),
-    ]
-    return run_concurrently(spark, writes)[0]
+    with cached(mark_held_out(examples)) as split:
+        model = train_forest(split.where("NOT held_out"))
+        held_out = score_table(model, split.where("held_out")).select(
+            "obs_id", "station_id", LABEL, "prediction", residual().alias("residual")
+        )
+        writes = [
+            partial(write_table, held_out, f"{output_dir}/held_out"),
+            partial(save_model, model, f"{output_dir}/model"),
+        ]
+        return run_concurrently(spark, writes)[0]
 
 
 def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,15 +97,14 @@ def per_station_forests(
         fitted = station_forests.fit_station_forests(split.where("NOT held_out"))
         models = write_table(fitted, f"{output_dir}/models")
         scored = station_forests.score_by_station(models, split.where("held_out"))
-        pairs = scored.select("obs_id", "station_id", LABEL, "prediction")
-        held_out = write_table(pairs, f"{output_dir}/held_out")
+        held_out = write_table(scored.drop("held_out", *FEATURES), f"{output_dir}/held_out")
     return station_forests.station_errors(models, held_out)
 
 
 def tune_forest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate six forest sizes, and keep the best, refitted on all rows, as `model`."""
     output_dir = output_dir or new_folder(spark, "tuning")
-    model, errors = validation.tune_forest_size(read_table(spark, tables_dir, "observations"))
+    model, errors = tune_forest_size(read_table(spark, tables_dir, "observations"))
     save_model(model, f"{output_dir}/model")
     return errors
 

@@ -22,7 +22,6 @@ from stationcast.schema import EXPORT_HEADERS, MEASUREMENTS
 
 READING_COLUMNS = ("obs_ts", *MEASUREMENTS)
 
-_LINE_END = r"\r?\n"
 # Spaces, tabs and no-break spaces.
 _HEADER_PADDING = r"\A[ \t\xA0]+|[ \t\xA0]+\z"
 
@@ -56,7 +55,8 @@ def split_sections(files: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) -> Dat
     These are the `preamble` lines, the trimmed `header` names, the unsplit `body` and
     `missing_columns`, which names the required columns that the header lacks.
     """
-    parts = F.split(F.decode("file_bytes", fmt.encoding), _LINE_END, fmt.skip_lines + 2)
+    text = F.replace(F.decode("file_bytes", fmt.encoding), F.lit("\r\n"), F.lit("\n"))
+    parts = F.split(text, "\n", fmt.skip_lines + 2)
     header_line = F.coalesce(F.get("parts", fmt.skip_lines), F.lit(""))
     sections = {
         "preamble": F.slice("parts", 1, fmt.skip_lines),
@@ -88,7 +88,7 @@ def data_lines(
     has a row, so a report per file needs no second pass to find the files without data.
     """
     per_file = sections.select(*keep, "body")
-    exploded = F.posexplode(F.split("body", _LINE_END)).alias("line_no", "line_text")
+    exploded = F.posexplode(F.split("body", "\n")).alias("line_no", "line_text")
     lines = per_file.select(*per_file.drop("body").columns, exploded)
     lines = lines.withColumn("line_no", F.col("line_no") + fmt.first_data_line)
     return lines if keep_empty else lines.where("line_text != ''")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.execution import task_count
 from stationcast.functions.draws import standard_normal, uniform, unit_exponential
 from stationcast.schema import SEED
 
@@ -26,7 +27,9 @@ def synthetic_observations_per_key(
     keys: DataFrame, n: int = DEMO_ROWS, seed: int = SEED
 ) -> DataFrame:
     """Generate `n` rows for each row of `keys`, with different draws for each."""
-    rows = keys.withColumn("row_no", F.explode(F.sequence(F.lit(0), F.lit(n - 1), F.lit(1))))
+    # The keys are few but grow a thousandfold, so they must not be packed into one task.
+    dealt = keys.repartition(task_count(keys.sparkSession), *keys.columns)
+    rows = dealt.withColumn("row_no", F.explode(F.sequence(F.lit(0), F.lit(n - 1), F.lit(1))))
     return _with_draws(rows, rows.columns, seed)
 
 

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from stationcast.schema import TABLE_SCHEMAS
 from stationcast.sources.storage import is_complete, make_folder
 from stationcast.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
+# Small enough that a batch of any size has files for all cores.
+_MOST_ROWS_PER_FILE = 50_000
+
 
 def replay_table(
     spark: SparkSession, tables_dir: str, name: str, output_dir: str, batches: int = REPLAY_BATCHES
@@ -24,14 +26,14 @@ def replay_table(
     """
     table = read_table(spark, tables_dir, name)
     source = table_path(tables_dir, name)
-    files = len(table.inputFiles())
-    if files < batches:
+    if len(table.inputFiles()) < batches:
         source = f"{output_dir}/inbox/{name}"
-        files = batches * max(table.rdd.getNumPartitions(), 1)
         if not is_complete(spark, source):
-            table.repartition(files).write.parquet(source, mode="overwrite")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(source)
+            rows_per_file = min(math.ceil(table.count() / batches), _MOST_ROWS_PER_FILE)
+            table.write.save(source, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
+        table = spark.read.schema(table.schema).parquet(source)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    return spark.readStream.load(source, "parquet", table.schema, maxFilesPerTrigger=files_per_batch)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationcast.models.forest import Forest
 from stationcast.models.registry import ModelRegistry
 from stationcast.models.serving import answer_valid_requests, predict_with_fallback
-from stationcast.models.training import STANDARD_FOREST, complete_rows, to_forest, train_forest
+from stationcast.models.training import STANDARD_FOREST, complete_rows, train_servable_forest
 from stationcast.operators.requests import once_per_request
 from stationcast.schema import MODEL_COLUMNS, OBSERVATION_SCHEMA
 from stationcast.streaming.runner import StreamJob, append_batch, read_batches, start_stream
@@ -70,7 +70,7 @@ def start_retraining(
         fitted_on = 0 if serving_id is None else registry.settings(serving_id).get("train_rows", 0)
         if rows > fitted_on * (1 + REFIT_GROWTH):
             settings = {**STANDARD_FOREST._asdict(), "train_rows": rows}
-            registry.promote(registry.save(to_forest(train_forest(examples)), settings).model_id)
+            registry.promote(registry.save(train_servable_forest(examples), settings).model_id)
 
     arrivals = complete_rows(observations).select(*MODEL_COLUMNS)
     return StreamJob(start_stream(arrivals, refit, output_dir, interval), stored)
