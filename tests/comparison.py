@@ -56,7 +56,7 @@ def _rows(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
+    exact = ["" if value is None or isinstance(value, float) else repr(value) for value in row]
     floats = [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]
     return (exact, floats)
 
