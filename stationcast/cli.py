@@ -50,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     estimate = commands.add_parser("estimate", help="estimate the temperature for one request")
     estimate.add_argument("--model", help="a saved model; without one, the linear formula answers")
     for name, value in DEFAULT_REQUEST.items():
-        estimate.add_argument(f"--{name.removesuffix('_utc')}", dest=name, type=float, default=value)
+        option = f"--{name.removesuffix('_utc')}"
+        estimate.add_argument(option, dest=name, type=float, default=value)
     estimate.set_defaults(command=_estimate)
     return parser
 

@@ -1,4 +1,4 @@
-"""UTC calendar parts of a timestamp, computed from the epoch so that no time zone can shift them."""
+"""UTC calendar parts of a timestamp, counted from the epoch so that no time zone shifts them."""
 
 from __future__ import annotations
 

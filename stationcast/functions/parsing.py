@@ -42,8 +42,8 @@ def parse_timestamp(
     """
     text = F.concat(F.trim(date_col), F.lit(" "), F.trim(time_col), F.lit("Z"))
     attempts = [
-        F.when(text.rlike(rf"\A{_shape(pattern)}Z\z"), F.try_to_timestamp(text, F.lit(pattern + "X")))
-        for pattern in formats
+        F.when(text.rlike(rf"\A{_shape(form)}Z\z"), F.try_to_timestamp(text, F.lit(form + "X")))
+        for form in formats
     ]
     return F.coalesce(*attempts)
 

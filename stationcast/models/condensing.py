@@ -3,7 +3,7 @@
 Spark ML bins every feature into 32 values before it grows a tree, yet it still caches each row and
 visits it at every level. Rows in the same bins can never be parted by a split, and a split's gain
 and a leaf's mean depend only on their count and mean label. So they are summed first, in one
-aggregation. The bins bound the number of points, and the cost of the fit stops growing with the data.
+aggregation. The bins bound the number of points, so the fit's cost stops growing with the data.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ _HEAVIEST_SHARE = 1e-5
 def weighted_points(
     train: DataFrame, features: Sequence[str], label: str, seed: int
 ) -> Iterator[DataFrame]:
-    """What to fit on: `features`, mean `label`, `weight` in rows and the `label_variance` within."""
+    """What to fit on: `features`, mean `label`, `weight` in rows and `label_variance` within."""
     rows = train.count()
     if not rows:
         raise ValueError("There are no rows to train on")

@@ -28,7 +28,7 @@ def explain_estimates(requests: DataFrame, forest: Forest) -> DataFrame:
     return _with_leaves(requests, forest, facts, fields).select(
         "request_id",
         F.lit(base).alias("base"),
-        *(_mean(forest, f"{{leaf}}.{name}").alias(column) for name, column in _CREDIT_COLUMNS.items()),
+        *(_mean(forest, "{leaf}." + name).alias(_CREDIT_COLUMNS[name]) for name in FEATURES),
         _mean(forest, "{leaf}.mean").alias("estimate"),
     )
 

@@ -35,7 +35,7 @@ def forecast_examples(observations: DataFrame, horizon_hours: int) -> DataFrame:
 def forecast_ahead(
     observations: DataFrame, horizon_hours: int = 24, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
-    """Fit on the targets before `training_ends` and forecast the rest; null with nothing to fit on."""
+    """Fit on the targets before `training_ends` and forecast the rest; null without a history."""
     examples = materialize(forecast_examples(observations, horizon_hours))
     is_past = F.col("target_hour") < training_ends
     train, future = examples.where(is_past), examples.where(~is_past)

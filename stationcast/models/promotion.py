@@ -26,7 +26,7 @@ def challenge_incumbent(
     test: DataFrame,
     settings: ForestSettings = STANDARD_FOREST,
 ) -> Challenge:
-    """Fit and save a candidate, and promote it if it errs less on `test` than the model in service."""
+    """Fit and save a candidate, and promote it if it errs less on `test` than the incumbent."""
     incumbent = registry.serving()
     if incumbent is None:
         raise LookupError(f"No model is in service in {registry.path}")

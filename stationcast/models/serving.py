@@ -1,4 +1,4 @@
-"""Answering tables of temperature requests. Nothing here shuffles, so all of it works on streams."""
+"""Answering tables of temperature requests. Nothing here shuffles, so it all works on streams."""
 
 from __future__ import annotations
 

@@ -66,7 +66,7 @@ def station_biases(
         .agg(
             F.sum("rows").alias("n"),
             (F.sum("error") / F.sum("rows")).alias("mean_residual"),
-            (F.expr("sum(error - rows * effect)") / (F.sum("rows") + penalty)).alias("station_bias"),
+            F.expr(f"sum(error - rows * effect) / (sum(rows) + {penalty}D) AS station_bias"),
         )
     )
 
@@ -110,7 +110,8 @@ def _solve_system(terms: pd.DataFrame, penalty: float) -> pd.DataFrame:
     second = np.searchsorted(days, terms["other_day"])
     matrix = np.zeros((len(days), len(days)))
     matrix[first, second] = matrix[second, first] = terms["weight"]
-    effect = np.linalg.solve(matrix + penalty * np.eye(len(days)), np.bincount(first, terms["target"]))
+    target = np.bincount(first, terms["target"])
+    effect = np.linalg.solve(matrix + penalty * np.eye(len(days)), target)
     return pd.DataFrame({"run_id": terms["run_id"].iloc[0], "day": days, "effect": effect})
 
 

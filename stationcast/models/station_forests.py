@@ -23,7 +23,7 @@ from stationcast.models.task_forest import grow_forest, predict
 from stationcast.models.training import STANDARD_FOREST, ForestSettings, train_servable_forest
 from stationcast.operators.joins import lookup_join
 from stationcast.schema import FEATURES, FOREST_NODES_TYPE, LABEL, MODEL_COLUMNS
-from stationcast.sources.storage import new_folder
+from stationcast.sources.storage import scratch_folder
 from stationcast.sources.tables import typed_table, write_table
 
 # Over twenty years of hourly readings; fitting them takes a task about 150 MB.
@@ -58,10 +58,12 @@ def fit_station_forests(
     if not large:
         return models
 
-    # Stored by station, so that each fit scans its own rows only.
-    by_station = write_table(rows.where(is_large), new_folder(spark, "stations"), ["station_id"])
-    fits = [partial(_fit_on_cluster, by_station, station, settings) for station in large]
-    return models.unionByName(typed_table(spark, run_concurrently(spark, fits), MODEL_SCHEMA))
+    with scratch_folder(spark, "large-stations") as folder:
+        # Stored by station, so that each fit scans its own rows only.
+        by_station = write_table(rows.where(is_large), folder, ["station_id"])
+        fits = [partial(_fit_on_cluster, by_station, station, settings) for station in large]
+        large_models = typed_table(spark, run_concurrently(spark, fits), MODEL_SCHEMA)
+    return models.unionByName(large_models)
 
 
 def score_by_station(
@@ -73,7 +75,7 @@ def score_by_station(
     """
     spark = rows.sparkSession
     large = _large_stations(rows, max_rows_per_task)
-    counts = [(station.station_id, math.ceil(station.rows / max_rows_per_task)) for station in large]
+    counts = [(station, math.ceil(size / max_rows_per_task)) for station, size in large]
     shard_counts = typed_table(spark, counts, "station_id bigint, shards int")
     shards = F.coalesce("shards", F.lit(1))
 
@@ -95,7 +97,7 @@ def score_by_station(
 
 
 def station_errors(models: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per station: its forest's RMSE on `scored`, and that of always answering its training mean."""
+    """Per station: its forest's RMSE on `scored`, and that of always giving its training mean."""
     tested = scored.groupBy("station_id").agg(
         F.count("*").alias("test_rows"),
         rmse(residual()).alias("rmse"),

@@ -48,7 +48,8 @@ def grow_forest(
         variance = np.bincount(place, weight * deviation**2) / rows
 
         # Features that are constant at this station come last, and the last level tries none.
-        shuffled = np.argsort(random.random((len(rows), len(FEATURES))) + np.isinf(thresholds[:, 0]))
+        is_constant = np.isinf(thresholds[:, 0])
+        shuffled = np.argsort(random.random((len(rows), len(FEATURES))) + is_constant)
         gain, slot, last_bin = np.zeros(len(rows)), np.full(len(rows), -1), np.zeros(len(rows), int)
         for tried in shuffled.T[: _FEATURES_PER_NODE if depth < max_depth else 0]:
             by_bin = _gain_by_bin(place, bins[row, tried[place]], weight, deviation, rows)

@@ -18,7 +18,7 @@ from stationcast.models.condensing import BINS, weighted_points
 from stationcast.models.forest import ROOT, Forest, Node
 from stationcast.operators.sampling import is_held_out
 from stationcast.schema import FEATURES, LABEL, MODEL_COLUMNS, SEED
-from stationcast.sources.storage import enable_checkpoints, new_folder
+from stationcast.sources.storage import enable_checkpoints, scratch_folder
 from stationcast.sources.tables import typed_table
 
 NUM_TREES = 10
@@ -121,7 +121,8 @@ def feature_importances(model: PipelineModel | Forest) -> DataFrame:
         assembler, trees = model.stages
         shares = dict(zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist()))
     records = [(name, slot, share) for slot, (name, share) in enumerate(shares.items())]
-    return typed_table(SparkSession.active(), records, "feature string, slot int, importance double")
+    schema = "feature string, slot int, importance double"
+    return typed_table(SparkSession.active(), records, schema)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -137,10 +138,10 @@ def to_forest(model: PipelineModel) -> Forest:
     spark = SparkSession.active()
     assembler, trees = model.stages
     features = assembler.getInputCols()
-    folder = new_folder(spark, "forest")
-    trees.save(folder)
-    rows = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
-    saved = {(row.tree, row.id): row for row in rows.collect()}
+    with scratch_folder(spark, "forest") as folder:
+        trees.save(folder)
+        rows = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        saved = {(row.treeID, row.id): row for row in rows.collect()}
 
     nodes = []
     pending = [(tree_no, ROOT, 0) for tree_no in range(trees.getNumTrees)]

@@ -37,7 +37,8 @@ def decile_calibration(scores: DataFrame) -> DataFrame:
 
     straddles = decile_at(F.lit(1)) != decile_at(F.col("n"))
     whole = values.where(~straddles).withColumn("decile", decile_at(F.lit(1)))
-    ties = lookup_join(rows, values.where(straddles).select(*value, "rows_before", "n_total"), value)
+    straddling = values.where(straddles).select(*value, "rows_before", "n_total")
+    ties = lookup_join(rows, straddling, value)
     split = with_row_numbers(ties, value, ["example_id"], "place").withColumns(
         {"decile": decile_at(F.col("place")), "n": F.lit(1), "actual_sum": F.col(LABEL)}
     )

@@ -70,7 +70,8 @@ def measurement_percentiles(observations: DataFrame) -> DataFrame:
         .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"), F.sum("n").alias("n"))
     )
     shares = F.expr(f"array({', '.join(double_sql(pct / 100) for pct in range(1, 100))})")
-    cuts = F.posexplode(F.kll_sketch_get_quantile_double("sketch", shares)).alias("pct", "cut_value")
+    quantiles = F.kll_sketch_get_quantile_double("sketch", shares)
+    cuts = F.posexplode(quantiles).alias("pct", "cut_value")
     return merged.select("measurement", cuts, "n").withColumn("pct", F.col("pct") + 1)
 
 
@@ -120,7 +121,7 @@ def correlations(observations: DataFrame, columns: Sequence[str] = MODEL_COLUMNS
 
 
 def _centred_ranks(rows: DataFrame) -> DataFrame:
-    """Per column `name` and distinct `value`: its count `n` and its mean rank less the middle one."""
+    """Per column `name` and distinct `value`: its count `n`, and its mean `rank` centred on 0."""
     cells = rows.unpivot([], rows.columns, "name", "value")
     counts = cells.groupBy("name", "value").agg(F.count("*").alias("n"))
     ranked = with_running_totals(counts, ["name"], ["value"], ["n"])

@@ -19,7 +19,7 @@ from stationcast.sources.exports import (
 
 
 def load_report(deliveries: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) -> DataFrame:
-    """Per delivery: whether it loads, what its header lacks, and the count and span of kept rows."""
+    """Per delivery: whether it loads, what its header lacks, and its kept rows' count and span."""
     per_file = ["export_id", "station_id", "missing_columns"]
     lines = parse_lines(split_sections(deliveries, fmt), per_file, fmt, keep_empty=True)
     kept_ts = F.when(failed_fields() == "", F.col("obs_ts"))

@@ -43,7 +43,8 @@ def revisions(deliveries: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) -> Dat
     """
     pairs = materialize(_redeliveries(deliveries, fmt))
     files = lookup_join(deliveries.select("export_id", "file_bytes"), _roles(pairs), ["export_id"])
-    readings = parse_exports(files, ["roles"], fmt).select(F.inline("roles"), "obs_ts", *MEASUREMENTS)
+    parsed = parse_exports(files, ["roles"], fmt)
+    readings = parsed.select(F.inline("roles"), "obs_ts", *MEASUREMENTS)
 
     # A revision holds two files at most, so one shuffle by revision serves all three groupings.
     per_time = (

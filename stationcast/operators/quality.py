@@ -23,7 +23,7 @@ SMOOTH_MEASUREMENTS = ("temperature", "pressure", "humidity")
 
 
 def monthly_completeness(observations: DataFrame) -> DataFrame:
-    """Per station and month: rows lost to each sensor, usable rows and the share of hours covered."""
+    """Per station and month: rows lost to each sensor, usable rows and share of hours covered."""
     complete = all_finite(MODEL_COLUMNS)
     counts = {
         "n": F.count("*"),

@@ -33,9 +33,9 @@ def with_running_totals(
     shifts = per_slice.select(
         *by,
         "slice",
-        *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"{name}_so_far") for name in columns),
+        *(F.sum(name).over(earlier_slices).alias(f"{name}_so_far") for name in columns),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in columns),
-    )
+    ).fillna(0, [f"{name}_so_far" for name in columns])
 
     in_slice = Window.partitionBy(*by, "slice").orderBy(*order)
     up_to_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

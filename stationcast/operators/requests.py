@@ -51,7 +51,8 @@ def type_requests(requests: DataFrame) -> DataFrame:
     sent = {name: F.col(name).try_cast("double") for name in FEATURES}
     usable = {name: finite_or_null(sent[name]) for name in SENSOR_FEATURES}
     for name in CALENDAR_FEATURES:
-        usable[name] = F.when(is_finite(sent[name]), _clamp(sent[name], -_LARGEST_INT, _LARGEST_INT))
+        within_int = _clamp(sent[name], -_LARGEST_INT, _LARGEST_INT)
+        usable[name] = F.when(is_finite(sent[name]), within_int)
     return cast_columns(requests.withColumns(usable), REQUEST_SCHEMA)
 
 
@@ -106,7 +107,8 @@ def outside_seen_range(requests: DataFrame, observations: DataFrame) -> DataFram
 
 def monthly_drift(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """Per month and feature: the population stability index of requests against observations."""
-    asked = once_per_request(requests).withColumn("month_start", period_start("requested_at", "month"))
+    month = period_start("requested_at", "month")
+    asked = once_per_request(requests).withColumn("month_start", month)
     monthly = _binned_shares(asked, ["month_start"])
     # One row per feature. A feature never observed has equal shares, as smoothing would give it.
     baseline = _binned_shares(observations, []).select("feature", F.col("shares").alias("baseline"))
@@ -121,18 +123,23 @@ def _binned_shares(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and feature: the count `n` of measured values and each bin's smoothed share."""
 
     def bin_of(name: str, domain: Domain) -> Column:
-        position = DRIFT_BINS * (F.col(name).cast("double") - domain.low) / (domain.high - domain.low)
+        value = F.col(name).cast("double")
+        position = DRIFT_BINS * (value - domain.low) / (domain.high - domain.low)
         return F.when(is_measured(name), F.floor(_clamp(position, 0, DRIFT_BINS - 1))).alias(name)
 
     bins = [bin_of(name, domain) for name, domain in REQUEST_DOMAINS.items()]
     # Counting the joint bins first leaves at most 11^5 rows per group to unpivot.
     joint = df.groupBy(*by, *bins).agg(F.count("*").alias("rows"))
-    cells = joint.unpivot([*by, "rows"], list(REQUEST_DOMAINS), "feature", "bin").dropna(subset="bin")
+    cells = joint.unpivot([*by, "rows"], list(REQUEST_DOMAINS), "feature", "bin")
     shares = (
         F.expr(f"(sum(if(bin = {bin_no}, rows, 0)) + 0.5D) / (sum(rows) + {DRIFT_BINS} / 2)")
         for bin_no in range(DRIFT_BINS)
     )
-    return cells.groupBy(*by, "feature").agg(F.sum("rows").alias("n"), F.array(*shares).alias("shares"))
+    return (
+        cells.dropna(subset="bin")
+        .groupBy(*by, "feature")
+        .agg(F.sum("rows").alias("n"), F.array(*shares).alias("shares"))
+    )
 
 
 def monthly_distinct_inputs(requests: DataFrame) -> DataFrame:
@@ -146,7 +153,10 @@ def monthly_distinct_inputs(requests: DataFrame) -> DataFrame:
     months = (
         requests.where(all_finite(FEATURES))
         .groupBy(period_start("requested_at", "month").alias("month_start"))
-        .agg(F.count("*").alias("calls"), F.hll_sketch_agg(fingerprint, _SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.hll_sketch_agg(fingerprint, _SKETCH_BITS).alias("sketch"),
+        )
     )
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("month_start"))
     return months.select(

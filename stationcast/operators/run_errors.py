@@ -138,7 +138,7 @@ def autocorrelation(scores: DataFrame, max_lag: int = 24) -> DataFrame:
     blocks = (
         in_time_blocks(hours, look_ahead=max_lag)
         .groupBy("run_id", *BLOCK_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("hour_no", "residual", "is_own"))).alias("series"))
+        .agg(F.expr("sort_array(collect_list(struct(hour_no, residual, is_own))) AS series"))
     )
     lagged = (
         blocks.select("run_id", "series", F.posexplode("series").alias("place", "earlier"))

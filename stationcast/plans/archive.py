@@ -32,7 +32,7 @@ def publish_hourly_archive(
     if months is not None:
         observations = observations.where(within_months("obs_ts", months))
     partitions = ["obs_year", "obs_month"]
-    # Rebalancing gathers a month into few files, yet lets Spark split a large month over many tasks.
+    # Rebalancing gathers a month into few files, yet lets Spark split a large one over many tasks.
     hours = hourly_archive(observations).hint("rebalance", *partitions)
     return replace_partitions(hours, f"{output_dir}/hourly", partitions)
 

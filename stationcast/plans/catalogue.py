@@ -24,7 +24,18 @@ from stationcast.plans import (
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (startup, exports, feed, archive, training, requests, scoring, diagnostics, streams, steps)
+_MODULES = (
+    startup,
+    exports,
+    feed,
+    archive,
+    training,
+    requests,
+    scoring,
+    diagnostics,
+    streams,
+    steps,
+)
 
 
 def jobs() -> dict[str, Job]:

@@ -23,7 +23,7 @@ from stationcast.sources.tables import read_table, write_tables
 def holdout_diagnostics(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each run's chart data: `pairs`, `actual_range` and the `histogram`, which it returns."""
+    """Write each run's chart data: `pairs`, `actual_range` and the `histogram` that it returns."""
     scores = _scores(spark, tables_dir)
     stored = write_tables(
         output_dir or new_folder(spark, "diagnostics"),
@@ -79,7 +79,7 @@ def approx_residual_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def residual_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure how long errors persist at a station; what persists, a model with lags could learn."""
+    """Measure how long errors persist at a station, which is what a model with lags could learn."""
     return run_errors.autocorrelation(_scores(spark, tables_dir))
 
 

@@ -66,7 +66,8 @@ GROUP BY run_id, CUBE (h, m)
 WORST_MISSES_PER_STATION = f"""
 WITH {SCORES}
 SELECT run_id, station_id, row_number() OVER (
-           PARTITION BY run_id, station_id ORDER BY abs(residual) DESC, example_id)::INT AS miss_rank,
+           PARTITION BY run_id, station_id ORDER BY abs(residual) DESC, example_id
+       )::INT AS miss_rank,
        example_id, obs_ts, temperature, prediction, residual
 FROM scores QUALIFY miss_rank <= 10
 """

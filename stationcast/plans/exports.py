@@ -13,7 +13,7 @@ from stationcast.operators.loading import OnError, demo_observations, observatio
 from stationcast.schema import MODEL_COLUMNS
 from stationcast.sources.export_folder import FILE_COLUMNS, ExportFolder, lay_out_deliveries
 from stationcast.sources.exports import unloadable_files
-from stationcast.sources.storage import new_folder
+from stationcast.sources.storage import new_folder, scratch_folder
 from stationcast.sources.tables import read_table, write_table, write_tables
 
 logger = logging.getLogger(__name__)
@@ -50,14 +50,6 @@ def load_export_folder(
     return observations
 
 
-def deliveries_as_files(spark: SparkSession, tables_dir: str) -> str:
-    """Lay the `export_files` table out in a new shared folder, and return the folder."""
-    folder = new_folder(spark, "exports")
-    files = lay_out_deliveries(read_table(spark, tables_dir, "export_files"), folder)
-    logger.info("Laid out %d deliveries in %s", files, folder)
-    return folder
-
-
 def load_station_exports(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -66,7 +58,9 @@ def load_station_exports(
     A line is kept if its time and four measurements parse. Repeats and redeliveries all stay.
     """
     output_dir = output_dir or new_folder(spark, "load")
-    observations = load_export_folder(spark, deliveries_as_files(spark, tables_dir), output_dir)
+    with scratch_folder(spark, "exports") as export_dir:
+        lay_out_deliveries(read_table(spark, tables_dir, "export_files"), export_dir)
+        observations = load_export_folder(spark, export_dir, output_dir)
     return observations.select("export_id", "station_id", "obs_ts", *MODEL_COLUMNS)
 
 
@@ -85,7 +79,7 @@ def export_rejected_lines(
 
 
 def export_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile all columns of the exports, which shows shifting layouts and dead or unused sensors."""
+    """Profile every export column, which shows shifting layouts and dead or unused sensors."""
     return export_audit.column_profile(_deliveries(spark, tables_dir))
 
 

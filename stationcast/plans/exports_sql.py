@@ -61,7 +61,8 @@ WITH {EXPORTS}, pairs AS (
     SELECT *
     FROM (SELECT export_id, obs_ts, held AS later FROM pairs JOIN content ON file = export_id)
     FULL JOIN (
-        SELECT export_id, obs_ts, held AS earlier FROM pairs JOIN content ON file = previous_export_id
+        SELECT export_id, obs_ts, held AS earlier
+        FROM pairs JOIN content ON file = previous_export_id
     ) USING (export_id, obs_ts)
 )
 SELECT export_id, previous_export_id, station_id,
@@ -74,7 +75,8 @@ FROM pairs LEFT JOIN times USING (export_id) GROUP BY ALL
 
 
 def _preamble(key: str) -> str:
-    return number(f"[split(line, ';') FOR line IN all_lines[:8] IF split(line, ';')[1] = '{key}'][1][2]")
+    matching = f"[line FOR line IN all_lines[:8] IF split(line, ';')[1] = '{key}']"
+    return number(f"split({matching}[1], ';')[2]")
 
 
 STATION_SITE_HISTORY = f"""

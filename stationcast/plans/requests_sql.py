@@ -49,7 +49,8 @@ FROM served LEFT JOIN (SELECT request_id, prediction FROM scored) USING (request
 """
 
 _CREDITS = ", ".join(
-    f"sum(if(tested = '{name}', step, 0)) / count(DISTINCT tree_no) AS from_{name.removesuffix('_utc')}"
+    f"sum(if(tested = '{name}', step, 0)) / count(DISTINCT tree_no)"
+    f" AS from_{name.removesuffix('_utc')}"
     for name in FEATURES
 )
 
@@ -100,7 +101,8 @@ FROM shares GROUP BY ALL
 
 REQUESTS_OUTSIDE_TRAINING_RANGE = f"""
 WITH seen AS (
-    SELECT * FROM (SELECT station_id, {_AS_DOUBLES} FROM observations WHERE {measured(MODEL_COLUMNS)})
+    SELECT *
+    FROM (SELECT station_id, {_AS_DOUBLES} FROM observations WHERE {measured(MODEL_COLUMNS)})
     UNPIVOT (x FOR feature IN ({FEATURE_LIST}))
 ), station AS (
     SELECT station_id, feature, min(x) AS lo, max(x) AS hi FROM seen GROUP BY ALL

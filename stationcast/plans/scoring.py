@@ -47,7 +47,7 @@ def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fallback_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure both fixed formulas at every station, to know what answering without a model costs."""
+    """Measure both fixed formulas at every station, to know what having no model costs."""
     return fallback_errors(read_table(spark, tables_dir, "observations"))
 
 

@@ -58,7 +58,7 @@ RAIN = "(25 + precipitation * 0.1e0)"
 PARSED = each("{0} IS NOT NULL", ("obs_ts", *MEASUREMENTS), " AND ")
 FEATURE_LIST = ", ".join(FEATURES)
 MEASUREMENT_LIST = ", ".join(MEASUREMENTS)
-NEWEST_MODEL = "(SELECT model_id FROM saved_forests ORDER BY deployed_at DESC, model_id DESC LIMIT 1)"
+NEWEST_MODEL = "(SELECT max_by(model_id, (deployed_at, model_id)) FROM saved_forests)"
 
 # Parquet statistics leave NaN out, so DuckDB may skip an upper bound that only NaN would break.
 VIOLATIONS = """concat_ws(',',

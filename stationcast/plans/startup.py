@@ -12,10 +12,11 @@ from stationcast.functions.metrics import rmse
 from stationcast.models.training import feature_importances, save_model, train_and_score
 from stationcast.operators.diagnostics import residual_histogram, with_residuals
 from stationcast.operators.loading import LINE_KEY, NothingToLoad, OnError
-from stationcast.plans.exports import deliveries_as_files, load_export_folder
+from stationcast.plans.exports import load_export_folder
 from stationcast.schema import LABEL
-from stationcast.sources.storage import new_folder
-from stationcast.sources.tables import typed_table, write_table
+from stationcast.sources.export_folder import lay_out_deliveries
+from stationcast.sources.storage import new_folder, scratch_folder
+from stationcast.sources.tables import read_table, typed_table, write_table
 
 
 def train_from_exports(
@@ -62,7 +63,9 @@ def exports_to_diagnostics(
 ) -> DataFrame:
     """Run the whole chain on the delivered exports: load, split, fit, score and diagnose."""
     output_dir = output_dir or new_folder(spark, "startup")
-    return train_from_exports(spark, deliveries_as_files(spark, tables_dir), output_dir)
+    with scratch_folder(spark, "exports") as export_dir:
+        lay_out_deliveries(read_table(spark, tables_dir, "export_files"), export_dir)
+        return train_from_exports(spark, export_dir, output_dir)
 
 
 def _holdout_figures(held_out: DataFrame, loaded_rows: int) -> DataFrame:

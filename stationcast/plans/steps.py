@@ -16,7 +16,6 @@ from stationcast.models.forest import Forest
 from stationcast.models.registry import newest_forest
 from stationcast.operators import columns, diagnostics, loading, requests, sampling
 from stationcast.operators.feed import once_per_reading, parse_feed
-from stationcast.plans.exports import deliveries_as_files
 from stationcast.schema import (
     EXPORT_HEADERS,
     FEATURES,
@@ -27,13 +26,14 @@ from stationcast.schema import (
     OBSERVATION_SCHEMA,
     REQUEST_SCHEMA,
 )
-from stationcast.sources.export_folder import read_station_csv
+from stationcast.sources.export_folder import lay_out_deliveries, read_station_csv
+from stationcast.sources.storage import new_folder
 from stationcast.sources.tables import read_table, typed_table
 
 
 def raw_export_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six required cells of every data line as the logger wrote them, loadable or not."""
-    raw = columns.trim_headers(read_station_csv(spark, deliveries_as_files(spark, tables_dir)))
+    raw = columns.trim_headers(read_station_csv(spark, _export_dir(spark, tables_dir)))
     names = {header: f"{column}_text" for column, header in EXPORT_HEADERS.items()}
     renamed = columns.rename_columns(raw, names)
     in_no_file = set(names.values()) - set(renamed.columns)
@@ -42,8 +42,8 @@ def raw_export_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean observations with the delivery and line that each came from, without storing them."""
-    loaded = loading.load_observations(spark, deliveries_as_files(spark, tables_dir))
+    """The clean observations, unstored, with the delivery and line that each came from."""
+    loaded = loading.load_observations(spark, _export_dir(spark, tables_dir))
     return loaded.select("export_id", "line_no", "obs_ts", *MODEL_COLUMNS, "origin")
 
 
@@ -90,7 +90,7 @@ def observations_with_defaults(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def observations_against_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the observations by the request ranges they break: real weather no request could ask."""
+    """Count the observations by the request ranges they break: weather no request could ask for."""
     checked = requests.check_domains(_observations(spark, tables_dir))
     return columns.row_count(checked, ["is_valid", "violations"])
 
@@ -147,7 +147,7 @@ def feed_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which features matter to a forest fitted on the feed, to hold against those of the archive."""
+    """Which features matter to a forest fitted on the feed, to compare with the archive's."""
     model, _ = training.train_and_score(_measured_feed(spark, tables_dir), ["reading_id"])
     return training.feature_importances(model)
 
@@ -160,7 +160,8 @@ def forest_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answers_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each request would be answered today: by the newest forest, or else by a formula."""
-    answers = serving.predict_with_fallback(_requests(spark, tables_dir), _forest(spark, tables_dir))
+    forest = _forest(spark, tables_dir)
+    answers = serving.predict_with_fallback(_requests(spark, tables_dir), forest)
     return answers.select("request_id", "method", "estimate")
 
 
@@ -206,6 +207,12 @@ def tested_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.actual_range(scores, ["run_id", "station_id"])
 
 
+def _export_dir(spark: SparkSession, tables_dir: str) -> str:
+    folder = new_folder(spark, "exports")
+    lay_out_deliveries(read_table(spark, tables_dir, "export_files"), folder)
+    return folder
+
+
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "observations")
 

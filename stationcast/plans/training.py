@@ -1,4 +1,4 @@
-"""Jobs that prepare training data, fit forests and judge them."""
+"""Jobs that prepare training data, fit forests and measure them."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def split_training_examples(
 ) -> DataFrame:
     """Store labelled feature vectors in `examples`, with the `train` and `test` sets apart."""
     output_dir = output_dir or new_folder(spark, "split")
-    complete = complete_rows(read_table(spark, tables_dir, "observations"))
+    complete = training_examples(read_table(spark, tables_dir, "observations"))
     examples = assemble_features(mark_held_out(complete)).select(
         "obs_id",
         F.when(F.col("held_out"), "test").otherwise("train").alias("subset"),
@@ -60,7 +60,7 @@ def split_training_examples(
 def train_and_score_holdout(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the forest on 80% of the archive; keep it as `model`, and the scored rest as `held_out`."""
+    """Fit the forest on 80% of the archive; keep it as `model`, the scored rest as `held_out`."""
     output_dir = output_dir or new_folder(spark, "training")
     examples = training_examples(read_table(spark, tables_dir, "observations"), ["station_id"])
     with cached(mark_held_out(examples)) as split:

@@ -21,8 +21,9 @@ from stationcast.sources.tables import typed_table
 FILE_COLUMNS = ("export_id", "station_id", "file_name")
 MAX_RAW_COLUMNS = 1000
 
-# A laid-out delivery is named `export<export_id>_station<station_id>_<name as sent>`.
-_DELIVERY_NAME = r"\Aexport(-?[0-9]+)_station(-?[0-9]+)_"
+# A laid-out delivery is named by its two ids and then the name that it was sent under.
+_NAME_FORMAT = "export%d_station%d_%s"
+_NAME_PATTERN = r"\Aexport(-?[0-9]+)_station(-?[0-9]+)_"
 _NAME_LENGTH = 120
 _FILES_PER_FOLDER = 10_000
 _BYTES_PER_TASK = 128 * 1024 * 1024
@@ -58,7 +59,8 @@ class ExportFolder:
     def empty_files(self) -> DataFrame:
         """The same columns for the files of no bytes, which Spark lists but never scans."""
         listed = typed_table(self._spark, zip(self._scan.inputFiles()), "uri string")
-        files = listed.select(*_describe(_without_empty_host("uri")), F.lit(b"").alias("file_bytes"))
+        described = _describe(_without_empty_host("uri"))
+        files = listed.select(*described, F.lit(b"").alias("file_bytes"))
         return files.join(self.files().select("file_path"), "file_path", "left_anti")
 
 
@@ -102,7 +104,7 @@ def lay_out_deliveries(deliveries: DataFrame, folder: str) -> int:
     subfolder = F.floor(F.col("export_id") / _FILES_PER_FOLDER)
     files = deliveries.select(
         subfolder.cast("string").alias("subfolder"),
-        F.format_string("export%d_station%d_%s", "export_id", "station_id", safe_name).alias("name"),
+        F.format_string(_NAME_FORMAT, "export_id", "station_id", safe_name).alias("name"),
         "file_bytes",
     )
     ship_code_with_tasks()
@@ -134,7 +136,7 @@ def _describe(uri: Column) -> list[Column]:
     name = F.url_decode(escaped_name)
     return [
         uri.alias("file_path"),
-        F.regexp_extract(name, _DELIVERY_NAME, 1).try_cast("bigint").alias("export_id"),
-        F.regexp_extract(name, _DELIVERY_NAME, 2).try_cast("bigint").alias("station_id"),
+        F.regexp_extract(name, _NAME_PATTERN, 1).try_cast("bigint").alias("export_id"),
+        F.regexp_extract(name, _NAME_PATTERN, 2).try_cast("bigint").alias("station_id"),
         name.alias("file_name"),
     ]

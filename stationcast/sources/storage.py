@@ -10,6 +10,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +50,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `new_folder` for the block's own intermediate files, which are removed when it ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its full URI, which means the same place on every machine."""
     file_system, location = _resolve(spark, path)

@@ -79,7 +79,9 @@ def start_conditions_board(
     return StreamJob(query, board.read)
 
 
-def start_fault_episodes(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamJob:
+def start_fault_episodes(
+    feed: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamJob:
     """Keep `episodes`: each station's runs of faulty readings at most three hours apart.
 
     Spark's session windows emit nothing without a watermark, and a watermark would drop the late
@@ -101,7 +103,7 @@ def episode_changes(stored: DataFrame, faults: DataFrame) -> DataFrame:
     """The episodes that new `faults` create or extend, and the `absorbed` ones that they replace.
 
     Faults in one three-hour slot of the clock always share an episode, so they are summed first.
-    The windows below then see at most sixteen spans per station and day, however many faults it has.
+    The windows below then see at most sixteen spans per station and day, however many faults came.
     """
     slot = F.floor(epoch_hour("received_at") / EPISODE_GAP_HOURS).alias("slot")
     fresh = faults.groupBy("station_id", slot).agg(
@@ -115,8 +117,9 @@ def episode_changes(stored: DataFrame, faults: DataFrame) -> DataFrame:
 
     in_order = Window.partitionBy("station_id").orderBy("started_at", "slot")
     end_so_far = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_episode = more_than_hours_after("started_at", end_so_far, EPISODE_GAP_HOURS)
     merged = (
-        spans.withColumn("opens", more_than_hours_after("started_at", end_so_far, EPISODE_GAP_HOURS))
+        spans.withColumn("opens", opens_episode)
         .withColumn("episode_no", F.count_if("opens").over(in_order))
         .withColumn("is_fresh", is_fresh)
     )

@@ -90,7 +90,7 @@ def start_live_accuracy(
 
 
 def hourly_matches(requests: DataFrame, observations: DataFrame, forest: Forest) -> DataFrame:
-    """Per station and hour with requests: their count and summed errors against the current reading.
+    """Per station and hour with requests: their count and summed errors against its reading.
 
     A stream-stream join would hold every row for ever and could not take back a match when a
     correction comes. Instead both streams feed one aggregation, where waiting requests are just the

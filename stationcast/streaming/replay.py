@@ -33,7 +33,8 @@ def replay_table(
             table.write.save(source, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
         table = spark.read.schema(table.schema).parquet(source)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    return spark.readStream.load(source, "parquet", table.schema, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 @dataclass(frozen=True)

@@ -52,7 +52,8 @@ def start_daily_weather(
     """Upsert into `days` the `daily_weather` of every day that a batch touches."""
     days = UpsertTable(observations.sparkSession, f"{output_dir}/days", _DAY_SCHEMA, _DAY_KEY)
     store = partial(upsert_batch, days)
-    return StreamJob(start_stream(daily_weather(observations), store, output_dir, interval), days.read)
+    query = start_stream(daily_weather(observations), store, output_dir, interval)
+    return StreamJob(query, days.read)
 
 
 def _total(values: Column) -> Column:

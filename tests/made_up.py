@@ -1,4 +1,4 @@
-"""Input that is made up for the tests, much of it corrupted on purpose. None of it is real weather."""
+"""Input that is made up for the tests, much of it corrupted on purpose. None of it is real."""
 
 from __future__ import annotations
 
@@ -30,7 +30,8 @@ ODD_TIMES = (
 )
 
 _ID, _NUMBER, _TEXT, _TIME = pa.int64(), pa.float64(), pa.string(), pa.timestamp("us", "UTC")
-_NODE = pa.struct(zip(Node._fields, (pa.int32(), pa.int32(), _TEXT, _NUMBER, _ID, _NUMBER, _NUMBER)))
+_NODE_TYPES = (pa.int32(), pa.int32(), _TEXT, _NUMBER, _ID, _NUMBER, _NUMBER)
+_NODE = pa.struct(zip(Node._fields, _NODE_TYPES))
 _COLUMNS = {
     "stations": dict(station_id=_ID, station_code=_TEXT, station_name=_TEXT, region_code=_TEXT),
     "observations": dict(
@@ -55,7 +56,12 @@ _COLUMNS = {
         request_id=_ID, station_id=_ID, requested_at=_TIME, **dict.fromkeys(FEATURES, _NUMBER)
     ),
     "holdout_scores": dict(
-        example_id=_ID, run_id=_ID, station_id=_ID, obs_ts=_TIME, temperature=_NUMBER, prediction=_NUMBER
+        example_id=_ID,
+        run_id=_ID,
+        station_id=_ID,
+        obs_ts=_TIME,
+        temperature=_NUMBER,
+        prediction=_NUMBER,
     ),
     "saved_forests": dict(model_id=_ID, deployed_at=_TIME, nodes=pa.list_(_NODE)),
 }
@@ -85,14 +91,18 @@ def read_frame(tables_dir: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{tables_dir}/{table}.parquet")
 
 
-def export_bytes(*lines: str, header: str = HEADER, altitude: str = "11,3", end: str = "\n") -> bytes:
+def export_bytes(
+    *lines: str, header: str = HEADER, altitude: str = "11,3", end: str = "\n"
+) -> bytes:
     """An export file with a preamble, a header and these data lines."""
     site = ["LATITUDE:;-8,05", "LONGITUDE:;-34,95", f"ALTITUDE:;{altitude}"]
     preamble = ["REGIÃO:;RA", "POSTO:;VALE", "CÓDIGO:;K1", *site, "COLETOR:;M1", "FUSO:;UTC"]
     return end.join([*preamble, header, *lines]).encode("latin-1")
 
 
-def observation(obs_id: int, station: int, hours: float, temperature: float, late: float = 0) -> tuple:
+def observation(
+    obs_id: int, station: int, hours: float, temperature: float, late: float = 0
+) -> tuple:
     """An observation in mild weather, received `late` hours after it was made."""
     time = at(hours)
     weather = (temperature, 0.0, 1000.0, 60.0)
@@ -112,7 +122,8 @@ def random_forest(seed: int, trees: int = 3, max_depth: int = 7) -> Forest:
     while pending:
         tree_no, node_no = pending.pop()
         split = (None, None)
-        if tree_no < 3 * (trees - 1) and node_no < 2**max_depth and (node_no < 4 or rng.random() < 0.6):
+        may_split = tree_no < 3 * (trees - 1) and node_no < 2**max_depth
+        if may_split and (node_no < 4 or rng.random() < 0.6):
             feature = rng.choice(FEATURES)
             split = (feature, float(rng.randint(*REQUEST_DOMAINS[feature][:2])))
             pending += [(tree_no, 2 * node_no), (tree_no, 2 * node_no + 1)]
@@ -132,7 +143,9 @@ def write_odd_tables(folder: Path) -> str:
     deployed = {5: at(100), 9: at(500), 2: at(900), 4: at(900)}
     return write_tables(
         folder,
-        stations=[(n, f"K{n}", None, rng.choice(["RA", "ra", "unknown", None])) for n in range(1, 6)],
+        stations=[
+            (n, f"K{n}", None, rng.choice(["RA", "ra", "unknown", None])) for n in range(1, 6)
+        ],
         observations=_odd_observations(rng),
         export_files=_odd_exports(rng),
         feed_readings=_with_copies(rng, [_odd_reading(rng, number) for number in range(700)]),
@@ -173,7 +186,8 @@ def _odd_observations(rng: random.Random) -> list[tuple]:
                 time = at(first + step + rng.choice([0, 0, 0, 0.5, 0.9999]))
                 measured = _spoil(rng, [temperature, *_weather(rng)[1:]], ODD_NUMBERS, 0.03)
                 obs_ts, *calendar = _spoil(rng, [time, time.hour, time.month], (None,), 0.01)
-                rows.append((station, obs_ts, at(step + rng.choice([1, 1, 900])), *measured, *calendar))
+                received_at = at(step + rng.choice([1, 1, 900]))
+                rows.append((station, obs_ts, received_at, *measured, *calendar))
     ids = rng.sample(range(-50, 10 * len(rows)), len(rows))
     return rng.sample([(obs_id, *row) for obs_id, row in zip(ids, rows)], len(rows))
 
@@ -206,7 +220,8 @@ def _odd_scores(rng: random.Random) -> list[tuple]:
         station, actual = _station(rng), _weather(rng)[0]
         for run in rng.sample(range(1, 5), rng.randint(1, 4)):
             predicted = rng.choice([15.0, 15.0, round(actual + rng.gauss(0, 2), run - 1)])
-            rows.append((example, run, station, time, *_spoil(rng, [actual, predicted], ODD_NUMBERS)))
+            pair = _spoil(rng, [actual, predicted], ODD_NUMBERS)
+            rows.append((example, run, station, time, *pair))
     return rows
 
 
@@ -214,9 +229,16 @@ def _odd_exports(rng: random.Random) -> list[tuple]:
     good = "2024/03/01;0300 UTC;25,4;,2;1012,7;78"
     whole = export_bytes(good)
     fixed = [
-        *(whole, b"", b"\n" * 12, whole[:60], whole.partition(b"\n")[2]),
-        *(whole.decode("latin-1").encode(), export_bytes(good, header=HEADER.replace("Data", "data"))),
-        *(export_bytes(), export_bytes(good, good.replace("25,4", "26"), end="\r\n"), export_bytes("")),
+        whole,
+        b"",
+        b"\n" * 12,
+        whole[:60],
+        whole.partition(b"\n")[2],
+        whole.decode("latin-1").encode("utf-8"),
+        export_bytes(good, header=HEADER.replace("Data", "data")),
+        export_bytes(),
+        export_bytes(good, good.replace("25,4", "26"), end="\r\n"),
+        export_bytes(""),
     ]
     rows = [(9, "fixed.csv", at(number), content) for number, content in enumerate(fixed)]
     for _ in range(60):
@@ -225,7 +247,9 @@ def _odd_exports(rng: random.Random) -> list[tuple]:
         header = ";".join(rng.choice(["", " ", "\t\xa0"]) + names[column] for column in order)
         lines = [header, "", " ", "only;two"]
         for hours in rng.choices(range(12), k=10):
-            cells = [*_odd_cells(random.Random(rng.choice([hours, hours, -1])), hours), 'a"b', "12,6", "", "3"]
+            # Most deliveries agree on an hour's cells, so that revisions leave some unchanged.
+            agreed = random.Random(rng.choice([hours, hours, -1]))
+            cells = [*_odd_cells(agreed, hours), 'a"b', "12,6", "", "3"]
             lines.append(";".join(cells[column] for column in order) + rng.choice(["", ";"]))
         content = export_bytes(
             *rng.sample(lines, len(lines)),
@@ -235,4 +259,5 @@ def _odd_exports(rng: random.Random) -> list[tuple]:
         )
         name = rng.choice(["a.csv", "A.csv", "_b é/c*?.csv"])
         rows.append((_station(rng), name, at(rng.randrange(8)), content))
-    return [(export_id, *row) for export_id, row in zip(rng.sample(range(-5, 50_000), len(rows)), rows)]
+    ids = rng.sample(range(-5, 50_000), len(rows))
+    return [(export_id, *row) for export_id, row in zip(ids, rows)]

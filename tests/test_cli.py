@@ -29,12 +29,13 @@ def test_a_job_stores_its_result(run, small_tables, tmp_path):
 
 
 def test_a_model_trained_from_exports_answers_a_request(run, tmp_path):
-    lines = [f"2024/03/{day:02};{hour:02}00 UTC;{hour};0;1000;60" for day in range(1, 29) for hour in (3, 15)]
+    lines = [f"2024/03/{1 + n // 24:02};{n % 24:02}00 UTC;{n % 24};0;1000;60" for n in range(56)]
     (tmp_path / "station.csv").write_bytes(export_bytes(*lines))
+    output = tmp_path / "out"
     for _ in range(2):
-        run("train", "--exports", tmp_path / "*.csv", "--output", tmp_path / "out", "--max-rows", 50)
-    assert len(pd.read_parquet(tmp_path / "out" / "observations")) == 50
-    assert run("estimate", "--model", tmp_path / "out" / "model", "--hour", 15).endswith("(forest)\n")
+        run("train", "--exports", tmp_path / "*.csv", "--output", output, "--max-rows", 50)
+    assert len(pd.read_parquet(output / "observations")) == 50
+    assert run("estimate", "--model", output / "model", "--hour", 15).endswith("(forest)\n")
 
 
 def test_without_a_model_the_formula_answers_requests_in_range(run):

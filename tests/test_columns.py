@@ -27,7 +27,8 @@ def test_typed_table_refuses_records_that_do_not_fit(spark):
 
 def test_headers_are_trimmed_renamed_exactly_and_selected_literally(spark):
     raw = spark.range(1).selectExpr("1", "2", "3").toDF(" Data\t", "MAX. (%) ", "hora")
-    named = columns.rename_columns(columns.trim_headers(raw), {"Data": "date", "HORA": "x", "y": "z"})
+    mapping = {"Data": "date", "HORA": "x", "y": "z"}
+    named = columns.rename_columns(columns.trim_headers(raw), mapping)
     assert named.columns == ["date", "MAX. (%)", "hora"]
     assert columns.select_columns(named, ["MAX. (%)", "date"]).collect() == [(2, 1)]
     with pytest.raises(AnalysisException):
@@ -35,7 +36,7 @@ def test_headers_are_trimmed_renamed_exactly_and_selected_literally(spark):
 
 
 def test_only_gaps_in_model_columns_drop_a_row(spark):
-    rows = [(20.0, 0.0, INF, 50.0, 1, 1), (NAN, 0.0, 9.0, 50.0, 1, 1), (20.0, 0.0, 9.0, 50.0, None, 1)]
+    rows = [(20, 0, INF, 50, 1, 1), (NAN, 0, 9, 50, 1, 1), (20, 0, 9, 50, None, 1)]
     table = typed_table(spark, rows, OBSERVATION_SCHEMA).selectExpr("*", "string(NULL) AS note")
     assert columns.drop_incomplete(table).collect() == [(*rows[0], None)]
 
@@ -52,7 +53,8 @@ def test_casts_truncate_toward_zero_and_never_fail(spark):
 
 def test_junk_rejects_a_row_but_a_gap_does_not(spark):
     rows = [("0", "1000", "fault", "Infinity", "6"), ("0", "NaN", None, "12", "6")]
-    good, rejected = columns.split_unconvertible(typed_table(spark, rows, TEXT_REQUEST), REQUEST_SCHEMA)
+    table = typed_table(spark, rows, TEXT_REQUEST)
+    good, rejected = columns.split_unconvertible(table, REQUEST_SCHEMA)
     assert good.collect() == [(0.0, None, None, 12, 6)]
     assert rejected.collect() == [(*rows[0], "humidity,hour_utc")]
 

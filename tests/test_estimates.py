@@ -32,7 +32,8 @@ def assert_is_quantile(value, values, share, error):
 
 
 def design(rows):
-    return np.column_stack([np.ones(len(rows)), rows.precipitation, rows.pressure - 1013, rows.humidity - 50])
+    inputs = [rows.precipitation, rows.pressure - 1013, rows.humidity - 50]
+    return np.column_stack([np.ones(len(rows)), *inputs])
 
 
 def test_measurement_percentiles_are_within_a_thousandth(spark, tables):
@@ -75,9 +76,11 @@ def test_permutation_importance_is_the_mean_over_all_shuffles(spark, odd_tables)
     base = rms(rows.temperature - estimates(forest, rows))
     for name in FEATURES:
         counts = rows[name].value_counts()
-        squares = [rms(rows.temperature - estimates(forest, rows.assign(**{name: x}))) ** 2 for x in counts.index]
+        variants = (rows.assign(**{name: value}) for value in counts.index)
+        squares = [rms(rows.temperature - estimates(forest, variant)) ** 2 for variant in variants]
         shuffled = np.sqrt(np.average(squares, weights=counts))
-        assert result.loc[name].tolist() == pytest.approx([len(rows), base, shuffled, shuffled - base], abs=1e-8)
+        expected = [len(rows), base, shuffled, shuffled - base]
+        assert result.loc[name].tolist() == pytest.approx(expected, abs=1e-8)
 
 
 def test_rmse_intervals_agree_with_a_plain_bootstrap_of_stations(spark, tables):
@@ -104,7 +107,8 @@ def test_regional_coefficients_are_those_of_least_squares(spark, tables):
     for row in result:
         region = regions.get_group(row.region_code)
         expected = np.linalg.lstsq(design(region), region.temperature)[0]
-        assert row[2:] == pytest.approx((*expected, rms(region.temperature - design(region) @ expected)))
+        error = rms(region.temperature - design(region) @ expected)
+        assert row[2:] == pytest.approx((*expected, error))
 
 
 def test_the_robust_fit_leaves_no_slope_in_the_huber_loss(spark, tables):
@@ -137,8 +141,10 @@ def assert_biases_are_the_minimum(result, tables):
     scores = usable_scores(tables).dropna(subset="obs_ts")
     for run_id, found in to_frame(result).sort_values("station_id").groupby("run_id"):
         run = scores[scores.run_id == run_id]
-        terms = np.hstack([pd.get_dummies(run.station_id), pd.get_dummies(run.obs_ts.dt.date)]) * 1.0
-        minimum = np.linalg.solve(terms.T @ terms + 10 * np.eye(terms.shape[1]), terms.T @ run.residual)
+        factors = (run.station_id, run.obs_ts.dt.date)
+        terms = np.hstack([pd.get_dummies(factor, dtype=float) for factor in factors])
+        ridge = 10 * np.eye(terms.shape[1])
+        minimum = np.linalg.solve(terms.T @ terms + ridge, terms.T @ run.residual)
         stations = run.groupby("station_id").residual
         assert found.n.tolist() == stations.size().tolist()
         assert found.mean_residual.tolist() == pytest.approx(stations.mean().tolist())
@@ -160,7 +166,7 @@ def test_a_run_with_too_many_days_reaches_the_same_minimum(spark, odd_tables):
 
 
 def test_clusters_are_settled_tight_and_numbered_by_first_station(spark, medium_tables):
-    result = to_frame(archive.station_climate_clusters(spark, medium_tables)).sort_values("station_id")
+    result = to_frame(archive.station_climate_clusters(spark, medium_tables).orderBy("station_id"))
     stations = measured_observations(medium_tables).groupby("station_id")
     means = stations[["temperature", "pressure", "humidity"]].mean().to_numpy()
     assert result.filter(like="mean_").to_numpy() == pytest.approx(means)
@@ -175,7 +181,10 @@ def test_clusters_are_settled_tight_and_numbered_by_first_station(spark, medium_
 
 @pytest.mark.parametrize(
     ("temperatures", "clusters"),
-    [([30, 20, 30, 25], [0, 1, 0, 2]), ([20] * 40 + [21, 30, 40, 50, 900], [0] * 41 + [1, 2, 3, 4])],
+    [
+        ([30, 20, 30, 25], [0, 1, 0, 2]),
+        ([20] * 40 + [21, 30, 40, 50, 900], [0] * 41 + [1, 2, 3, 4]),
+    ],
 )
 def test_stations_at_the_same_point_leave_no_cluster_empty(spark, tmp_path, temperatures, clusters):
     rows = [observation(n, n, 0, temperature) for n, temperature in enumerate(temperatures)]

@@ -44,16 +44,19 @@ def test_the_standard_forest_has_ten_trees_of_depth_five_and_repeats(examples, m
     assert len(forest.trees) == 10
     assert max(node.node_no for node in forest.nodes()).bit_length() - 1 == 5
     rows = to_frame(examples)
-    assert estimates(train_servable_forest(examples), rows) == pytest.approx(estimates(forest, rows))
+    refitted = train_servable_forest(examples)
+    assert estimates(refitted, rows) == pytest.approx(estimates(forest, rows))
 
 
 def test_a_node_table_predicts_and_ranks_features_as_the_fitted_model_does(examples, model):
     forest = to_forest(model)
     scored = to_frame(score_table(model, examples))
-    assert to_frame(forest.transform(examples)).prediction.tolist() == pytest.approx(scored.prediction)
+    rescored = to_frame(forest.transform(examples))
+    assert rescored.prediction.tolist() == pytest.approx(scored.prediction)
     shares = to_frame(feature_importances(model))
     assert shares.feature.tolist() == list(FEATURES)
-    assert to_frame(feature_importances(forest)).importance.tolist() == pytest.approx(shares.importance)
+    reranked = to_frame(feature_importances(forest))
+    assert reranked.importance.tolist() == pytest.approx(shares.importance)
 
 
 def test_smaller_forests_are_read_off_the_largest(examples, model):
@@ -62,7 +65,8 @@ def test_smaller_forests_are_read_off_the_largest(examples, model):
     predictions = np.stack(scored.predictions).T
     trees = to_forest(model).trees
     for size, predicted in zip(sizes, predictions, strict=True):
-        assert predicted == pytest.approx(estimates(Forest(trees[: size.num_trees]), scored, size.max_depth))
+        first_trees = Forest(trees[: size.num_trees])
+        assert predicted == pytest.approx(estimates(first_trees, scored, size.max_depth))
     fitted_shallow = score_table(train_forest(examples, max_depth=3), examples)
     assert predictions[1] == pytest.approx(to_frame(fitted_shallow).prediction.to_numpy())
 
@@ -97,8 +101,9 @@ def test_a_forest_fitted_on_points_is_as_good_as_one_fitted_on_rows(examples, mo
 @pytest.mark.usefixtures("always_condense")
 def test_node_variances_include_what_no_split_can_explain(spark):
     same_inputs = [f"1 AS {name}" for name in FEATURES]
-    forest = train_servable_forest(spark.range(1000).selectExpr("id % 2 * 4 AS temperature", *same_inputs))
-    assert [(node.node_mean, node.node_variance) for node in forest.nodes()] == [pytest.approx((2, 4))] * 10
+    rows = spark.range(1000).selectExpr("id % 2 * 4 AS temperature", *same_inputs)
+    nodes = train_servable_forest(rows).nodes()
+    assert [(node.node_mean, node.node_variance) for node in nodes] == [pytest.approx((2, 4))] * 10
 
 
 @pytest.mark.usefixtures("always_condense")
@@ -157,7 +162,8 @@ def test_requests_get_the_rounded_prediction(examples, model):
     ],
 )
 def test_the_order_of_the_fallbacks(spark, model, missing, without_model, with_model):
-    requests = typed_table(spark, [DEFAULT_REQUEST, {**DEFAULT_REQUEST, missing: None}], REQUEST_SCHEMA)
+    records = [DEFAULT_REQUEST, {**DEFAULT_REQUEST, missing: None}]
+    requests = typed_table(spark, records, REQUEST_SCHEMA)
     by_formula = predict_with_fallback(requests).select("method", "estimate").collect()
     whole, partial = predict_with_fallback(requests, model).select("method", "estimate").collect()
     assert by_formula == [("linear", 26.0), without_model]

@@ -27,7 +27,8 @@ def test_numbers_take_a_decimal_comma_or_point(spark):
 
 
 def test_anything_but_a_plain_finite_number_is_missing(spark):
-    cells = [None, "", " ", "abc", "NaN", "Infinity", "1d", "0x1p3", "1.013,2", "1e999", "２５", "5\n"]
+    cells = [None, "", " ", "abc", "NaN", "Infinity", "1e999"]
+    cells += ["1d", "0x1p3", "1.013,2", "２５", "5\n"]
     assert set(evaluate(spark, parse_decimal_comma("x"), "x string", cells)) == {None}
 
 
@@ -57,7 +58,10 @@ def test_other_time_formats_can_be_given(spark):
 
 
 def test_calendar_parts_are_utc_on_both_sides_of_1970(spark):
-    times = [datetime(2020, 2, 29, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 0, 1, tzinfo=UTC)]
+    times = [
+        datetime(2020, 2, 29, 23, 59, tzinfo=UTC),
+        datetime(1969, 12, 31, 23, 0, 1, tzinfo=UTC),
+    ]
 
     def parts(expression):
         return evaluate(spark, expression, "ts timestamp", times)

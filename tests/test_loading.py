@@ -61,10 +61,13 @@ def test_another_file_format_can_be_described(spark, tmp_path):
     text = "\n".join(["note", "|".join(names.values()), LINE.replace(";", "|")])
     (tmp_path / "piped.txt").write_text(text, encoding="utf-8")
     fmt = ExportFormat(sep="|", encoding="UTF-8", skip_lines=1, headers=names)
-    assert load_observations(spark, str(tmp_path), fmt=fmt).select(*MODEL_COLUMNS).collect() == [VALUES]
+    loaded = load_observations(spark, str(tmp_path), fmt=fmt)
+    assert loaded.select(*MODEL_COLUMNS).collect() == [VALUES]
 
 
-@pytest.mark.parametrize(("name", "error"), [("absent", FileNotFoundError), ("no time.csv", NothingToLoad)])
+@pytest.mark.parametrize(
+    ("name", "error"), [("absent", FileNotFoundError), ("no time.csv", NothingToLoad)]
+)
 def test_a_failed_load_raises_unless_demonstration_rows_are_wanted(spark, exports, name, error):
     with pytest.raises(error):
         load_observations(spark, f"{exports}/{name}")

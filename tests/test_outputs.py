@@ -84,7 +84,8 @@ def test_chart_tables_hold_every_pair_and_each_runs_range(spark, odd_tables, tmp
 
 def test_the_two_sets_are_stored_apart(spark, small_tables, tmp_path):
     examples = training.split_training_examples(spark, small_tables, str(tmp_path))
-    sizes = {name: len(pd.read_parquet(tmp_path / f"examples/subset={name}")) for name in ("train", "test")}
+    folders = {name: tmp_path / "examples" / f"subset={name}" for name in ("train", "test")}
+    sizes = {name: len(pd.read_parquet(folder)) for name, folder in folders.items()}
     assert dict(examples.groupBy("subset").count().collect()) == sizes
 
 

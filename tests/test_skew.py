@@ -24,7 +24,7 @@ def test_running_totals_equal_those_of_one_window_per_group(skewed):
         "id", F.sum("amount").over(group.orderBy("amount", "id")), F.sum("amount").over(group)
     )
     totalled = with_running_totals(rows, ["key"], ["amount", "id"], ["amount"])
-    assert_same_rows(totalled.select("id", "amount_so_far", "amount_total").collect(), expected.collect())
+    assert_same_rows(totalled.drop("key", "amount").collect(), expected.collect())
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -47,14 +47,18 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed,
         scoring.fill_missing_temperatures,
     ],
 )
-def test_jobs_are_right_when_no_lookup_is_small_enough_to_broadcast(spark, odd_tables, monkeypatch, job):
+def test_jobs_are_right_when_no_lookup_can_be_broadcast(spark, odd_tables, monkeypatch, job):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert_matches_sql(job(spark, odd_tables), sql_statement(job), odd_tables)
 
 
 @pytest.mark.parametrize(
     "job",
-    [archive.suspect_temperatures, archive.interpolate_short_gaps, diagnostics.residual_autocorrelation],
+    [
+        archive.suspect_temperatures,
+        archive.interpolate_short_gaps,
+        diagnostics.residual_autocorrelation,
+    ],
 )
 def test_series_jobs_are_right_across_the_seams_of_time_blocks(spark, odd_tables, monkeypatch, job):
     monkeypatch.setattr(hourly, "BLOCK_HOURS", 4)

@@ -71,7 +71,7 @@ def test_a_reading_is_stored_once_however_often_it_or_its_batch_comes(network):
     network.forget_last_batch()
     assert [(row[0], row[-1]) for row in run()] == [(1, False), (3, True)]
     quarantine = pd.read_parquet(f"{network.output}/quarantine")
-    assert quarantine[["failed", "temperature_text"]].to_numpy().tolist() == [["temperature", "junk"]]
+    assert list(zip(quarantine.failed, quarantine.temperature_text)) == [("temperature", "junk")]
 
 
 def test_a_retry_is_not_answered_again(network):
@@ -88,12 +88,14 @@ def test_a_retry_is_not_answered_again(network):
 
 def test_the_board_ignores_late_and_faulty_readings_and_survives_compaction(network, monkeypatch):
     def run():
-        return stored(start_conditions_board(network.stream("feed_readings"), FOREST, network.output))
+        feed = network.stream("feed_readings")
+        return stored(start_conditions_board(feed, FOREST, network.output))
 
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 1)
     network.send("feed_readings", reading(1, 3))
     board = run()
-    network.send("feed_readings", reading(2, 9, time="0200 UTC"), reading(3, 9, "-9999", "0900 UTC"))
+    late, faulty = reading(2, 9, time="0200 UTC"), reading(3, 9, "-9999", "0900 UTC")
+    network.send("feed_readings", late, faulty)
     run()
     network.forget_last_batch()
     assert run() == board == [(1, 1, at(3), 25.0, 0.0, 1000.0, 60.0, 20.0)]
@@ -151,14 +153,16 @@ def test_requests_wait_for_their_observation_and_corrections_revise_the_match(ne
 
 def test_only_a_newer_loadable_delivery_replaces_a_files_rows(network):
     def run():
-        return [row[0] for row in stored(start_ingest(network.stream("export_files"), network.output))]
+        rows = stored(start_ingest(network.stream("export_files"), network.output))
+        return [export_id for export_id, *_ in rows]
 
     content = export_bytes(*["2024/02/20;0300 UTC;25;0;1000;60"] * 2)
     network.send("export_files", (1, 1, "a.csv", at(5), content), (2, 1, "b.csv", at(5), content))
     run()
     network.send("export_files", (3, 1, "a.csv", at(4), content), (4, 1, "b.csv", at(9), b"cut"))
     assert run() == [1, 1, 2, 2]
-    network.send("export_files", (5, 1, "a.csv", at(6), export_bytes()), (6, 1, "b.csv", at(5), content))
+    no_rows = export_bytes()
+    network.send("export_files", (5, 1, "a.csv", at(6), no_rows), (6, 1, "b.csv", at(5), content))
     run()
     network.forget_last_batch()
     assert run() == [6, 6]
@@ -168,7 +172,8 @@ def test_only_a_newer_loadable_delivery_replaces_a_files_rows(network):
 def test_a_finished_backfill_can_be_run_again(spark, small_tables, tmp_path):
     first = sorted(streams.stream_answer_requests(spark, small_tables, str(tmp_path)).collect())
     assert len(list(tmp_path.glob("answers/batch=*"))) == 3
-    assert sorted(streams.stream_answer_requests(spark, small_tables, str(tmp_path)).collect()) == first
+    again = sorted(streams.stream_answer_requests(spark, small_tables, str(tmp_path)).collect())
+    assert again == first
 
 
 def test_the_server_switches_to_each_refitted_model(spark, medium_tables, tmp_path):
@@ -181,6 +186,8 @@ def test_the_server_switches_to_each_refitted_model(spark, medium_tables, tmp_pa
     registry = ModelRegistry(spark, str(tmp_path / "registry"))
     arrivals = complete_observations(medium_tables).received_at
     for model_id, served in answers[answers.method == "forest"].groupby("model_id"):
-        expected = estimates(registry.load(model_id), served.astype({"hour_utc": int, "month_utc": int}))
+        truncated = served.astype({"hour_utc": int, "month_utc": int})
+        expected = estimates(registry.load(model_id), truncated)
         assert served.estimate.to_numpy() == pytest.approx(expected, abs=0.0051)
-        assert registry.settings(model_id)["train_rows"] <= sum(arrivals < served.requested_at.min())
+        arrived = sum(arrivals < served.requested_at.min())
+        assert registry.settings(model_id)["train_rows"] <= arrived

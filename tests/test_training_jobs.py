@@ -42,7 +42,9 @@ def held_out(complete):
     return complete[complete.held_out]
 
 
-def test_holdout_predictions_are_accurate_and_come_from_the_kept_model(spark, medium_tables, held_out, tmp_path):
+def test_holdout_predictions_are_accurate_and_come_from_the_kept_model(
+    spark, medium_tables, held_out, tmp_path
+):
     result = training.train_and_score_holdout(spark, medium_tables, str(tmp_path))
     scored = to_frame(result).sort_values("obs_id")
     kept = to_forest(PipelineModel.load(str(tmp_path / "model")))
@@ -56,7 +58,8 @@ def test_held_out_rows_do_not_affect_the_fit(spark, tmp_path):
     is_held_out = bucket("split", pd.Series(range(300)), 100) >= 80
     predictions = []
     for held_out_label in (0.0, 500.0):
-        rows = [observation(n, 1, n, held_out_label if is_held_out[n] else n % 24) for n in range(300)]
+        labels = [held_out_label if is_held_out[n] else n % 24 for n in range(300)]
+        rows = [observation(n, 1, n, label) for n, label in enumerate(labels)]
         tables = write_tables(tmp_path / str(held_out_label), observations=rows)
         scored = training.train_and_score_holdout(spark, tables)
         predictions.append(dict(scored.select("obs_id", "prediction").collect()))
@@ -78,9 +81,11 @@ def test_station_forests_beat_each_stations_mean(spark, medium_tables, train, he
     assert set(result.station_id) == set(train.station_id) & set(held_out.station_id)
     for row in result.itertuples():
         own_train, own_test = (rows[rows.station_id == row.station_id] for rows in (train, written))
-        assert (row.train_rows, row.test_rows) == (len(own_train), sum(held_out.station_id == row.station_id))
+        assert row.train_rows == len(own_train)
+        assert row.test_rows == sum(held_out.station_id == row.station_id)
         assert row.rmse == pytest.approx(rms(own_test.temperature - own_test.prediction))
-        assert row.mean_rmse == pytest.approx(rms(own_test.temperature - own_train.temperature.mean()))
+        train_mean = own_train.temperature.mean()
+        assert row.mean_rmse == pytest.approx(rms(own_test.temperature - train_mean))
     assert pooled(result, "rmse") <= 0.55 * pooled(result, "mean_rmse")
 
 
@@ -104,7 +109,8 @@ def assert_trial_used(row, train, test):
 
 def test_the_backtest_trains_only_on_what_had_arrived(spark, medium_tables, complete):
     result = to_frame(training.rolling_backtest(spark, medium_tables))
-    assert len(result) == complete.obs_ts.dropna().dt.tz_localize(None).dt.to_period("Q").nunique() - 1
+    quarters = complete.obs_ts.dropna().dt.tz_localize(None).dt.to_period("Q")
+    assert len(result) == quarters.nunique() - 1
     for row in result.itertuples():
         start = pd.Timestamp(row.quarter_start, tz="UTC")
         inside = complete.obs_ts.between(start, start + pd.DateOffset(months=3), inclusive="left")
@@ -136,7 +142,8 @@ def test_boosting_is_no_worse_than_the_forest(spark, medium_tables, held_out):
     result = to_frame(training.boosted_challenger(spark, medium_tables))
     assert sorted(result.obs_id) == held_out.obs_id.tolist()
     forest = rms(result.temperature - result.forest_prediction)
-    assert rms(result.temperature - result.boosted_prediction) <= forest <= 0.7 * result.temperature.std()
+    boosted = rms(result.temperature - result.boosted_prediction)
+    assert boosted <= forest <= 0.7 * result.temperature.std()
 
 
 def test_forecasts_pair_current_hours_a_day_apart(spark, medium_tables):
@@ -145,7 +152,8 @@ def test_forecasts_pair_current_hours_a_day_apart(spark, medium_tables):
     hours = rows.drop_duplicates(["station_id", "hour"], keep="last")
     hours = hours[np.isfinite(hours[list(MODEL_COLUMNS)]).all(axis=1)]
     hours = hours[["station_id", "hour", "temperature"]]
-    pairs = hours.merge(hours.assign(hour=hours.hour + pd.Timedelta(days=1)), on=["station_id", "hour"])
+    origins = hours.assign(hour=hours.hour + pd.Timedelta(days=1))
+    pairs = hours.merge(origins, on=["station_id", "hour"])
     expected = pairs[pairs.hour >= "2024-07-01"].itertuples(index=False)
 
     result = to_frame(training.next_day_forecast(spark, medium_tables))
@@ -183,7 +191,8 @@ def test_a_candidate_must_be_strictly_better(spark, tmp_path, incumbent, promote
 
 def test_answers_follow_the_observed_temperatures(spark, medium_tables, complete, tmp_path):
     answers = to_frame(answer_requests(spark, medium_tables, str(tmp_path)))
-    routed = answers.merge(run_sql(ANSWERS_WITH_FALLBACK, medium_tables).to_pandas(), "outer", ["request_id", "method"])
+    by_saved_forest = run_sql(ANSWERS_WITH_FALLBACK, medium_tables).to_pandas()
+    routed = answers.merge(by_saved_forest, "outer", ["request_id", "method"])
     by_formula = routed[routed.method != "forest"]
     assert len(routed) == len(answers) == len(pd.read_parquet(tmp_path / "answers"))
     assert by_formula.estimate_x.equals(by_formula.estimate_y)
@@ -224,7 +233,8 @@ def test_the_feed_alone_teaches_the_daily_cycle(spark, medium_tables):
 
 
 def test_listed_nodes_form_whole_trees(spark, small_tables):
-    nodes = {(row.tree_no, row.node_no): row for row in steps.fitted_forest_nodes(spark, small_tables).collect()}
+    rows = steps.fitted_forest_nodes(spark, small_tables).collect()
+    nodes = {(row.tree_no, row.node_no): row for row in rows}
     for (tree_no, node_no), node in nodes.items():
         children = [nodes.get((tree_no, 2 * node_no + side)) for side in (0, 1)]
         if node.feature is None:
