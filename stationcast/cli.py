@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--exports", required=True, help="folder, file or glob of raw exports")
     train.add_argument("--output", required=True, help="folder for the tables and the model")
     train.add_argument("--max-rows", type=int, help="use a random sample of this many rows")
-    train.add_argument("--demo", action="store_true", help="use generated rows if nothing loads")
+    train.add_argument("--demo", action="store_true", help="if they are missing, use demo rows")
     train.set_defaults(command=_train)
 
     estimate = commands.add_parser("estimate", help="estimate the temperature for one request")

@@ -41,7 +41,7 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 
     Meant for steps that cost far more per row than a shuffle. A large input is returned as it
@@ -50,7 +50,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.repartition(cores, key).sortWithinPartitions(key)
+    return scan.repartition(cores, *key).sortWithinPartitions(*key)
 
 
 def evaluate_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -52,8 +52,8 @@ def _condense(
 ) -> DataFrame:
     sample = train.select(*features).sample(min(_SAMPLE_ROWS / rows, 1.0), seed).toArrow()
     binned = [_to_bin_centre(name, sample[name].to_numpy()).alias(name) for name in features]
-    checked_label = F.when(all_finite(features), F.col(quoted(label))).otherwise(
-        F.raise_error("A training row has a feature that is not finite")
+    checked_label = F.when(all_finite([*features, label]), F.col(quoted(label))).otherwise(
+        F.raise_error("A training row has a value that is not finite")
     )
     cells = train.groupBy(*binned).agg(
         F.count("*").alias("rows"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ def challenge_incumbent(
     registry: ModelRegistry,
     train: DataFrame,
     test: DataFrame,
+    candidate_id: int | None = None,
     settings: ForestSettings = STANDARD_FOREST,
 ) -> Challenge:
     """Fit and save a candidate, and promote it if it errs less on `test` than the incumbent."""
@@ -33,7 +35,7 @@ def challenge_incumbent(
     incumbent_rmse = model_rmse(incumbent, test)
     if incumbent_rmse is None:
         raise ValueError("There are no held-out rows to compare the models on")
-    forest = train_servable_forest(train, settings)
+    forest = replace(train_servable_forest(train, settings), model_id=candidate_id)
     candidate_rmse = model_rmse(forest, test)
     candidate = registry.save(forest, settings._asdict(), candidate_rmse)
     promoted = candidate_rmse < incumbent_rmse

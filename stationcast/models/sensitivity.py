@@ -95,6 +95,7 @@ def what_if(cells: DataFrame, forest: Forest, scenarios: Scenarios) -> DataFrame
         .agg(*(F.sum(name).alias(name) for name in _CELL_SUMS))
         .repartition(task_count(spark), *FEATURES)
     )
+    # `replacements` and `outcomes` have one row per replacement, whatever the size of the data.
     replaced = merged.join(F.broadcast(replacements), "feature").withColumns(
         {name: F.coalesce(name, "value") for name in FEATURES}
     )

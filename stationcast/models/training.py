@@ -134,6 +134,7 @@ def to_forest(model: PipelineModel) -> Forest:
     """Restate a fitted random forest as a `Forest`.
 
     Spark ML shows Python a tree's nodes only in its saved form, so the trees are saved and read.
+    After a condensed fit their variances are too low, which `train_servable_forest` makes good.
     """
     spark = SparkSession.active()
     assembler, trees = model.stages

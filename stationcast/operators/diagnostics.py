@@ -58,7 +58,8 @@ def residual_histogram(
     )
 
     placed = lookup_join(rows, spans, ["group"], lookup_rows=spans.count())
-    bin_no = F.expr(f"int(least(floor((residual - low) / (high - low) * {bins}), {bins - 1}))")
+    position = F.expr("try_divide(residual - low, high - low)")
+    bin_no = F.least(F.floor(position * bins), F.lit(bins - 1)).cast("int")
     counts = placed.groupBy("group", bin_no.alias("bin_no")).agg(F.count("*").alias("n"))
     frame = spans.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return frame.join(counts, ["group", "bin_no"], "left").select(

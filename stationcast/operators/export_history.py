@@ -42,7 +42,7 @@ def revisions(deliveries: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) -> Dat
     part in a revision have their lines parsed, each once.
     """
     pairs = materialize(_redeliveries(deliveries, fmt))
-    files = lookup_join(deliveries.select("export_id", "file_bytes"), _roles(pairs), ["export_id"])
+    files = lookup_join(deliveries, _roles(pairs), ["export_id"], lookup_rows=2 * pairs.count())
     parsed = parse_exports(files, ["roles"], fmt)
     readings = parsed.select(F.inline("roles"), "obs_ts", *MEASUREMENTS)
 

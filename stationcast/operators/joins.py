@@ -25,7 +25,7 @@ def lookup_join(
 ) -> DataFrame:
     """Inner- or left-join `rows` to a `lookup` that has one narrow row per key.
 
-    The lookup is computed once and counted, unless the caller knows `lookup_rows` already. If it
+    The lookup is computed once and counted, unless `lookup_rows` already bounds its size. If it
     is small it is broadcast and `rows` stay where they are. Otherwise `salted_join` takes over.
     """
     if lookup_rows is None:

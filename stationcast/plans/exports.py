@@ -12,7 +12,7 @@ from stationcast.operators.columns import row_count
 from stationcast.operators.loading import OnError, demo_observations, observations_from_files
 from stationcast.schema import MODEL_COLUMNS
 from stationcast.sources.export_folder import FILE_COLUMNS, ExportFolder, lay_out_deliveries
-from stationcast.sources.exports import unloadable_files
+from stationcast.sources.exports import split_sections, unloadable_files
 from stationcast.sources.storage import new_folder, scratch_folder
 from stationcast.sources.tables import read_table, write_table, write_tables
 
@@ -39,7 +39,7 @@ def load_export_folder(
         logger.warning("Using demonstration rows: %s does not exist", export_dir)
         tables = {"observations": demo_observations(spark)}
     else:
-        every_file = folder.files().unionByName(folder.empty_files())
+        every_file = split_sections(folder.files().unionByName(folder.empty_files()))
         tables = {
             "observations": observations_from_files(folder.files(), max_rows),
             "unloadable_files": unloadable_files(every_file, ["file_path", *FILE_COLUMNS]),

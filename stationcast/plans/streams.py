@@ -113,7 +113,7 @@ def stream_retrain_and_serve(
         read_table(spark, tables_dir, "observations"), f"{output_dir}/inbox/observations"
     )
 
-    server = start_serving(requests.stream(), registry, f"{output_dir}/server", "100 milliseconds")
+    server = start_serving(requests.stream(), registry, f"{output_dir}/server", "250 milliseconds")
     try:
         for number, (start, end) in enumerate(_periods(requests.table)):
             requests.deliver(number, _within("requested_at", start, end))

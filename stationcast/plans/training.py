@@ -143,16 +143,18 @@ def retrain_and_promote(
     model read back from storage, which shows that a restart would serve it without a refit.
     """
     registry = ModelRegistry(spark, f"{output_dir or new_folder(spark, 'promotion')}/registry")
+    saved_forests = read_table(spark, tables_dir, "saved_forests")
     if registry.serving_id() is None:
-        deployed = newest_forest(read_table(spark, tables_dir, "saved_forests"))
-        registry.promote(registry.save(deployed).model_id)
+        registry.promote(registry.save(newest_forest(saved_forests)).model_id)
+    last_saved_id = saved_forests.agg(F.max("model_id")).first()[0] or 0
+    candidate_id = max(last_saved_id, *registry.model_ids()) + 1
 
     examples = mark_held_out(training_examples(read_table(spark, tables_dir, "observations")))
     with cached(examples.drop("obs_id")) as split:
         train, test = split.where("NOT held_out"), split.where("held_out")
         holdout = test.agg(*validation.label_summary()).first()
         report = {
-            **challenge_incumbent(registry, train, test)._asdict(),
+            **challenge_incumbent(registry, train, test, candidate_id)._asdict(),
             "train_rows": train.count(),
             "test_rows": holdout.rows,
             "test_stddev": holdout.stddev,

@@ -139,12 +139,9 @@ def parse_exports(
     return clean.withColumns(calendar_features("obs_ts"))
 
 
-def unloadable_files(
-    files: DataFrame, keep: Sequence[str], fmt: ExportFormat = STANDARD_FORMAT
-) -> DataFrame:
+def unloadable_files(sections: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The files that cannot be loaded, with their `missing_columns` and a `reason` in words."""
     reason = F.when(F.array_join("header", "") == "", "no header line").otherwise(
         F.concat(F.lit("header lacks "), "missing_columns")
     )
-    unloadable = split_sections(files, fmt).where(~is_loadable())
-    return unloadable.select(*keep, "missing_columns", reason.alias("reason"))
+    return sections.where(~is_loadable()).select(*keep, "missing_columns", reason.alias("reason"))

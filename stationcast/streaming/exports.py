@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.execution import run_concurrently
+from stationcast.execution import cached, run_concurrently, spread
 from stationcast.operators.export_history import DELIVERY_ORDER, FILE_KEY
 from stationcast.sources.exports import (
     is_loadable,
@@ -35,28 +35,29 @@ def start_ingest(deliveries: DataFrame, output_dir: str, interval: str | None =
     current = UpsertTable(spark, f"{output_dir}/current_files", _FILE_SCHEMA, FILE_KEY)
     observations = UpsertTable(spark, f"{output_dir}/observations", _ROW_SCHEMA, FILE_KEY)
 
-    def replace_rows(batch: DataFrame, batch_id: int) -> None:
-        newer = _newer_deliveries(batch, current.read(before=batch_id))
-        winners = upsert_batch(current, newer, batch_id)
-        files = batch.join(winners.select("export_id"), "export_id", "left_semi")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(split_sections(batch).drop("preamble", "body")) as headers:
+            newer = _newer_deliveries(headers.where(is_loadable()), current.read(before=batch_id))
+            unloadable = unloadable_files(headers, [*FILE_KEY, *DELIVERY_ORDER])
+            writes = [
+                partial(upsert_batch, current, newer, batch_id),
+                partial(append_batch, unloadable, f"{output_dir}/unloadable_files", batch_id),
+            ]
+            winners, _ = run_concurrently(spark, writes)
+
+        files = spread(batch, "export_id").join(winners.select("export_id"), "export_id")
         rows = parse_exports(files, ["export_id", *FILE_KEY])
         # A bare key clears the earlier version's rows even if the new version has none.
         changes = rows.unionByName(winners.select(*FILE_KEY), allowMissingColumns=True)
         upsert_batch(observations, changes, batch_id, delete_where=F.isnull("export_id"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        unloadable = unloadable_files(batch, [*FILE_KEY, *DELIVERY_ORDER])
-        report = partial(append_batch, unloadable, f"{output_dir}/unloadable_files", batch_id)
-        run_concurrently(spark, [partial(replace_rows, batch, batch_id), report])
-
     query = start_stream(deliveries, store, output_dir, interval)
     return StreamJob(query, lambda: observations.read().drop("file_name"))
 
 
-def _newer_deliveries(batch: DataFrame, current: DataFrame) -> DataFrame:
-    """Per file, the batch's latest loadable delivery, if it is later than the current one."""
+def _newer_deliveries(loadable: DataFrame, current: DataFrame) -> DataFrame:
+    """Per file, the latest of the `loadable` deliveries, if it is later than the current one."""
     order = F.struct(*DELIVERY_ORDER)
-    loadable = split_sections(batch).where(is_loadable())
     latest = loadable.groupBy(*FILE_KEY).agg(F.max(order).alias("latest"))
     held = current.select(*FILE_KEY, order.alias("held"))
     newer = latest.join(held, list(FILE_KEY), "left").where("held IS NULL OR latest > held")

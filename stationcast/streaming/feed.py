@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.execution import cached, run_concurrently
-from stationcast.functions.clock import calendar_features, epoch_hour, more_than_hours_after
+from stationcast.functions.clock import (
+    calendar_features,
+    epoch_hour,
+    hour_start,
+    more_than_hours_after,
+)
 from stationcast.functions.values import all_measured
 from stationcast.models.forest import Forest
 from stationcast.operators.feed import (
@@ -93,7 +98,10 @@ def start_fault_episodes(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            changes = episode_changes(episodes.read(before=batch_id), batch)
+            # Episodes that ended long before this batch cannot change, and their files are skipped.
+            earliest = batch.agg(F.min(epoch_hour("received_at"))).first()[0]
+            in_reach = F.col("ended_at") >= hour_start(F.lit(earliest) - EPISODE_GAP_HOURS)
+            changes = episode_changes(episodes.read(before=batch_id).where(in_reach), batch)
             upsert_batch(episodes, changes, batch_id, delete_where=F.col("absorbed"))
 
     return StreamJob(start_stream(faults, store, output_dir, interval), episodes.read)

@@ -7,6 +7,7 @@ from functools import lru_cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.execution import cached, spread
 from stationcast.models.forest import Forest
 from stationcast.models.registry import ModelRegistry
 from stationcast.models.serving import answer_valid_requests, predict_with_fallback
@@ -69,8 +70,10 @@ def start_retraining(
         serving_id = registry.serving_id()
         fitted_on = 0 if serving_id is None else registry.settings(serving_id).get("train_rows", 0)
         if rows > fitted_on * (1 + REFIT_GROWTH):
-            settings = {**STANDARD_FOREST._asdict(), "train_rows": rows}
-            registry.promote(registry.save(train_servable_forest(examples), settings).model_id)
+            with cached(spread(examples, *MODEL_COLUMNS)) as train:
+                forest = train_servable_forest(train)
+            saved = registry.save(forest, {**STANDARD_FOREST._asdict(), "train_rows": rows})
+            registry.promote(saved.model_id)
 
     arrivals = complete_rows(observations).select(*MODEL_COLUMNS)
     return StreamJob(start_stream(arrivals, refit, output_dir, interval), stored)
