@@ -85,39 +85,34 @@ def correlations(observations: DataFrame, columns: Sequence[str] = MODEL_COLUMNS
         *((F.col(name) + 0.0).alias(name) for name in columns)
     )
     values = materialize(_centred_ranks(rows))
-    summaries = values.groupBy("name").agg(
-        F.count("*").alias("distinct_values"), F.expr("sum(value * n) / sum(n) AS mean")
-    )
-    found = {row.name: (row.distinct_values, row.mean) for row in summaries.collect()}
+    summaries = values.groupBy("name").agg(F.count("*"), F.expr("sum(value * n) / sum(n)"))
+    sizes, means = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0.0)
+    for name, size, mean in summaries.collect():
+        sizes[name], means[name] = size, mean
 
-    varying = set()
+    centred = rows.withColumns({f"{name}_value": F.col(name) - means[name] for name in columns})
     for name in columns:
-        distinct_values, mean = found.get(name, (0, 0.0))
-        ranks = values.where(F.col("name") == name).selectExpr(
-            f"value AS {name}", f"rank AS {name}_rank"
-        )
-        rows = lookup_join(rows, ranks, [name], lookup_rows=distinct_values)
-        rows = rows.withColumn(f"{name}_value", F.col(name) - mean)
-        if distinct_values > 1:
-            varying.add(name)
-
-    def cosine(a: str, b: str, kind: str) -> Column:
-        x, y = f"{a}_{kind}", f"{b}_{kind}"
-        if not {a, b} <= varying:
-            return F.lit(None).cast("double")
-        return F.expr(f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x})) * sqrt(sum({y} * {y})))")
-
-    pairs = [
-        F.struct(
+        own_values = values.where(F.col("name") == name)
+        ranks = own_values.select(F.col("value").alias(name), F.col("rank").alias(f"{name}_rank"))
+        centred = lookup_join(centred, ranks, [name], lookup_rows=sizes[name], keys_from=rows)
+
+    def pair(a: str, b: str) -> Column:
+        both_vary = F.lit(sizes[a] > 1 and sizes[b] > 1)
+        return F.struct(
             F.lit(a).alias("column_a"),
             F.lit(b).alias("column_b"),
             F.count("*").alias("n"),
-            cosine(a, b, "value").alias("pearson"),
-            cosine(a, b, "rank").alias("spearman"),
+            F.when(both_vary, _cosine(f"{a}_value", f"{b}_value")).alias("pearson"),
+            F.when(both_vary, _cosine(f"{a}_rank", f"{b}_rank")).alias("spearman"),
         )
-        for a, b in itertools.combinations(columns, 2)
-    ]
-    return rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+
+    pairs = F.array(*itertools.starmap(pair, itertools.combinations(columns, 2)))
+    return centred.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+
+
+def _cosine(x: str, y: str) -> Column:
+    """Aggregate: the correlation of two columns whose means are zero."""
+    return F.expr(f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x})) * sqrt(sum({y} * {y})))")
 
 
 def _centred_ranks(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ def lookup_join(
     key: Sequence[str],
     how: str = "inner",
     lookup_rows: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Inner- or left-join `rows` to a `lookup` that has one narrow row per key.
 
@@ -33,18 +34,24 @@ def lookup_join(
         lookup_rows = lookup.count()
     if lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how)
+    return salted_join(rows, lookup, key, how, keys_from)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that deals the rows of hot keys, null among them, out over all tasks.
 
-    One pass over the key columns finds the hot keys. Only their lookup rows are copied.
+    One pass over the key columns finds the hot keys. Only their lookup rows are copied. If `rows`
+    are costly to compute, `keys_from` can name a cheaper table with the same keys for that pass.
     """
     key_hash = F.xxhash64(*key)
-    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
+    hashes = (rows if keys_from is None else keys_from).select(key_hash.alias("hash"))
+    hot_hashes = hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0]
     salts = F.when(key_hash.isin(hot_hashes), task_count(rows.sparkSession)).otherwise(1)
     # The partition parts even exact copies and, unlike a random salt, is the same after a retry.
     salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))

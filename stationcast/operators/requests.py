@@ -158,6 +158,7 @@ def monthly_distinct_inputs(requests: DataFrame) -> DataFrame:
             F.hll_sketch_agg(fingerprint, _SKETCH_BITS).alias("sketch"),
         )
     )
+    # The window is over one row per calendar month.
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("month_start"))
     return months.select(
         "month_start",

@@ -160,6 +160,7 @@ def head_to_head(scores: DataFrame) -> DataFrame:
     aggregates over that table. No row is made for a pair of scores.
     """
     usable = with_residuals(scores)
+    # Runs are counted by training jobs, not by data, and the pivot needs their ids.
     runs = sorted(row.run_id for row in usable.select("run_id").distinct().collect())
     comparisons = list(itertools.combinations(range(len(runs)), 2))
     if not comparisons:

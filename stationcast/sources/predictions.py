@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from stationcast.functions.metrics import residual
 from stationcast.functions.values import finite_or_null
 from stationcast.schema import LABEL
+from stationcast.sources.storage import exists
 from stationcast.sources.tables import replace_partitions
 
 
@@ -17,9 +18,11 @@ def export_predictions(
 ) -> DataFrame:
     """Write actual and predicted values with their `residual`, and return the stored table.
 
-    Values stay unrounded; NaN and infinities become null. With `partition_by`, only the partitions
-    found in `scored` are replaced. Every task writes its own rows, so there is no shuffle for a
-    large partition to skew.
+    Values stay unrounded; NaN and infinities become null. With `partition_by`, the partitions found
+    in `scored` are replaced and all else stays. Without it, `path` must be new. Every task writes
+    its own rows, so there is no shuffle for a large partition to skew.
     """
+    if not partition_by and exists(scored.sparkSession, path):
+        raise FileExistsError(f"{path} exists; export by partition to replace a part of it")
     finite = scored.withColumns({name: finite_or_null(name) for name in (LABEL, "prediction")})
     return replace_partitions(finite.withColumn("residual", residual()), path, partition_by, format)

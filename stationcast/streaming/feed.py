@@ -16,18 +16,13 @@ from stationcast.functions.clock import (
 )
 from stationcast.functions.values import all_measured
 from stationcast.models.forest import Forest
-from stationcast.operators.feed import (
-    MESSAGE_COLUMNS,
-    is_clean,
-    once_per_reading,
-    parse_feed,
-    unparsed_readings,
-)
+from stationcast.operators.feed import MESSAGE_COLUMNS, is_clean, parse_feed, unparsed_readings
 from stationcast.schema import MEASUREMENTS, MODEL_COLUMNS
 from stationcast.sources.upsert_table import UpsertTable
 from stationcast.streaming.runner import (
     StreamJob,
     append_batch,
+    once_per_id,
     read_batches,
     start_stream,
     upsert_batch,
@@ -46,7 +41,7 @@ _EPISODE_SCHEMA = "station_id bigint, started_at timestamp, ended_at timestamp,
 def start_cleaning(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamJob:
     """Append each reading once: to `observations` if it parses, else to `quarantine`."""
     spark = feed.sparkSession
-    readings = parse_feed(once_per_reading(feed))
+    readings = parse_feed(once_per_id(feed, "reading_id"))
     observations, quarantine = f"{output_dir}/observations", f"{output_dir}/quarantine"
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +89,7 @@ def start_fault_episodes(
     """
     key = ["station_id", "started_at"]
     episodes = UpsertTable(feed.sparkSession, f"{output_dir}/episodes", _EPISODE_SCHEMA, key)
-    faults = once_per_reading(parse_feed(feed).where(~is_clean()).select(*MESSAGE_COLUMNS))
+    faults = once_per_id(parse_feed(feed).where(~is_clean()).select(*MESSAGE_COLUMNS), "reading_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -13,10 +13,10 @@ from stationcast.functions.values import all_finite, measured_or_null
 from stationcast.models.forest import Forest
 from stationcast.models.training import complete_rows
 from stationcast.operators.hourly import version
-from stationcast.operators.requests import once_per_request, type_requests
+from stationcast.operators.requests import type_requests
 from stationcast.schema import FEATURES, LABEL
 from stationcast.sources.upsert_table import UpsertTable
-from stationcast.streaming.runner import StreamJob, start_stream, upsert_batch
+from stationcast.streaming.runner import StreamJob, once_per_id, start_stream, upsert_batch
 
 ALERT_WINDOW = "24 hours"
 ALERT_SLIDE = "6 hours"
@@ -96,7 +96,8 @@ def hourly_matches(requests: DataFrame, observations: DataFrame, forest: Forest)
     correction comes. Instead both streams feed one aggregation, where waiting requests are just the
     count, mean and variance of their estimates. These give the error against any temperature.
     """
-    counted = once_per_request(requests.where(F.isnotnull("station_id") & all_finite(FEATURES)))
+    usable = requests.where(F.isnotnull("station_id") & all_finite(FEATURES))
+    counted = once_per_id(usable, "request_id")
     answers = forest.transform(type_requests(counted)).select(
         "station_id", clock_hour("requested_at").alias("hour"), "prediction"
     )

@@ -32,7 +32,7 @@ def replay_table(
             rows_per_file = min(math.ceil(table.count() / batches), _MOST_ROWS_PER_FILE)
             table.write.save(source, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
         table = spark.read.schema(table.schema).parquet(source)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -62,6 +64,21 @@ def start_stream(
         return writer.start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
+def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
+    """Pass each id on once, however much later it comes again.
+
+    On a stream, `dropDuplicates` does nothing before its shuffle, so a sender stuck repeating one
+    message would load a single task with all the copies. Each task thins out its own first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch to an append-only table, in place of an earlier attempt at the same batch."""
     rows.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")

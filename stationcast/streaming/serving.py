@@ -12,9 +12,14 @@ from stationcast.models.forest import Forest
 from stationcast.models.registry import ModelRegistry
 from stationcast.models.serving import answer_valid_requests, predict_with_fallback
 from stationcast.models.training import STANDARD_FOREST, complete_rows, train_servable_forest
-from stationcast.operators.requests import once_per_request
 from stationcast.schema import MODEL_COLUMNS, OBSERVATION_SCHEMA
-from stationcast.streaming.runner import StreamJob, append_batch, read_batches, start_stream
+from stationcast.streaming.runner import (
+    StreamJob,
+    append_batch,
+    once_per_id,
+    read_batches,
+    start_stream,
+)
 
 # Refitting only after this much growth keeps the cost of all fits proportional to the data.
 REFIT_GROWTH = 0.1
@@ -27,7 +32,7 @@ def start_answering(
 ) -> StreamJob:
     """Append to `answers`, once per request: one forest's estimate, or a rejection."""
     path = f"{output_dir}/answers"
-    answers = answer_valid_requests(once_per_request(requests), forest)
+    answers = answer_valid_requests(once_per_id(requests, "request_id"), forest)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, path, batch_id)
@@ -53,7 +58,8 @@ def start_serving(
         append_batch(answers.select("request_id", served_by, "method", "estimate"), path, batch_id)
 
     stored = partial(read_batches, requests.sparkSession, path, _ANSWER_SCHEMA)
-    return StreamJob(start_stream(once_per_request(requests), answer, output_dir, interval), stored)
+    query = start_stream(once_per_id(requests, "request_id"), answer, output_dir, interval)
+    return StreamJob(query, stored)
 
 
 def start_retraining(

@@ -10,14 +10,15 @@ from tests.made_up import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[4]",
         {
             "spark.driver.memory": "4g",
+            # The optimising JIT compiler costs more than it saves on jobs this short.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Small inputs would shrink to one partition and hide mistakes at the seams.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # Results are in UTC whatever the session says; half an hour off is the hardest case.

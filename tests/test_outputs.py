@@ -41,11 +41,19 @@ def test_exporting_a_run_again_replaces_only_that_run(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "csv", "json"])
 def test_predictions_survive_each_file_format(spark, odd_tables, tmp_path, file_format):
     scores = read_table(spark, odd_tables, "holdout_scores")
-    export_predictions(scores.limit(5), str(tmp_path), file_format)
-    exported = export_predictions(scores, str(tmp_path), file_format)
+    exported = export_predictions(scores, str(tmp_path / "predictions"), file_format)
     assert_matches_sql(exported, EXPORT_PREDICTIONS, odd_tables)
 
 
+def test_an_export_never_empties_a_folder_that_it_is_given(spark, odd_tables, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    scores = read_table(spark, odd_tables, "holdout_scores")
+    with pytest.raises(FileExistsError):
+        export_predictions(scores, str(tmp_path))
+    export_predictions(scores, str(tmp_path), partition_by=["run_id"])
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_merge_can_be_interrupted_and_repeated(spark, odd_tables, tmp_path):
     feed.upsert_feed_into_archive(spark, odd_tables, str(tmp_path))
     (tmp_path / "archive" / "changes" / "commit=1" / "_SUCCESS").unlink()

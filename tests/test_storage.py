@@ -1,11 +1,11 @@
 """The shared folder, upserts on Parquet and the model registry."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from stationcast.execution import materialize
 from stationcast.models.registry import ModelRegistry
 from stationcast.sources import storage
 from stationcast.sources.tables import typed_table
@@ -24,17 +24,33 @@ def upsert(table, rows, commit=None):
     table.upsert(typed_table(table.spark, rows, SCHEMA), commit, delete_where=F.isnull("value"))
 
 
-def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert storage.new_folder(spark, "x").startswith(shared)
-    kept = materialize(spark.range(3))
-    assert storage.exists(spark, f"{shared}/*/rdd-*") and kept.count() == 3
+def session_on(master, settings):
+    """Enough of a session to choose a shared folder."""
+    context = SimpleNamespace(master=master, folder=None)
+    context.getCheckpointDir = lambda: context.folder
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_intermediate_data_goes_to_the_folder_that_the_cluster_names():
+    cluster = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    storage.enable_checkpoints(cluster)
+    assert cluster.sparkContext.folder == "hdfs:///shared"
+    assert storage.new_folder(cluster, "x").startswith("hdfs:///shared/x-")
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    laptop = session_on("local[2]", {})
+    assert Path(storage.shared_folder(laptop)).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        storage.shared_folder(session_on("yarn", {}))
+
+
+def test_a_scratch_folder_is_gone_after_its_block(spark):
+    with storage.scratch_folder(spark, "test") as folder:
+        spark.range(1).write.parquet(folder)
+        assert storage.is_complete(spark, folder)
+    assert not storage.exists(spark, folder)
 
 
 def test_upserts_insert_replace_and_delete_whole_keys(table):
