@@ -6,13 +6,13 @@ the logger's fault code. The tests give null for null, which `where` and `when`
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stationcast.functions.sql_text import quoted
 from stationcast.schema import FAULT_CODE
 
 ColumnOrName = Column | str
@@ -26,21 +26,6 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def quoted(name: str) -> str:
-    """Quote a column name, so that Spark takes its dots and spaces literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def double_sql(value: float) -> str:
-    """A SQL literal for exactly this double. A bare `0.1` would be read as a decimal."""
-    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
-
-
-def constant(value: object, data_type: str) -> Column:
-    """A large nested constant. Spark folds it to one literal, where `lit` makes one per number."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def is_finite(column: ColumnOrName) -> Column:
     """Whether the value is finite. Spark orders NaN above infinity, so one comparison does it."""
     return F.abs(column) < math.inf
@@ -100,22 +85,6 @@ def round_prediction(column: ColumnOrName, digits: int = 2) -> Column:
     return F.when(settled, nearest / scale).otherwise(F.coalesce(spelled.try_cast("double"), value))
 
 
-def step_function(name: str, bounds: Sequence[float], values: Sequence[float]) -> Column:
-    """`values[i]` for the first of the ascending `bounds` that the column does not exceed.
-
-    There is one value more than there are bounds, for whatever exceeds them all.
-    """
-
-    def search(first: int, last: int) -> str:
-        if first == last:
-            return double_sql(values[first])
-        middle = (first + last) // 2
-        halves = f"{search(first, middle)}, {search(middle + 1, last)}"
-        return f"if({quoted(name)} <= {double_sql(bounds[middle])}, {halves})"
-
-    return F.expr(search(0, len(bounds)))
-
-
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas; empty if none does."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

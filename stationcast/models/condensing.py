@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.execution import cached
-from stationcast.functions.values import all_finite, quoted, step_function
+from stationcast.functions.sql_text import quoted, step_function
+from stationcast.functions.values import all_finite
 
 BINS = 32
 

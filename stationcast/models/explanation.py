@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.values import all_finite, constant
+from stationcast.functions.sql_text import constant, sum_sql
+from stationcast.functions.values import all_finite
 from stationcast.models.forest import ROOT, Forest, Node
 from stationcast.operators.requests import type_requests
 from stationcast.schema import FEATURES
@@ -77,4 +78,4 @@ def _with_leaves(
 def _mean(forest: Forest, term: str) -> Column:
     """The mean over the trees of a SQL `term` in which `{leaf}` stands for the leaf reached."""
     terms = (term.format(leaf=f"leaves[{tree}]") for tree in range(len(forest.trees)))
-    return F.expr(f"({' + '.join(terms)}) / {len(forest.trees)}")
+    return F.expr(f"{sum_sql(terms)} / {len(forest.trees)}")

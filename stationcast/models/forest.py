@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.values import double_sql, quoted
+from stationcast.functions.sql_text import double_sql, quoted, sum_sql
 from stationcast.schema import FEATURES
 
 ROOT = 1
@@ -70,7 +70,7 @@ class Forest:
     def estimate(self) -> Column:
         """The mean over the trees of the leaf reached. The feature columns must be finite."""
         trees = (_descend(tree, lambda leaf: double_sql(leaf.node_mean)) for tree in self.trees)
-        return F.expr(f"({' + '.join(trees)} + {_ZERO_THAT_SPLITS_CODE}) / {len(self.trees)}")
+        return F.expr(f"({sum_sql(trees)} + {_ZERO_THAT_SPLITS_CODE}) / {len(self.trees)}")
 
     def leaf_indexes(self) -> Column:
         """For each tree, the position in `leaves` of the leaf that a row reaches."""
@@ -99,7 +99,7 @@ class Forest:
 
 
 def _descend(tree: Tree, leaf_sql: Callable[[Node], str], node_no: int = ROOT) -> str:
-    """A tree as nested `if`s. One string is far cheaper to build than hundreds of Columns."""
+    """The tree below a node as nested SQL `if`s."""
     node = tree[node_no]
     if node.feature is None:
         return leaf_sql(node)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.execution import ship_code_with_tasks
-from stationcast.functions.values import all_measured, double_sql
+from stationcast.functions.sql_text import double_sql
+from stationcast.functions.values import all_measured
 from stationcast.models.fallbacks import BASE_TEMPERATURE, from_neutral
 from stationcast.operators.regions import with_region
 from stationcast.schema import LABEL, MEASUREMENTS, SENSOR_FEATURES

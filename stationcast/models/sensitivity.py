@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stationcast.execution import materialize, task_count
 from stationcast.functions.metrics import squared
-from stationcast.functions.values import all_finite, step_function
+from stationcast.functions.sql_text import step_function
+from stationcast.functions.values import all_finite
 from stationcast.models.forest import Forest
 from stationcast.models.training import complete_rows
 from stationcast.schema import FEATURES, FILL_DEFAULTS, LABEL, REQUEST_DOMAINS

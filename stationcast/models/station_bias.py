@@ -13,6 +13,7 @@ A run with too many days for that is solved by conjugate gradients, one pass per
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -116,39 +117,60 @@ def _solve_system(terms: pd.DataFrame, penalty: float) -> pd.DataFrame:
 
 
 def _solve_by_gradients(cells: DataFrame, run_id: int, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients. Only vectors of one value per day leave the executors."""
-    spark = cells.sparkSession
-    station = Window.partitionBy("station_id")
-    share = F.col("rows") / (F.sum("rows").over(station) + penalty)
-
-    def unexplained(amounts: DataFrame) -> pd.DataFrame:
-        """Per day: its rows, and what is left of `amount` once each station took its share."""
-        left = F.col("amount") - share * F.sum("amount").over(station)
-        per_day = amounts.withColumn("left", left).groupBy("day").sum("rows", "left")
-        return per_day.toDF("day", "rows", "left").toArrow().to_pandas().sort_values("day")
+    """Solve one run's system without building it. Only one value per day leaves the executors."""
+    with cached(cells.where(F.col("run_id") == run_id).repartition("station_id")) as run:
+        days = _unexplained_by_stations(run, F.col("error"), penalty)
+
+        def as_table(effects: np.ndarray) -> DataFrame:
+            records = ((run_id, day, effect) for day, effect in zip(days["day"], effects))
+            return typed_table(cells.sparkSession, records, _EFFECT_SCHEMA)
+
+        def left_side(effects: np.ndarray) -> np.ndarray:
+            joined = lookup_join(run, as_table(effects), ["run_id", "day"], lookup_rows=len(days))
+            per_day = _unexplained_by_stations(joined, F.col("rows") * F.col("effect"), penalty)
+            return per_day["unexplained"].to_numpy() + penalty * effects
+
+        # Each diagonal entry exceeds the rest of its row by at least the penalty, so no effect is
+        # further off than the largest shortfall of an equation divided by the penalty.
+        solution = _conjugate_gradients(
+            left_side,
+            target=days["unexplained"].to_numpy(),
+            scale=days["rows"].to_numpy() + penalty,
+            tolerance=_EFFECT_TOLERANCE * penalty,
+        )
+        return as_table(solution)
 
-    def as_table(effect: np.ndarray) -> DataFrame:
-        records = ((run_id, day, value) for day, value in zip(start["day"], effect))
-        return typed_table(spark, records, _EFFECT_SCHEMA)
 
-    def multiply(effect: np.ndarray) -> np.ndarray:
-        joined = lookup_join(run, as_table(effect), ["run_id", "day"], lookup_rows=len(effect))
-        amounts = joined.withColumn("amount", F.col("rows") * F.col("effect"))
-        return unexplained(amounts)["left"].to_numpy() + penalty * effect
+def _unexplained_by_stations(cells: DataFrame, amount: Column, penalty: float) -> pd.DataFrame:
+    """Per `day`: its `rows`, and what stays `unexplained` of `amount` after each station's bias.
 
-    with cached(cells.where(F.col("run_id") == run_id).repartition("station_id")) as run:
-        start = unexplained(run.withColumn("amount", F.col("error")))
-        scale = start["rows"].to_numpy() + penalty
-        shortfall = start["left"].to_numpy()
-        effect, direction = np.zeros(len(start)), shortfall / scale
-        for _ in range(_MAX_GRADIENT_STEPS):
-            # Each diagonal entry exceeds the rest of its row by the penalty at least, so no effect
-            # is further off than the largest shortfall over the penalty.
-            if np.abs(shortfall).max() <= _EFFECT_TOLERANCE * penalty:
-                return as_table(effect)
-            change = multiply(direction)
-            size = shortfall @ (shortfall / scale)
-            length = size / (direction @ change)
-            effect, shortfall = effect + length * direction, shortfall - length * change
-            direction = shortfall / scale + shortfall @ (shortfall / scale) / size * direction
-    raise RuntimeError(f"The day effects of run {run_id} did not settle")
+    A station has one cell per day, so the window is bounded by the calendar.
+    """
+    station = Window.partitionBy("station_id")
+    bias = F.sum(amount).over(station) / (F.sum("rows").over(station) + penalty)
+    per_day = (
+        cells.withColumn("unexplained", amount - F.col("rows") * bias)
+        .groupBy("day")
+        .agg(F.sum("rows").alias("rows"), F.sum("unexplained").alias("unexplained"))
+    )
+    return per_day.toArrow().sort_by("day").to_pandas()
+
+
+def _conjugate_gradients(
+    left_side: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    scale: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """Solve `left_side(x) = target`, preconditioned by the rough diagonal `scale`."""
+    solution, shortfall, direction = np.zeros(len(target)), target, target / scale
+    size = shortfall @ direction
+    for _ in range(_MAX_GRADIENT_STEPS):
+        if np.abs(shortfall).max() <= tolerance:
+            return solution
+        change = left_side(direction)
+        length = size / (direction @ change)
+        solution, shortfall = solution + length * direction, shortfall - length * change
+        previous_size, size = size, shortfall @ (shortfall / scale)
+        direction = shortfall / scale + size / previous_size * direction
+    raise RuntimeError(f"The day effects did not settle in {_MAX_GRADIENT_STEPS} steps")

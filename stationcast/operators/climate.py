@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stationcast.execution import materialize
 from stationcast.functions.clock import calendar_features
-from stationcast.functions.values import all_measured, double_sql, is_measured, measured_or_null
+from stationcast.functions.sql_text import double_sql
+from stationcast.functions.values import all_measured, is_measured, measured_or_null
 from stationcast.operators.hourly import current_per_hour
 from stationcast.operators.joins import lookup_join
 from stationcast.operators.ranking import with_running_totals

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructType
 
-from stationcast.functions.values import names_where, quoted
+from stationcast.functions.sql_text import quoted
+from stationcast.functions.values import names_where
 from stationcast.schema import FILL_DEFAULTS, MODEL_COLUMNS, OBSERVATION_SCHEMA
 
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.execution import materialize
 from stationcast.functions.metrics import residual
 from stationcast.functions.values import all_finite
 from stationcast.operators.joins import lookup_join
@@ -45,34 +44,40 @@ def residual_histogram(
     Only the last bin includes its upper edge. If all residuals are equal, the bins cover half a
     degree to either side. Every bin also carries the group's `actual_range`.
     """
-    # As one struct, no grouping columns and null ones are ordinary join keys.
-    group = F.struct(F.lit(0).alias("all"), *by).alias("group")
-    rows = with_residuals(scored).select(group, LABEL, "residual")
-    margin = F.when(F.min("residual") == F.max("residual"), 0.5).otherwise(0.0)
-    spans = materialize(
-        rows.groupBy("group").agg(
-            (F.min("residual") - margin).alias("low"),
-            (F.max("residual") + margin).alias("high"),
-            *_actual_ends(),
-        )
-    )
-
-    placed = lookup_join(rows, spans, ["group"], lookup_rows=spans.count())
     position = F.expr("try_divide(residual - low, high - low)")
     bin_no = F.least(F.floor(position * bins), F.lit(bins - 1)).cast("int")
-    counts = placed.groupBy("group", bin_no.alias("bin_no")).agg(F.count("*").alias("n"))
-    frame = spans.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return frame.join(counts, ["group", "bin_no"], "left").select(
-        *(F.col("group")[name].alias(name) for name in by),
+    per_group = [*by, "low", "high", "actual_min", "actual_max"]
+    counted = (
+        _with_group_spans(with_residuals(scored), by)
+        .groupBy(*per_group, bin_no.alias("bin_no"))
+        .agg(F.count("*").alias("n"))
+        .groupBy(*per_group)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("counts"))
+    )
+    return counted.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
+        *by,
         "bin_no",
         F.expr(f"low + (high - low) * bin_no / {bins}").alias("lower_edge"),
         F.expr(f"low + (high - low) * (bin_no + 1) / {bins}").alias("upper_edge"),
-        F.zeroifnull("n").alias("n"),
+        F.zeroifnull(F.try_element_at("counts", "bin_no")).alias("n"),
         "actual_min",
         "actual_max",
     )
 
 
+def _with_group_spans(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each row its group's `low` and `high` histogram ends and its `actual_range`."""
+    margin = F.when(F.min("residual") == F.max("residual"), 0.5).otherwise(0.0)
+    low, high = F.min("residual") - margin, F.max("residual") + margin
+    ends = [low.alias("low"), high.alias("high"), *_actual_ends()]
+    if not by:
+        span = rows.agg(*ends).first().asDict()
+        return rows.withColumns({name: F.lit(end).cast("double") for name, end in span.items()})
+    # As one struct, grouping columns that are null match like any others.
+    grouped = rows.select(*by, LABEL, "residual", F.struct(*by).alias("group"))
+    return lookup_join(grouped, grouped.groupBy("group").agg(*ends), ["group"])
+
+
 def density_grid(scored: DataFrame, by: Sequence[str], cells_per_degree: int = 2) -> DataFrame:
     """The scatter chart as counts per square cell, whose number doesn't grow with the rows."""
 

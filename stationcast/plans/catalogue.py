@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from importlib.util import find_spec
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,7 +45,7 @@ def jobs() -> dict[str, Job]:
         name: function
         for module in _MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and not name.startswith("_") and _is_job(function)
+        if _is_job(function, module)
     }
 
 
@@ -59,7 +60,10 @@ def sql_statement(job: Job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-def _is_job(function: Callable) -> bool:
+def _is_job(function: object, module: ModuleType) -> bool:
+    is_own = inspect.isfunction(function) and function.__module__ == module.__name__
+    if not is_own or function.__name__.startswith("_"):
+        return False
     signature = inspect.signature(function)
     takes_tables = list(signature.parameters)[:2] == ["spark", "tables_dir"]
     return takes_tables and signature.return_annotation == "DataFrame"

@@ -46,7 +46,7 @@ def load_export_folder(
         }
     observations = write_tables(output_dir, **tables)["observations"]
     loaded = write_table(row_count(observations), f"{output_dir}/loaded_rows")
-    logger.info("Loaded %d rows from %s", loaded.first().n, export_dir)
+    logger.info("Stored %d observations in %s", loaded.first().n, output_dir)
     return observations
 
 

@@ -29,8 +29,8 @@ def train_from_exports(
     """Load a folder of exports, fit the forest on 80% of the rows and examine it on the rest.
 
     Besides the tables of `load_export_folder` this writes `model`, `held_out`, `importances` and
-    `histogram`, replacing those of an earlier run. It returns one `amount` per `section` and
-    `item`. If nothing loads or the fit fails, it raises and invents nothing.
+    `histogram`, replacing those of an earlier run. It returns 41 rows, an `amount` per `section`
+    and `item`. If nothing loads or the fit fails, it raises and invents nothing.
     """
     observations = load_export_folder(spark, export_dir, output_dir, max_rows, on_error)
     loaded_rows = observations.count()
@@ -54,7 +54,8 @@ def train_from_exports(
         importances.select(*_figure("importance", "feature", "importance")),
         histogram.select(*_figure("histogram", "bin_no", "n")),
     ]
-    report = reduce(DataFrame.unionByName, sections)
+    in_order = ["section", F.col("item").try_cast("int"), "item"]
+    report = reduce(DataFrame.unionByName, sections).coalesce(1).sortWithinPartitions(*in_order)
     return report.withColumn("loaded_rows", F.lit(loaded_rows).cast("bigint"))
 
 

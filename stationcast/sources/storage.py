@@ -21,6 +21,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SUCCESS_MARKER = "_SUCCESS"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on the machine that started the session."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
@@ -30,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     own_folder = tempfile.mkdtemp(prefix="stationcast-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

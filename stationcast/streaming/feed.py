@@ -116,27 +116,23 @@ def episode_changes(stored: DataFrame, faults: DataFrame) -> DataFrame:
     )
     touched = stored.join(faults.select("station_id").distinct(), "station_id", "left_semi")
     spans = touched.unionByName(fresh, allowMissingColumns=True)
-    is_fresh = F.isnotnull("slot")
+    spans = spans.withColumn("is_fresh", F.isnotnull("slot"))
 
-    in_order = Window.partitionBy("station_id").orderBy("started_at", "slot")
+    # An episode lives on under the key of its first span, which absorbs the others.
+    in_order = Window.partitionBy("station_id").orderBy("started_at", "is_fresh")
     end_so_far = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_episode = more_than_hours_after("started_at", end_so_far, EPISODE_GAP_HOURS)
-    merged = (
-        spans.withColumn("opens", opens_episode)
-        .withColumn("episode_no", F.count_if("opens").over(in_order))
-        .withColumn("is_fresh", is_fresh)
-    )
+    follows_soon = ~more_than_hours_after("started_at", end_so_far, EPISODE_GAP_HOURS)
     episode = Window.partitionBy("station_id", "episode_no")
     return (
-        merged.select(
-            "station_id",
-            "started_at",
-            F.max("ended_at").over(episode).alias("ended_at"),
-            F.sum("readings").over(episode).alias("readings"),
-            F.col("opens").eqNullSafe(False).alias("absorbed"),
-            F.bool_or("is_fresh").over(episode).alias("changed"),
-            "is_fresh",
+        spans.withColumn("absorbed", F.coalesce(follows_soon, F.lit(False)))
+        .withColumn("episode_no", F.count_if(~F.col("absorbed")).over(in_order))
+        .withColumns(
+            {
+                "ended_at": F.max("ended_at").over(episode),
+                "readings": F.sum("readings").over(episode),
+                "changed": F.bool_or("is_fresh").over(episode),
+            }
         )
         .where("changed AND NOT (absorbed AND is_fresh)")
-        .drop("changed", "is_fresh")
+        .select("station_id", "started_at", "ended_at", "readings", "absorbed")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stationcast.sources.storage import make_folder
+from stationcast.sources.storage import is_single_machine, make_folder
 from stationcast.sources.upsert_table import UpsertTable
 
 BATCHES_PER_COMPACTION = 100
@@ -102,9 +102,13 @@ def upsert_batch(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are needed only until then."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition opens a state store, and the default of 200 would swamp a few cores.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:

@@ -137,9 +137,9 @@ def saved(forest: Forest, deployed_at: datetime = START) -> tuple:
     return (forest.model_id, deployed_at, forest.nodes()[::-1])
 
 
-def write_odd_tables(folder: Path) -> str:
+def write_odd_tables(folder: Path, seed: int = 7) -> str:
     """All tables, small but thick with gaps, ties, copies and junk. Station 1 sends a third."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     deployed = {5: at(100), 9: at(500), 2: at(900), 4: at(900)}
     return write_tables(
         folder,
@@ -151,7 +151,7 @@ def write_odd_tables(folder: Path) -> str:
         feed_readings=_with_copies(rng, [_odd_reading(rng, number) for number in range(700)]),
         requests=_with_copies(rng, [_odd_request(rng, number) for number in range(500)]),
         holdout_scores=_odd_scores(rng),
-        saved_forests=[saved(random_forest(seed), time) for seed, time in deployed.items()],
+        saved_forests=[saved(random_forest(number), time) for number, time in deployed.items()],
     )
 
 

@@ -19,8 +19,10 @@ def run(spark, monkeypatch, capsys):
     return command
 
 
-def test_every_job_is_listed(run):
-    assert [line.split()[0] for line in run("list").splitlines()] == list(jobs())
+def test_every_job_is_listed_and_no_helper(run):
+    listed = [line.split()[0] for line in run("list").splitlines()]
+    assert listed == list(jobs())
+    assert not {"read_table", "replay_table", "load_export_folder"} & set(listed)
 
 
 def test_a_job_stores_its_result(run, small_tables, tmp_path):

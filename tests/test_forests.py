@@ -22,6 +22,7 @@ from stationcast.models.tuning import predict_at_sizes
 from stationcast.schema import DEFAULT_REQUEST, FEATURES, LABEL, REQUEST_SCHEMA
 from stationcast.sources.tables import read_table, typed_table
 from tests.brute_force import estimates, rms, to_frame
+from tests.made_up import random_forest
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,16 @@ def test_smaller_forests_are_read_off_the_largest(examples, model):
     assert predictions[1] == pytest.approx(to_frame(fitted_shallow).prediction.to_numpy())
 
 
+def test_very_deep_trees_and_very_many_can_be_scored(examples):
+    chain = [(0, 2**30, None, None, 1, -1.0, 0.0)]
+    for depth in range(30):
+        chain.append((0, 2**depth, "humidity", 100.0 - 2 * depth, 1, 0.0, 0.0))
+        chain.append((0, 2 ** (depth + 1) + 1, None, None, 1, float(depth), 0.0))
+    for forest in (Forest.from_nodes(chain), random_forest(1, trees=600, max_depth=2)):
+        scored = to_frame(forest.transform(examples))
+        assert scored.prediction.to_numpy() == pytest.approx(estimates(forest, scored))
+
+
 def test_training_on_nothing_is_an_error(examples):
     with pytest.raises(ValueError, match="no rows"):
         train_forest(examples.limit(0))

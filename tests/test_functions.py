@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stationcast.functions import clock, draws, values
 from stationcast.functions.metrics import correlation, residual
 from stationcast.functions.parsing import parse_decimal_comma, parse_timestamp
+from stationcast.functions.sql_text import step_function
 from stationcast.sources.tables import typed_table
 
 
@@ -98,7 +99,7 @@ def test_finite_and_measured_values(spark):
 
 def test_step_function_includes_each_bound_in_the_lower_step(spark):
     bounds = sorted(random.Random(1).sample(range(100), 13))
-    steps = evaluate(spark, values.step_function("x", bounds, range(14)), "x int", range(-1, 101))
+    steps = evaluate(spark, step_function("x", bounds, range(14)), "x int", range(-1, 101))
     assert steps == np.searchsorted(bounds, range(-1, 101)).tolist()
 
 
