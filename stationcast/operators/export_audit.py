@@ -12,6 +12,7 @@ from stationcast.sources.exports import (
     ExportFormat,
     data_lines,
     failed_fields,
+    header_place,
     is_loadable,
     parse_lines,
     split_sections,
@@ -47,11 +48,7 @@ def column_profile(deliveries: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) -
     loadable = split_sections(deliveries, fmt).where(is_loadable())
     names = F.array_remove(F.array_distinct("header"), "")
     columns = F.transform(
-        names,
-        lambda name: F.struct(
-            name.alias("header_name"),
-            (F.array_position("header", name) - 1).cast("int").alias("place"),
-        ),
+        names, lambda name: F.struct(name.alias("header_name"), header_place(name).alias("place"))
     )
     lines = data_lines(loadable, [columns.alias("columns")], fmt, keep_empty=True).select(
         "columns",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,16 +76,11 @@ def outside_seen_range(requests: DataFrame, observations: DataFrame) -> DataFram
     A request without a station, or from one without training rows, is held against the network.
     """
     training = observations.where(all_measured(MODEL_COLUMNS))
-    ends = {f"{end.__name__}_{name}": (end, name) for name in FEATURES for end in (F.min, F.max)}
-    per_station = materialize(
-        training.groupBy("station_id").agg(
-            *(end(name).alias(column) for column, (end, name) in ends.items())
-        )
-    )
-    network = per_station.agg(
-        F.count("*").alias("stations"),
-        *(end(column).alias(column) for column, (end, _) in ends.items()),
-    ).first()
+    ends = list(itertools.product(("min", "max"), FEATURES))
+    of_station = (F.expr(f"{end}({name}) AS {end}_{name}") for end, name in ends)
+    of_network = (F.expr(f"{end}({end}_{name}) AS {end}_{name}") for end, name in ends)
+    per_station = materialize(training.groupBy("station_id").agg(*of_station))
+    network = per_station.agg(F.count("*").alias("stations"), *of_network).first()
 
     def against_range(name: str) -> Column:
         low, high = (F.coalesce(end, F.lit(network[end])) for end in (f"min_{name}", f"max_{name}"))

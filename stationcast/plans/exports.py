@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.execution import spread
+from stationcast.execution import run_concurrently, spread
 from stationcast.operators import export_audit, export_history
 from stationcast.operators.columns import row_count
 from stationcast.operators.loading import OnError, demo_observations, observations_from_files
@@ -14,7 +15,7 @@ from stationcast.schema import MODEL_COLUMNS
 from stationcast.sources.export_folder import FILE_COLUMNS, ExportFolder, lay_out_deliveries
 from stationcast.sources.exports import split_sections, unloadable_files
 from stationcast.sources.storage import new_folder, scratch_folder
-from stationcast.sources.tables import read_table, write_table, write_tables
+from stationcast.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -37,14 +38,14 @@ def load_export_folder(
         if on_error != "synthetic":
             raise
         logger.warning("Using demonstration rows: %s does not exist", export_dir)
-        tables = {"observations": demo_observations(spark)}
+        observations = write_table(demo_observations(spark), f"{output_dir}/observations")
     else:
-        every_file = split_sections(folder.files().unionByName(folder.empty_files()))
-        tables = {
-            "observations": observations_from_files(folder.files(), max_rows),
-            "unloadable_files": unloadable_files(every_file, ["file_path", *FILE_COLUMNS]),
-        }
-    observations = write_tables(output_dir, **tables)["observations"]
+        clean = observations_from_files(folder.files(), max_rows)
+        writes = [
+            partial(write_table, clean, f"{output_dir}/observations"),
+            partial(_list_unloadable, folder, f"{output_dir}/unloadable_files"),
+        ]
+        observations, _ = run_concurrently(spark, writes)
     loaded = write_table(row_count(observations), f"{output_dir}/loaded_rows")
     logger.info("Stored %d observations in %s", loaded.first().n, output_dir)
     return observations
@@ -93,5 +94,10 @@ def station_site_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_history.site_history(read_table(spark, tables_dir, "export_files"))
 
 
+def _list_unloadable(folder: ExportFolder, path: str) -> None:
+    sections = split_sections(folder.files().unionByName(folder.empty_files()))
+    write_table(unloadable_files(sections, ["file_path", *FILE_COLUMNS]), path)
+
+
 def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "export_files"), "export_id")

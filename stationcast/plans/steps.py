@@ -33,12 +33,10 @@ from stationcast.sources.tables import read_table, typed_table
 
 def raw_export_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six required cells of every data line as the logger wrote them, loadable or not."""
-    raw = columns.trim_headers(read_station_csv(spark, _export_dir(spark, tables_dir)))
     names = {header: f"{column}_text" for column, header in EXPORT_HEADERS.items()}
+    raw = read_station_csv(spark, _export_dir(spark, tables_dir), headers=list(names))
     renamed = columns.rename_columns(raw, names)
-    in_no_file = set(names.values()) - set(renamed.columns)
-    complete = renamed.withColumns(dict.fromkeys(in_no_file, F.lit(None).cast("string")))
-    return columns.select_columns(complete, ["export_id", "line_no", *names.values()])
+    return columns.select_columns(renamed, ["export_id", "line_no", *names.values()])
 
 
 def loaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

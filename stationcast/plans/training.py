@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,6 @@ from stationcast.models.forecast import forecast_ahead
 from stationcast.models.promotion import challenge_incumbent
 from stationcast.models.registry import ModelRegistry, newest_forest
 from stationcast.models.training import (
-    assemble_features,
     complete_rows,
     feature_importances,
     mark_held_out,
@@ -48,10 +46,10 @@ def split_training_examples(
     """Store labelled feature vectors in `examples`, with the `train` and `test` sets apart."""
     output_dir = output_dir or new_folder(spark, "split")
     complete = training_examples(read_table(spark, tables_dir, "observations"))
-    examples = assemble_features(mark_held_out(complete)).select(
+    examples = mark_held_out(complete).select(
         "obs_id",
         F.when(F.col("held_out"), "test").otherwise("train").alias("subset"),
-        vector_to_array(F.col("features")).alias("features"),
+        F.array(*FEATURES).cast("array<double>").alias("features"),
         LABEL,
     )
     return write_table(examples, f"{output_dir}/examples", ["subset"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stationcast.execution import ship_code_with_tasks
 from stationcast.functions.values import ColumnOrName
 from stationcast.sources import storage
-from stationcast.sources.exports import ExportFormat, data_lines, split_sections
+from stationcast.sources.exports import ExportFormat, data_lines, header_place, split_sections
 from stationcast.sources.tables import typed_table
 
 FILE_COLUMNS = ("export_id", "station_id", "file_name")
@@ -70,27 +70,29 @@ def read_station_csv(
     sep: str = ExportFormat.sep,
     encoding: str = ExportFormat.encoding,
     skip_lines: int = ExportFormat.skip_lines,
+    headers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read every column of every export as text, under the trimmed names of the files' headers.
+    """Read the columns of exports as text, under the trimmed names of the files' headers.
 
     One row per data line, identified by `FILE_COLUMNS` and `line_no`. A column that a file lacks
-    is null. Finding the names takes a pass over the files; `parse_exports` needs no such pass.
+    is null. Without `headers`, an extra pass over the files finds all names that occur.
     """
     fmt = ExportFormat(sep, encoding, skip_lines)
-    return raw_cells(ExportFolder(spark, paths).files(), FILE_COLUMNS, fmt)
+    sections = split_sections(ExportFolder(spark, paths).files(), fmt)
+    names = _all_headers(sections) if headers is None else headers
+    places = F.array(*map(header_place, names)).alias("places")
+    lines = data_lines(sections, [*FILE_COLUMNS, places], fmt)
+    split = lines.withColumn("cells", fmt.cells("line_text"))
+    columns = (F.get("cells", F.get("places", i)).alias(name) for i, name in enumerate(names))
+    return split.select(*FILE_COLUMNS, "line_no", *columns)
 
 
-def raw_cells(files: DataFrame, keep: Sequence[str], fmt: ExportFormat) -> DataFrame:
-    """`read_station_csv` for files that are already rows of a table."""
-    sections = split_sections(files, fmt)
+def _all_headers(sections: DataFrame) -> list[str]:
     found = sections.select(F.explode("header").alias("name")).where("name != ''").distinct()
     names = sorted(row.name for row in found.take(MAX_RAW_COLUMNS + 1))
     if len(names) > MAX_RAW_COLUMNS:
-        raise ValueError(f"Over {MAX_RAW_COLUMNS} header names: is line {fmt.skip_lines + 1} data?")
-    places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
-    lines = data_lines(sections, [*keep, places.alias("places")], fmt)
-    columns = (F.get("cells", F.get("places", i)).alias(name) for i, name in enumerate(names))
-    return lines.withColumn("cells", fmt.cells("line_text")).select(*keep, "line_no", *columns)
+        raise ValueError(f"The files have over {MAX_RAW_COLUMNS} headers; name the ones to read")
+    return names
 
 
 def lay_out_deliveries(deliveries: DataFrame, folder: str) -> int:

@@ -76,6 +76,11 @@ def is_loadable() -> Column:
     return F.col("missing_columns") == ""
 
 
+def header_place(name: str | Column) -> Column:
+    """The index of the first cell under this name in a file's `header`, or -1 if there is none."""
+    return (F.array_position("header", name) - 1).cast("int")
+
+
 def data_lines(
     sections: DataFrame,
     keep: Sequence[ColumnOrName],
@@ -105,10 +110,7 @@ def parse_lines(
     Columns are bound by name, so a reordered file cannot swap two measurements. Of equal names
     the first counts, and a name that the header lacks reads as null.
     """
-    places = [
-        (F.array_position("header", name) - 1).cast("int").alias(f"{column}_place")
-        for column, name in fmt.headers.items()
-    ]
+    places = [header_place(name).alias(f"{column}_place") for column, name in fmt.headers.items()]
     cell = {column: F.get("cells", f"{column}_place") for column in fmt.headers}
     lines = data_lines(sections, [*keep, *places], fmt, keep_empty)
     parsed = lines.withColumn("cells", fmt.cells("line_text")).select(

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from stationcast.sources.storage import complete_numbers
 from stationcast.sources.tables import typed_table
 
+COMMITS_PER_COMPACTION = 100
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -39,10 +41,12 @@ class UpsertTable:
         """Replace the keys found in `rows`, and return the rows as stored.
 
         A stream passes its batch number as `commit`; by default the next free number is used.
-        Rows that match `delete_where` only clear their key.
+        Rows that match `delete_where` only clear their key. Now and then the table is compacted.
         """
         if commit is None:
             commit = max(self.commits() + self._numbers("snapshots"), default=-1) + 1
+        if commit % COMMITS_PER_COMPACTION == 0 and commit not in self.commits():
+            self.compact()
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self._write(rows.withColumn("deleted", deleted), "changes", commit)
         return _live(self._scan("changes", [commit]))

@@ -16,7 +16,7 @@ from stationcast.sources.exports import (
     unloadable_files,
 )
 from stationcast.sources.upsert_table import UpsertTable
-from stationcast.streaming.runner import StreamJob, append_batch, start_stream, upsert_batch
+from stationcast.streaming.runner import StreamJob, append_batch, start_stream
 
 _FILE_SCHEMA = "station_id bigint, file_name string, received_at timestamp, export_id bigint"
 _ROW_SCHEMA = (
@@ -40,7 +40,7 @@ def start_ingest(deliveries: DataFrame, output_dir: str, interval: str | None =
             newer = _newer_deliveries(headers.where(is_loadable()), current.read(before=batch_id))
             unloadable = unloadable_files(headers, [*FILE_KEY, *DELIVERY_ORDER])
             writes = [
-                partial(upsert_batch, current, newer, batch_id),
+                partial(current.upsert, newer, batch_id),
                 partial(append_batch, unloadable, f"{output_dir}/unloadable_files", batch_id),
             ]
             winners, _ = run_concurrently(spark, writes)
@@ -49,7 +49,7 @@ def start_ingest(deliveries: DataFrame, output_dir: str, interval: str | None =
         rows = parse_exports(files, ["export_id", *FILE_KEY])
         # A bare key clears the earlier version's rows even if the new version has none.
         changes = rows.unionByName(winners.select(*FILE_KEY), allowMissingColumns=True)
-        upsert_batch(observations, changes, batch_id, delete_where=F.isnull("export_id"))
+        observations.upsert(changes, batch_id, delete_where=F.isnull("export_id"))
 
     query = start_stream(deliveries, store, output_dir, interval)
     return StreamJob(query, lambda: observations.read().drop("file_name"))

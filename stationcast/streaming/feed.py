@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.execution import cached, run_concurrently
+from stationcast.execution import cached
 from stationcast.functions.clock import (
     calendar_features,
     epoch_hour,
@@ -25,7 +25,6 @@ from stationcast.streaming.runner import (
     once_per_id,
     read_batches,
     start_stream,
-    upsert_batch,
 )
 
 LATE_AFTER_HOURS = 24
@@ -46,9 +45,8 @@ def start_cleaning(feed: DataFrame, output_dir: str, interval: str | None = None
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            tables = {observations: _observations(batch), quarantine: unparsed_readings(batch)}
-            writes = [partial(append_batch, rows, path, batch_id) for path, rows in tables.items()]
-            run_concurrently(spark, writes)
+            append_batch(_observations(batch), observations, batch_id)
+            append_batch(unparsed_readings(batch), quarantine, batch_id)
 
     stored = partial(read_batches, spark, observations, _observations(readings).schema)
     return StreamJob(start_stream(readings, store, output_dir, interval), stored)
@@ -75,7 +73,7 @@ def start_conditions_board(
         .withColumns(calendar_features("obs_ts"))
         .withColumn("estimate", forest.estimate())
     )
-    query = start_stream(newest, partial(upsert_batch, board), output_dir, interval)
+    query = start_stream(newest, board.upsert, output_dir, interval)
     return StreamJob(query, board.read)
 
 
@@ -97,7 +95,7 @@ def start_fault_episodes(
             earliest = batch.agg(F.min(epoch_hour("received_at"))).first()[0]
             in_reach = F.col("ended_at") >= hour_start(F.lit(earliest) - EPISODE_GAP_HOURS)
             changes = episode_changes(episodes.read(before=batch_id).where(in_reach), batch)
-            upsert_batch(episodes, changes, batch_id, delete_where=F.col("absorbed"))
+            episodes.upsert(changes, batch_id, delete_where=F.col("absorbed"))
 
     return StreamJob(start_stream(faults, store, output_dir, interval), episodes.read)
 

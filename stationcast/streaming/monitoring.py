@@ -16,7 +16,7 @@ from stationcast.operators.hourly import version
 from stationcast.operators.requests import type_requests
 from stationcast.schema import FEATURES, LABEL
 from stationcast.sources.upsert_table import UpsertTable
-from stationcast.streaming.runner import StreamJob, once_per_id, start_stream, upsert_batch
+from stationcast.streaming.runner import StreamJob, once_per_id, start_stream
 
 ALERT_WINDOW = "24 hours"
 ALERT_SLIDE = "6 hours"
@@ -50,7 +50,7 @@ def start_error_alerts(
         # Counts only grow, so a window with too few rows has never had an alert to withdraw.
         .where(F.col("n") >= ALERT_MIN_ROWS)
     )
-    store = partial(upsert_batch, alerts, delete_where=F.abs("bias") <= ALERT_DEGREES)
+    store = partial(alerts.upsert, delete_where=F.abs("bias") <= ALERT_DEGREES)
     return StreamJob(start_stream(windows, store, output_dir, interval), alerts.read)
 
 
@@ -70,7 +70,7 @@ def start_live_accuracy(
     days = UpsertTable(spark, f"{output_dir}/days", _DAY_SCHEMA, ["request_date"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = upsert_batch(hours, batch.sortWithinPartitions("request_date"), batch_id)
+        changed = hours.upsert(batch.sortWithinPartitions("request_date"), batch_id)
         dates = [row.request_date for row in changed.select("request_date").distinct().collect()]
         totals = (
             hours.read()
@@ -83,7 +83,7 @@ def start_live_accuracy(
                 F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("matched"))).alias("rmse"),
             )
         )
-        upsert_batch(days, totals, batch_id)
+        days.upsert(totals, batch_id)
 
     matches = hourly_matches(requests, observations, forest)
     return StreamJob(start_stream(matches, store, output_dir, interval), days.read)

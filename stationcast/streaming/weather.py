@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from stationcast.functions.clock import HOURS_PER_DAY, hour_of_day, utc_date
 from stationcast.functions.values import measured_or_null
 from stationcast.operators.hourly import version
 from stationcast.sources.upsert_table import UpsertTable
-from stationcast.streaming.runner import StreamJob, start_stream, upsert_batch
+from stationcast.streaming.runner import StreamJob, start_stream
 
 _DAY_KEY = ("station_id", "obs_date")
 _DAY_SCHEMA = (
@@ -51,8 +49,7 @@ def start_daily_weather(
 ) -> StreamJob:
     """Upsert into `days` the `daily_weather` of every day that a batch touches."""
     days = UpsertTable(observations.sparkSession, f"{output_dir}/days", _DAY_SCHEMA, _DAY_KEY)
-    store = partial(upsert_batch, days)
-    query = start_stream(daily_weather(observations), store, output_dir, interval)
+    query = start_stream(daily_weather(observations), days.upsert, output_dir, interval)
     return StreamJob(query, days.read)
 
 

@@ -120,6 +120,17 @@ def test_the_robust_fit_leaves_no_slope_in_the_huber_loss(spark, tables):
     assert abs(errors.clip(-2, 2) @ design(rows)).max() / len(rows) < 1e-6
 
 
+def test_wild_spikes_do_not_move_the_robust_fit(spark, tmp_path):
+    rows = []
+    for n in range(500):
+        rain, pressure, humidity = n % 3, 1000 + n % 29, 40 + n % 47
+        temperature = 1e7 if n % 100 == 0 else 20 - rain + 0.1 * (pressure - 1013)
+        rows.append((n, 1, START, START, temperature, rain, pressure, humidity, 0, 2))
+    tables = write_tables(tmp_path, observations=rows)
+    [fit] = scoring.robust_linear_fallback(spark, tables).collect()
+    assert [fit[name] for name in COEFFICIENTS] == pytest.approx([20, -1, 0.1, 0], abs=0.1)
+
+
 @pytest.mark.parametrize(
     "inputs",
     [

@@ -8,7 +8,7 @@ import pytest
 from stationcast.models.registry import ModelRegistry
 from stationcast.plans import streams
 from stationcast.schema import TABLE_SCHEMAS
-from stationcast.streaming import runner
+from stationcast.sources import upsert_table
 from stationcast.streaming.exports import start_ingest
 from stationcast.streaming.feed import start_cleaning, start_conditions_board, start_fault_episodes
 from stationcast.streaming.monitoring import start_error_alerts, start_live_accuracy
@@ -91,7 +91,7 @@ def test_the_board_ignores_late_and_faulty_readings_and_survives_compaction(netw
         feed = network.stream("feed_readings")
         return stored(start_conditions_board(feed, FOREST, network.output))
 
-    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 1)
+    monkeypatch.setattr(upsert_table, "COMMITS_PER_COMPACTION", 1)
     network.send("feed_readings", reading(1, 3))
     board = run()
     late, faulty = reading(2, 9, time="0200 UTC"), reading(3, 9, "-9999", "0900 UTC")
@@ -99,6 +99,7 @@ def test_the_board_ignores_late_and_faulty_readings_and_survives_compaction(netw
     run()
     network.forget_last_batch()
     assert run() == board == [(1, 1, at(3), 25.0, 0.0, 1000.0, 60.0, 20.0)]
+    assert (network.folder / "output" / "board" / "snapshots" / "commit=0").is_dir()
 
 
 def test_a_late_fault_joins_two_episodes(network):
