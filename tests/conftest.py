@@ -15,8 +15,6 @@ def spark():
         "local[4]",
         {
             "spark.driver.memory": "4g",
-            # The optimising JIT compiler costs more than it saves on jobs this short.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Small inputs would shrink to one partition and hide mistakes at the seams.
