@@ -55,15 +55,36 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class OwnFolders:
+    """Names new folders and removes them again. It never removes one that it did not name."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def new(self, parent: str, label: str) -> str:
+        """A path in `parent` that nothing else uses."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove `folder` if it came from `new`, and otherwise leave it."""
+        if folder in self._folders:
+            self._folders.remove(folder)
+            file_system, location = _resolve(self._spark, folder)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A `new_folder` for the block's own intermediate files, which are removed when it ends."""
-    folder = new_folder(spark, label)
+    own = OwnFolders(spark)
+    folder = own.new(shared_folder(spark), label)
     try:
         yield folder
     finally:
-        file_system, location = _resolve(spark, folder)
-        file_system.delete(location, True)
+        own.discard(folder)
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
@@ -83,10 +104,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_SUCCESS_MARKER}")
 
 
+def complete_folders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The names of the folders in `path` that match `pattern` and that Spark finished writing."""
+    markers = _matches(spark, f"{path}/{pattern}/{_SUCCESS_MARKER}")
+    return [marker.getPath().getParent().getName() for marker in markers]
+
+
 def complete_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers, ascending, of the folders `path/name=<number>` that Spark finished writing."""
-    markers = _matches(spark, f"{path}/{name}=*/{_SUCCESS_MARKER}")
-    folders = (marker.getPath().getParent().getName() for marker in markers)
+    folders = complete_folders(spark, path, f"{name}=*")
     return sorted(int(folder.removeprefix(f"{name}=")) for folder in folders)
 
 
