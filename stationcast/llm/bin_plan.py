@@ -96,7 +96,7 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> list[Patter
             bins = min(tightest.bins, items // copies)
             contents = (*tightest.contents, (length, copies))
             insort(by_room, _OpenBins(tightest.room - copies * length, contents, bins))
-            if bins < tightest.bins:
+            if tightest.contents and bins < tightest.bins:
                 insort(by_room, tightest._replace(bins=tightest.bins - bins))
             items -= copies * bins
     return [Pattern(group.contents, group.bins) for group in by_room]
