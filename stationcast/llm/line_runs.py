@@ -104,7 +104,9 @@ class LineRuns:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return typed_table(self._spark, [], _SCHEMA)
-        together = reduce(DataFrame.union, map(self._read, runs))
+        # The filter drops nothing but is needed: Spark 4.1 plans a union of bare bucketed scans as
+        # if it paired their buckets, and then does not. A union of filtered rows does pair them.
+        together = reduce(DataFrame.union, map(self._read, runs)).where("documents > 0")
         return together.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
 
     def _write(self, counts: DataFrame, first: int, last: int, buckets: int) -> Run:
