@@ -79,7 +79,9 @@ class ChunkEncoder:
         return ids
 
     def _remember(self, chunks: pa.Array) -> None:
-        calls = (chunks.slice(at, _CHUNKS_PER_CALL) for at in range(0, len(chunks), _CHUNKS_PER_CALL))
-        ids = [pa.array(self._encode_chunks(call.to_pylist()), _ID_LISTS) for call in calls]
+        ids = []
+        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
+            encoded = self._encode_chunks(chunks.slice(first, _CHUNKS_PER_CALL).to_pylist())
+            ids.append(pa.array(encoded, _ID_LISTS))
         self._chunks = pa.concat_arrays([self._chunks, chunks])
         self._ids = pa.concat_arrays([self._ids, *ids])

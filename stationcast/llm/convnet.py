@@ -39,8 +39,8 @@ def cut_chunks(texts: pa.Array, at_most: int | None = None) -> tuple[np.ndarray,
     lengths = np.diff(offsets)
     counts = chunk_counts(lengths).clip(1, at_most)
     text = owners(counts)
-    last_starts = np.maximum(lengths - CHUNK_BYTES, 0)
-    starts = offsets[text] + ranges(0, counts) * last_starts[text] // np.maximum(counts - 1, 1)[text]
+    last_starts, strides = np.maximum(lengths - CHUNK_BYTES, 0), np.maximum(counts - 1, 1)
+    starts = offsets[text] + ranges(0, counts) * last_starts[text] // strides[text]
     chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts]
     short = np.flatnonzero(lengths[text] < CHUNK_BYTES)
     in_text = np.arange(CHUNK_BYTES) < lengths[text[short], None]

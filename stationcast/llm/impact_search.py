@@ -43,7 +43,9 @@ _QUERIES_AT_ONCE = 256
 _PRODUCTS_AT_ONCE = 1 << 20
 
 
-def build_index(rows: DataFrame, scale: float = SCALE, shard_rows: int = SHARD_ROWS) -> ShardedIndex:
+def build_index(
+    rows: DataFrame, scale: float = SCALE, shard_rows: int = SHARD_ROWS
+) -> ShardedIndex:
     """Index every vector, with `floor(scale * x)` for each component x.
 
     It is an error if a vector is so long that its scores might not fit in 64 bits.
@@ -146,7 +148,9 @@ def _not_ruled_out(
     return is_candidate & (bounds >= floors.astype(np.float32)[:, None])
 
 
-def _exact_scores(shard: Arrays, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+def _exact_scores(
+    shard: Arrays, queries: np.ndarray, query: np.ndarray, row: np.ndarray
+) -> np.ndarray:
     scores, at_once = np.empty(len(row), np.int64), 1 + _PRODUCTS_AT_ONCE // queries.shape[1]
     for first in range(0, len(row), at_once):
         part = slice(first, first + at_once)

@@ -34,7 +34,7 @@ _LEAST_WEIGHT = 250
 
 
 class JaccardJoin:
-    """The links among `docs` whose sets of `words`-word shingles are `threshold` similar or more."""
+    """Links `docs` whose sets of shingles of so many `words` are at least `threshold` similar."""
 
     def __init__(
         self,
@@ -56,8 +56,11 @@ class JaccardJoin:
         self._texts = self._rows if ids == rows else materialize(self._rows.dropDuplicates(["key"]))
 
         self._census = take_census(self._texts, words)
-        members = find_neighbourhoods(self._texts, self._census, words, self._threshold, shard_shingles)
-        members = materialize(members.withColumn("weight", F.greatest("size", F.lit(_LEAST_WEIGHT))))
+        members = find_neighbourhoods(
+            self._texts, self._census, words, self._threshold, shard_shingles
+        )
+        weight = F.greatest("size", F.lit(_LEAST_WEIGHT))
+        members = materialize(members.withColumn("weight", weight))
         is_large = (F.sum("weight") > block_shingles).alias("is_large")
         members = lookup_join(members, members.groupBy("anchor").agg(is_large), ["anchor"])
         self._small, self._large = members.where("NOT is_large"), members.where("is_large")
@@ -93,7 +96,8 @@ class JaccardJoin:
         """Every link between different sets: `set_a` < `set_b` and their `similarity`."""
         unsettled = self._large.withColumn("is_settled", F.lit(False))
         tiles = self._packed_tiles().unionByName(self._block_pair_tiles(unsettled))
-        return self._join_tiles(tiles, all_links=True).toDF("set_a", "set_b", "similarity").distinct()
+        found = self._join_tiles(tiles, all_links=True)
+        return found.toDF("set_a", "set_b", "similarity").distinct()
 
     def link_counts(self) -> DataFrame:
         """`membership` with `n_links`, the number of other rows that each row is linked with."""
@@ -141,8 +145,9 @@ class JaccardJoin:
         rooted = lookup_join(self._large, roots.withColumnRenamed("node", "key"), ["key"], "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "key"))
         sizes = rooted.groupBy("anchor", "root").count()
-        largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-        marked = lookup_join(rooted, largest, ["anchor"]).withColumn("is_settled", F.expr("root = main"))
+        largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root")).alias("largest"))
+        marked = lookup_join(rooted, largest, ["anchor"])
+        marked = marked.withColumn("is_settled", F.col("root") == F.col("largest.root"))
         if marked.where("NOT is_settled").isEmpty():
             return roots
         return connected_components(self._join_tiles(self._block_pair_tiles(marked)).union(roots))
@@ -189,7 +194,9 @@ class JaccardJoin:
         def join_tile(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by([(name, "ascending") for name in ("anchor", "size", "side", "key")])
             shingles, sizes = shingle_sets(as_bytes(tile["text"].combine_chunks()), words)
-            left, right, overlap, _ = similar_sets(shingles, sizes, tile["side"].to_numpy(), threshold)
+            left, right, overlap, _ = similar_sets(
+                shingles, sizes, tile["side"].to_numpy(), threshold
+            )
             keys = tile["key"].to_numpy()
             a, b = keys[left], keys[right]
             if not all_links:

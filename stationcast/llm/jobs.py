@@ -51,13 +51,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every text's quality, with a quarter of the labels held out to judge the scores by."""
     docs, held_out = tables.documents(spark, tables_dir), is_held_out(CLASSIFIER_FOLDS)
     net = quality.train(docs, tables.labels(spark, tables_dir).where(~held_out))
-    return quality.score(docs, net).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = quality.score(docs, net)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def common_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents have, with a digest of what each text keeps."""
     cleaned = line_dedup.drop_common_lines(tables.documents(spark, tables_dir))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

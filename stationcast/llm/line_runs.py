@@ -93,9 +93,10 @@ class LineRuns:
 
     def _compact(self, runs: list[Run]) -> list[Run]:
         while len(level := runs[-self._fanout :]) == self._fanout:
-            if level[0].batches != level[-1].batches:
+            oldest, newest = level[0], level[-1]
+            if oldest.batches != newest.batches:
                 break
-            merged = self._write(self._merged(level), level[0].first, level[-1].last, level[0].buckets)
+            merged = self._write(self._merged(level), oldest.first, newest.last, oldest.buckets)
             for run in level:
                 self._own.discard(run.folder)
             runs = [*runs[: -self._fanout], merged]

@@ -58,7 +58,7 @@ def radius_for_recall(
     sample_rows: int = 256,
     seed: int = 1,
 ) -> int:
-    """The least radius that holds `recall` of the true `k` nearest of at most `sample_rows` rows."""
+    """The least radius that holds `recall` of the true `k` nearest of `sample_rows` rows."""
     truth = brute_force(index, _draw(_directions(rows), sample_rows, seed), k)
     return truth.agg(F.ceil(F.percentile("distance", recall))).first()[0] or 0
 
@@ -136,7 +136,9 @@ def within_radius(shard: Arrays, codes: np.ndarray, radius: int) -> Iterator[np.
         yield np.flatnonzero(np.bincount(near))
 
 
-def _search_tables(k: int, radius: int, shard: Arrays, ids: np.ndarray, matrix: np.ndarray) -> Arrays:
+def _search_tables(
+    k: int, radius: int, shard: Arrays, ids: np.ndarray, matrix: np.ndarray
+) -> Arrays:
     units = _unit(matrix)[:, : shard["units"].shape[1]]
     codes, waiting, finds = _encode(shard, units), list(range(len(ids))), []
     while waiting:

@@ -66,7 +66,8 @@ def take_census(texts: DataFrame, words: int) -> SetCensus:
         for batch in batches:
             for rows, part in text_slices(batch["text"]):
                 shingles, sizes = shingle_sets(part, words)
-                digests = (sums(h, offsets_of(sizes)).view(np.int64) for h in (shingles, mix(shingles)))
+                offsets = offsets_of(sizes)
+                digests = (sums(each, offsets).view(np.int64) for each in (shingles, mix(shingles)))
                 sets = {"key": batch["key"][rows], "size": sizes, **dict(zip(DIGEST, digests))}
                 values, counts = np.unique(shingles.view(np.int64), return_counts=True)
                 is_hot = counts >= HOT_FROM_TEXTS
@@ -80,12 +81,9 @@ def take_census(texts: DataFrame, words: int) -> SetCensus:
     by_key = both.where("key IS NOT NULL").select("key", "size", *DIGEST)
     distinct = by_key.where("size > 0").groupBy("size", *DIGEST).agg(F.min("key").alias("key"))
     hot = both.where("key IS NULL").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    return SetCensus(
-        by_key,
-        materialize(distinct),
-        hot.orderBy(F.desc("texts"), "shingle").limit(MAX_HOT_SHINGLES).toArrow().sort_by("shingle"),
-        by_key.agg(F.sum("size")).first()[0] or 0,
-    )
+    hottest = hot.orderBy(F.desc("texts"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
+    total = by_key.agg(F.sum("size")).first()[0] or 0
+    return SetCensus(by_key, materialize(distinct), hottest.sort_by("shingle"), total)
 
 
 def find_neighbourhoods(
@@ -110,7 +108,9 @@ def find_neighbourhoods(
     prefixes = materialize(prefixes)
 
     holders = prefixes.groupBy("shingle").agg(
-        F.min("key").alias("anchor"), F.max("key").alias("last"), F.max("is_early").alias("any_early")
+        F.min("key").alias("anchor"),
+        F.max("key").alias("last"),
+        F.max("is_early").alias("any_early"),
     )
     anchors = holders.where("anchor < last AND any_early").select("shingle", "anchor")
     return lookup_join(prefixes, anchors, ["shingle"]).select("anchor", "key", "size").distinct()
@@ -135,7 +135,8 @@ def _deal_shingles(
             at = np.searchsorted(hot_shingles, shingles.view(np.int64))
             ranks = hot_ranks[at] * (hot_shingles[at] == shingles.view(np.int64))
             shingles >>= np.uint64(64 - bits)
-            yield to_blocks(shingles + (keys * ranks).view(np.uint64), shards, [keys, shingles, ranks])
+            addresses = shingles + (keys * ranks).view(np.uint64)
+            yield to_blocks(addresses, shards, [keys, shingles, ranks])
 
 
 def _return_shared(shards: int, _: int, blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:

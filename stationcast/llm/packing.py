@@ -89,7 +89,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     places = _places(pieces.sparkSession, plan_bins(counts, capacity))
     ranked = with_row_numbers(stored, ["length"], ["doc_id", "piece", "row"], "rank")
     # The plan's size is bounded by the capacity.
-    placed = ranked.join(F.broadcast(places), "length").where("first_rank <= rank AND rank < end_rank")
+    joined = ranked.join(F.broadcast(places), "length")
+    placed = joined.where("first_rank <= rank AND rank < end_rank")
     results = {
         "sequence_id": F.expr("first_sequence + (rank - first_rank) DIV copies"),
         "offset": F.expr("first_offset + (rank - first_rank) % copies * length"),

@@ -35,8 +35,8 @@ def train(
     unused, and a document with several labels has the lowest. With no examples at all, the network
     scores every text 0.5.
     """
-    marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    known = marked.groupBy("doc_id").agg(F.min("label").alias("label"))
+    marked = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    known = marked.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(draw).limit(max_examples)
 
@@ -45,7 +45,7 @@ def train(
         return binary_array(chunks, offsets_of(counts * CHUNK_BYTES))
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    cut = texts.select("doc_id", "label", map_texts("text", sample_chunks, "binary").alias("chunks"))
+    cut = texts.withColumn("chunks", map_texts("text", sample_chunks, "binary")).drop("text")
     # Repeated ids could make the sample larger again.
     sample = cut.orderBy(draw, "chunks").limit(max_examples).toArrow()
     data, offsets = byte_view(as_bytes(sample["chunks"].combine_chunks()))

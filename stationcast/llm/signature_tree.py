@@ -96,5 +96,6 @@ def _max_overlap(level: Level, left: np.ndarray, right: np.ndarray) -> np.ndarra
     for first in range(0, len(left), at_once):
         part = slice(first, first + at_once)
         both = level.bitmap[left[part]] & level.bitmap[right[part]]
-        overlap[part] = np.minimum(overlap[part], np.bitwise_count(both).sum(axis=1, dtype=np.int64))
+        shared = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        overlap[part] = np.minimum(overlap[part], shared)
     return overlap

@@ -71,13 +71,14 @@ def build_shards(
     def build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := [batch for batch in batches if batch.num_rows]:
             shard = pa.Table.from_batches(received).sort_by("vec_id")
-            arrays = build(as_matrix(shard["embedding"], width))
-            yield pa.record_batch({"arrays": [dump_arrays(ids=shard["vec_id"].to_numpy(), **arrays)]})
+            ids, matrix = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"], width)
+            yield pa.record_batch({"arrays": [dump_arrays(ids=ids, **build(matrix))]})
 
     ship_code_with_tasks()
     shards = max(1, -(-count // shard_rows))
     built = rows.repartition(shards).mapInArrow(build_shard, "arrays binary")
-    return ShardedIndex(materialize(built.withColumn("shard", F.spark_partition_id())), shards, width)
+    table = materialize(built.withColumn("shard", F.spark_partition_id()))
+    return ShardedIndex(table, shards, width)
 
 
 def search_shards(
@@ -115,9 +116,8 @@ def search_shards(
     dealt = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(index.shards - 1))))
     # Cells are small in bytes and large in work, so Spark must not coalesce them by size.
     tasks = min(4 * index.shards * blocks, max(task_count(queries.sparkSession), index.shards))
-    left, right = (
-        side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (shards, dealt)
-    )
+    cell = ("shard", "block")
+    left, right = (side.repartition(tasks, *cell).groupBy(*cell) for side in (shards, dealt))
     found = left.cogroup(right).applyInArrow(
         search_cell, f"query_row long, query_id long, vec_id long, {fields}"
     )
