@@ -7,12 +7,14 @@ the session. It therefore works on every file system that Spark can read.
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,7 +58,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 class OwnFolders:
-    """Names new folders and removes them again. It never removes one that it did not name."""
+    """The folders that one writer has made. It removes nothing but these and what is in them."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
@@ -64,14 +66,17 @@ class OwnFolders:
 
     def new(self, parent: str, label: str) -> str:
         """A path in `parent` that nothing else uses."""
-        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        return self.add(f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def add(self, folder: str) -> str:
+        """Note a folder that the writer has made, with all that is in it."""
         self._folders.add(folder)
         return folder
 
     def discard(self, folder: str) -> None:
-        """Remove `folder` if it came from `new`, and otherwise leave it."""
-        if folder in self._folders:
-            self._folders.remove(folder)
+        """Remove `folder` if the writer made it, and otherwise leave it."""
+        if any(f"{folder}/".startswith(f"{own}/") for own in self._folders):
+            self._folders.discard(folder)
             file_system, location = _resolve(self._spark, folder)
             file_system.delete(location, True)
 
@@ -88,15 +93,33 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder and return its full URI, which means the same place on every machine."""
+    """Create a folder and return its `full_uri`."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
+    return full_uri(spark, path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The spelling of a path that means the same place on every machine."""
+    file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def file_system_of(uri: str) -> tuple[FileSystem, str]:
+    """For tasks, which have no session: PyArrow's file system for a `full_uri`, and the path."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob."""
-    return bool(_matches(spark, pattern))
+    return len(_matches(spark, pattern)) > 0
+
+
+def paths_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match `folder/pattern`, relative to `folder`."""
+    depth = pattern.count("/") + 1
+    paths = (match.getPath().toString() for match in _matches(spark, f"{folder}/{pattern}"))
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -106,8 +129,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def complete_folders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """The names of the folders in `path` that match `pattern` and that Spark finished writing."""
-    markers = _matches(spark, f"{path}/{pattern}/{_SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in markers]
+    markers = paths_below(spark, path, f"{pattern}/{_SUCCESS_MARKER}")
+    return [marker.removesuffix(f"/{_SUCCESS_MARKER}") for marker in markers]
 
 
 def complete_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
@@ -123,9 +146,9 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def _matches(spark: SparkSession, pattern: str) -> list:
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
     file_system, location = _resolve(spark, pattern)
-    return list(file_system.globStatus(location) or [])
+    return file_system.globStatus(location) or []
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
