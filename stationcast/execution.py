@@ -45,12 +45,12 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 
     Meant for steps that cost far more per row than a shuffle. A large input is returned as it
-    is. A small one is dealt out by `key` in a fixed order, so that a rerun sees the same layout.
+    is, and a small one is dealt out by `key`. No result depends on which it was.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.repartition(cores, *key).sortWithinPartitions(*key)
+    return scan.repartition(cores, *key)
 
 
 def evaluate_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,40 +1,42 @@
 """One forest per station: fitting them all, and scoring rows with their own station's.
 
-Stations differ in size by orders of magnitude. An ordinary one is fitted inside a task, thousands
-side by side. One with too many rows for a task is fitted across the cluster by Spark ML, and scored
-in shards. Both end up as a row of one model table, whose `nodes` any `Forest` can be built from.
+Stations differ in size by orders of magnitude, so their rows are cut into shards that fit a task.
+Every station grows the same `GrowingForest`. A station of one shard does so inside its task. All
+larger ones grow together, with one aggregation of their shards' tallies for each level. The result
+is a table of models, whose `nodes` any `Forest` can be built from.
 """
 
 from __future__ import annotations
 
-import math
-from functools import partial
+import pickle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from stationcast.execution import run_concurrently, ship_code_with_tasks, task_count
+from stationcast.execution import cached, materialize, ship_code_with_tasks, task_count
+from stationcast.functions.draws import uniform
 from stationcast.functions.metrics import residual, rmse
-from stationcast.models.task_forest import grow_forest, predict
-from stationcast.models.training import STANDARD_FOREST, ForestSettings, train_servable_forest
+from stationcast.models.growing_forest import SUMS, THRESHOLD_SAMPLE_ROWS, GrowingForest, predict
+from stationcast.models.training import STANDARD_FOREST, ForestSettings
 from stationcast.operators.joins import lookup_join
 from stationcast.schema import FEATURES, FOREST_NODES_TYPE, LABEL, MODEL_COLUMNS
-from stationcast.sources.storage import scratch_folder
-from stationcast.sources.tables import typed_table, write_table
 
-# Over twenty years of hourly readings; fitting them takes a task about 150 MB.
-MAX_ROWS_PER_TASK = 200_000
+# Over ten years of hourly readings; tallying them takes a task about 100 MB.
+MAX_ROWS_PER_TASK = 100_000
 
 MODEL_SCHEMA = (
     "station_id bigint, train_rows bigint, train_mean double, top_feature string,"
     f" nodes {FOREST_NODES_TYPE}"
 )
 
-_SHARD_KEY = ("station_id", "shard")
+_STATE_SCHEMA = "station_id bigint, train_rows bigint, train_mean double, forest binary"
+_TALLY_SCHEMA = "station_id bigint, cell bigint, " + ", ".join(f"{name} double" for name in SUMS)
 
 
 def fit_station_forests(
@@ -42,58 +44,33 @@ def fit_station_forests(
     settings: ForestSettings = STANDARD_FOREST,
     max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
-    """Fit each station on all of its complete rows in `train`; one `MODEL_SCHEMA` row each."""
-    spark = train.sparkSession
-    rows = train.select("station_id", *MODEL_COLUMNS)
-    large = _large_stations(rows, max_rows_per_task)
-    is_large = F.col("station_id").isin([station.station_id for station in large])
+    """Fit each station on all of its complete rows in `train`; one `MODEL_SCHEMA` row each.
 
+    The bootstrap is a hash of `obs_id`. `max_rows_per_task` changes the plan and not the forests.
+    """
     ship_code_with_tasks()
-    models = (
-        rows.where(~is_large)
-        .repartition(task_count(spark), "station_id")
-        .groupBy("station_id")
-        .applyInArrow(lambda station: _fit_in_task(station, settings), MODEL_SCHEMA)
-    )
-    if not large:
+    draw = uniform("bootstrap", settings.seed, ["obs_id"]).alias("draw")
+    rows = train.select("station_id", *MODEL_COLUMNS, draw)
+    shards = _Shards(rows, max_rows_per_task)
+    counted = shards.counted(rows)
+
+    whole = _grouped(counted.where("shards = 1"), "station_id")
+    models = whole.applyInArrow(lambda station: _grow_whole(station, settings), MODEL_SCHEMA)
+    if not shards.large_stations:
         return models
-
-    with scratch_folder(spark, "large-stations") as folder:
-        # Stored by station, so that each fit scans its own rows only.
-        by_station = write_table(rows.where(is_large), folder, ["station_id"])
-        fits = [partial(_fit_on_cluster, by_station, station, settings) for station in large]
-        large_models = typed_table(spark, run_concurrently(spark, fits), MODEL_SCHEMA)
-    return models.unionByName(large_models)
+    with cached(counted.where("shards > 1").drop("shards")) as large:
+        return models.unionByName(_grow_in_shards(large, shards, settings))
 
 
 def score_by_station(
     models: DataFrame, rows: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK
 ) -> DataFrame:
-    """Add `prediction` from a model table; rows of stations without a model are left out.
-
-    Rows and models are grouped side by side. A join would copy a whole forest onto every row.
-    """
-    spark = rows.sparkSession
-    large = _large_stations(rows, max_rows_per_task)
-    counts = [(station, math.ceil(size / max_rows_per_task)) for station, size in large]
-    shard_counts = typed_table(spark, counts, "station_id bigint, shards int")
-    shards = F.coalesce("shards", F.lit(1))
-
-    def by_shard(df: DataFrame, shard: Column) -> GroupedData:
-        counted = lookup_join(df, shard_counts, ["station_id"], "left", len(counts))
-        sharded = counted.select(*df.columns, shard.alias("shard"))
-        return sharded.repartition(task_count(spark), *_SHARD_KEY).groupBy(*_SHARD_KEY)
-
+    """Add `prediction` from a model table; rows of stations without a model are left out."""
     ship_code_with_tasks()
-    dealt_rows = by_shard(rows, F.pmod(F.hash(*rows.columns), shards))
-    copied_models = by_shard(
-        models.select("station_id", "nodes"), F.explode(F.sequence(F.lit(0), shards - 1))
-    )
     schema = StructType([*rows.schema, StructField("prediction", DoubleType())])
     arrow_schema = to_arrow_schema(schema)
-    return dealt_rows.cogroup(copied_models).applyInArrow(
-        lambda shard, model: _score_in_task(shard, model, arrow_schema), schema
-    )
+    paired = _Shards(rows, max_rows_per_task).beside(rows, models.select("station_id", "nodes"))
+    return paired.applyInArrow(lambda shard, model: _score(shard, model, arrow_schema), schema)
 
 
 def station_errors(models: DataFrame, scored: DataFrame) -> DataFrame:
@@ -110,43 +87,110 @@ def station_errors(models: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def _large_stations(rows: DataFrame, max_rows: int) -> list[Row]:
-    """The stations with more `rows` than a task takes: those where many loggers share one id."""
-    sizes = rows.groupBy("station_id").agg(F.count("*").alias("rows"))
-    return sizes.where(F.col("rows") > max_rows).collect()
-
-
-def _fit_in_task(station: pa.Table, settings: ForestSettings) -> pa.Table:
-    # Sorting makes the fit independent of the order in which the shuffle delivered the rows.
-    station = station.sort_by([(name, "ascending") for name in MODEL_COLUMNS])
-    labels = station[LABEL].to_numpy()
-    nodes, top_feature = grow_forest(_inputs(station), labels, *settings)
-    return pa.table(
-        {
-            "station_id": station["station_id"][:1],
-            "train_rows": [len(labels)],
-            "train_mean": [labels.mean()],
-            "top_feature": pa.array([top_feature], pa.string()),
-            "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes),
-        }
+class _Shards:
+    """Into how many shards each station's rows are cut."""
+
+    def __init__(self, rows: DataFrame, max_rows: int) -> None:
+        counts = rows.groupBy("station_id").agg(F.ceil(F.count("*") / max_rows).alias("shards"))
+        self._large = materialize(counts.where("shards > 1"))
+        self.large_stations = self._large.count()
+
+    def counted(self, df: DataFrame) -> DataFrame:
+        """Add the number of `shards` of each row's station."""
+        joined = lookup_join(df, self._large, ["station_id"], "left", self.large_stations)
+        return joined.select(*df.columns, F.coalesce("shards", F.lit(1)).alias("shards"))
+
+    def beside(self, rows: DataFrame, models: DataFrame) -> PandasCogroupedOps:
+        """Each shard of `rows` with its station's model. A join would copy it onto every row."""
+        dealt = self.counted(rows).withColumn("shard", F.pmod(F.xxhash64(*rows.columns), "shards"))
+        every_shard = F.expr("explode(sequence(0, shards - 1))")
+        copied = self.counted(models).withColumn("shard", every_shard)
+        left, right = (_grouped(df.drop("shards"), "station_id", "shard") for df in (dealt, copied))
+        return left.cogroup(right)
+
+
+def _grouped(df: DataFrame, *key: str) -> GroupedData:
+    return df.repartition(task_count(df.sparkSession), *key).groupBy(*key)
+
+
+def _grow_whole(station: pa.Table, settings: ForestSettings) -> pa.Table:
+    inputs, labels, draws = _arrays(station)
+    sample = inputs[draws * len(draws) < THRESHOLD_SAMPLE_ROWS]
+    forest = GrowingForest(sample, (labels.min(), labels.max()), draws.min(), settings)
+    while not forest.is_grown:
+        forest.grow(forest.tally(inputs, labels, draws))
+    summary = {"train_rows": [len(labels)], "train_mean": [labels.mean()]}
+    return _as_model(pa.table({"station_id": station["station_id"][:1], **summary}), forest)
+
+
+def _grow_in_shards(rows: DataFrame, shards: _Shards, settings: ForestSettings) -> DataFrame:
+    summaries = rows.groupBy("station_id").agg(
+        F.count("*").alias("train_rows"),
+        F.avg(LABEL).alias("train_mean"),
+        F.min(LABEL).alias("low"),
+        F.max(LABEL).alias("high"),
+        F.min("draw").alias("least_draw"),
     )
+    in_sample = F.col("draw") * F.col("train_rows") < THRESHOLD_SAMPLE_ROWS
+    samples = lookup_join(rows, summaries, ["station_id"]).where(in_sample).groupBy("station_id")
+    states = materialize(samples.applyInArrow(lambda own: _plant(own, settings), _STATE_SCHEMA))
+    for _ in range(max(settings.max_depth, 1)):
+        tallies = shards.beside(rows, states).applyInArrow(_tally, _TALLY_SCHEMA)
+        sums = tallies.groupBy("station_id", "cell").agg(
+            *(F.sum(name).alias(name) for name in SUMS)
+        )
+        paired = sums.groupBy("station_id").cogroup(states.groupBy("station_id"))
+        states = materialize(paired.applyInArrow(_grow_level, _STATE_SCHEMA))
+    return states.groupBy("station_id").applyInArrow(
+        lambda state: _as_model(state.drop_columns("forest"), _thaw(state)), MODEL_SCHEMA
+    )
+
+
+def _plant(sample: pa.Table, settings: ForestSettings) -> pa.Table:
+    low, high, least_draw = (sample[name][0].as_py() for name in ("low", "high", "least_draw"))
+    return _freeze(sample, GrowingForest(_inputs(sample), (low, high), least_draw, settings))
+
+
+def _tally(shard: pa.Table, state: pa.Table) -> pa.Table:
+    if not len(shard):
+        return pa.table({})
+    sums = _thaw(state).tally(*_arrays(shard))
+    cells = np.arange(sums.shape[1])
+    station = pa.repeat(state["station_id"][0], len(cells))
+    return pa.table({"station_id": station, "cell": cells, **dict(zip(SUMS, sums))})
+
 
+def _grow_level(sums: pa.Table, state: pa.Table) -> pa.Table:
+    forest, by_cell = _thaw(state), sums.sort_by("cell")
+    forest.grow(np.stack([by_cell[name].to_numpy() for name in SUMS]))
+    return _freeze(state, forest)
 
-def _fit_on_cluster(by_station: DataFrame, station: Row, settings: ForestSettings) -> tuple:
-    own_rows = by_station.where(F.col("station_id") == station.station_id)
-    forest = train_servable_forest(own_rows, settings)
-    shares = forest.importances()
-    top_feature = max(shares, key=shares.get) if any(shares.values()) else None
-    train_mean = own_rows.agg(F.avg(LABEL)).first()[0]
-    return (station.station_id, station.rows, train_mean, top_feature, forest.nodes())
 
+def _freeze(station: pa.Table, forest: GrowingForest) -> pa.Table:
+    summary = station.select(["station_id", "train_rows", "train_mean"])[:1]
+    return summary.append_column("forest", [[cloudpickle.dumps(forest)]])
 
-def _score_in_task(shard: pa.Table, model: pa.Table, schema: pa.Schema) -> pa.Table:
+
+def _thaw(state: pa.Table) -> GrowingForest:
+    return pickle.loads(state["forest"][0].as_py())
+
+
+def _as_model(summary: pa.Table, forest: GrowingForest) -> pa.Table:
+    nodes = forest.nodes()
+    described = summary.append_column("top_feature", pa.array([forest.top_feature()], pa.string()))
+    return described.append_column("nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
+
+
+def _score(shard: pa.Table, model: pa.Table, schema: pa.Schema) -> pa.Table:
     if not (len(shard) and len(model)):
         return schema.empty_table()
     predictions = pa.array(predict(model["nodes"][0].values, _inputs(shard)))
     return shard.drop_columns("shard").append_column("prediction", predictions).cast(schema)
 
 
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return _inputs(rows), rows[LABEL].to_numpy(), rows["draw"].to_numpy()
+
+
 def _inputs(rows: pa.Table) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in FEATURES])

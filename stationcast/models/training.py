@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stationcast.execution import cached, spread
 from stationcast.functions.values import all_finite
-from stationcast.models.condensing import BINS, weighted_points
 from stationcast.models.forest import ROOT, Forest, Node
 from stationcast.operators.sampling import is_held_out
 from stationcast.schema import FEATURES, LABEL, MODEL_COLUMNS, SEED
@@ -24,6 +22,9 @@ from stationcast.sources.tables import typed_table
 NUM_TREES = 10
 MAX_DEPTH = 5
 
+# A fit has so many tasks for each started stretch of so many rows, whatever the cluster's size.
+_FIT_TASKS, _FIT_ROWS = 8, 4_000_000
+
 
 class Model(Protocol):
     """A fitted Spark ML pipeline or a `Forest`."""
@@ -73,17 +74,16 @@ def train_forest(
 ) -> PipelineModel:
     """Fit a random forest. An empty table or a value that is not finite is an error.
 
-    The fit reads `train` several times, so cache it if it is costly to compute.
+    The model depends on the rows alone, not on their order or partitioning. The fit reads `train`
+    twice, so cache it if it is costly to compute.
     """
-    with weighted_points(train, features, label, seed) as points:
-        return _fit(_forest(ForestSettings(num_trees, max_depth, seed)), points, features, label)
+    trees = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed)
+    return _fit(trees, train, features, label)
 
 
 def train_servable_forest(train: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> Forest:
     """`train_forest` for temperature, as a `Forest` with the statistics of every node."""
-    with weighted_points(train, FEATURES, LABEL, settings.seed) as points:
-        forest = to_forest(_fit(_forest(settings), points, FEATURES, LABEL))
-        return _add_variance_within_points(forest, points)
+    return to_forest(train_forest(train, **settings._asdict()))
 
 
 def train_boosted_trees(
@@ -92,8 +92,7 @@ def train_boosted_trees(
     """Fit gradient-boosted trees of temperature under squared loss."""
     enable_checkpoints(train.sparkSession)
     trees = GBTRegressor(maxIter=iterations, maxDepth=max_depth, lossType="squared", seed=seed)
-    with weighted_points(train, FEATURES, LABEL, seed) as points:
-        return _fit(trees, points, FEATURES, LABEL)
+    return _fit(trees, train, FEATURES, LABEL)
 
 
 def score_table(model: Model, df: DataFrame) -> DataFrame:
@@ -135,7 +134,6 @@ def to_forest(model: PipelineModel) -> Forest:
     """Restate a fitted random forest as a `Forest`.
 
     Spark ML shows Python a tree's nodes only in its saved form, so the trees are saved and read.
-    After a condensed fit their variances are too low, which `train_servable_forest` makes good.
     """
     spark = SparkSession.active()
     assembler, trees = model.stages
@@ -160,41 +158,19 @@ def to_forest(model: PipelineModel) -> Forest:
     return Forest.from_nodes(nodes)
 
 
-def _add_variance_within_points(forest: Forest, points: DataFrame) -> Forest:
-    """Spark ML sees only each point's mean label, so its node variances lack the part within."""
-    if points.where("label_variance > 0").isEmpty():
-        return forest
-    reached = points.select("weight", "label_variance", forest.leaf_indexes().alias("leaves"))
-    per_leaf = (
-        reached.withColumn("leaf", F.explode_outer("leaves"))
-        .groupBy("leaf")
-        .agg(F.sum("weight"), F.expr("sum(weight * label_variance)"))
-    )
-    leaves = forest.leaves()
-    weights, squares = defaultdict(float), defaultdict(float)
-    for index, leaf_weight, leaf_squares in per_leaf.collect():
-        for node in forest.path_to(leaves[index]):
-            weights[node] += leaf_weight
-            squares[node] += leaf_squares
-    return Forest.from_nodes(
-        node._replace(node_variance=node.node_variance + squares[node] / weights[node])
-        for node in forest.nodes()
-    )
-
-
-def _forest(settings: ForestSettings) -> RandomForestRegressor:
-    num_trees, max_depth, seed = settings
-    return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed)
-
-
 def _fit(
     trees: RandomForestRegressor | GBTRegressor,
-    points: DataFrame,
+    train: DataFrame,
     features: Sequence[str],
     label: str,
 ) -> PipelineModel:
-    trees.setParams(labelCol=label, weightCol="weight", maxBins=BINS)
-    return Pipeline(stages=[_assembler(features), trees]).fit(points)
+    """Spark ML draws by a row's place in its partition, so the rows' own values settle both."""
+    rows = train.count()
+    if not rows:
+        raise ValueError("There are no rows to train on")
+    place, tasks = F.xxhash64(label, *features), _FIT_TASKS * -(-rows // _FIT_ROWS)
+    laid_out = train.select(label, *features).repartition(tasks, place).sortWithinPartitions(place)
+    return Pipeline(stages=[_assembler(features), trees.setLabelCol(label)]).fit(laid_out)
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:

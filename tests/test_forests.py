@@ -1,14 +1,13 @@
-"""Fitting forests in all three ways, restating them as node tables, and answering with them."""
+"""Fitting forests, restating them as node tables, and answering with them."""
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from stationcast.models import condensing
 from stationcast.models.forest import Forest
+from stationcast.models.growing_forest import GrowingForest
 from stationcast.models.serving import predict_with_fallback, score_requests
 from stationcast.models.station_forests import fit_station_forests, score_by_station
-from stationcast.models.task_forest import grow_forest
 from stationcast.models.training import (
     ForestSettings,
     complete_rows,
@@ -18,13 +17,25 @@ from stationcast.models.training import (
     train_forest,
     train_servable_forest,
 )
-from stationcast.models.tuning import predict_at_sizes
-from stationcast.schema import DEFAULT_REQUEST, FEATURES, LABEL, REQUEST_SCHEMA
+from stationcast.models.tuning import tune_forest_size
+from stationcast.models.validation import model_rmse
+from stationcast.operators.sampling import fold_of
+from stationcast.schema import DEFAULT_REQUEST, FEATURES, REQUEST_SCHEMA
 from stationcast.sources.tables import read_table, typed_table
-from tests.brute_force import estimates, rms, to_frame
+from tests.brute_force import estimates, to_frame
 from tests.made_up import random_forest
 
 
+def grown(inputs, labels, settings=ForestSettings(), shards=1):
+    draws = np.random.default_rng(0).random(len(labels))
+    forest = GrowingForest(inputs, (labels.min(), labels.max()), draws.min(), settings)
+    while not forest.is_grown:
+        parts = (slice(shard, None, shards) for shard in range(shards))
+        forest.grow(sum(forest.tally(inputs[part], labels[part], draws[part]) for part in parts))
+    nodes = (node.values() for node in forest.nodes().to_pylist())
+    return Forest.from_nodes(nodes), forest.top_feature()
+
+
 @pytest.fixture(scope="module")
 def examples(spark, small_tables):
     return complete_rows(read_table(spark, small_tables, "observations"))
@@ -35,17 +46,12 @@ def model(examples):
     return train_forest(examples)
 
 
-@pytest.fixture
-def always_condense(monkeypatch):
-    monkeypatch.setattr(condensing, "CONDENSE_ABOVE_ROWS", 0)
-
-
-def test_the_standard_forest_has_ten_trees_of_depth_five_and_repeats(examples, model):
+def test_the_standard_forest_has_ten_trees_of_depth_five_in_any_layout(examples, model):
     forest = to_forest(model)
     assert len(forest.trees) == 10
     assert max(node.node_no for node in forest.nodes()).bit_length() - 1 == 5
     rows = to_frame(examples)
-    refitted = train_servable_forest(examples)
+    refitted = train_servable_forest(examples.repartition(6, "humidity"))
     assert estimates(refitted, rows) == pytest.approx(estimates(forest, rows))
 
 
@@ -60,16 +66,14 @@ def test_a_node_table_predicts_and_ranks_features_as_the_fitted_model_does(examp
     assert reranked.importance.tolist() == pytest.approx(shares.importance)
 
 
-def test_smaller_forests_are_read_off_the_largest(examples, model):
-    sizes = [ForestSettings(3, 1), ForestSettings(10, 3), ForestSettings(10, 5)]
-    scored = to_frame(predict_at_sizes(model, examples, sizes))
-    predictions = np.stack(scored.predictions).T
-    trees = to_forest(model).trees
-    for size, predicted in zip(sizes, predictions, strict=True):
-        first_trees = Forest(trees[: size.num_trees])
-        assert predicted == pytest.approx(estimates(first_trees, scored, size.max_depth))
-    fitted_shallow = score_table(train_forest(examples, max_depth=3), examples)
-    assert predictions[1] == pytest.approx(to_frame(fitted_shallow).prediction.to_numpy())
+def test_tuning_measures_a_real_fit_of_each_size(examples):
+    _, errors = tune_forest_size(examples, tree_counts=(10, 20), depths=(3,))
+    left_out = [fold_of(["obs_id"], 3) == fold for fold in range(3)]
+    separate = [
+        model_rmse(train_forest(examples.where(~fold), max_depth=3), examples.where(fold))
+        for fold in left_out
+    ]
+    assert errors.where("num_trees = 10").first().cv_rmse == pytest.approx(np.mean(separate))
 
 
 def test_very_deep_trees_and_very_many_can_be_scored(examples):
@@ -87,75 +91,74 @@ def test_training_on_nothing_is_an_error(examples):
         train_forest(examples.limit(0))
 
 
-@pytest.mark.usefixtures("always_condense")
-def test_weighted_points_keep_the_count_mean_and_variance_of_the_rows(examples):
-    with condensing.weighted_points(examples, FEATURES, LABEL, 1) as weighted:
-        points = to_frame(weighted)
-    labels = to_frame(examples)[LABEL]
-    squares = points.label_variance + (points[LABEL] - labels.mean()) ** 2
-    assert points[list(FEATURES)].nunique().max() <= condensing.BINS
-    assert points.weight.sum() == pytest.approx(len(labels))
-    assert np.average(points[LABEL], weights=points.weight) == pytest.approx(labels.mean())
-    assert np.average(squares, weights=points.weight) == pytest.approx(labels.var(ddof=0))
-
-
-@pytest.mark.usefixtures("always_condense")
-def test_a_forest_fitted_on_points_is_as_good_as_one_fitted_on_rows(examples, model):
-    rows = to_frame(examples)
-    forest = train_servable_forest(examples)
-    on_rows = rms(rows[LABEL] - estimates(to_forest(model), rows))
-    assert rms(rows[LABEL] - estimates(forest, rows)) == pytest.approx(on_rows, rel=0.05)
-    root_variance = np.mean([tree[1].node_variance for tree in forest.trees])
-    assert root_variance == pytest.approx(rows[LABEL].var(), rel=0.03)
-
+def test_a_large_table_teaches_the_effect_of_rare_rain(spark):
+    rows = spark.range(520_000).selectExpr(
+        "if(id % 100 = 0, 15D, 25D) AS temperature",
+        "if(id % 100 = 0, 0.2D + id % 3300 / 100, 0D) AS precipitation",
+        "900D + id * 7919 % 1501 / 10 AS pressure",
+        "double(id * 104729 % 101) AS humidity",
+        "int(id % 23) AS hour_utc",
+        "int(id % 11) + 1 AS month_utc",
+    )
+    model = train_forest(rows)
+    assert feature_importances(model).first().importance > 0.99
+    in_rain = score_table(model, rows.where("precipitation > 0"))
+    assert in_rain.agg(F.avg("prediction")).first()[0] < 18
 
-@pytest.mark.usefixtures("always_condense")
-def test_node_variances_include_what_no_split_can_explain(spark):
-    same_inputs = [f"1 AS {name}" for name in FEATURES]
-    rows = spark.range(1000).selectExpr("id % 2 * 4 AS temperature", *same_inputs)
-    nodes = train_servable_forest(rows).nodes()
-    assert [(node.node_mean, node.node_variance) for node in nodes] == [pytest.approx((2, 4))] * 10
 
-
-@pytest.mark.usefixtures("always_condense")
-def test_condensing_hides_no_gap(spark, small_tables):
-    with pytest.raises((ValueError, PySparkException), match="not finite"):
-        train_forest(read_table(spark, small_tables, "observations"))
-
-
-def test_a_forest_grown_in_a_task_finds_a_step_and_has_whole_trees():
+def test_a_growing_forest_finds_a_step_and_has_whole_trees():
     inputs = np.ones((400, len(FEATURES)))
     inputs[:, FEATURES.index("humidity")] = np.arange(400) % 20
-    labels = np.where(np.arange(400) % 20 < 7, 10.0, 30.0)
-    nodes, top_feature = grow_forest(inputs, labels, num_trees=4, max_depth=5, seed=1)
+    forest, top_feature = grown(inputs, np.where(np.arange(400) % 20 < 7, 10.0, 30.0))
     assert top_feature == "humidity"
-    for tree in Forest.from_nodes(node.values() for node in nodes.to_pylist()).trees:
+    for tree in forest.trees:
         assert sorted(tree) == [1, 2, 3]
         assert (tree[1].threshold, tree[2].node_mean, tree[3].node_mean) == (6.5, 10.0, 30.0)
-        assert tree[1].node_rows == tree[2].node_rows + tree[3].node_rows == 400
+        assert tree[1].node_rows == tree[2].node_rows + tree[3].node_rows == pytest.approx(
+            400, abs=80
+        )
+        assert tree[1].node_variance == pytest.approx(
+            (30 - tree[1].node_mean) * (tree[1].node_mean - 10)
+        )
+
+
+def test_a_growing_forest_has_thresholds_for_rare_rain():
+    inputs = np.zeros((10_000, len(FEATURES)))
+    inputs[:100, FEATURES.index("precipitation")] = np.arange(1, 101)
+    forest, _ = grown(inputs, 25 - inputs.sum(axis=1) / 10)
+    assert len(forest.thresholds("precipitation")) > 5
 
 
 @pytest.mark.parametrize("rows", [1, 50])
 def test_a_constant_label_gives_no_split(rows):
     inputs = np.random.default_rng(1).random((rows, len(FEATURES)))
-    nodes, top_feature = grow_forest(inputs, np.full(rows, 21.7), num_trees=10, max_depth=5, seed=1)
-    assert (len(nodes), top_feature) == (10, None)
+    forest, top_feature = grown(inputs, np.full(rows, 21.7))
+    assert ([node.node_mean for node in forest.nodes()], top_feature) == ([21.7] * 10, None)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5])
+def test_tallies_of_shards_grow_the_very_same_forest(depth):
+    inputs = np.random.default_rng(1).normal(size=(3000, len(FEATURES)))
+    labels, settings = np.sin(inputs).sum(axis=1), ForestSettings(max_depth=depth)
+    forest, top_feature = grown(inputs, labels, settings)
+    assert max(node.node_no for node in forest.nodes()).bit_length() - 1 == depth
+    assert grown(inputs, labels, settings, shards=7) == (forest, top_feature)
 
 
-def test_each_station_is_scored_by_its_own_forest_however_it_was_fitted(examples):
+def test_a_station_has_the_same_forest_in_one_task_or_many_and_is_scored_by_it(examples):
     rows = to_frame(examples)
     sizes = rows.groupby("station_id").size()
-    errors = []
-    for limit in (sizes.max(), sizes.max() - 1):
-        models = fit_station_forests(examples, max_rows_per_task=int(limit))
-        forests = {row.station_id: Forest.from_nodes(row.nodes) for row in models.collect()}
-        assert dict(models.select("station_id", "train_rows").collect()) == sizes.to_dict()
-        scored = to_frame(score_by_station(models, examples, max_rows_per_task=300))
-        assert sorted(scored.obs_id) == sorted(rows.obs_id)
-        for station, own in scored.groupby("station_id"):
-            assert own.prediction.to_numpy() == pytest.approx(estimates(forests[station], own))
-        errors.append(rms(scored[LABEL] - scored.prediction))
-    assert errors[0] == pytest.approx(errors[1], rel=0.15)
+    whole = fit_station_forests(examples)
+    models = fit_station_forests(examples.repartition(3), max_rows_per_task=int(sizes.min()))
+    assert sizes.max() > sizes.min()
+    assert sorted(models.drop("train_mean").collect()) == sorted(whole.drop("train_mean").collect())
+    assert dict(models.select("station_id", "train_rows").collect()) == sizes.to_dict()
+
+    forests = {row.station_id: Forest.from_nodes(row.nodes) for row in models.collect()}
+    scored = to_frame(score_by_station(models, examples, max_rows_per_task=300))
+    assert sorted(scored.obs_id) == sorted(rows.obs_id)
+    for station, own in scored.groupby("station_id"):
+        assert own.prediction.to_numpy() == pytest.approx(estimates(forests[station], own))
 
 
 def test_requests_get_the_rounded_prediction(examples, model):
