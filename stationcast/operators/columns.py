@@ -6,8 +6,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructType
-
+from pyspark.sql.types import (
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from stationcast.functions.parsing import parse_decimal_comma
 from stationcast.functions.sql_text import quoted
 from stationcast.functions.values import names_where
 from stationcast.schema import FILL_DEFAULTS, MODEL_COLUMNS, OBSERVATION_SCHEMA
@@ -42,9 +51,10 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, float] = FILL_DEFAULTS)
 def cast_columns(df: DataFrame, schema: StructType = OBSERVATION_SCHEMA) -> DataFrame:
     """Cast the columns named in `schema` and leave the others.
 
-    Whole-number types truncate toward zero. NaN and values that can't be cast become null.
+    Whole-number types truncate toward zero. NaN and values that can't be cast become null, as does
+    text for a numeric type unless it spells a finite decimal number.
     """
-    return df.withColumns({field.name: _cast(field.name, field.dataType) for field in schema})
+    return df.withColumns({field.name: _cast(df, field) for field in schema})
 
 
 def split_unconvertible(
@@ -52,13 +62,10 @@ def split_unconvertible(
 ) -> tuple[DataFrame, DataFrame]:
     """Split into the rows that `cast_columns` converts without loss, cast, and the rest, as given.
 
-    A missing value (null or NaN) is no obstacle; a present one that doesn't cast is. Rejected rows
-    name their offending columns in `unconvertible`.
+    A missing value (null, NaN or blank text) is no obstacle; a present one that doesn't cast is.
+    Rejected rows name their offending columns in `unconvertible`.
     """
-    lost = {
-        field.name: _is_present(field.name) & _cast(field.name, field.dataType).isNull()
-        for field in schema
-    }
+    lost = {field.name: _cast(df, field).isNull() & _is_present(field.name) for field in schema}
     checked = df.withColumn("unconvertible", names_where(lost))
     good = checked.where("unconvertible = ''").drop("unconvertible")
     return cast_columns(good, schema), checked.where("unconvertible != ''")
@@ -69,8 +76,12 @@ def row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*by).agg(F.count("*").alias("n"))
 
 
-def _cast(name: str, data_type: DataType) -> Column:
-    column = F.col(quoted(name))
+def _cast(df: DataFrame, field: StructField) -> Column:
+    column, data_type = F.col(quoted(field.name)), field.dataType
+    [source] = df.select(column).schema
+    if isinstance(source.dataType, StringType) and isinstance(data_type, NumericType):
+        # On its own, Spark's cast would also take "1d" and "0x1p3".
+        column = F.when(F.isnotnull(parse_decimal_comma(column)), column)
     cast = column.try_cast(data_type)
     if isinstance(data_type, IntegralType):
         # Text such as "12.7" only casts to a whole number by way of a double.
@@ -81,5 +92,4 @@ def _cast(name: str, data_type: DataType) -> Column:
 
 
 def _is_present(name: str) -> Column:
-    column = F.col(quoted(name))
-    return column.isNotNull() & ~F.isnan(column.try_cast("double"))
+    return ~F.lower(F.trim(F.col(quoted(name)).cast("string"))).isin("", "nan")

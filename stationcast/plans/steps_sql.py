@@ -96,9 +96,9 @@ SELECT DISTINCT * REPLACE (
 ) FROM requests
 """
 
-# What Spark's cast takes beyond plain numbers: a type suffix, and names for NaN and infinity.
-_CASTABLE = r"(?i)\s*(nan|[+-]?(inf|infinity|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?))\s*"
-_UNCASTABLE = f"if(NOT regexp_full_match({{0}}, '{_CASTABLE}'), '{{0}}', NULL)"
+_UNCASTABLE = (
+    f"if({number('{0}')} IS NULL AND lower(trim({{0}}, ' ')) NOT IN ('', 'nan'), '{{0}}', NULL)"
+)
 
 UNCASTABLE_READINGS = f"""
 SELECT DISTINCT reading_id, {each("replace({0}_text, ',', '.') AS {0}", MEASUREMENTS)},

@@ -59,5 +59,13 @@ def test_junk_rejects_a_row_but_a_gap_does_not(spark):
     assert rejected.collect() == [(*rows[0], "humidity,hour_utc")]
 
 
+def test_blank_text_is_a_gap_and_only_decimal_numbers_convert(spark):
+    cells = ["", "  ", " 1e1 ", "1d", "1f", "0x1p3", "1e999"]
+    table = typed_table(spark, zip(cells), "precipitation string")
+    good, rejected = columns.split_unconvertible(table, REQUEST_SCHEMA[:1])
+    assert [row.precipitation for row in good.collect()] == [None, None, 10.0]
+    assert [row.precipitation for row in rejected.collect()] == cells[3:]
+
+
 def test_an_empty_table_has_a_count_of_zero(spark):
     assert columns.row_count(spark.range(0)).collect() == [(0,)]
