@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.execution import materialize
 from stationcast.functions.clock import calendar_features, epoch_hour
-from stationcast.functions.metrics import correlation, squared
+from stationcast.functions.metrics import correlation, rmse, squared
 from stationcast.operators.diagnostics import with_residuals
 from stationcast.operators.hourly import BLOCK_KEY, in_time_blocks
 from stationcast.operators.regions import with_region
 from stationcast.schema import CALENDAR_FEATURES, LABEL
-from stationcast.sources.tables import typed_table
 
 ALL_VALUES = -1
 
-# Two runs take seven aggregates, and whole-stage code generation stops at 100 buffer fields.
-_COMPARISONS_PER_PASS = 10
-_COMPARISON_SCHEMA = (
-    "run_a bigint, run_b bigint, n bigint, rmse_a double, rmse_b double, a_wins bigint,"
-    " b_wins bigint, ties bigint, mean_disagreement double"
-)
-
 
 def error_by_scope(scores: DataFrame, stations: DataFrame) -> DataFrame:
     """Per run: bias, MAE, RMSE and R² for the network, each region and each station.
@@ -154,50 +141,25 @@ def autocorrelation(scores: DataFrame, max_lag: int = 24) -> DataFrame:
 
 
 def head_to_head(scores: DataFrame) -> DataFrame:
-    """Compare every two runs on the examples that both scored.
+    """Compare every two runs on the examples that both scored, in one pass.
 
-    The log is pivoted to one row per example with columns per run, and each comparison is a set of
-    aggregates over that table. No row is made for a pair of scores.
+    An example has at most one score of each run. Its pairs are made and summed in the same task,
+    so only the scores and the sums are shuffled.
     """
-    usable = with_residuals(scores)
-    # Runs are counted by training jobs, not by data, and the pivot needs their ids.
-    runs = sorted(row.run_id for row in usable.select("run_id").distinct().collect())
-    comparisons = list(itertools.combinations(range(len(runs)), 2))
-    if not comparisons:
-        return typed_table(scores.sparkSession, [], _COMPARISON_SCHEMA)
-
-    examples = usable.groupBy("example_id").agg(
-        *(
-            F.expr(f"max(if(run_id = {run}, {name}, NULL)) AS {name}_{slot}")
-            for slot, run in enumerate(runs)
-            for name in ("prediction", "residual")
-        )
-    )
-    passes = list(itertools.batched(comparisons, _COMPARISONS_PER_PASS))
-    if len(passes) > 1:
-        examples = materialize(examples)
-    results = (
-        examples.agg(F.array(*(_comparison(runs, a, b) for a, b in batch)).alias("results"))
-        for batch in passes
+    own_scores = F.sort_array(F.collect_list(F.struct("run_id", "prediction", "residual")))
+    examples = with_residuals(scores).groupBy("example_id").agg(own_scores.alias("scores"))
+    pairs = examples.select("scores", F.posexplode("scores").alias("place", "a")).selectExpr(
+        "a", "explode(slice(scores, place + 2, size(scores))) AS b"
     )
-    return reduce(DataFrame.union, results).select(F.inline("results")).where("n > 0")
-
-
-def _comparison(runs: Sequence[int], a: int, b: int) -> Column:
-    miss_a, miss_b = f"abs(residual_{a})", f"abs(residual_{b})"
-    shared = f"FILTER (WHERE residual_{a} IS NOT NULL AND residual_{b} IS NOT NULL)"
-    return F.expr(
-        f"""struct(
-            bigint({runs[a]}) AS run_a,
-            bigint({runs[b]}) AS run_b,
-            count(*) {shared} AS n,
-            sqrt(avg({miss_a} * {miss_a}) {shared}) AS rmse_a,
-            sqrt(avg({miss_b} * {miss_b}) {shared}) AS rmse_b,
-            count_if({miss_a} < {miss_b}) AS a_wins,
-            count_if({miss_a} > {miss_b}) AS b_wins,
-            count_if({miss_a} = {miss_b}) AS ties,
-            avg(abs(prediction_{a} - prediction_{b})) AS mean_disagreement
-        )"""
+    miss_a, miss_b = F.abs("a.residual"), F.abs("b.residual")
+    return pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        F.count("*").alias("n"),
+        rmse(miss_a).alias("rmse_a"),
+        rmse(miss_b).alias("rmse_b"),
+        F.count_if(miss_a < miss_b).alias("a_wins"),
+        F.count_if(miss_a > miss_b).alias("b_wins"),
+        F.count_if(miss_a == miss_b).alias("ties"),
+        F.avg(F.abs(F.col("a.prediction") - F.col("b.prediction"))).alias("mean_disagreement"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationcast.models.archive_scoring import score_observations
-from stationcast.operators import export_audit, joins
+from stationcast.operators import export_audit, joins, run_errors
 from stationcast.operators.feed import is_clean, parse_feed
 from stationcast.plans import archive, diagnostics, requests, scoring
 from stationcast.sources.exports import parse_exports
@@ -52,6 +52,7 @@ def test_a_filter_on_parsed_cells_does_not_parse_them_again(spark, small_tables,
         (archive.suspect_temperatures, 2, "pressure"),
         (archive.interpolate_short_gaps, 2, "precipitation"),
         (diagnostics.error_by_hour_and_month, 2, "station_id"),
+        (diagnostics.compare_runs, 2, "station_id"),
         (requests.replay_requests, 1, "station_id"),
         (requests.explain_requests, 1, "requested_at"),
         (scoring.best_forest_per_station, 1, "obs_ts"),
@@ -69,6 +70,17 @@ def test_jobs_scan_once_prune_columns_and_aggregate_before_they_shuffle(
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
+def test_comparing_thirty_runs_takes_the_same_plan_as_four(spark, plan_of):
+    def compared(runs):
+        columns = (f"id % {runs} AS run_id", f"id DIV {runs} AS example_id", "1D AS temperature")
+        return run_errors.head_to_head(
+            spark.range(600).selectExpr(*columns, "id / 7 AS prediction")
+        )
+
+    assert operators(plan_of(compared(4))) == operators(plan_of(compared(30)))
+    assert compared(30).count() == 30 * 29 / 2
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(spark, small_tables, plan_of):
     steps = operators(plan_of(diagnostics.worst_misses_per_station(spark, small_tables)))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
