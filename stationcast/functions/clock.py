@@ -45,6 +45,11 @@ def period_start(ts: ColumnOrName, period: str) -> Column:
     return F.trunc(utc_date(ts), period)
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """A date's year and month as one number, such as 202403."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def hour_of_day(ts: ColumnOrName) -> Column:
     """The UTC hour, 0 to 23."""
     return F.pmod(epoch_hour(ts), HOURS_PER_DAY).cast("int")

@@ -6,10 +6,9 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationcast.execution import cached, run_concurrently, spread
-from stationcast.functions.clock import hour_start
+from stationcast.functions.clock import month_number, utc_date
 from stationcast.operators.archive import (
     HOUR_KEY,
     MERGED_ARCHIVE_SCHEMA,
@@ -73,7 +72,8 @@ def upsert_feed_into_archive(
     `quarantine`. `outcome` says whether an hour was `inserted`, `updated` or `kept`.
     """
     output_dir = output_dir or new_folder(spark, "merged")
-    archive = UpsertTable(spark, f"{output_dir}/archive", MERGED_ARCHIVE_SCHEMA, HOUR_KEY)
+    month = month_number(utc_date("obs_hour"))
+    archive = UpsertTable(spark, f"{output_dir}/archive", MERGED_ARCHIVE_SCHEMA, HOUR_KEY, month)
     if not archive.commits():
         archive.upsert(merge_target(read_table(spark, tables_dir, "observations")))
 
@@ -86,10 +86,8 @@ def upsert_feed_into_archive(
 
 def _merge(readings: DataFrame, archive: UpsertTable) -> None:
     with cached(current_per_hour(readings, MEASUREMENTS, "reading_id")) as feed_hours:
-        # The archive's files are ordered by hour, so this range skips nearly all of them.
-        first, last = feed_hours.agg(F.min("hour_no"), F.max("hour_no")).first()
-        in_range = F.col("obs_hour").between(hour_start(F.lit(first)), hour_start(F.lit(last)))
-        archive.upsert(feed_changes(archive.read().where(in_range), feed_hours))
+        stored = archive.read(partitions=archive.partitions_of(feed_hours))
+        archive.upsert(feed_changes(stored, feed_hours))
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,38 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationcast.sources.storage import complete_numbers
+from stationcast.sources.storage import OwnFolders, complete_numbers, paths_below, size_in_bytes
 from stationcast.sources.tables import typed_table
 
-COMMITS_PER_COMPACTION = 100
+# A partition with so many layers is compacted.
+MAX_LAYERS = 16
+
+# A compaction stops above a layer that is so many times larger than all the newer ones together.
+_SIZE_RATIO = 2
+
+_LAYER_PATTERNS = {"changes": "commit=*/part=*", "merged": "commit=*/part=*/since=*"}
+
+
+class _Layer(NamedTuple):
+    """The folder of what the commits from `since` to `commit` did to one partition."""
+
+    kind: str
+    folder: str
+    commit: int
+    part: int
+    since: int
 
 
-@dataclass(frozen=True)
 class UpsertTable:
     """A stored table whose rows are replaced by key.
 
-    Each upsert writes only its own rows, as a numbered commit, and reading keeps for every key
-    the rows of the last commit that names it. So the cost of a write follows the size of the
-    change and not of the table, a half-written commit is invisible, and writing the same commit
-    again doubles nothing. A key may have several rows, which are replaced together. Key columns
-    must not be null, and a table takes one writer at a time.
+    Each upsert writes only its own rows, as a numbered commit with one layer for each partition
+    that it touches, and reading keeps for every key the rows of the last commit that names it. A
+    partition with many layers has its newest merged, and a large old one joins in only once the
+    changes above it have grown as large. So the cost of writing follows the size of the change and
+    not of the table, a half-written commit is invisible, and writing the last commit again doubles
+    nothing.
+
+    `partition` is a whole number that follows from the key. A key may have several rows, which are
+    replaced together. Key columns must not be null, and a table takes one writer at a time.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition: Column | None = None,
+    ) -> None:
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self._partition = F.lit(0) if partition is None else partition
+        self._own = OwnFolders(spark)
 
     def commits(self) -> list[int]:
-        """The numbers of the finished commits, ascending."""
-        return self._numbers("changes")
+        """The numbers of the finished commits that are still there, ascending."""
+        return complete_numbers(self.spark, f"{self.path}/changes", "commit")
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that these rows' keys lie in."""
+        return [part for [part] in rows.select(self._partition).distinct().collect()]
 
     def upsert(
         self, rows: DataFrame, commit: int | None = None, delete_where: Column | None = None
@@ -41,59 +73,117 @@ class UpsertTable:
         """Replace the keys found in `rows`, and return the rows as stored.
 
         A stream passes its batch number as `commit`; by default the next free number is used.
-        Rows that match `delete_where` only clear their key. Now and then the table is compacted.
+        Rows that match `delete_where` only clear their key.
         """
-        if commit is None:
-            commit = max(self.commits() + self._numbers("snapshots"), default=-1) + 1
-        if commit % COMMITS_PER_COMPACTION == 0 and commit not in self.commits():
-            self.compact()
+        last = max(self.commits(), default=-1)
+        commit = last + 1 if commit is None else commit
+        # Layers go one upsert after their compaction, so that readers of the moment can finish.
+        live, superseded = self._layers()
+        if commit > last:
+            self._compact([layers for layers in live.values() if len(layers) >= MAX_LAYERS], last)
+
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._write(rows.withColumn("deleted", deleted), "changes", commit)
-        return _live(self._scan("changes", [commit]))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was just `before` a commit."""
-        snapshot = self._numbers("snapshots", before)[-1:]
-        commits = self._numbers("changes", before)
-        if snapshot:
-            base = self._scan("snapshots", snapshot)
-            later = [commit for commit in commits if commit > snapshot[0]]
-        else:
-            base, later = self._scan("changes", commits[:1]), commits[1:]
+        typed = rows.withColumn("deleted", deleted).to(StructType.fromDDL(self._stored_schema))
+        self._write(typed.withColumn("part", self._partition), "changes", commit, ["part"])
+        for folder in superseded:
+            self._own.discard(folder)
+        stored = self.spark.read.schema(self._stored_schema).parquet(
+            self._folder("changes", commit)
+        )
+        return _live(stored)
+
+    def read(
+        self, before: int | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table, or some `partitions` of it; as it is, or just `before` the last commit."""
+        live, _ = self._layers(before)
+        wanted = [
+            layers for part, layers in live.items() if partitions is None or part in partitions
+        ]
+        return _live(self._latest(wanted))
+
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more.
+
+        An upsert removes those that this same object wrote. Those that an earlier process left
+        behind are never touched, and may be removed by whoever owns the table.
+        """
+        return self._layers()[1]
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, deleted boolean"
+
+    def _folder(self, kind: str, commit: int) -> str:
+        return f"{self.path}/{kind}/commit={commit}"
+
+    def _layers(self, before: int | None = None) -> tuple[dict[int, list[_Layer]], list[str]]:
+        """Each partition's layers, oldest first, and the superseded folders."""
+        found, finished = [], []
+        for kind, pattern in _LAYER_PATTERNS.items():
+            commits = complete_numbers(self.spark, f"{self.path}/{kind}", "commit")
+            finished += [(kind, commit) for commit in commits[:-1]]
+            for path in paths_below(self.spark, f"{self.path}/{kind}", pattern):
+                commit, part, *since = (int(name.partition("=")[2]) for name in path.split("/"))
+                if commit in commits and (before is None or commit < before):
+                    folder = f"{self.path}/{kind}/{path}"
+                    found.append(_Layer(kind, folder, commit, part, min([commit, *since])))
+
+        live, covered = defaultdict(list), []
+        for layer in sorted(found, key=lambda layer: (layer.since, -layer.commit)):
+            if live[layer.part] and layer.commit <= live[layer.part][-1].commit:
+                covered.append(layer.folder)
+            else:
+                live[layer.part].append(layer)
+        in_use = {(layer.kind, layer.commit) for layers in live.values() for layer in layers}
+        return live, covered + [self._folder(*each) for each in finished if each not in in_use]
+
+    def _compact(self, crowded: list[list[_Layer]], commit: int) -> None:
+        if not crowded or commit in complete_numbers(self.spark, f"{self.path}/merged", "commit"):
+            return
+        tops = [self._newest_of_like_size(layers) for layers in crowded]
+        plan = [(top[0].part, top[0].since, top == layers) for top, layers in zip(tops, crowded)]
+        plan = typed_table(self.spark, plan, "part bigint, since bigint, is_whole boolean")
+        # Deletions must stay while there is an older layer for them to hide.
+        merged = self._latest(tops).join(plan, "part").where("NOT (deleted AND is_whole)")
+        # A deleted row without a key gives even an empty layer its folder.
+        markers = plan.withColumn("deleted", F.lit(True))
+        rows = merged.unionByName(markers, allowMissingColumns=True).drop("commit", "is_whole")
+        self._write(rows, "merged", commit, ["part", "since"])
+
+    def _newest_of_like_size(self, layers: list[_Layer]) -> list[_Layer]:
+        sizes = [size_in_bytes(self.spark, layer.folder) for layer in layers]
+        first = len(layers) - 2
+        while first > 0 and sizes[first - 1] <= _SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        return layers[first:]
+
+    def _latest(self, partitions: list[list[_Layer]]) -> DataFrame:
+        """Each key's rows, or its deletion, from the last of the layers that names it."""
+        rows = self._scan([layer for layers in partitions for layer in layers])
+        later = [layer for layers in partitions for layer in layers[1:]]
         if not later:
-            return _live(base)
-
-        # Only the changed keys are grouped. While they are few, the base is never shuffled.
-        changes = self._scan("changes", later)
-        last = changes.groupBy(*self.key).agg(F.max("commit").alias("commit")).alias("last")
+            return rows
+        # Only the changed keys are grouped. While they are few, the oldest layers stay unshuffled.
+        last = self._scan(later).groupBy(*self.key).agg(F.max("commit").alias("commit"))
         replaced = [F.col(f"row.{name}") == F.col(f"last.{name}") for name in self.key]
         replaced.append(F.col("row.commit") < F.col("last.commit"))
-        return _live(base.unionByName(changes).alias("row").join(last, replaced, "left_anti"))
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, from which later reads start.
-
-        Nothing is removed. Folders numbered below the snapshot can be left to a retention policy.
-        """
-        commits = self.commits()
-        if commits and commits[-1] not in self._numbers("snapshots"):
-            self._write(self.read().withColumn("deleted", F.lit(False)), "snapshots", commits[-1])
-
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        numbers = complete_numbers(self.spark, f"{self.path}/{kind}", "commit")
-        return [number for number in numbers if before is None or number < before]
+        return rows.alias("row").join(last.alias("last"), replaced, "left_anti")
 
-    def _write(self, rows: DataFrame, kind: str, commit: int) -> None:
-        stored = rows.to(StructType.fromDDL(f"{self.schema}, deleted boolean"))
-        stored.write.parquet(f"{self.path}/{kind}/commit={commit}", mode="overwrite")
+    def _write(self, rows: DataFrame, kind: str, commit: int, partition_by: list[str]) -> None:
+        folder = self._folder(kind, commit)
+        rows.hint("rebalance", "part").write.parquet(folder, "overwrite", partition_by)
+        self._own.add(folder)
 
-    def _scan(self, kind: str, commits: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, deleted boolean, commit bigint"
-        if not commits:
-            return typed_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(f"{self.path}/{kind}/commit={commit}" for commit in commits))
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        schema = StructType.fromDDL(f"{self._stored_schema}, commit bigint, part bigint")
+        scans = [typed_table(self.spark, [], schema)]
+        for kind in _LAYER_PATTERNS:
+            if folders := [layer.folder for layer in layers if layer.kind == kind]:
+                reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
+                scans.append(reader.parquet(*folders).select(*schema.names))
+        return reduce(DataFrame.union, scans)
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT deleted").drop("deleted", "commit")
+    return rows.where("NOT deleted").drop("deleted", "commit", "part")

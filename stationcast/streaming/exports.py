@@ -18,6 +18,9 @@ from stationcast.sources.exports import (
 from stationcast.sources.upsert_table import UpsertTable
 from stationcast.streaming.runner import StreamJob, append_batch, start_stream
 
+# Files are dealt into so many partitions of the observations, which are compacted one by one.
+_PARTITIONS = 16
+
 _FILE_SCHEMA = "station_id bigint, file_name string, received_at timestamp, export_id bigint"
 _ROW_SCHEMA = (
     "export_id bigint, station_id bigint, file_name string, obs_ts timestamp, temperature double,"
@@ -33,7 +36,8 @@ def start_ingest(deliveries: DataFrame, output_dir: str, interval: str | None =
     """
     spark = deliveries.sparkSession
     current = UpsertTable(spark, f"{output_dir}/current_files", _FILE_SCHEMA, FILE_KEY)
-    observations = UpsertTable(spark, f"{output_dir}/observations", _ROW_SCHEMA, FILE_KEY)
+    bucket = F.pmod(F.xxhash64(*FILE_KEY), F.lit(_PARTITIONS))
+    observations = UpsertTable(spark, f"{output_dir}/observations", _ROW_SCHEMA, FILE_KEY, bucket)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(split_sections(batch).drop("preamble", "body")) as headers:

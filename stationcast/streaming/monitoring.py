@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import clock_hour, utc_date
+from stationcast.functions.clock import clock_hour, month_number, utc_date
 from stationcast.functions.metrics import residual
 from stationcast.functions.values import all_finite, measured_or_null
 from stationcast.models.forest import Forest
@@ -50,7 +48,13 @@ def start_error_alerts(
         # Counts only grow, so a window with too few rows has never had an alert to withdraw.
         .where(F.col("n") >= ALERT_MIN_ROWS)
     )
-    store = partial(alerts.upsert, delete_where=F.abs("bias") <= ALERT_DEGREES)
+    is_healthy = F.abs("bias") <= ALERT_DEGREES
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        raised = alerts.read(before=batch_id).select(*key, F.lit(True).alias("was_raised"))
+        changes = batch.join(raised, key, "left").where(~is_healthy | F.col("was_raised"))
+        alerts.upsert(changes, batch_id, delete_where=is_healthy)
+
     return StreamJob(start_stream(windows, store, output_dir, interval), alerts.read)
 
 
@@ -65,16 +69,15 @@ def start_live_accuracy(
 
     Changed station-hours are upserted into `hours`, and only their days are summed again.
     """
-    spark = requests.sparkSession
-    hours = UpsertTable(spark, f"{output_dir}/hours", _HOUR_SCHEMA, _HOUR_KEY)
+    spark, month = requests.sparkSession, month_number("request_date")
+    hours = UpsertTable(spark, f"{output_dir}/hours", _HOUR_SCHEMA, _HOUR_KEY, month)
     days = UpsertTable(spark, f"{output_dir}/days", _DAY_SCHEMA, ["request_date"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = hours.upsert(batch.sortWithinPartitions("request_date"), batch_id)
-        dates = [row.request_date for row in changed.select("request_date").distinct().collect()]
+        changed = hours.upsert(batch, batch_id).select("request_date").distinct()
         totals = (
-            hours.read()
-            .where(F.col("request_date").isin(dates))
+            hours.read(partitions=hours.partitions_of(changed))
+            .join(changed, "request_date", "left_semi")
             .groupBy("request_date")
             .agg(
                 F.sum("asked").alias("asked"),

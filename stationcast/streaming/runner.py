@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stationcast.sources.storage import is_single_machine, make_folder
+from stationcast.sources.storage import complete_numbers, is_single_machine
+from stationcast.sources.tables import typed_table
 
 # Without a watermark the state outgrows the heap, so it lives in RocksDB, which checkpoints only
 # each batch's changes. A session that makes its own choice keeps it.
@@ -82,9 +83,11 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Everything that `append_batch` has added to a table so far."""
-    make_folder(spark, path)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+    """Every batch that `append_batch` has finished adding to a table."""
+    folders = [f"{path}/batch={number}" for number in complete_numbers(spark, path, "batch")]
+    if not folders:
+        return typed_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 @contextmanager

@@ -7,7 +7,6 @@ from functools import lru_cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.execution import cached, spread
 from stationcast.models.forest import Forest
 from stationcast.models.registry import ModelRegistry
 from stationcast.models.serving import answer_valid_requests, predict_with_fallback
@@ -21,9 +20,6 @@ from stationcast.streaming.runner import (
     start_stream,
 )
 
-# Refitting only after this much growth keeps the cost of all fits proportional to the data.
-REFIT_GROWTH = 0.1
-
 _ANSWER_SCHEMA = "request_id bigint, model_id bigint, method string, estimate double"
 
 
@@ -65,7 +61,11 @@ def start_serving(
 def start_retraining(
     observations: DataFrame, registry: ModelRegistry, output_dir: str, interval: str | None = None
 ) -> StreamJob:
-    """Gather complete observations in `examples`; refit on all of them and promote as they grow."""
+    """Gather complete observations in `examples`, and refit on all whenever a batch brings some.
+
+    Each new model is promoted at once. A fit reads the whole history, so let `interval` say how
+    often that is worth it.
+    """
     path = f"{output_dir}/examples"
     stored = partial(read_batches, observations.sparkSession, path, OBSERVATION_SCHEMA)
 
@@ -75,9 +75,8 @@ def start_retraining(
         rows = examples.count()
         serving_id = registry.serving_id()
         fitted_on = 0 if serving_id is None else registry.settings(serving_id).get("train_rows", 0)
-        if rows > fitted_on * (1 + REFIT_GROWTH):
-            with cached(spread(examples, *MODEL_COLUMNS)) as train:
-                forest = train_servable_forest(train)
+        if rows and rows != fitted_on:
+            forest = train_servable_forest(examples)
             saved = registry.save(forest, {**STANDARD_FOREST._asdict(), "train_rows": rows})
             registry.promote(saved.model_id)
 

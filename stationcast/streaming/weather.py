@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import HOURS_PER_DAY, hour_of_day, utc_date
+from stationcast.functions.clock import HOURS_PER_DAY, hour_of_day, month_number, utc_date
 from stationcast.functions.values import measured_or_null
 from stationcast.operators.hourly import version
 from stationcast.sources.upsert_table import UpsertTable
@@ -48,7 +48,8 @@ def start_daily_weather(
     observations: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamJob:
     """Upsert into `days` the `daily_weather` of every day that a batch touches."""
-    days = UpsertTable(observations.sparkSession, f"{output_dir}/days", _DAY_SCHEMA, _DAY_KEY)
+    spark, month = observations.sparkSession, month_number("obs_date")
+    days = UpsertTable(spark, f"{output_dir}/days", _DAY_SCHEMA, _DAY_KEY, month)
     query = start_stream(daily_weather(observations), days.upsert, output_dir, interval)
     return StreamJob(query, days.read)
 

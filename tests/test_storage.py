@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationcast.models.registry import ModelRegistry
-from stationcast.sources import storage
+from stationcast.sources import storage, upsert_table
 from stationcast.sources.tables import typed_table
 from stationcast.sources.upsert_table import UpsertTable
 from tests.made_up import constant_forest, random_forest
@@ -16,8 +16,13 @@ SCHEMA = "key int, value string"
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+def table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_LAYERS", 3)
+    return UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], partition=F.expr("key DIV 10000"))
+
+
+def files_of(folder, pattern="*"):
+    return {path: path.stat().st_mtime_ns for path in folder.glob(f"*/*/{pattern}/**/*.parquet")}
 
 
 def upsert(table, rows, commit=None):
@@ -71,13 +76,40 @@ def test_an_unfinished_commit_is_invisible_and_a_repeated_one_doubles_nothing(ta
     assert table.read().collect() == [(1, "b")]
 
 
-def test_compaction_changes_no_rows_and_spares_readers_the_old_commits(table):
-    upsert(table, [(1, "a"), (2, "b")])
-    upsert(table, [(2, None), (3, "c")])
-    table.compact()
-    upsert(table, [(3, "d")])
-    assert sorted(table.read().collect()) == [(1, "a"), (3, "d")]
-    assert not any("changes/commit=0" in path for path in table.read().inputFiles())
+def test_changes_to_one_partition_neither_read_nor_rewrite_another(table, tmp_path):
+    upsert(table, [(1, "a"), (2, "b"), (10_000, "elsewhere")])
+    for path in files_of(tmp_path, "part=1"):
+        # Corrupted on purpose, so that any read of this partition would fail.
+        path.write_bytes(b"unreadable")
+    untouched = files_of(tmp_path, "part=1")
+    for change in [(2, None), (3, "c"), (3, "d"), (4, "e")]:
+        upsert(table, [change])
+    assert sorted(table.read(partitions=[0]).collect()) == [(1, "a"), (3, "d"), (4, "e")]
+    assert files_of(tmp_path, "part=1") == untouched
+    assert (table.commits(), table.superseded()) == ([0, 3, 4], [])
+    assert len(files_of(tmp_path, "part=0")) == 3
+
+
+def test_small_changes_are_merged_above_a_large_layer_and_still_hide_its_rows(table, tmp_path):
+    upsert(table, [(key, str(key**3)) for key in range(5000)])
+    large = files_of(tmp_path)
+    for change in [(1, None), (2, "x"), (2, "y"), (3, "z")]:
+        upsert(table, [change])
+    assert large.items() <= files_of(tmp_path).items() and table.commits() == [0, 3, 4]
+    assert sorted(table.read().where("key < 5").collect()) == [
+        (0, "0"), (2, "y"), (3, "z"), (4, "64")
+    ]
+
+
+def test_what_an_earlier_writer_left_is_listed_but_not_removed(spark, table):
+    for change in [(1, "a"), (1, "b"), (1, None)]:
+        upsert(table, [change])
+    restarted = UpsertTable(spark, table.path, SCHEMA, ["key"])
+    upsert(restarted, [(2, "c")])
+    upsert(restarted, [(2, "c")], commit=3)
+    assert (restarted.read(before=3).collect(), restarted.read().collect()) == ([], [(2, "c")])
+    assert restarted.commits() == [0, 1, 2, 3]
+    assert f"{table.path}/changes/commit=0" in restarted.superseded()
 
 
 def test_the_registry_serves_the_last_model_that_was_promoted_in_full(spark, tmp_path):

@@ -12,7 +12,8 @@ from stationcast.sources import upsert_table
 from stationcast.streaming.exports import start_ingest
 from stationcast.streaming.feed import start_cleaning, start_conditions_board, start_fault_episodes
 from stationcast.streaming.monitoring import start_error_alerts, start_live_accuracy
-from stationcast.streaming.serving import start_answering
+from stationcast.streaming.runner import append_batch, read_batches
+from stationcast.streaming.serving import start_answering, start_retraining, start_serving
 from stationcast.streaming.weather import start_daily_weather
 from tests.brute_force import complete_observations, estimates, to_frame
 from tests.made_up import at, constant_forest, export_bytes, observation, read_frame, write_rows
@@ -91,15 +92,16 @@ def test_the_board_ignores_late_and_faulty_readings_and_survives_compaction(netw
         feed = network.stream("feed_readings")
         return stored(start_conditions_board(feed, FOREST, network.output))
 
-    monkeypatch.setattr(upsert_table, "COMMITS_PER_COMPACTION", 1)
+    monkeypatch.setattr(upsert_table, "MAX_LAYERS", 2)
     network.send("feed_readings", reading(1, 3))
     board = run()
     late, faulty = reading(2, 9, time="0200 UTC"), reading(3, 9, "-9999", "0900 UTC")
-    network.send("feed_readings", late, faulty)
-    run()
+    for unwanted in (late, faulty):
+        network.send("feed_readings", unwanted)
+        run()
     network.forget_last_batch()
     assert run() == board == [(1, 1, at(3), 25.0, 0.0, 1000.0, 60.0, 20.0)]
-    assert (network.folder / "output" / "board" / "snapshots" / "commit=0").is_dir()
+    assert (network.folder / "output" / "board" / "merged" / "commit=1").is_dir()
 
 
 def test_a_late_fault_joins_two_episodes(network):
@@ -170,6 +172,25 @@ def test_only_a_newer_loadable_delivery_replaces_a_files_rows(network):
     assert pd.read_parquet(f"{network.output}/unloadable_files").export_id.tolist() == [4]
 
 
+def test_a_small_batch_after_a_long_history_brings_a_new_model(spark, network):
+    registry, trainer = ModelRegistry(spark, f"{network.folder}/registry"), network.output
+    for number, ids in enumerate([range(1000), range(1000, 1005)]):
+        network.send("observations", *(observation(n, 1, n, 20.0 + n % 5) for n in ids))
+        start_retraining(network.stream("observations"), registry, trainer).finish()
+        network.send("requests", request(number, 0))
+        answers = stored(start_serving(network.stream("requests"), registry, f"{trainer}-server"))
+    network.forget_last_batch()
+    start_retraining(network.stream("observations"), registry, trainer).finish()
+    assert [model_id for _, model_id, *_ in answers] == registry.model_ids() == [1, 2]
+
+
+def test_a_reader_never_sees_half_a_batch(spark, tmp_path):
+    for number in range(2):
+        append_batch(spark.range(number, number + 1), str(tmp_path), number)
+    (tmp_path / "batch=1" / "_SUCCESS").unlink()
+    assert read_batches(spark, str(tmp_path), "id bigint").collect() == [(0,)]
+
+
 def test_a_finished_backfill_can_be_run_again(spark, small_tables, tmp_path):
     first = sorted(streams.stream_answer_requests(spark, small_tables, str(tmp_path)).collect())
     assert len(list(tmp_path.glob("answers/batch=*"))) == 3
