@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, train from a folder of exports, ask for one estimate."""
+"""The command line: list and run jobs, train from a folder of exports, and answer requests."""
 
 from __future__ import annotations
 
@@ -7,14 +7,15 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-
+from stationcast.functions.parsing import TIME_FORMATS
+from stationcast.models.registry import ModelRegistry
 from stationcast.models.serving import predict_with_fallback
 from stationcast.operators.requests import check_domains
 from stationcast.plans import catalogue
-from stationcast.plans.startup import train_from_exports
+from stationcast.plans.startup import answer_from_registry, train_from_exports
 from stationcast.schema import DEFAULT_REQUEST, FEATURES
 from stationcast.session import build_session
+from stationcast.sources.exports import ExportFormat
 from stationcast.sources.tables import typed_table, write_table
 
 _ROWS_SHOWN = 50
@@ -45,10 +46,25 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--output", required=True, help="folder for the tables and the model")
     train.add_argument("--max-rows", type=int, help="use a random sample of this many rows")
     train.add_argument("--demo", action="store_true", help="if they are missing, use demo rows")
+    train.add_argument("--sep", default=ExportFormat.sep, help="what separates the cells")
+    train.add_argument("--encoding", default=ExportFormat.encoding, help="of the files")
+    train.add_argument("--skip-lines", type=int, default=ExportFormat.skip_lines, help="preamble")
+    train.add_argument(
+        "--time-format",
+        action="append",
+        default=list(TIME_FORMATS),
+        help="a further Spark datetime pattern for the date and time cells, joined by a space",
+    )
     train.set_defaults(command=_train)
 
+    answer = commands.add_parser("answer", help="answer a table of requests from a stored model")
+    answer.add_argument("--registry", required=True, help="the registry that `train` wrote")
+    answer.add_argument("--requests", required=True, help="a Parquet table of requests")
+    answer.add_argument("--output", required=True, help="folder for the table of answers")
+    answer.set_defaults(command=_answer)
+
     estimate = commands.add_parser("estimate", help="estimate the temperature for one request")
-    estimate.add_argument("--model", help="a saved model; without one, the linear formula answers")
+    estimate.add_argument("--registry", help="without one, the linear formula answers")
     for name, value in DEFAULT_REQUEST.items():
         option = f"--{name.removesuffix('_utc')}"
         estimate.add_argument(option, dest=name, type=float, default=value)
@@ -72,16 +88,29 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _train(arguments: argparse.Namespace) -> None:
     on_error = "synthetic" if arguments.demo else "raise"
+    fmt = ExportFormat(
+        arguments.sep, arguments.encoding, arguments.skip_lines, arguments.time_format
+    )
     report = train_from_exports(
-        build_session(), arguments.exports, arguments.output, arguments.max_rows, on_error
+        build_session(), arguments.exports, arguments.output, arguments.max_rows, on_error, fmt
     )
     report.show(_ROWS_SHOWN)
 
 
+def _answer(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    registry = ModelRegistry(spark, arguments.registry)
+    answers = answer_from_registry(spark.read.parquet(arguments.requests), registry)
+    write_table(answers, f"{arguments.output}/answers").show(_ROWS_SHOWN)
+
+
 def _estimate(arguments: argparse.Namespace) -> None:
     fields = {name: getattr(arguments, name) for name in FEATURES}
-    request = typed_table(build_session(), [fields], ", ".join(f"{name} double" for name in fields))
-    model = PipelineModel.load(arguments.model) if arguments.model else None
+    spark = build_session()
+    request = typed_table(spark, [fields], ", ".join(f"{name} double" for name in fields))
+    model = ModelRegistry(spark, arguments.registry).serving() if arguments.registry else None
+    if arguments.registry and model is None:
+        raise SystemExit(f"No model is in service in {arguments.registry}")
     answer = predict_with_fallback(check_domains(request), model).first()
     if not answer.is_valid:
         raise SystemExit(f"Out of range: {answer.violations}")

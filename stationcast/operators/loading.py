@@ -3,35 +3,62 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from typing import Literal
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.functions.clock import calendar_features
 from stationcast.operators.sampling import cap_sample
 from stationcast.schema import MODEL_COLUMNS
-from stationcast.sources.export_folder import FILE_COLUMNS, ExportFolder
+from stationcast.sources.export_folder import FILE_COLUMNS, read_export_files
 from stationcast.sources.exports import (
     STANDARD_FORMAT,
     ExportFormat,
+    failed_fields,
     is_loadable,
     parse_exports,
+    parse_lines,
     split_sections,
+    unloadable_reason,
 )
+from stationcast.sources.storage import scratch_folder
 from stationcast.sources.synthetic import synthetic_observations
+from stationcast.sources.tables import typed_table, write_table, write_tables
 
 logger = logging.getLogger(__name__)
 
-# Identifies a loaded row. The full path is left out so that moving files changes no sample.
-LINE_KEY = ("file_name", "line_no")
+# Identifies a loaded row. The path is relative, so that moving the folder changes no sample.
+LINE_KEY = ("file_path", "line_no")
 LOADED_COLUMNS = (*FILE_COLUMNS, "line_no", "obs_ts", *MODEL_COLUMNS, "origin")
+UNLOADABLE_COLUMNS = (*FILE_COLUMNS, "missing_columns", "reason")
 
 OnError = Literal["raise", "synthetic"]
 
 
 class NothingToLoad(Exception):
-    """No export has all of the required headers."""
+    """The exports give no observation at all."""
+
+
+class Load(NamedTuple):
+    """What a folder of exports gave: clean `observations`, their number, the unloadable files."""
+
+    observations: DataFrame
+    rows: int
+    unloadable_files: DataFrame
+
+    def publish(self, output_dir: str) -> DataFrame:
+        """Write `observations`, `unloadable_files` and `loaded_rows`, and return the first."""
+        stored = write_tables(
+            output_dir,
+            observations=self.observations,
+            unloadable_files=self.unloadable_files,
+            loaded_rows=typed_table(self.observations.sparkSession, [(self.rows,)], "n bigint"),
+        )
+        logger.info("Stored %d observations in %s", self.rows, output_dir)
+        return stored["observations"]
 
 
 def load_observations(
@@ -49,7 +76,7 @@ def load_observations(
     if on_error not in ("raise", "synthetic"):
         raise ValueError(f"on_error must be 'raise' or 'synthetic', not {on_error!r}")
     try:
-        files = ExportFolder(spark, paths).files()
+        files = read_export_files(spark, paths)
         if split_sections(files, fmt).where(is_loadable()).isEmpty():
             raise NothingToLoad(f"No export in {paths} has the required headers")
     except (FileNotFoundError, NothingToLoad) as error:
@@ -57,15 +84,50 @@ def load_observations(
             raise
         logger.warning("Using demonstration rows: %s", error)
         return demo_observations(spark)
-    return observations_from_files(files, max_rows, fmt)
+    return _as_loaded(parse_exports(files, FILE_COLUMNS, fmt), max_rows)
 
 
-def observations_from_files(
-    files: DataFrame, max_rows: int | None = None, fmt: ExportFormat = STANDARD_FORMAT
-) -> DataFrame:
-    """The `LOADED_COLUMNS` of the clean lines in the files of an `ExportFolder`."""
-    clean = parse_exports(files, FILE_COLUMNS, fmt).withColumn("origin", F.lit("export"))
-    observations = clean.select(*LOADED_COLUMNS)
+@contextmanager
+def staged_load(
+    spark: SparkSession,
+    export_dir: str,
+    max_rows: int | None = None,
+    on_error: OnError = "raise",
+    fmt: ExportFormat = STANDARD_FORMAT,
+) -> Iterator[Load]:
+    """Read each file once, into a scratch table that lasts for the block.
+
+    A job can so examine the load, and fail, before it replaces any of its outputs. A missing folder
+    is an error, unless `on_error="synthetic"` asks for labelled demonstration rows.
+    """
+    with scratch_folder(spark, "load") as staging:
+        try:
+            files = read_export_files(spark, export_dir)
+            staged = write_table(_lines_and_refusals(files, fmt), staging)
+            observations = _as_loaded(staged.where("reason IS NULL"), max_rows)
+        except FileNotFoundError as error:
+            if on_error != "synthetic":
+                raise
+            logger.warning("Using demonstration rows: %s", error)
+            observations, nothing = demo_observations(spark), F.lit(None).cast("string")
+            staged = observations.withColumns({"missing_columns": nothing, "reason": nothing})
+        refused = staged.where("reason IS NOT NULL").select(*UNLOADABLE_COLUMNS)
+        yield Load(observations, observations.count(), refused)
+
+
+def _lines_and_refusals(files: DataFrame, fmt: ExportFormat) -> DataFrame:
+    """The clean lines of the loadable files, and one row with a `reason` for every other file."""
+    sections = split_sections(files.withColumn("is_unread", F.isnull("file_bytes")), fmt)
+    reason = F.when(F.col("is_unread"), "name begins with a dot").otherwise(unloadable_reason())
+    body = F.when(is_loadable(), F.col("body")).otherwise("")
+    judged = sections.withColumns({"reason": reason, "body": body})
+    lines = parse_lines(judged, UNLOADABLE_COLUMNS, fmt, keep_empty=True).drop("line_text")
+    kept = lines.where(F.isnotnull("reason") | (failed_fields() == ""))
+    return kept.withColumns(calendar_features("obs_ts"))
+
+
+def _as_loaded(clean: DataFrame, max_rows: int | None) -> DataFrame:
+    observations = clean.withColumn("origin", F.lit("export")).select(*LOADED_COLUMNS)
     return observations if max_rows is None else cap_sample(observations, LINE_KEY, max_rows)
 
 
@@ -75,6 +137,7 @@ def demo_observations(spark: SparkSession) -> DataFrame:
         "export_id": F.lit(None).cast("bigint"),
         "station_id": F.lit(None).cast("bigint"),
         "file_name": F.lit(None).cast("string"),
+        "file_path": F.lit(None).cast("string"),
         "line_no": F.col("row_no").cast("int"),
         "obs_ts": F.lit(None).cast("timestamp"),
     }

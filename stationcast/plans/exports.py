@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-import logging
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.execution import run_concurrently, spread
-from stationcast.operators import export_audit, export_history
-from stationcast.operators.columns import row_count
-from stationcast.operators.loading import OnError, demo_observations, observations_from_files
+from stationcast.execution import spread
+from stationcast.operators import export_audit, export_history, reconciliation
+from stationcast.operators.loading import OnError, staged_load
 from stationcast.schema import MODEL_COLUMNS
-from stationcast.sources.export_folder import FILE_COLUMNS, ExportFolder, lay_out_deliveries
-from stationcast.sources.exports import split_sections, unloadable_files
+from stationcast.sources import format_detection
+from stationcast.sources.export_folder import lay_out_deliveries
+from stationcast.sources.exports import STANDARD_FORMAT, ExportFormat
 from stationcast.sources.storage import new_folder, scratch_folder
-from stationcast.sources.tables import read_table, write_table
+from stationcast.sources.tables import read_table, write_table, write_tables
 
-logger = logging.getLogger(__name__)
+
+@contextmanager
+def delivered_files(spark: SparkSession, tables_dir: str) -> Iterator[str]:
+    """A folder with every delivered export as a file, which lasts for the block."""
+    with scratch_folder(spark, "exports") as export_dir:
+        lay_out_deliveries(read_table(spark, tables_dir, "export_files"), export_dir)
+        yield export_dir
 
 
 def load_export_folder(
@@ -26,29 +32,15 @@ def load_export_folder(
     output_dir: str,
     max_rows: int | None = None,
     on_error: OnError = "raise",
+    fmt: ExportFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Turn a folder of raw exports into stored observations, and return them.
 
     Writes `observations`, `unloadable_files` with the reasons, and `loaded_rows` with the count. A
     missing folder is an error, unless `on_error="synthetic"` asks for labelled demonstration rows.
     """
-    try:
-        folder = ExportFolder(spark, export_dir)
-    except FileNotFoundError:
-        if on_error != "synthetic":
-            raise
-        logger.warning("Using demonstration rows: %s does not exist", export_dir)
-        observations = write_table(demo_observations(spark), f"{output_dir}/observations")
-    else:
-        clean = observations_from_files(folder.files(), max_rows)
-        writes = [
-            partial(write_table, clean, f"{output_dir}/observations"),
-            partial(_list_unloadable, folder, f"{output_dir}/unloadable_files"),
-        ]
-        observations, _ = run_concurrently(spark, writes)
-    loaded = write_table(row_count(observations), f"{output_dir}/loaded_rows")
-    logger.info("Stored %d observations in %s", loaded.first().n, output_dir)
-    return observations
+    with staged_load(spark, export_dir, max_rows, on_error, fmt) as load:
+        return load.publish(output_dir)
 
 
 def load_station_exports(
@@ -59,8 +51,7 @@ def load_station_exports(
     A line is kept if its time and four measurements parse. Repeats and redeliveries all stay.
     """
     output_dir = output_dir or new_folder(spark, "load")
-    with scratch_folder(spark, "exports") as export_dir:
-        lay_out_deliveries(read_table(spark, tables_dir, "export_files"), export_dir)
+    with delivered_files(spark, tables_dir) as export_dir:
         observations = load_export_folder(spark, export_dir, output_dir)
     return observations.select("export_id", "station_id", "obs_ts", *MODEL_COLUMNS)
 
@@ -94,9 +85,44 @@ def station_site_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_history.site_history(read_table(spark, tables_dir, "export_files"))
 
 
-def _list_unloadable(folder: ExportFolder, path: str) -> None:
-    sections = split_sections(folder.files().unionByName(folder.empty_files()))
-    write_table(unloadable_files(sections, ["file_path", *FILE_COLUMNS]), path)
+def detect_export_formats(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Work out each export's encoding, header line and time spelling, and load it that way.
+
+    Writes `observations`, `barren_files` with the reasons, and the `formats` that it returns.
+    """
+    output_dir = output_dir or new_folder(spark, "formats")
+    detected = format_detection.read_as_detected(_deliveries(spark, tables_dir))
+    with scratch_folder(spark, "detected") as staging:
+        files = write_table(detected, staging)
+        return write_tables(
+            output_dir,
+            observations=format_detection.detected_observations(files),
+            barren_files=format_detection.barren_files(files),
+            formats=format_detection.format_report(files),
+        )["formats"]
+
+
+def reconcile_exports_with_archive(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count per station and month the hours on which the exports and the archive (dis)agree.
+
+    Writes the hours that the archive lacks as `backfill`, the `differing` hours with both sides'
+    values, and the `months` that it returns.
+    """
+    output_dir = output_dir or new_folder(spark, "reconciled")
+    sides = _deliveries(spark, tables_dir), read_table(spark, tables_dir, "observations")
+    with scratch_folder(spark, "compared") as staging:
+        hours = write_table(reconciliation.compare_hours(*sides), staging, ["outcome"])
+        lacking = hours.where("outcome = 'export_only'")
+        return write_tables(
+            output_dir,
+            backfill=lacking.select("station_id", "obs_hour", "export.*"),
+            differing=hours.where("outcome = 'differing'").drop("outcome"),
+            months=reconciliation.monthly_agreement(hours),
+        )["months"]
 
 
 def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,17 @@
 """The results of the export jobs, stated in DuckDB SQL."""
 
-from stationcast.plans.shared_sql import EXPORTS, MEASUREMENT_LIST, PARSED, each, number
-from stationcast.schema import MEASUREMENTS
+from stationcast.plans.shared_sql import (
+    EXPORTS,
+    MEASUREMENT_LIST,
+    PARSED,
+    SITES,
+    cell,
+    each,
+    finite,
+    instant,
+    number,
+)
+from stationcast.schema import EXPORT_HEADERS, MEASUREMENTS
 
 LOAD_STATION_EXPORTS = f"""
 WITH {EXPORTS}
@@ -73,21 +83,11 @@ SELECT export_id, previous_export_id, station_id,
 FROM pairs LEFT JOIN times USING (export_id) GROUP BY ALL
 """
 
-
-def _preamble(key: str) -> str:
-    matching = f"[line FOR line IN all_lines[:8] IF split(line, ';')[1] = '{key}']"
-    return number(f"split({matching}[1], ';')[2]")
-
-
 STATION_SITE_HISTORY = f"""
-WITH {EXPORTS}, sites AS (
-    SELECT station_id, received_at, export_id, {_preamble("LATITUDE:")} AS latitude,
-           {_preamble("LONGITUDE:")} AS longitude, {_preamble("ALTITUDE:")} AS altitude
-    FROM files
-), moves AS (
+WITH {SITES}, moves AS (
     SELECT *, [latitude, longitude, altitude] IS DISTINCT FROM lag([latitude, longitude, altitude])
         OVER (PARTITION BY station_id ORDER BY received_at, export_id) AS moved
-    FROM sites WHERE latitude + longitude + altitude IS NOT NULL
+    FROM sites
 ), versions AS (
     SELECT station_id, version_no::INT AS version_no, latitude, longitude, altitude,
            min(received_at) AS valid_from, count(*) AS exports
@@ -101,3 +101,65 @@ SELECT * EXCLUDE (exports),
        lead(valid_from) OVER (PARTITION BY station_id ORDER BY version_no) AS valid_to, exports
 FROM versions
 """
+
+_SPELLINGS = {
+    "yyyy/MM/dd HHmm UTC": "%Y/%m/%d %H%M UTC",
+    "yyyy-MM-dd HH:mm": "%Y-%m-%d %H:%M",
+    "dd/MM/yyyy HHmm UTC": "%d/%m/%Y %H%M UTC",
+    "dd/MM/yyyy HH:mm": "%d/%m/%Y %H:%M",
+}
+_TIMES = ", ".join(instant(cell("date"), cell("time"), [form]) for form in _SPELLINGS.values())
+
+DETECT_EXPORT_FORMATS = rf"""
+WITH {EXPORTS}, texts AS (
+    SELECT export_id, try(decode(file_bytes)) AS utf8,
+           if(length(utf8) < strlen(utf8), 'UTF-8', 'ISO-8859-1') AS encoding,
+           regexp_replace(coalesce(utf8, url_decode(escapes)), '^(\x{{FEFF}}|ï»¿)', '') AS text
+    FROM export_files JOIN escaped USING (export_id)
+), numbered AS MATERIALIZED (
+    SELECT export_id, split(unnest(own), ';') AS cells, generate_subscripts(own, 1)::INT AS line_no
+    FROM (SELECT export_id, regexp_split_to_array(text, '\r?\n') AS own FROM texts)
+), headers AS (
+    SELECT export_id, line_no AS header_line, [
+        CASE name WHEN 'DATA' THEN 'Data' WHEN 'HORA (UTC)' THEN 'Hora UTC' ELSE name END
+        FOR name IN [trim(padded, ' ' || chr(9) || chr(160)) FOR padded IN cells]
+    ] AS header
+    FROM numbered WHERE list_has_all(header, {list(EXPORT_HEADERS.values())})
+    QUALIFY line_no = min(line_no) OVER (PARTITION BY export_id)
+), attempts AS (
+    SELECT export_id, unnest({list(_SPELLINGS)}) AS time_format, unnest([{_TIMES}]) AS obs_ts,
+           {", ".join(f"{number(cell(name))} AS {name}" for name in MEASUREMENTS)}
+    FROM numbered JOIN headers USING (export_id) WHERE line_no > header_line
+), chosen AS (
+    SELECT export_id, time_format, count(*) FILTER ({PARSED}) AS n,
+           min(obs_ts) FILTER ({PARSED}) AS first_ts, max(obs_ts) FILTER ({PARSED}) AS last_ts,
+           avg(temperature) FILTER ({PARSED}) AS mean_temperature
+    FROM attempts WHERE obs_ts IS NOT NULL GROUP BY export_id, time_format
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY export_id
+        ORDER BY count(*) DESC, list_position({list(_SPELLINGS)}, time_format))
+)
+SELECT export_id, encoding, header_line, time_format, coalesce(n, 0) AS kept_rows, first_ts,
+       last_ts, mean_temperature
+FROM texts LEFT JOIN headers USING (export_id) LEFT JOIN chosen USING (export_id)
+"""
+
+RECONCILE_EXPORTS_WITH_ARCHIVE = f"""
+WITH {EXPORTS}, sent AS (
+    SELECT station_id, date_trunc('hour', obs_ts) AS obs_hour,
+           max_by([{MEASUREMENT_LIST}], (received_at, export_id, line_no)) AS exported
+    FROM readings JOIN export_files USING (export_id, station_id) WHERE {PARSED} GROUP BY ALL
+), kept AS (
+    SELECT station_id, date_trunc('hour', obs_ts) AS obs_hour,
+           max_by([{MEASUREMENT_LIST}], (received_at, obs_id)) AS archived
+    FROM observations WHERE obs_ts IS NOT NULL AND {finite(MEASUREMENTS)} GROUP BY ALL
+)
+SELECT station_id, date_trunc('month', obs_hour)::DATE AS month_start,
+       count(*) FILTER (archived IS NULL) AS export_only,
+       count(*) FILTER (exported IS NULL) AS archive_only,
+       count(*) FILTER (exported = archived) AS equal_hours,
+       count(*) FILTER (exported <> archived) AS differing_hours,
+       avg(abs(exported[1] - archived[1])) AS temperature_mae,
+       max(abs(exported[1] - archived[1])) AS temperature_max_gap
+FROM sent FULL JOIN kept USING (station_id, obs_hour) GROUP BY ALL
+"""

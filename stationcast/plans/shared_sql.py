@@ -30,13 +30,15 @@ def number(cell: str) -> str:
     return f"if(regexp_full_match({text}, '{shape}') AND isfinite({value}), {value}, NULL)"
 
 
-def instant(date_cell: str, time_cell: str) -> str:
+def instant(
+    date_cell: str, time_cell: str, forms: Iterable[str] = ("%Y/%m/%d %H%M UTC", "%Y-%m-%d %H:%M")
+) -> str:
     """A date and a time cell read as a timestamp, or null unless it spells itself the same way."""
     text = f"(trim({date_cell}, ' ') || ' ' || trim({time_cell}, ' '))"
     attempts = (
         f"if(strftime(try_strptime({text}, {form}), {form}) = {text} AND {text} NOT LIKE '0000%',"
         f" try_strptime({text}, {form}), NULL)"
-        for form in ("'%Y/%m/%d %H%M UTC'", "'%Y-%m-%d %H:%M'")
+        for form in map(repr, forms)
     )
     return f"coalesce({', '.join(attempts)})::TIMESTAMPTZ"
 
@@ -111,6 +113,19 @@ escaped AS (
     FROM lines WHERE missing_columns = ''
 )"""
 
+
+def _preamble(key: str) -> str:
+    matching = f"[line FOR line IN all_lines[:8] IF split(line, ';')[1] = '{key}']"
+    return number(f"split({matching}[1], ';')[2]")
+
+
+# `EXPORTS` and `sites`: the deliveries whose preamble gives a whole site.
+SITES = f"""{EXPORTS}, sites AS (
+    SELECT station_id, received_at, export_id, {_preamble("LATITUDE:")} AS latitude,
+           {_preamble("LONGITUDE:")} AS longitude, {_preamble("ALTITUDE:")} AS altitude
+    FROM files WHERE latitude + longitude + altitude IS NOT NULL
+)"""
+
 # Defines `feed`: each distinct reading, typed.
 FEED = f"""
 feed AS (

@@ -1,23 +1,37 @@
-"""The whole chain in one job: raw exports in; a fitted model and its diagnostics out."""
+"""The whole chain in one job: raw exports in; a model in service, diagnostics and answers out."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.execution import run_concurrently
 from stationcast.functions.metrics import rmse
-from stationcast.models.training import feature_importances, save_model, train_and_score
+from stationcast.functions.parsing import TIME_FORMATS
+from stationcast.models.registry import ModelRegistry
+from stationcast.models.serving import predict_with_fallback
+from stationcast.models.training import (
+    STANDARD_FOREST,
+    feature_importances,
+    to_forest,
+    train_and_score,
+)
 from stationcast.operators.diagnostics import residual_histogram, with_residuals
-from stationcast.operators.loading import LINE_KEY, NothingToLoad, OnError
-from stationcast.plans.exports import load_export_folder
+from stationcast.operators.loading import LINE_KEY, Load, NothingToLoad, OnError, staged_load
+from stationcast.operators.requests import once_per_request
+from stationcast.plans.exports import delivered_files
 from stationcast.schema import LABEL
-from stationcast.sources.export_folder import lay_out_deliveries
-from stationcast.sources.storage import new_folder, scratch_folder
+from stationcast.sources.exports import STANDARD_FORMAT, ExportFormat
+from stationcast.sources.storage import new_folder
 from stationcast.sources.tables import read_table, typed_table, write_table
 
+# The standard spellings of a time, and that of the loggers which put the day first.
+SERVICE_TIME_FORMATS = (*TIME_FORMATS, "dd/MM/yyyy HHmm 'UTC'")
+
 
 def train_from_exports(
     spark: SparkSession,
@@ -25,38 +39,44 @@ def train_from_exports(
     output_dir: str,
     max_rows: int | None = None,
     on_error: OnError = "raise",
+    fmt: ExportFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Load a folder of exports, fit the forest on 80% of the rows and examine it on the rest.
 
-    Besides the tables of `load_export_folder` this writes `model`, `held_out`, `importances` and
-    `histogram`, replacing those of an earlier run. It returns 41 rows, an `amount` per `section`
-    and `item`. If nothing loads or the fit fails, it raises and invents nothing.
+    The forest goes into service in `registry`. Besides the tables of `load_export_folder` this
+    writes `held_out`, `importances` and `histogram`, replacing those of an earlier run. It returns
+    41 rows, an `amount` per `section` and `item`. If nothing loads or the fit fails, it raises,
+    invents nothing and leaves the earlier outputs as they were.
     """
-    observations = load_export_folder(spark, export_dir, output_dir, max_rows, on_error)
-    loaded_rows = observations.count()
-    if not loaded_rows:
-        raise NothingToLoad(f"No line in {export_dir} gives a clean observation")
-
-    model, scored = train_and_score(observations, LINE_KEY)
-    pairs = with_residuals(scored.select(*LINE_KEY, "station_id", "obs_ts", LABEL, "prediction"))
-    held_out, importances, _ = run_concurrently(
-        spark,
-        [
-            partial(write_table, pairs, f"{output_dir}/held_out"),
+    with staged_load(spark, export_dir, max_rows, on_error, fmt) as load:
+        model, scored = _fit(load, export_dir)
+        pairs = scored.select(*LINE_KEY, "station_id", "obs_ts", LABEL, "prediction")
+        writes = [
+            partial(write_table, with_residuals(pairs), f"{output_dir}/held_out"),
             partial(write_table, feature_importances(model), f"{output_dir}/importances"),
-            partial(save_model, model, f"{output_dir}/model"),
-        ],
-    )
+            partial(_put_into_service, model, load, output_dir),
+            partial(load.publish, output_dir),
+        ]
+        held_out, importances, *_ = run_concurrently(spark, writes)
     histogram = write_table(residual_histogram(held_out), f"{output_dir}/histogram")
 
     sections = [
-        _holdout_figures(held_out, loaded_rows),
+        _holdout_figures(held_out, load.rows),
         importances.select(*_figure("importance", "feature", "importance")),
         histogram.select(*_figure("histogram", "bin_no", "n")),
     ]
     in_order = ["section", F.col("item").try_cast("int"), "item"]
     report = reduce(DataFrame.unionByName, sections).coalesce(1).sortWithinPartitions(*in_order)
-    return report.withColumn("loaded_rows", F.lit(loaded_rows).cast("bigint"))
+    return report.withColumn("loaded_rows", F.lit(load.rows).cast("bigint"))
+
+
+def answer_from_registry(requests: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """Each distinct request's `method` and `estimate` by the model in service, without a fit."""
+    forest = registry.serving()
+    if forest is None:
+        raise LookupError(f"No model is in service in {registry.path}")
+    answers = predict_with_fallback(once_per_request(requests), forest)
+    return answers.select("request_id", "method", "estimate")
 
 
 def exports_to_diagnostics(
@@ -64,11 +84,53 @@ def exports_to_diagnostics(
 ) -> DataFrame:
     """Run the whole chain on the delivered exports: load, split, fit, score and diagnose."""
     output_dir = output_dir or new_folder(spark, "startup")
-    with scratch_folder(spark, "exports") as export_dir:
-        lay_out_deliveries(read_table(spark, tables_dir, "export_files"), export_dir)
+    with delivered_files(spark, tables_dir) as export_dir:
         return train_from_exports(spark, export_dir, output_dir)
 
 
+def serve_from_exports(
+    requests: DataFrame, export_dir: str, output_dir: str, time_formats: Sequence[str]
+) -> DataFrame:
+    """Fit the forest on a folder of exports, put it into service and write its `answers`.
+
+    The other outputs are `registry` and those of `load_export_folder`. If nothing loads or the fit
+    fails, it raises and leaves the earlier model and outputs as they were.
+    """
+    spark = requests.sparkSession
+    with staged_load(spark, export_dir, fmt=ExportFormat(time_formats=time_formats)) as load:
+        model, _ = _fit(load, export_dir)
+        writes = [
+            partial(_put_into_service, model, load, output_dir), partial(load.publish, output_dir)
+        ]
+        registry, _ = run_concurrently(spark, writes)
+    answers = answer_from_registry(requests, registry)
+    counted = answers.withColumn("loaded_rows", F.lit(load.rows).cast("bigint"))
+    return write_table(counted, f"{output_dir}/answers")
+
+
+def exports_to_answers(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the whole service: train on the delivered exports, then answer from the stored model."""
+    output_dir = output_dir or new_folder(spark, "service")
+    requests = read_table(spark, tables_dir, "requests")
+    with delivered_files(spark, tables_dir) as export_dir:
+        return serve_from_exports(requests, export_dir, output_dir, SERVICE_TIME_FORMATS)
+
+
+def _fit(load: Load, export_dir: str) -> tuple[PipelineModel, DataFrame]:
+    if not load.rows:
+        raise NothingToLoad(f"No line in {export_dir} gives a clean observation")
+    return train_and_score(load.observations, LINE_KEY)
+
+
+def _put_into_service(model: PipelineModel, load: Load, output_dir: str) -> ModelRegistry:
+    registry = ModelRegistry(load.observations.sparkSession, f"{output_dir}/registry")
+    saved = registry.save(to_forest(model), {**STANDARD_FOREST._asdict(), "loaded_rows": load.rows})
+    registry.promote(saved.model_id)
+    return registry
+
+
 def _holdout_figures(held_out: DataFrame, loaded_rows: int) -> DataFrame:
     test_rows, coldest, warmest, stddev, error = held_out.agg(
         F.count("*"), F.min(LABEL), F.max(LABEL), F.stddev_pop(LABEL), rmse("residual")

@@ -9,13 +9,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.execution import cached
+from stationcast.execution import cached, materialize
 from stationcast.functions import clock, parsing, values
 from stationcast.models import fallbacks, serving, training
 from stationcast.models.forest import Forest
 from stationcast.models.registry import newest_forest
 from stationcast.operators import columns, diagnostics, loading, requests, sampling
 from stationcast.operators.feed import once_per_reading, parse_feed
+from stationcast.plans.exports import delivered_files
 from stationcast.schema import (
     EXPORT_HEADERS,
     FEATURES,
@@ -26,23 +27,27 @@ from stationcast.schema import (
     OBSERVATION_SCHEMA,
     REQUEST_SCHEMA,
 )
-from stationcast.sources.export_folder import lay_out_deliveries, read_station_csv
-from stationcast.sources.storage import new_folder
+from stationcast.sources.export_folder import read_station_csv
 from stationcast.sources.tables import read_table, typed_table
 
 
 def raw_export_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six required cells of every data line as the logger wrote them, loadable or not."""
     names = {header: f"{column}_text" for column, header in EXPORT_HEADERS.items()}
-    raw = read_station_csv(spark, _export_dir(spark, tables_dir), headers=list(names))
-    renamed = columns.rename_columns(raw, names)
-    return columns.select_columns(renamed, ["export_id", "line_no", *names.values()])
+    with delivered_files(spark, tables_dir) as export_dir:
+        raw = columns.rename_columns(
+            read_station_csv(spark, export_dir, headers=list(names)), names
+        )
+        return materialize(columns.select_columns(raw, ["export_id", "line_no", *names.values()]))
 
 
 def loaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean observations, unstored, with the delivery and line that each came from."""
-    loaded = loading.load_observations(spark, _export_dir(spark, tables_dir))
-    return loaded.select("export_id", "line_no", "obs_ts", *MODEL_COLUMNS, "origin")
+    """The clean observations, with the delivery and line that each came from."""
+    with delivered_files(spark, tables_dir) as export_dir:
+        loaded = loading.load_observations(spark, export_dir)
+        return materialize(
+            loaded.select("export_id", "line_no", "obs_ts", *MODEL_COLUMNS, "origin")
+        )
 
 
 def feed_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def typed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uncastable_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The readings that even a lenient cast refuses once decimal commas are points, and why."""
+    """The readings with a cell that is neither missing nor a number, and which cells those are."""
     feed = read_table(spark, tables_dir, "feed_readings")
     texts = (F.translate(f"{name}_text", ",", ".").alias(name) for name in MEASUREMENTS)
     schema = OBSERVATION_SCHEMA[: len(MEASUREMENTS)]
@@ -205,12 +210,6 @@ def tested_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.actual_range(scores, ["run_id", "station_id"])
 
 
-def _export_dir(spark: SparkSession, tables_dir: str) -> str:
-    folder = new_folder(spark, "exports")
-    lay_out_deliveries(read_table(spark, tables_dir, "export_files"), folder)
-    return folder
-
-
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "observations")
 

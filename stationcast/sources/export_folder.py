@@ -2,66 +2,54 @@
 
 from __future__ import annotations
 
-import re
+import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.execution import ship_code_with_tasks
-from stationcast.functions.values import ColumnOrName
-from stationcast.sources import storage
-from stationcast.sources.exports import ExportFormat, data_lines, header_place, split_sections
-from stationcast.sources.tables import typed_table
-
-FILE_COLUMNS = ("export_id", "station_id", "file_name")
-MAX_RAW_COLUMNS = 1000
-
-# A laid-out delivery is named by its two ids and then the name that it was sent under.
-_NAME_FORMAT = "export%d_station%d_%s"
-_NAME_PATTERN = r"\Aexport(-?[0-9]+)_station(-?[0-9]+)_"
-_NAME_LENGTH = 120
+from stationcast.sources.exports import (
+    ExportFormat,
+    data_lines,
+    header_place,
+    is_loadable,
+    split_sections,
+)
+from stationcast.sources.storage import file_system_of, make_folder
+from stationcast.sources.whole_files import read_whole_files
+
+FILE_COLUMNS = ("export_id", "station_id", "file_name", "file_path")
+
+# A laid-out delivery is named by its two ids and then, escaped, the name that it was sent under.
+# A name too long for one file goes on in a subfolder.
+_DELIVERY_PATH = r"(?:\A|/)export(-?[0-9]+)_station(-?[0-9]+)_(.*)\z"
+_CONTINUATION = "/+"
+_NAME_PART_LENGTH = 180
 _FILES_PER_FOLDER = 10_000
-_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
-class ExportFolder:
-    """The export files under some paths or globs, listed once and searched recursively.
+def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """One row of `FILE_COLUMNS` and `file_bytes` for each file of `read_whole_files`.
 
-    Raises `FileNotFoundError` if a path matches nothing.
+    The two ids are null unless `lay_out_deliveries` wrote the file.
     """
-
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
-        paths = [paths] if isinstance(paths, str) else list(paths)
-        absent = [path for path in paths if not storage.exists(spark, path)]
-        if absent:
-            raise FileNotFoundError(f"No exports at {', '.join(absent)}")
-        self._spark = spark
-        self._scan = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        # Spark charges 4 MB for opening a file, which would leave each task a few dozen small
-        # exports and make it write a tiny output file. Tasks are sized by real bytes instead.
-        size = sum(storage.size_in_bytes(spark, path) for path in paths)
-        self._tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-
-    def files(self) -> DataFrame:
-        """One row per non-empty file: `file_path`, `FILE_COLUMNS` and `file_bytes`.
-
-        The two ids are null unless the file is named as `lay_out_deliveries` names it.
-        """
-        described = _describe(_without_empty_host("_metadata.file_path"))
-        files = self._scan.select(*described, F.col("content").alias("file_bytes"))
-        return files.coalesce(self._tasks)
-
-    def empty_files(self) -> DataFrame:
-        """The same columns for the files of no bytes, which Spark lists but never scans."""
-        listed = typed_table(self._spark, zip(self._scan.inputFiles()), "uri string")
-        described = _describe(_without_empty_host("uri"))
-        files = listed.select(*described, F.lit(b"").alias("file_bytes"))
-        return files.join(self.files().select("file_path"), "file_path", "left_anti")
+    export_id, station_id, escaped = (
+        F.nullif(F.regexp_extract("file_path", _DELIVERY_PATH, part), F.lit(""))
+        for part in (1, 2, 3)
+    )
+    sent_name = F.try_url_decode(F.replace(escaped, F.lit(_CONTINUATION)))
+    return read_whole_files(spark, paths).select(
+        export_id.try_cast("bigint").alias("export_id"),
+        station_id.try_cast("bigint").alias("station_id"),
+        F.coalesce(sent_name, F.substring_index("file_path", "/", -1)).alias("file_name"),
+        "file_path",
+        "file_bytes",
+    )
 
 
 def read_station_csv(
@@ -75,24 +63,37 @@ def read_station_csv(
     """Read the columns of exports as text, under the trimmed names of the files' headers.
 
     One row per data line, identified by `FILE_COLUMNS` and `line_no`. A column that a file lacks
-    is null. Without `headers`, an extra pass over the files finds all names that occur.
+    is null. Without `headers`, an extra pass finds the names in all loadable files, or in all files
+    if none is loadable. Spark takes names that differ only in case for the same, so later ones are
+    numbered: `Data` and `DATA (2)`. Required headers keep their own names.
     """
     fmt = ExportFormat(sep, encoding, skip_lines)
-    sections = split_sections(ExportFolder(spark, paths).files(), fmt)
-    names = _all_headers(sections) if headers is None else headers
-    places = F.array(*map(header_place, names)).alias("places")
+    sections = split_sections(read_export_files(spark, paths), fmt)
+    if headers is None:
+        found = _header_names(sections.where(is_loadable())) or _header_names(sections)
+        headers = sorted(found, key=lambda name: (name not in fmt.headers.values(), name))
+    places = F.array(*map(header_place, headers)).alias("places")
     lines = data_lines(sections, [*FILE_COLUMNS, places], fmt)
     split = lines.withColumn("cells", fmt.cells("line_text"))
-    columns = (F.get("cells", F.get("places", i)).alias(name) for i, name in enumerate(names))
-    return split.select(*FILE_COLUMNS, "line_no", *columns)
+    cells = (F.get("cells", F.get("places", index)) for index in range(len(headers)))
+    names = _numbered([*FILE_COLUMNS, "line_no", *headers])
+    return split.select(*FILE_COLUMNS, "line_no", *cells).toDF(*names)
+
+
+def _header_names(sections: DataFrame) -> list[str]:
+    names = sections.select(F.explode("header").alias("name")).where("name != ''").distinct()
+    return [row.name for row in names.collect()]
 
 
-def _all_headers(sections: DataFrame) -> list[str]:
-    found = sections.select(F.explode("header").alias("name")).where("name != ''").distinct()
-    names = sorted(row.name for row in found.take(MAX_RAW_COLUMNS + 1))
-    if len(names) > MAX_RAW_COLUMNS:
-        raise ValueError(f"The files have over {MAX_RAW_COLUMNS} headers; name the ones to read")
-    return names
+def _numbered(names: Sequence[str]) -> list[str]:
+    taken: dict[str, str] = {}
+    for name in names:
+        unique, number = name, 1
+        while unique.casefold() in taken:
+            number += 1
+            unique = f"{name} ({number})"
+        taken[unique.casefold()] = unique
+    return list(taken.values())
 
 
 def lay_out_deliveries(deliveries: DataFrame, folder: str) -> int:
@@ -101,44 +102,33 @@ def lay_out_deliveries(deliveries: DataFrame, folder: str) -> int:
     The executors write the files. A file's name follows from its row alone, so a retried task
     replaces its files and doubles none.
     """
-    uri = storage.make_folder(deliveries.sparkSession, folder)
-    safe_name = F.regexp_replace("file_name", r"[^A-Za-z0-9.-]", "_").substr(1, _NAME_LENGTH)
-    subfolder = F.floor(F.col("export_id") / _FILES_PER_FOLDER)
-    files = deliveries.select(
-        subfolder.cast("string").alias("subfolder"),
-        F.format_string(_NAME_FORMAT, "export_id", "station_id", safe_name).alias("name"),
-        "file_bytes",
-    )
+    uri = make_folder(deliveries.sparkSession, folder)
     ship_code_with_tasks()
+    files = deliveries.select("export_id", "station_id", "file_name", "file_bytes")
     written = files.mapInArrow(partial(_write_files, uri), "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+    file_system, root = file_system_of(uri)
+    made = None
     for batch in batches:
-        for subfolder in batch["subfolder"].unique():
-            file_system.create_dir(f"{root}/{subfolder}")
-        for subfolder, name, content in zip(*batch.columns):
-            # Spark skips names with a leading dot, so a reader never sees half a file.
-            draft = f"{root}/{subfolder}/.{uuid.uuid4().hex}"
+        for *delivery, content in zip(*batch.columns):
+            path = f"{root}/{_delivery_path(*(value.as_py() for value in delivery))}"
+            if posixpath.dirname(path) != made:
+                file_system.create_dir(made := posixpath.dirname(path))
+            # Names with a leading dot are not read, so a reader never sees half a file.
+            draft = f"{made}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(draft) as stream:
                 stream.write(content.as_py())
-            file_system.move(draft, f"{root}/{subfolder}/{name}")
+            file_system.move(draft, path)
         yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
 
-def _without_empty_host(uri: ColumnOrName) -> Column:
-    """Spark spells one local file `file:///x` in listings and `file:/x` in scans."""
-    return F.regexp_replace(uri, r"\A([a-z]+):///", "$1:/")
-
-
-def _describe(uri: Column) -> list[Column]:
-    escaped_name = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    name = F.url_decode(escaped_name)
-    return [
-        uri.alias("file_path"),
-        F.regexp_extract(name, _NAME_PATTERN, 1).try_cast("bigint").alias("export_id"),
-        F.regexp_extract(name, _NAME_PATTERN, 2).try_cast("bigint").alias("station_id"),
-        name.alias("file_name"),
-    ]
+def _delivery_path(export_id: int, station_id: int, file_name: str) -> str:
+    escaped = quote(file_name, safe="")
+    parts = (
+        escaped[at : at + _NAME_PART_LENGTH] for at in range(0, len(escaped), _NAME_PART_LENGTH)
+    )
+    name = f"export{export_id}_station{station_id}_{_CONTINUATION.join(parts)}"
+    return f"{export_id // _FILES_PER_FOLDER}/{name}"

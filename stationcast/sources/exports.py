@@ -23,7 +23,7 @@ from stationcast.schema import EXPORT_HEADERS, MEASUREMENTS
 READING_COLUMNS = ("obs_ts", *MEASUREMENTS)
 
 # Spaces, tabs and no-break spaces.
-_HEADER_PADDING = r"\A[ \t\xA0]+|[ \t\xA0]+\z"
+_PADDING = r"\A[ \t\xA0]+|[ \t\xA0]+\z"
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,10 @@ class ExportFormat:
         """The cells of a line. Quotes mean nothing."""
         return F.split(line, re.escape(self.sep))
 
+    def names(self, line: ColumnOrName) -> Column:
+        """The trimmed names in a header line."""
+        return F.transform(self.cells(line), lambda name: F.regexp_replace(name, _PADDING, ""))
+
 
 STANDARD_FORMAT = ExportFormat()
 
@@ -60,9 +64,7 @@ def split_sections(files: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) -> Dat
     header_line = F.coalesce(F.get("parts", fmt.skip_lines), F.lit(""))
     sections = {
         "preamble": F.slice("parts", 1, fmt.skip_lines),
-        "header": F.transform(
-            fmt.cells(header_line), lambda name: F.regexp_replace(name, _HEADER_PADDING, "")
-        ),
+        "header": fmt.names(header_line),
         "body": F.coalesce(F.get("parts", fmt.skip_lines + 1), F.lit("")),
     }
     lacks = {column: ~F.array_contains("header", name) for column, name in fmt.headers.items()}
@@ -141,9 +143,13 @@ def parse_exports(
     return clean.withColumns(calendar_features("obs_ts"))
 
 
+def unloadable_reason() -> Column:
+    """Why a file of `split_sections` cannot be loaded, in words; null if it can."""
+    lacks = F.concat(F.lit("header lacks "), "missing_columns")
+    return F.when(F.array_join("header", "") == "", "no header line").when(~is_loadable(), lacks)
+
+
 def unloadable_files(sections: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The files that cannot be loaded, with their `missing_columns` and a `reason` in words."""
-    reason = F.when(F.array_join("header", "") == "", "no header line").otherwise(
-        F.concat(F.lit("header lacks "), "missing_columns")
-    )
-    return sections.where(~is_loadable()).select(*keep, "missing_columns", reason.alias("reason"))
+    """The files that cannot be loaded, with their `missing_columns` and the `reason`."""
+    reason = unloadable_reason().alias("reason")
+    return sections.where(~is_loadable()).select(*keep, "missing_columns", reason)

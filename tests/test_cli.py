@@ -5,7 +5,7 @@ import pytest
 
 from stationcast import cli
 from stationcast.plans.catalogue import jobs
-from tests.made_up import export_bytes
+from tests.made_up import START, export_bytes, write_rows
 
 
 @pytest.fixture
@@ -30,14 +30,26 @@ def test_a_job_stores_its_result(run, small_tables, tmp_path):
     assert set(pd.read_parquet(tmp_path / "result").method) == {"linear", "rain"}
 
 
-def test_a_model_trained_from_exports_answers_a_request(run, tmp_path):
-    lines = [f"2024/03/{1 + n // 24:02};{n % 24:02}00 UTC;{n % 24};0;1000;60" for n in range(56)]
+def test_a_model_trained_on_a_third_time_spelling_answers_without_a_refit(
+    run, tmp_path, monkeypatch
+):
+    lines = [f"{1 + n // 24:02}.03.2024;{n % 24:02}h00;{n % 24};0;1000;60" for n in range(56)]
     (tmp_path / "station.csv").write_bytes(export_bytes(*lines))
-    output = tmp_path / "out"
+    output, options = tmp_path / "out", ("--max-rows", 50, "--time-format", "dd.MM.yyyy HH'h'mm")
     for _ in range(2):
-        run("train", "--exports", tmp_path / "*.csv", "--output", output, "--max-rows", 50)
+        run("train", "--exports", tmp_path / "*.csv", "--output", output, *options)
     assert len(pd.read_parquet(output / "observations")) == 50
-    assert run("estimate", "--model", output / "model", "--hour", 15).endswith("(forest)\n")
+
+    monkeypatch.delattr("pyspark.ml.Pipeline._fit")
+    requests, registry = tmp_path / "requests.parquet", output / "registry"
+    write_rows(
+        requests, "requests", [(n, 1, START, 0.0, 1000.0, 60.0, n, 3.0) for n in (2, 22, 22)]
+    )
+    run("answer", "--registry", registry, "--requests", requests, "--output", output)
+    early, late = pd.read_parquet(output / "answers").sort_values("request_id").itertuples()
+    assert early.method == late.method == "forest" and early.estimate < late.estimate
+    printed = run("estimate", "--registry", registry, "--hour", 22)
+    assert printed == f"{late.estimate:.2f} °C (forest)\n"
 
 
 def test_without_a_model_the_formula_answers_requests_in_range(run):

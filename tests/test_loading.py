@@ -5,10 +5,16 @@ from datetime import UTC, datetime
 import pandas as pd
 import pytest
 
-from stationcast.operators.loading import NothingToLoad, load_observations
+from stationcast.operators.loading import LINE_KEY, NothingToLoad, load_observations
+from stationcast.plans import steps
 from stationcast.plans.exports import load_export_folder
 from stationcast.schema import EXPORT_HEADERS, MODEL_COLUMNS
-from stationcast.sources.export_folder import ExportFolder, lay_out_deliveries, read_station_csv
+from stationcast.sources import storage, whole_files
+from stationcast.sources.export_folder import (
+    lay_out_deliveries,
+    read_export_files,
+    read_station_csv,
+)
 from stationcast.sources.exports import ExportFormat
 from stationcast.sources.tables import read_table
 from tests.made_up import HEADER, export_bytes
@@ -96,11 +102,41 @@ def test_the_load_job_needs_its_folder(spark, tmp_path):
     assert demo.groupBy("origin").count().collect() == [("synthetic", 1000)]
 
 
-def test_laid_out_deliveries_read_back_byte_for_byte(spark, odd_tables, tmp_path):
-    deliveries = read_table(spark, odd_tables, "export_files")
+def test_headers_that_differ_only_in_case_can_be_selected_and_written(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(export_bytes(f"x;{LINE};y", header=f"DATA;{HEADER};LINE_NO"))
+    (tmp_path / "broken.csv").write_bytes(export_bytes(LINE, header=LINE))
+    raw = read_station_csv(spark, f"{tmp_path}/*.csv")
+    raw.write.parquet(f"{tmp_path}/raw")
+    cells = raw.where("file_name = 'a.csv'").select("Data", "DATA (2)", "LINE_NO (2)")
+    assert cells.collect() == [("2020/02/29", "x", "y")]
+    assert "2300 UTC" not in raw.columns
+
+
+@pytest.mark.parametrize("entries_per_task", [1, 1000])
+def test_every_file_is_loaded_or_reported_under_a_unique_key(
+    spark, tmp_path, monkeypatch, entries_per_task
+):
+    monkeypatch.setattr(whole_files, "ENTRIES_PER_TASK", entries_per_task)
+    paths = ["_x.csv", "a/2020.csv", "b/2020.csv", "b/_c/d/2020.csv"]
+    for path in [*paths, "a/.unfinished"]:
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_bytes(export_bytes(LINE))
+    loaded = load_export_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted(loaded.select(*LINE_KEY).collect()) == [(path, 10) for path in paths]
+    [refused] = pd.read_parquet(tmp_path / "out" / "unloadable_files").itertuples()
+    assert (refused.file_path, refused.reason) == ("a/.unfinished", "name begins with a dot")
+
+
+def test_laid_out_deliveries_read_back_whole_with_their_names(spark, odd_tables, tmp_path):
+    long_name = "SELECT 99999L, 1L, repeat('../é +%_.', 60), timestamp(NULL), binary('text')"
+    deliveries = read_table(spark, odd_tables, "export_files").union(spark.sql(long_name))
     for _ in range(2):
         assert lay_out_deliveries(deliveries, f"{tmp_path}/laid out") == deliveries.count()
-    folder = ExportFolder(spark, f"{tmp_path}/laid out")
-    files = folder.files().unionByName(folder.empty_files())
-    columns = ["export_id", "station_id", "file_bytes"]
+    files = read_export_files(spark, f"{tmp_path}/laid out")
+    columns = ["export_id", "station_id", "file_name", "file_bytes"]
     assert sorted(files.select(*columns).collect()) == sorted(deliveries.select(*columns).collect())
+
+
+def test_no_copy_of_the_exports_is_left_behind(spark, odd_tables):
+    assert steps.loaded_lines(spark, odd_tables).count() > 0
+    assert not storage.exists(spark, f"{storage.shared_folder(spark)}/exports-*")
