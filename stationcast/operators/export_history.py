@@ -90,12 +90,16 @@ def _roles(pairs: DataFrame) -> DataFrame:
     return both.groupBy("export_id").agg(F.collect_list("role").alias("roles"))
 
 
+def latest_sites(deliveries: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) -> DataFrame:
+    """Per station, the site in the last export whose preamble gives a whole one."""
+    latest = F.max(F.struct(*DELIVERY_ORDER, *SITE_KEYS)).alias("latest")
+    stations = _located(deliveries, fmt).groupBy("station_id").agg(latest)
+    return stations.select("station_id", *(f"latest.{name}" for name in SITE_KEYS))
+
+
 def site_history(deliveries: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) -> DataFrame:
     """Per station, each run of consecutive exports whose preambles give the same site."""
-    site = [_preamble_number(key, fmt).alias(name) for name, key in SITE_KEYS.items()]
-    located = split_sections(deliveries, fmt).select("station_id", *DELIVERY_ORDER, *site)
-    located = materialize(evaluate_once(located, list(SITE_KEYS)).dropna())
-
+    located = materialize(_located(deliveries, fmt))
     exports = with_running_totals(
         located.withColumn("files", F.lit(1)), ["station_id"], DELIVERY_ORDER, ["files"]
     ).withColumnRenamed("files_so_far", "position")
@@ -120,6 +124,12 @@ def site_history(deliveries: DataFrame, fmt: ExportFormat = STANDARD_FORMAT) ->
     )
 
 
+def _located(deliveries: DataFrame, fmt: ExportFormat) -> DataFrame:
+    site = [_preamble_number(key, fmt).alias(name) for name, key in SITE_KEYS.items()]
+    located = split_sections(deliveries, fmt).select("station_id", *DELIVERY_ORDER, *site)
+    return evaluate_once(located, list(SITE_KEYS)).dropna()
+
+
 def _preamble_number(key: str, fmt: ExportFormat) -> Column:
     """The number in the second cell of the first preamble line whose first cell is `key`."""
     lines = F.transform("preamble", lambda line: fmt.cells(line))

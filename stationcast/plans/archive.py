@@ -12,6 +12,8 @@ from stationcast.models.clusters import climate_clusters
 from stationcast.models.training import complete_rows
 from stationcast.operators import climate, quality
 from stationcast.operators.archive import hourly_archive
+from stationcast.operators.export_history import latest_sites
+from stationcast.operators.neighbours import neighbour_estimates
 from stationcast.sources.storage import new_folder
 from stationcast.sources.synthetic import synthetic_observations_per_key
 from stationcast.sources.tables import read_table, replace_partitions
@@ -52,6 +54,12 @@ def suspect_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.suspect_hours(read_table(spark, tables_dir, "observations"))
 
 
+def neighbour_temperature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set each hour beside the five nearest stations', to tell a faulty sensor from odd weather."""
+    sites = latest_sites(read_table(spark, tables_dir, "export_files"))
+    return neighbour_estimates(read_table(spark, tables_dir, "observations"), sites)
+
+
 def interpolate_short_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bridge gaps of up to six hours, which saves rows that would be dropped or given constants."""
     return quality.interpolate_gaps(read_table(spark, tables_dir, "observations"))

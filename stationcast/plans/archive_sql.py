@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from stationcast.plans.shared_sql import COMPLETE, HOURS, MEASUREMENT_LIST, each, measured
+from stationcast.plans.shared_sql import COMPLETE, HOURS, MEASUREMENT_LIST, SITES, each, measured
 from stationcast.schema import MEASUREMENTS, MODEL_COLUMNS
 
 PUBLISH_HOURLY_ARCHIVE = f"""
@@ -60,6 +60,28 @@ WHERE least(now.temperature - a.temperature, now.temperature - b.temperature) >
    OR greatest(now.temperature - a.temperature, now.temperature - b.temperature) < -5
 """
 
+NEIGHBOUR_TEMPERATURE_CHECK = f"""
+WITH {SITES}, {HOURS}, latest AS MATERIALIZED (
+    SELECT * FROM sites QUALIFY 1 = row_number() OVER (
+        PARTITION BY station_id ORDER BY received_at DESC, export_id DESC)
+), neighbours AS (
+    SELECT own.station_id, other.station_id AS neighbour_id, other.altitude - own.altitude AS rise,
+           sin(radians(other.latitude - own.latitude) / 2) ** 2
+           + cos(radians(own.latitude)) * cos(radians(other.latitude))
+           * sin(radians(other.longitude - own.longitude) / 2) ** 2 AS haversine
+    FROM latest own JOIN latest other ON own.station_id <> other.station_id
+    QUALIFY row_number() OVER (PARTITION BY own.station_id ORDER BY haversine, neighbour_id) <= 5
+), known AS MATERIALIZED (
+    SELECT station_id, obs_hour, temperature
+    FROM hours SEMI JOIN latest USING (station_id) WHERE {measured(["temperature"])}
+)
+SELECT own.station_id, own.obs_hour, own.temperature, count(other.temperature)::INT AS reporting,
+       median(other.temperature + 0.0065e0 * rise) AS neighbour_estimate
+FROM known own LEFT JOIN neighbours USING (station_id)
+LEFT JOIN known other ON other.station_id = neighbour_id AND other.obs_hour = own.obs_hour
+GROUP BY ALL
+"""
+
 INTERPOLATE_SHORT_GAPS = f"""
 WITH {HOURS}, gaps AS (
     SELECT station_id, obs_hour, measurement, value, lead(value) OVER series AS next_value,
