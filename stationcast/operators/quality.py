@@ -100,14 +100,23 @@ def outages(observations: DataFrame) -> DataFrame:
 def suspect_hours(
     observations: DataFrame, spike_degrees: float = 5.0, stuck_hours: int = 6
 ) -> DataFrame:
-    """The hours whose current temperature is a `spike` or comes from a `stuck` sensor.
+    """The hours whose current temperature is a `spike` or comes from a `stuck` sensor."""
+    known = current_per_hour(observations, ["temperature"]).where(is_finite("temperature"))
+    judged = with_suspicion(known, spike_degrees, stuck_hours).where(F.isnotnull("reason"))
+    return judged.select("station_id", "obs_hour", "obs_id", "temperature", "reason")
+
+
+def with_suspicion(
+    current: DataFrame, spike_degrees: float = 5.0, stuck_hours: int = 6
+) -> DataFrame:
+    """Add `reason` to the rows of `current_per_hour`: `spike`, `stuck` or null.
 
     A spike stands more than `spike_degrees` above, or below, both neighbouring hours. A sensor is
-    stuck while it gives the very same value for at least `stuck_hours` hours in a row.
+    stuck while it gives the very same value for at least `stuck_hours` hours in a row. An hour
+    without a temperature is like a missing one to its neighbours.
     """
-    known = current_per_hour(observations, ["temperature"]).where(is_finite("temperature"))
     reach = max(stuck_hours - 1, 1)
-    hours = in_time_blocks(known, look_back=reach, look_ahead=reach)
+    hours = in_time_blocks(current, look_back=reach, look_ahead=reach)
     series = block_window()
 
     def excess_over(offset: int) -> Column:
@@ -124,11 +133,7 @@ def suspect_hours(
     is_peak = (before > spike_degrees) & (after > spike_degrees)
     is_dip = (before < -spike_degrees) & (after < -spike_degrees)
     reason = F.when(is_peak | is_dip, "spike").when(F.col("run_hours") >= stuck_hours, "stuck")
-    return (
-        runs.where("is_own")
-        .select("station_id", "obs_hour", "obs_id", "temperature", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
+    return runs.where("is_own").select(*current.columns, reason.alias("reason"))
 
 
 def interpolate_gaps(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from stationcast.functions.metrics import residual
 from stationcast.models import station_forests, validation
 from stationcast.models.forecast import forecast_ahead
 from stationcast.models.promotion import challenge_incumbent
+from stationcast.models.refreshing import refresh_forest
 from stationcast.models.registry import ModelRegistry, newest_forest
 from stationcast.models.training import (
     complete_rows,
@@ -24,14 +26,20 @@ from stationcast.models.training import (
 )
 from stationcast.models.tuning import tune_forest_size
 from stationcast.operators import sampling
+from stationcast.operators.columns import row_count
+from stationcast.operators.screening import screen
 from stationcast.schema import FEATURES, LABEL, MODEL_COLUMNS
-from stationcast.sources.storage import new_folder
-from stationcast.sources.tables import read_table, typed_table, write_table
+from stationcast.sources.storage import new_folder, scratch_folder
+from stationcast.sources.tables import read_table, typed_table, write_table, write_tables
 
 _PROMOTION_SCHEMA = (
     "incumbent_model_id bigint, train_rows bigint, test_rows bigint, test_stddev double,"
     " incumbent_rmse double, candidate_rmse double, promoted boolean, serving_rmse double"
 )
+_REFRESH_SCHEMA = (
+    "tree_no int, node_no int, feature string, threshold double, saved_mean double,"
+    " node_rows bigint, node_mean double, node_variance double"
+)
 
 
 def cap_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +81,35 @@ def train_and_score_holdout(
         return run_concurrently(spark, writes)[0]
 
 
+def screen_and_train(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Set replaced, impossible and suspect readings aside, then fit and test on what remains.
+
+    Writes `quarantine` with the reasons, the `screened` observations, the `counts` by outcome, the
+    `model`, and the `outcomes` that it returns: `train`, `test` or a fault for each observation,
+    and a prediction for the tested ones. If the fit fails, it raises and writes nothing.
+    """
+    output_dir = output_dir or new_folder(spark, "screening")
+    judged = mark_held_out(screen(read_table(spark, tables_dir, "observations")))
+    outcome = F.coalesce("fault", F.when(F.col("held_out"), "test").otherwise("train"))
+    with scratch_folder(spark, "screened") as staging:
+        labelled = judged.withColumn("outcome", outcome).drop("fault", "held_out")
+        rows = write_table(labelled, staging, ["outcome"])
+        model = train_forest(rows.where("outcome = 'train'"))
+        save_model(model, f"{output_dir}/model")
+        tested = score_table(model, rows.where("outcome = 'test'"))
+        outcomes = tested.unionByName(rows.where("outcome != 'test'"), allowMissingColumns=True)
+        has_passed = F.col("outcome").isin("train", "test")
+        return write_tables(
+            output_dir,
+            outcomes=outcomes.select("obs_id", "station_id", "outcome", "prediction"),
+            screened=rows.where(has_passed),
+            quarantine=rows.where(~has_passed).withColumnRenamed("outcome", "reason"),
+            counts=row_count(rows, ["outcome"]),
+        )["outcomes"]
+
+
 def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest and say how much of its variance reduction each feature brings."""
     examples = mark_held_out(training_examples(read_table(spark, tables_dir, "observations")))
@@ -144,8 +181,7 @@ def retrain_and_promote(
     saved_forests = read_table(spark, tables_dir, "saved_forests")
     if registry.serving_id() is None:
         registry.promote(registry.save(newest_forest(saved_forests)).model_id)
-    last_saved_id = saved_forests.agg(F.max("model_id")).first()[0] or 0
-    candidate_id = max(last_saved_id, *registry.model_ids()) + 1
+    candidate_id = _unused_model_id(saved_forests, registry)
 
     examples = mark_held_out(training_examples(read_table(spark, tables_dir, "observations")))
     with cached(examples.drop("obs_id")) as split:
@@ -159,3 +195,27 @@ def retrain_and_promote(
             "serving_rmse": validation.model_rmse(registry.serving(), test),
         }
     return typed_table(spark, [report], _PROMOTION_SCHEMA)
+
+
+def refresh_saved_forest(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recompute every node of the newest forest from the whole archive, beside its saved mean.
+
+    The splits stay, so this costs one pass and no fit. The refreshed forest is saved in `registry`
+    under a new id, ready to be promoted.
+    """
+    registry = ModelRegistry(spark, f"{output_dir or new_folder(spark, 'refresh')}/registry")
+    saved_forests = read_table(spark, tables_dir, "saved_forests")
+    stale = newest_forest(saved_forests)
+    fresh = refresh_forest(stale, training_examples(read_table(spark, tables_dir, "observations")))
+    fresh = replace(fresh, model_id=_unused_model_id(saved_forests, registry))
+    registry.save(fresh, {"refreshed_from": stale.model_id})
+    pairs = zip(stale.nodes(), fresh.nodes(), strict=True)
+    records = [{**new._asdict(), "saved_mean": old.node_mean} for old, new in pairs]
+    return typed_table(spark, records, _REFRESH_SCHEMA)
+
+
+def _unused_model_id(saved_forests: DataFrame, registry: ModelRegistry) -> int:
+    last_saved_id = saved_forests.agg(F.max("model_id")).first()[0] or 0
+    return max([last_saved_id, *registry.model_ids()]) + 1

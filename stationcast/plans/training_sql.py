@@ -1,6 +1,6 @@
-"""The results of the sampling and splitting jobs, stated in DuckDB SQL."""
+"""The results of the training jobs that fit nothing, stated in DuckDB SQL."""
 
-from stationcast.plans.shared_sql import COMPLETE, FEATURE_LIST, HELD_OUT
+from stationcast.plans.shared_sql import COMPLETE, FEATURE_LIST, FOREST_WALK, HELD_OUT, NEWEST_MODEL
 
 CAP_SAMPLE = f"""
 SELECT obs_id, station_id, temperature, {FEATURE_LIST}
@@ -12,3 +12,15 @@ SPLIT_TRAINING_EXAMPLES = f"""
 SELECT obs_id, if({HELD_OUT}, 'test', 'train') AS subset, [{FEATURE_LIST}] AS features, temperature
 FROM observations WHERE {COMPLETE}
 """
+
+REFRESH_SAVED_FOREST = f"""
+WITH RECURSIVE inputs AS (
+    SELECT obs_id AS id, {NEWEST_MODEL} AS model_id, * FROM observations WHERE {COMPLETE}
+), {FOREST_WALK}, reached AS (
+    SELECT tree_no, node_no, count(*) AS n, avg(temperature) AS mean, var_pop(temperature) AS spread
+    FROM walk JOIN inputs USING (id) GROUP BY ALL
+)
+SELECT tree_no, node_no, feature, threshold, node_mean AS saved_mean, coalesce(n, 0) AS node_rows,
+       coalesce(mean, node_mean) AS node_mean, coalesce(spread, node_variance) AS node_variance
+FROM nodes LEFT JOIN reached USING (tree_no, node_no) WHERE model_id = {NEWEST_MODEL}
+"""

@@ -11,12 +11,13 @@ from stationcast.operators.loading import NothingToLoad
 from stationcast.plans import steps, training
 from stationcast.plans.exports_sql import LOAD_STATION_EXPORTS
 from stationcast.plans.requests import answer_requests
-from stationcast.plans.startup import exports_to_diagnostics
+from stationcast.plans.startup import exports_to_answers, exports_to_diagnostics
 from stationcast.plans.steps_sql import ANSWERS_WITH_FALLBACK
 from stationcast.schema import FEATURES, MODEL_COLUMNS
 from tests.brute_force import bucket, complete_observations, estimates, pooled, rms, to_frame
 from tests.comparison import run_sql
 from tests.made_up import (
+    NAN,
     START,
     constant_forest,
     export_bytes,
@@ -189,8 +190,9 @@ def test_a_candidate_must_be_strictly_better(spark, tmp_path, incumbent, promote
     assert (report.promoted, report.serving_rmse) == (promoted, 0.0)
 
 
-def test_answers_follow_the_observed_temperatures(spark, medium_tables, complete, tmp_path):
-    answers = to_frame(answer_requests(spark, medium_tables, str(tmp_path)))
+@pytest.mark.parametrize("job", [answer_requests, exports_to_answers])
+def test_answers_follow_the_observed_temperatures(spark, medium_tables, complete, tmp_path, job):
+    answers = to_frame(job(spark, medium_tables, str(tmp_path)))
     by_saved_forest = run_sql(ANSWERS_WITH_FALLBACK, medium_tables).to_pandas()
     routed = answers.merge(by_saved_forest, "outer", ["request_id", "method"])
     by_formula = routed[routed.method != "forest"]
@@ -218,10 +220,49 @@ def test_the_whole_chain_reports_consistent_figures(spark, medium_tables, tmp_pa
     assert counts == np.histogram(written.residual, 30)[0].tolist()
 
 
-def test_the_whole_chain_fails_if_nothing_loads(spark, tmp_path):
-    tables = write_tables(tmp_path, export_files=[(1, 1, "header only.csv", START, export_bytes())])
-    with pytest.raises(NothingToLoad):
-        exports_to_diagnostics(spark, tables)
+def test_a_run_that_loads_nothing_fails_and_leaves_the_earlier_outputs(spark, tmp_path):
+    def tables(*lines):
+        delivery = (1, 1, "a.csv", START, export_bytes(*lines))
+        request = (1, None, START, 0.0, 1000.0, 60.0, 3.0, 3.0)
+        return write_tables(tmp_path / str(len(lines)), export_files=[delivery], requests=[request])
+
+    output, day_first = tmp_path / "out", ["01/03/2024;0300 UTC;21,5;0;1000;60"] * 20
+    answers = exports_to_answers(spark, tables(*day_first), str(output))
+    assert answers.collect() == [(1, "forest", 21.5, 20)]
+    written = sorted(output.rglob("*"))
+    for job in (exports_to_answers, exports_to_diagnostics):
+        with pytest.raises(NothingToLoad):
+            job(spark, tables(), str(output))
+    assert sorted(output.rglob("*")) == written
+
+
+def test_each_screening_stage_sees_only_what_passed_the_ones_before(spark, tmp_path):
+    humid = (*observation(6, 1, 3, 20.0)[:7], 101.0, 3, 2)
+    series = [(1, 0, 20.0), (2, 1, 20.0), (3, 1, 30.0), (4, 1, NAN), (5, 2, 20.0), (7, 4, 30.0)]
+    series += [(8, 5, 20.0), (9, 6, -9999.0), *((n, n, 18.0) for n in range(10, 16))]
+    series += [(n, n, 20 + n % 4 / 2) for n in range(100, 200)]
+    rows = [humid, *(observation(obs_id, 1, hour, value) for obs_id, hour, value in series)]
+    tables, output = write_tables(tmp_path, observations=rows), tmp_path / "out"
+    result = to_frame(training.screen_and_train(spark, tables, str(output))).set_index("obs_id")
+
+    faults = {2: "replaced", 3: "suspect", 4: "incomplete", 6: "impossible", 9: "impossible"}
+    faults |= dict.fromkeys(range(10, 16), "suspect")
+    split = np.where(bucket("split", result.index.to_series(), 100) >= 80, "test", "train")
+    assert len(result) == len(rows)
+    assert result.outcome.to_dict() == dict(zip(result.index, split)) | faults
+    assert result.prediction.notna().equals(result.outcome == "test")
+    assert pd.read_parquet(output / "quarantine").set_index("obs_id").reason.to_dict() == faults
+    assert len(pd.read_parquet(output / "screened")) == len(rows) - len(faults)
+    counts = pd.read_parquet(output / "counts").set_index("outcome").n
+    assert counts.to_dict() == result.outcome.value_counts().to_dict()
+
+
+def test_the_screened_forest_is_accurate_and_kept(spark, medium_tables, complete, tmp_path):
+    result = to_frame(training.screen_and_train(spark, medium_tables, str(tmp_path)))
+    tested = result[result.outcome == "test"].merge(complete)
+    kept = to_forest(PipelineModel.load(str(tmp_path / "model")))
+    assert tested.prediction.to_numpy() == pytest.approx(estimates(kept, tested))
+    assert rms(tested.temperature - tested.prediction) <= 0.7 * tested.temperature.std()
 
 
 def test_the_feed_alone_teaches_the_daily_cycle(spark, medium_tables):
