@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from stationcast.session import build_session
+from tests.by_hand import Example
 from tests.made_up import write_odd_tables
 
 
@@ -28,16 +29,27 @@ def spark():
     session.stop()
 
 
+def tables_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def example(spark, tmp_path):
+    return Example(spark, tmp_path)
