@@ -11,6 +11,9 @@ import pyarrow as pa
 # Texts are worked on in slices of about this size, which bounds a task's temporary arrays.
 SLICE_BYTES = 6 << 20
 
+# So many hashes stay in the processor's cache through all the steps of mixing them.
+_HASHES_AT_ONCE = 1 << 14
+
 
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into stretches of at most `limit` weight. A heavier item stands alone."""
@@ -84,6 +87,15 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct value, and each value's number among those. Nothing is sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.intp)
+    examples = np.empty(len(encoded.dictionary), np.intp)
+    examples[numbers] = np.arange(len(values))
+    return examples, numbers
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the integers between each two `offsets`. Unsigned sums wrap around."""
     running = np.zeros(len(values) + 1, values.dtype)
@@ -92,24 +104,38 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers one to one, with the constants of SplitMix64."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+    """Scramble 64-bit integers one to one."""
+    return row_hashes(values)
 
 
 def row_hashes(*columns: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of integer columns. The order of the columns matters."""
-    hashes = mix(columns[0])
-    for column in columns[1:]:
-        hashes = mix(hashes ^ column.astype(np.uint64, copy=False))
+    """A 64-bit hash of each row of integer columns, in order, with the constants of SplitMix64."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        part = hashes[first : first + _HASHES_AT_ONCE]
+        for column in columns:
+            part ^= column[first : first + _HASHES_AT_ONCE].astype(np.uint64, copy=False)
+            part += 0x9E3779B97F4A7C15
+            part ^= part >> 30
+            part *= 0xBF58476D1CE4E5B9
+            part ^= part >> 27
+            part *= 0x94D049BB133111EB
+            part ^= part >> 31
     return hashes
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """`np.argsort`, several times faster for values that differ in their leading bits."""
+    position_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~position_mask | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & position_mask).view(np.int64)
+    close = np.flatnonzero(tagged[1:] ^ tagged[:-1] <= position_mask)
+    if (hashes[order[close]] > hashes[order[close + 1]]).any():
+        return order[np.argsort(hashes[order], kind="stable")]
+    return order
+
+
 def dump_arrays(**arrays: np.ndarray) -> bytes:
     """Named arrays as one binary value."""
     buffer = io.BytesIO()

@@ -1,33 +1,49 @@
-"""Tables of sorted 64-bit hashes in shared storage, which tasks write and workers memory-map."""
+"""Tables of sorted hashes in shared storage, which tasks write and workers memory-map."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyarrow import fs
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from stationcast.llm.arrays import row_hashes, runs
+from stationcast.llm.arrays import hash_order, numbered, offsets_of, row_hashes, runs
+from stationcast.sources.storage import file_system_of
 
-_MAX_CODE_BITS = 16
+_DIRECTORY_BITS = 14
+
+# A process may hold only so many mappings.
+_MAX_MAPPED_SHARDS = 8192
+
+
+class _Shard(NamedTuple):
+    """Entries in order of their hashes.
+
+    The `directory` says where each value of a hash's first bits starts, and `keys` holds the bits
+    that follow. Counts repeat a lot, so `values` has each distinct row once, where `codes` points.
+    """
+
+    directory: np.ndarray
+    keys: np.ndarray
+    codes: np.ndarray
+    values: np.ndarray
 
 
-@dataclass(frozen=True)
 class HashArrays:
-    """A map from hashes to rows of `width` counts: for each shard, a file of keys and of values.
+    """A map from 64-bit hashes to rows of `width` counts, in one Arrow file for each shard.
 
-    Counts repeat a lot. Where a shard has few distinct rows, it stores each once, and the low bits
-    of a key say which is its own. That makes 8 bytes an entry and leaves at least 48 bits to tell
-    the shard's keys apart. Where all rows differ, the keys are whole.
+    With 4 `key_bytes` an entry takes about 6 bytes, and an absent hash is taken for a present one
+    once in a hundred million times, however many shards there are. With 8, hashes are kept whole.
     """
 
-    folder: str
-    shards: int
-    width: int
+    def __init__(self, folder: str, shards: int, width: int, key_bytes: int) -> None:
+        self.folder, self.shards, self.width = folder, shards, width
+        self._key_bytes = key_bytes
+        self._mapped: dict[int, _Shard] = {}
 
     def share(self, spark: SparkSession) -> None:
         """Let workers map the whole table. Spark fetches it for them unless it is mounted."""
@@ -35,69 +51,84 @@ class HashArrays:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
     def write(self, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
-        """Store one shard: distinct `hashes`, and `values` with one column for each."""
-        order = np.argsort(hashes)
-        keys, values = hashes[order], values[:, order]
-        distinct, codes = np.unique(row_hashes(*values), return_inverse=True)
-        if len(distinct) < min(len(keys), 1 << _MAX_CODE_BITS):
-            examples = np.empty(len(distinct), np.int64)
-            examples[codes] = np.arange(len(keys))
-            values = values[:, examples]
-            keys = keys & ~_code_mask(keys, values) | codes.astype(np.uint64)
-        self._save(shard, "values", values.astype(np.min_scalar_type(int(values.max(initial=0)))))
-        self._save(shard, "keys", keys)
-
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The values of each hash, as a column; zeros where the table lacks it."""
-        distinct, places = np.unique(hashes, return_inverse=True)
-        shard_of = (distinct % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        by_shard = np.argsort(shard_of, kind="stable")
-        found = np.zeros((len(distinct), self.width), np.int64)
-        for start, length in zip(*runs(shard_of[by_shard])):
-            asked = by_shard[start : start + length]
-            keys, values = self._map(shard_of[asked[0]])
-            if not len(keys):
-                continue
-            mask = _code_mask(keys, values)
-            wanted = distinct[asked] & ~mask
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            hit = keys[at] & ~mask == wanted
-            is_coded = values.shape[1] < len(keys)
-            found[asked[hit]] = values.T[keys[at[hit]] & mask if is_coded else at[hit]]
-        return found[places].T
+        """Store one shard: distinct `hashes`, and `values` with one column for each.
+
+        Attempts of one task write equal bytes, so whichever renames its file last may win.
+        """
+        order = hash_order(hashes)
+        slots, keys = self._split(hashes[order])
+        examples, codes = numbered(row_hashes(*values)[order])
+        directory = offsets_of(np.bincount(slots, minlength=1 << _DIRECTORY_BITS))
+        rows = values[:, order[examples]].T.ravel()
+        arrays = _Shard(_narrowed(directory), keys, _narrowed(codes), _narrowed(rows))
+        lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
+        batch = pa.record_batch(lists, list(_Shard._fields))
+
+        file_system, folder = file_system_of(self.folder)
+        file_system.create_dir(folder)
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft) as stream:
+            with pa.ipc.new_file(stream, batch.schema) as writer:
+                writer.write(batch)
+        file_system.move(draft, _file(folder, shard))
+
+    def look_up(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The values of each hash in its shard, as a column; zeros where the shard lacks it."""
+        order = np.argsort(_narrowed(shards), kind="stable")
+        slots, keys = self._split(hashes[order])
+        found = np.zeros((len(hashes), self.width), np.int64)
+        for start, length in zip(*runs(shards[order])):
+            part = slice(start, start + length)
+            shard = self._map(int(shards[order[start]]))
+            if len(shard.keys):
+                found[part] = self._search(shard, slots[part], keys[part])
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return found.take(places, axis=0).T
 
     def first_values(self, shard: int) -> np.ndarray:
         """The first count of every entry of a shard."""
-        keys, values = self._map(shard)
-        is_coded = values.shape[1] < len(keys)
-        return values[0, keys & _code_mask(keys, values)] if is_coded else values[0]
+        mapped = self._map(shard)
+        return mapped.values[:: self.width][mapped.codes]
 
     @property
     def _is_mounted(self) -> bool:
         return self.folder.startswith("file:")
 
-    def _map(self, shard: int) -> list[np.ndarray]:
-        if self._is_mounted:
-            folder = fs.FileSystem.from_uri(self.folder)[1]
-        else:
-            folder = SparkFiles.get(posixpath.basename(self.folder))
-        files = (_file(folder, shard, part) for part in ("keys", "values"))
-        return [np.asarray(np.load(file, mmap_mode="r")) for file in files]
-
-    def _save(self, shard: int, part: str, array: np.ndarray) -> None:
-        """Attempts of one task write equal bytes, so whichever renames its file last may win."""
-        file_system, path = fs.FileSystem.from_uri(_file(self.folder, shard, part))
-        file_system.create_dir(posixpath.dirname(path))
-        unfinished = f"{path}.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(unfinished) as stream:
-            np.lib.format.write_array(stream, array)
-        file_system.move(unfinished, path)
-
-
-def _file(folder: str, shard: int, part: str) -> str:
-    return f"{folder}/{shard:06d}.{part}.npy"
-
-
-def _code_mask(keys: np.ndarray, values: np.ndarray) -> np.uint64:
-    rows = values.shape[1]
-    return np.uint64((1 << (rows - 1).bit_length()) - 1 if rows < len(keys) else 0)
+    def _split(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = (hashes >> np.uint64(64 - _DIRECTORY_BITS)).view(np.int64)
+        keys = hashes << np.uint64(_DIRECTORY_BITS) >> np.uint64(64 - 8 * self._key_bytes)
+        return slots, keys.astype(f"u{self._key_bytes}")
+
+    def _search(self, shard: _Shard, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """All binary searches advance together, so their waits for memory overlap."""
+        at = shard.directory.take(slots).astype(np.int64)
+        lengths = shard.directory.take(slots + 1) - at
+        for _ in range(int(lengths.max() - 1).bit_length()):
+            halves = lengths >> 1
+            at += halves * (shard.keys.take(at + halves, mode="clip") <= keys)
+            lengths -= halves
+        is_hit = (lengths > 0) & (shard.keys.take(at, mode="clip") == keys)
+        rows = shard.values.reshape(-1, self.width).take(shard.codes.take(at, mode="clip"), axis=0)
+        return rows * is_hit[:, None]
+
+    def _map(self, shard: int) -> _Shard:
+        if shard not in self._mapped:
+            if len(self._mapped) == _MAX_MAPPED_SHARDS:
+                self._mapped.popitem()
+            if self._is_mounted:
+                _, folder = file_system_of(self.folder)
+            else:
+                folder = SparkFiles.get(posixpath.basename(self.folder))
+            with pa.memory_map(_file(folder, shard)) as file:
+                lists = pa.ipc.open_file(file).get_batch(0).columns
+            self._mapped[shard] = _Shard(*(own.values.to_numpy() for own in lists))
+        return self._mapped[shard]
+
+
+def _file(folder: str, shard: int) -> str:
+    return f"{folder}/{shard:06d}.arrow"
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))

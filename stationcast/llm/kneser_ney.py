@@ -19,21 +19,29 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.execution import ship_code_with_tasks
-from stationcast.llm.arrays import offsets_of, owners, ranges, row_hashes, runs, text_slices
+from stationcast.llm.arrays import (
+    hash_order,
+    numbered,
+    offsets_of,
+    owners,
+    ranges,
+    row_hashes,
+    runs,
+    text_slices,
+)
 from stationcast.llm.blocks import BLOCK_SCHEMA, reduce_blocks, to_blocks
-from stationcast.llm.frames import carry, map_texts, restore
+from stationcast.llm.frames import carry, map_texts, per_worker, restore
 from stationcast.llm.hash_arrays import HashArrays
 from stationcast.llm.words import word_hashes
-from stationcast.sources.storage import exists, make_folder, new_folder
+from stationcast.sources.storage import exists, file_system_of, make_folder, new_folder
 
 SHARD_TOKENS = 600_000
 
@@ -41,7 +49,7 @@ SHARD_TOKENS = 600_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _END_HASH = 0
-_UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = range(3)
+_START_ID, _FIRST_WORD_ID = 1, 2
 
 # A shard of the vocabulary covers so many bytes of text for each token of a shard of n-grams.
 _VOCABULARY_BYTES_PER_TOKEN = 32
@@ -69,15 +77,34 @@ class NgramModel:
     def order(self) -> int:
         return len(self.shards)
 
-    @property
+    @cached_property
     def vocabulary(self) -> HashArrays:
-        """Each token's id and count."""
-        return HashArrays(f"{self.folder}/words-{self.tag}", self.word_shards, 2)
-
-    def ngrams(self, length: int) -> HashArrays:
-        """Each n-gram's count and, below the highest order, its figures as in `empty_context`."""
-        folder = f"{self.folder}/{length}-grams-{self.tag}"
-        return HashArrays(folder, self.shards[length - 1], 1 if length == self.order else 5)
+        """Each token's id and count, under its whole hash."""
+        return HashArrays(f"{self.folder}/words-{self.tag}", self.word_shards, 2, key_bytes=8)
+
+    @cached_property
+    def ngrams(self) -> dict[int, HashArrays]:
+        """By length: each n-gram's count and, but for the longest, figures like `empty_context`."""
+        return {
+            length: HashArrays(
+                f"{self.folder}/{length}-grams-{self.tag}",
+                shards,
+                width=1 if length == self.order else 5,
+                key_bytes=4,
+            )
+            for length, shards in enumerate(self.shards, 1)
+        }
+
+    def find_words(self, hashes: np.ndarray) -> np.ndarray:
+        """The ids and the counts of these tokens; both are 0 for an unknown one."""
+        examples, numbers = numbered(hashes)
+        found = self.vocabulary.look_up(hashes[examples] % self.word_shards, hashes[examples])
+        return found.take(numbers, axis=1)
+
+    def find_ngrams(self, words: Sequence[np.ndarray]) -> np.ndarray:
+        """The entries of the n-grams that these columns of ids make up."""
+        hashes = row_hashes(*words)
+        return self.ngrams[len(words)].look_up(hashes % self.shards[len(words) - 1], hashes)
 
 
 def train(
@@ -108,14 +135,14 @@ def train(
     model = replace(model, shards=shards, tokens=tokens, words=words)
     blocks = texts.mapInArrow(partial(_count_ngrams, model), BLOCK_SCHEMA)
     for length in range(order, 0, -1):
-        table = model.ngrams(length)
+        table = model.ngrams[length]
         blocks = _with_every_shard(blocks, table.shards, length + table.width)
         blocks = reduce_blocks(blocks, partial(_store_ngrams, model, length), BLOCK_SCHEMA)
     blocks.write.format("noop").mode("append").save()
     _share_ngrams(spark, model)
 
     model = _with_discounts(spark, model)
-    file_system, description = fs.FileSystem.from_uri(f"{model.folder}/{_DESCRIPTION}")
+    file_system, description = file_system_of(f"{model.folder}/{_DESCRIPTION}")
     with file_system.open_output_stream(description) as stream:
         stream.write(json.dumps(asdict(model)).encode())
     return model
@@ -137,15 +164,16 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     `base_score` is that under add-one word frequencies. A model of no texts scores 0. Other
     columns pass through, and those named like a result are replaced.
     """
-    scores = map_texts("text", partial(_score_texts, model), _SCORE_FIELDS, _SLICE_BYTES)
+    mapped = per_worker(docs.sparkSession, lambda: model)
+    scores = map_texts("text", lambda own: _score_texts(mapped(), own), _SCORE_FIELDS, _SLICE_BYTES)
     scored = carry(docs, scores=scores).select("*", "scores.*")
     scored = scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
     return restore(scored, "n_tokens", "n_known", "base_score", "score", "perplexity")
 
 
 def _share_ngrams(spark: SparkSession, model: NgramModel) -> None:
-    for length in range(1, model.order + 1):
-        model.ngrams(length).share(spark)
+    for table in model.ngrams.values():
+        table.share(spark)
 
 
 def _with_every_shard(blocks: DataFrame, shards: int, columns: int) -> DataFrame:
@@ -173,7 +201,7 @@ def _pad(ids: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, n
 def _sum_by_key(rows: Sequence[np.ndarray], length: int) -> np.ndarray:
     """Merge entries whose first `length` figures are equal, by adding up their other figures."""
     hashes = row_hashes(*rows[:length])
-    order = np.argsort(hashes)
+    order = hash_order(hashes)
     starts, _ = runs(hashes[order])
     summed, firsts = np.empty((len(rows), len(starts)), np.uint64), order[starts]
     for position, row in enumerate(rows):
@@ -196,7 +224,8 @@ def _sum_blocks(blocks: Iterable[np.ndarray], length: int) -> np.ndarray:
 
 
 def _ngram_blocks(rows: Sequence[np.ndarray], model: NgramModel, length: int) -> pa.RecordBatch:
-    order = np.argsort((rows[0] << np.uint64(32)) + rows[1])
+    """Rows pack best in order of their first word, and of a frequent second one."""
+    order = hash_order(rows[0] << 40 | np.minimum(rows[1], np.uint64(0xFFFF)) << 24)
     ordered = [row[order] for row in rows]
     return to_blocks(row_hashes(*ordered[:length]), model.shards[length - 1], ordered)
 
@@ -208,7 +237,7 @@ def _count_words(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterat
             hashes, counts = np.unique(_token_hashes(texts)[0], return_counts=True)
             counted.append(np.stack([hashes, counts.astype(np.uint64)]))
         rows = _sum_blocks(counted, 1)
-        rows = rows[:, np.argsort(rows[0])]
+        rows = rows[:, hash_order(rows[0])]
         yield to_blocks(rows[0], model.word_shards, rows)
 
 
@@ -231,7 +260,7 @@ def _count_ngrams(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _longest_ngrams(model: NgramModel, texts: pa.Array) -> np.ndarray:
     hashes, counts = _token_hashes(texts)
-    padded, places = _pad(model.vocabulary.look_up(hashes)[0], counts, model.order)
+    padded, places = _pad(model.find_words(hashes)[0], counts, model.order)
     words = [padded[places - back] for back in reversed(range(model.order))]
     return _sum_by_key([*words, np.ones(len(places), np.uint64)], model.order)
 
@@ -242,7 +271,7 @@ def _store_ngrams(
     """Store a shard, and tell each n-gram's suffix and its context that it exists."""
     rows = _sum_blocks(blocks, length)
     words, counts = rows[:length], rows[length]
-    model.ngrams(length).write(shard, row_hashes(*words), rows[length:])
+    model.ngrams[length].write(shard, row_hashes(*words), rows[length:])
     if length == 1:
         return
 
@@ -260,9 +289,9 @@ def _store_ngrams(
 def _with_discounts(spark: SparkSession, model: NgramModel) -> NgramModel:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            for length in range(1, model.order + 1):
-                if shard < model.shards[length - 1]:
-                    counts = model.ngrams(length).first_values(shard).astype(np.int64)
+            for length, table in model.ngrams.items():
+                if shard < table.shards:
+                    counts = table.first_values(shard).astype(np.int64)
                     having = np.bincount(np.minimum(counts, 5), minlength=6)[1:].tolist()
                     row = [length, int(counts.sum()), *having]
                     yield pa.record_batch([[value] for value in row], names)
@@ -288,15 +317,14 @@ def estimate_discounts(having: Sequence[int]) -> list[float]:
 
 def _score_texts(model: NgramModel, texts: pa.Array) -> pa.Array:
     hashes, lengths = _token_hashes(texts)
-    ids, frequencies = model.vocabulary.look_up(hashes)
+    ids, frequencies = model.find_words(hashes)
     padded, places = _pad(ids, lengths, model.order)
 
     probability = np.full(len(places), 1 / (model.words + 1))
     total = model.empty_context[0]
     spared = np.dot(model.discounts[0], model.empty_context[1:])
     for length, discounts in enumerate(model.discounts, 1):
-        endings = row_hashes(*(np.roll(padded, back) for back in reversed(range(length))))
-        entries = model.ngrams(length).look_up(endings)
+        entries = model.find_ngrams([np.roll(padded, back) for back in reversed(range(length))])
         counts = entries[0][places]
         mass = counts - np.append(0, discounts)[np.minimum(counts, 3)] + spared * probability
         np.divide(mass, total, out=probability, where=np.greater(total, 0))

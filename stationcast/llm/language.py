@@ -49,8 +49,8 @@ class Hyperspace:
     def bind(self, ngrams: np.ndarray) -> np.ndarray:
         """The vector of each row of code points."""
         alphabet, symbols = np.unique(ngrams, return_inverse=True)
-        lanes = np.arange(self.dimensions // 64)
-        signs = row_hashes(np.array([self.seed]), alphabet[:, None], lanes).view(np.uint8)
+        draws = np.broadcast_arrays(self.seed, alphabet[:, None], np.arange(self.dimensions // 64))
+        signs = row_hashes(*map(np.ravel, draws)).view(np.uint8).reshape(len(alphabet), -1)
         # Held as sign bits, vectors multiply by exclusive or.
         bound = np.zeros((len(ngrams), self.dimensions // 8), np.uint8)
         for position, column in enumerate(symbols.reshape(ngrams.shape).T):

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationcast.llm.arrays import as_bytes, mix, text_slices
+from stationcast.llm.arrays import as_bytes, hash_order, mix, text_slices
 from stationcast.llm.blocks import from_block, to_blocks
 from stationcast.llm.hash_arrays import HashArrays
 from stationcast.llm.words import shingle_sets, word_hashes
@@ -36,6 +36,12 @@ def test_shingle_sets_have_the_sizes_of_plain_ones(texts, width):
     assert len(set(shingles)) == len(set().union(*plain))
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_ordered_even_if_only_their_last_bits_differ(values):
+    hashes = np.array(values, np.uint64)
+    assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
 def test_slices_hold_whole_texts_and_a_long_text_stands_alone():
     parts = text_slices(pa.array(["ab", None, "cd", "efghijk", "l"]), limit=4)
     assert [part.to_pylist() for _, part in parts] == [[b"ab", b"", b"cd"], [b"efghijk"], [b"l"]]
@@ -50,13 +56,14 @@ def test_blocks_give_back_each_shards_rows_in_order(rows):
     assert unpacked == sorted(rows, key=lambda row: row[1] % 3)
 
 
-@pytest.mark.parametrize("distinct_values", [1, 5, 1000])
-def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, distinct_values):
-    hashes = mix(np.arange(2000))
-    values = np.stack([1 + np.arange(1000) % distinct_values, np.full(1000, 2**40)])
-    table = HashArrays(tmp_path.as_uri(), shards=3, width=2)
+@pytest.mark.parametrize(("count", "key_bytes"), [(0, 4), (1, 8), (1000, 8), (300_000, 4)])
+def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, count, key_bytes):
+    hashes = mix(np.arange(2 * count + 3))
+    values = np.stack([1 + np.arange(count) % 700, np.full(count, 2**40)])
+    table = HashArrays(tmp_path.as_uri(), shards=3, width=2, key_bytes=key_bytes)
     for shard in range(3):
-        own = hashes[:1000] % 3 == shard
-        table.write(shard, hashes[:1000][own], values[:, own])
-    assert np.array_equal(table.look_up(hashes), np.pad(values, [(0, 0), (0, 1000)]))
+        own = hashes[:count] % 3 == shard
+        table.write(shard, hashes[:count][own], values[:, own])
+    found = table.look_up(hashes % 3, hashes)
+    assert np.array_equal(found, np.pad(values, [(0, 0), (0, count + 3)]))
     assert sum(table.first_values(shard).sum() for shard in range(3)) == values[0].sum()
