@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import binary_array, byte_view, list_array, list_view, slices
 from stationcast.llm.chunks import ChunkEncoder, chunk_starts
-from stationcast.llm.frames import carry, map_texts, per_worker, restore
+from stationcast.llm.frames import map_texts, per_worker, with_fields
 
 # Each match is a piece, and pieces are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,31 +49,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """Add `ids`, the tokens of `text`. The spellings of special tokens are ordinary text."""
-    encoder = per_worker(docs.sparkSession, lambda: ChunkEncoder(PrefixCoder(ranks).encode_sorted))
+    encoder = per_worker(docs.sparkSession, partial(_encoder, ranks))
     ids = map_texts("text", lambda texts: list_array(*encoder().encode(texts)), "array<int>")
     return docs.withColumn("ids", ids)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Add `decoded`, the bytes that `ids` spell. Null ids spell none; an unknown id is an error."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = [by_id.get(rank) for rank in range(max(by_id) + 1)]
-    spellings = per_worker(encoded.sparkSession, lambda: pa.array(tokens, pa.large_binary()))
+    spellings = per_worker(encoded.sparkSession, partial(_spellings, ranks))
 
     @F.arrow_udf("binary")
     def spell(id_lists: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.large_binary())]
-        for rows in slices(np.diff(list_view(id_lists)[1]), _DECODED_IDS_AT_ONCE):
-            spelled = spellings().take(id_lists[rows].flatten())
-            if spelled.null_count:
-                raise ValueError("An id is null or not in the vocabulary")
-            data, token_offsets = byte_view(spelled)
-            parts.append(binary_array(data, token_offsets[list_view(id_lists[rows])[1]]))
-        return pa.concat_arrays(parts).cast(pa.binary())
+        return _spell(spellings(), id_lists)
 
     return encoded.withColumn("decoded", spell("ids"))
 
 
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker instead of two."""
+    encoder = per_worker(docs.sparkSession, partial(_encoder, ranks))
+    spellings = per_worker(docs.sparkSession, partial(_spellings, ranks))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = list_array(*encoder().encode(texts))
+        return pa.StructArray.from_arrays([ids, _spell(spellings(), ids)], ["ids", "decoded"])
+
+    result = map_texts("text", there_and_back, "ids array<int>, decoded binary")
+    return with_fields(docs, result)
+
+
 def with_prefix_tables(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """Add `ids` and the prefix table `last_tokens`, to be stored for `append` and `replace`."""
     nothing = F.lit(None)
@@ -94,6 +98,26 @@ def replace(tables: DataFrame, ranks: Ranks, start: str, stop: str, insert: str)
     return _edit(tables, ranks, *map(F.col, ("text", "last_tokens", start, stop, insert)))
 
 
+def _encoder(ranks: Ranks) -> ChunkEncoder:
+    return ChunkEncoder(PrefixCoder(ranks).encode_sorted)
+
+
+def _spellings(ranks: Ranks) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
+
+
+def _spell(spellings: pa.Array, id_lists: pa.Array) -> pa.Array:
+    parts = [pa.array([], pa.large_binary())]
+    for rows in slices(np.diff(list_view(id_lists)[1]), _DECODED_IDS_AT_ONCE):
+        spelled = spellings.take(id_lists[rows].flatten())
+        if spelled.null_count:
+            raise ValueError("An id is null or not in the vocabulary")
+        data, token_offsets = byte_view(spelled)
+        parts.append(binary_array(data, token_offsets[list_view(id_lists[rows])[1]]))
+    return pa.concat_arrays(parts).cast(pa.binary())
+
+
 def _edit(df: DataFrame, ranks: Ranks, *arguments: Column) -> DataFrame:
     coder = per_worker(df.sparkSession, partial(PrefixCoder, ranks))
 
@@ -116,8 +140,7 @@ def _edit(df: DataFrame, ranks: Ranks, *arguments: Column) -> DataFrame:
         return pa.StructArray.from_arrays(fields, ["text", "last_tokens", "ids"])
 
     types = ("string", "array<int>", "long", "long", "string")
-    result = edited(*(column.cast(kind) for column, kind in zip(arguments, types)))
-    return restore(carry(df, result=result).select("*", "result.*"), "text", "last_tokens", "ids")
+    return with_fields(df, edited(*(column.cast(kind) for column, kind in zip(arguments, types))))
 
 
 class PrefixCoder:

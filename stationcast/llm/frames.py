@@ -37,6 +37,12 @@ def restore(df: DataFrame, *added: str) -> DataFrame:
     return df.select(*own, *replaced.values())
 
 
+def with_fields(df: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a `struct`, computed once, in place of columns of the same name."""
+    carried = carry(df, result=struct)
+    return restore(carried.select(CARRIED, "result.*"), *carried.schema["result"].dataType.names)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for an object that each Python worker builds once for all its tasks of a stage.
 

@@ -31,8 +31,7 @@ LANGUAGE_MODEL_FOLDS = 7
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every text by byte-level BPE and decode it again, with a digest of both results."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS))
-    encoded = bpe.encode(tables.documents(spark, tables_dir), ranks)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.round_trip(tables.documents(spark, tables_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stationcast.execution import ship_code_with_tasks
 from stationcast.llm.arrays import offsets_of, owners, row_hashes, text_slices
-from stationcast.llm.frames import carry, map_texts, per_worker, restore
+from stationcast.llm.frames import map_texts, per_worker, with_fields
 
 UNDETERMINED = "und"
 
@@ -168,7 +168,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = per_worker(docs.sparkSession, lambda: model)
     fields = "lang_pred string, score double"
     guess = map_texts("text", lambda texts: shared().predict(texts), fields, _SLICE_BYTES)
-    return restore(carry(docs, guess=guess).select("*", "guess.*"), "lang_pred", "score")
+    return with_fields(docs, guess)
 
 
 def _check_language_count(count: int) -> None:
