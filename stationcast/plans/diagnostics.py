@@ -9,28 +9,25 @@ from pyspark.sql import functions as F
 
 from stationcast.models.station_bias import station_biases
 from stationcast.operators import calibration, run_errors
-from stationcast.operators.diagnostics import (
-    actual_range,
-    actual_vs_predicted,
-    density_grid,
-    residual_histogram,
-)
+from stationcast.operators.diagnostics import actual_vs_predicted, density_grid, residual_histogram
 from stationcast.sources import predictions
 from stationcast.sources.storage import new_folder
-from stationcast.sources.tables import read_table, write_tables
+from stationcast.sources.tables import read_table, write_table, write_tables
 
 
 def holdout_diagnostics(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each run's chart data: `pairs`, `actual_range` and the `histogram` that it returns."""
+    output_dir = output_dir or new_folder(spark, "diagnostics")
     scores = _scores(spark, tables_dir)
     stored = write_tables(
-        output_dir or new_folder(spark, "diagnostics"),
+        output_dir,
         pairs=actual_vs_predicted(scores, ["run_id", "example_id"]),
-        actual_range=actual_range(scores, ["run_id"]),
         histogram=residual_histogram(scores, by=["run_id"]),
     )
+    ranges = stored["histogram"].where("bin_no = 0").select("run_id", "actual_min", "actual_max")
+    write_table(ranges, f"{output_dir}/actual_range")
     return stored["histogram"]
 
 
