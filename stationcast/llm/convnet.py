@@ -59,6 +59,11 @@ class ConvNet(NamedTuple):
     output: np.ndarray
     output_bias: np.ndarray
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether the network has seen any example."""
+        return bool(self.output.any() or self.output_bias.any())
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, the probability of label 1."""
         chunks, counts = cut_chunks(texts)

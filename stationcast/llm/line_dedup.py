@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.execution import materialize
+from stationcast.execution import evaluate_once, materialize
 from stationcast.llm.frames import carry, restore
 from stationcast.llm.line_runs import LineRuns
 from stationcast.operators.joins import lookup_join
@@ -114,4 +114,4 @@ def _drop(docs: DataFrame, lines: DataFrame) -> DataFrame:
         "n_lines": F.size("lines").cast("long"),
         "n_dropped": F.size("dropped").cast("long"),
     }
-    return restore(split.withColumns(results), *results)
+    return restore(evaluate_once(split, ["lines"]).withColumns(results), *results)

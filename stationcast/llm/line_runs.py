@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from stationcast.execution import task_count
 from stationcast.sources.storage import OwnFolders, complete_folders
-from stationcast.sources.tables import typed_table
 
 _SCHEMA = "line_hash binary, documents long"
 _FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)-buckets-(\d+)-[0-9a-f]+")
@@ -104,7 +103,7 @@ class LineRuns:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
-            return typed_table(self._spark, [], _SCHEMA)
+            return self._spark.range(0).selectExpr("binary('') AS line_hash", "id AS documents")
         # The filter drops nothing but is needed: Spark 4.1 plans a union of bare bucketed scans as
         # if it paired their buckets, and then does not. A union of filtered rows does pair them.
         together = reduce(DataFrame.union, map(self._read, runs)).where("documents > 0")

@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.execution import spread
+from stationcast.sources.storage import size_in_bytes
 from stationcast.sources.tables import table_path
 
+# Spark makes no split of a scan smaller than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with `doc_id`, dealt out if it is too small to give each core a split."""
+    texts, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    is_small = size_in_bytes(spark, path) < cores * _LEAST_SPLIT_BYTES
+    return texts.repartition(cores, "doc_id") if is_small else texts
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The texts: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
-    return spread(spark.read.parquet(table_path(tables_dir, "documents")), "doc_id")
+    return read_texts(spark, table_path(tables_dir, "documents"))
 
 
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
