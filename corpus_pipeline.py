@@ -4,17 +4,18 @@
 
 Each stage takes a session, what the stage before it kept, and the folder of the tables. All but
 the last return the columns that they were given, extra ones included. Every stage takes empty
-tables, nulls in any column and repeated rows, and reads each text whole.
+tables, nulls in any column and repeated rows, and reads each text whole. A classifier that has
+nothing to learn from has no grounds to reject a text, and its stage warns instead.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.execution import spread
 from stationcast.llm import language, line_dedup, quality, tables
 from stationcast.llm.frames import carry, restore
 from stationcast.llm.jaccard import JaccardJoin
@@ -22,18 +23,27 @@ from stationcast.llm.jobs import CLASSIFIER_FOLDS, packing_layout
 from stationcast.session import build_session
 from stationcast.sources.storage import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language more than by chance."""
     model = language.train(docs.where(~tables.is_held_out(CLASSIFIER_FOLDS)))
+    if not model.languages:
+        logger.warning("No document has a language to learn from; keeping all that have a letter")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = language.identify(carry(docs, text=F.col("text")), model)
     return restore(identified.where(F.col("score") >= model.chance_score))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that the quality classifier rejects. With no labels to learn from, that is all."""
+    """Drop texts that the quality classifier rejects. A null text is judged as an empty one."""
     labels = tables.labels(spark, sf_dir).where(~tables.is_held_out(CLASSIFIER_FOLDS))
-    scored = quality.score(carry(docs, text=F.col("text")), quality.train(docs, labels))
+    net = quality.train(docs, labels)
+    if not net.is_trained:
+        logger.warning("No document has a quality label to learn from; keeping them all")
+        return docs
+    scored = quality.score(carry(docs, text=F.col("text")), net)
     return restore(scored.where(F.col("predicted") == 1))
 
 
@@ -71,11 +81,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or new_folder(spark, "corpus")
     docs = tables.documents(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        stored = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-        docs = spread(stored, "doc_id")
-    return stored
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = tables.read_texts(spark, f"{folder}/{name}")
+    return docs
 
 
 if __name__ == "__main__":
