@@ -66,3 +66,9 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, tables, stage):
         assert result.dtypes == docs.dtypes
         assert_passed_through(result)
     assert stage(spark, corpus(spark, []), tables).collect() == []
+
+
+def test_classifiers_with_nothing_to_learn_from_reject_no_text(spark, tables):
+    docs = corpus(spark, [(900, "some text"), (901, "12 34")])
+    assert corpus_pipeline.keep_known_languages(spark, docs, tables).collect() == docs.head(1)
+    assert corpus_pipeline.keep_good_quality(spark, docs, tables).collect() == docs.collect()
