@@ -103,8 +103,9 @@ class NgramModel:
 
     def find_ngrams(self, words: Sequence[np.ndarray]) -> np.ndarray:
         """The entries of the n-grams that these columns of ids make up."""
-        hashes = row_hashes(*words)
-        return self.ngrams[len(words)].look_up(hashes % self.shards[len(words) - 1], hashes)
+        table = self.ngrams[len(words)]
+        shards = (_context_shift(words) + words[-1]) % table.shards
+        return table.look_up(shards, row_hashes(*words))
 
 
 def train(
@@ -223,11 +224,21 @@ def _sum_blocks(blocks: Iterable[np.ndarray], length: int) -> np.ndarray:
     return summed.compress(summed[length:].any(axis=0), axis=1)
 
 
+def _context_shift(words: Sequence[np.ndarray]) -> np.ndarray | int:
+    """An n-gram's shard is its last id plus this hash of the others, modulo the shards.
+
+    So the shard tells the last id's remainder, and only its quotient needs to be shuffled.
+    """
+    return row_hashes(*words[:-1]) >> 1 if len(words) > 1 else 0
+
+
 def _ngram_blocks(rows: Sequence[np.ndarray], model: NgramModel, length: int) -> pa.RecordBatch:
-    """Rows pack best in order of their first word, and of a frequent second one."""
+    shards, last = model.shards[length - 1], rows[length - 1]
+    addresses = _context_shift(rows[:length]) + last
+    rows = [*rows[: length - 1], last // shards, *rows[length:]]
+    # Rows pack best in order of their first word, and of a frequent second one.
     order = hash_order(rows[0] << 40 | np.minimum(rows[1], np.uint64(0xFFFF)) << 24)
-    ordered = [row[order] for row in rows]
-    return to_blocks(row_hashes(*ordered[:length]), model.shards[length - 1], ordered)
+    return to_blocks(addresses[order], shards, [row[order] for row in rows])
 
 
 def _count_words(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +281,8 @@ def _store_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     """Store a shard, and tell each n-gram's suffix and its context that it exists."""
     rows = _sum_blocks(blocks, length)
-    words, counts = rows[:length], rows[length]
+    words, counts, shards = rows[:length], rows[length], model.shards[length - 1]
+    words[-1] = words[-1] * shards + (shards + shard - _context_shift(words) % shards) % shards
     model.ngrams[length].write(shard, row_hashes(*words), rows[length:])
     if length == 1:
         return
