@@ -34,7 +34,10 @@ _LEAST_WEIGHT = 250
 
 
 class JaccardJoin:
-    """Links `docs` whose sets of shingles of so many `words` are at least `threshold` similar."""
+    """Links `docs` whose sets of shingles of so many `words` are at least `threshold` similar.
+
+    `docs` are read several times, so store them first if they are costly to compute.
+    """
 
     def __init__(
         self,

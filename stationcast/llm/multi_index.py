@@ -54,7 +54,7 @@ def radius_for_recall(
     index: ShardedIndex,
     rows: DataFrame,
     k: int,
-    recall: float = 0.98,
+    recall: float = 0.99,
     sample_rows: int = 256,
     seed: int = 1,
 ) -> int:

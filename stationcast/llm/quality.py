@@ -38,7 +38,8 @@ def train(
     marked = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     known = marked.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(draw).limit(max_examples)
+    present = known.join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = present.orderBy(draw).limit(max_examples)
 
     def sample_chunks(texts: pa.Array) -> pa.Array:
         chunks, counts = cut_chunks(texts, max_chunks)
