@@ -8,20 +8,19 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stationcast.execution import materialize
 from stationcast.llm.arrays import binary_array, offsets_of, owners, ranges, text_slices
 from stationcast.llm.bin_plan import Pattern, plan_bins
 from stationcast.llm.chunks import ChunkEncoder
 from stationcast.llm.frames import carry, per_worker, restore
+from stationcast.llm.word_tokenizer import WordTokenizer
 from stationcast.operators.ranking import with_row_numbers
 from stationcast.sources.tables import typed_table
 
@@ -47,7 +46,7 @@ def cut_into_pieces(
     the space before the next, as is the case for byte-level and word-level BPE.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = per_worker(docs.sparkSession, partial(_chunk_encoder, definition))
+    encoder = per_worker(docs.sparkSession, lambda: ChunkEncoder(WordTokenizer(definition).encode))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,18 +112,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_encoder(definition: str) -> ChunkEncoder:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_chunks(chunks: list[bytes]) -> list[list[int]]:
-        texts = [chunk.decode(errors="replace") for chunk in chunks]
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return ChunkEncoder(encode_chunks)
-
-
 def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     """For each length in each pattern: the ranks, from 1, that go there, and where they start."""
     places, taken, sequence = [], Counter(), 0

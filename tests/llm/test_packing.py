@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from stationcast.llm import jobs, packing
 from stationcast.llm.bin_plan import best_fit_decreasing, fix_dominant_sets, plan_bins
 from stationcast.llm.chunks import tokenizer_file
+from stationcast.llm.word_tokenizer import WordTokenizer
 from tests.brute_force import to_frame
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import assert_passed_through, documents, odd_rows, with_clashing_columns
@@ -95,6 +96,24 @@ def test_the_plan_for_billions_of_pieces_is_small_and_tight():
     assert sum(pattern.bins for pattern in patterns) < 1.001 * tokens / 2048
 
 
+@pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"])
+def test_the_shortcut_for_plain_words_gives_the_librarys_ids(name):
+    library = Tokenizer.from_file(tokenizer_file(name))
+    words = WordTokenizer(library.to_str())
+    texts = ["".join(own) for n in range(5) for own in itertools.product(" aÉßЖ.,\n'", repeat=n)]
+    texts += [f" x{chr(point)}{chr(point)}," for point in range(0x500)]
+    assert words.has_shortcut
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert words.encode([text.encode() for text in texts]) == expected
+
+
+def test_tokenizers_that_treat_plain_words_specially_get_no_shortcut(tokenizer_path):
+    replacing, extended = (Tokenizer.from_file(tokenizer_path) for _ in range(2))
+    replacing.normalizer = normalizers.Replace("ab", "x")
+    extended.add_tokens(["word"])
+    assert not any(WordTokenizer(own.to_str()).has_shortcut for own in (replacing, extended))
+
+
 def test_odd_rows_are_cut_packed_and_assembled(spark, tokenizer_path):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     packed = packing.pack(packing.cut_into_pieces(docs, tokenizer_path, 300), 300)
