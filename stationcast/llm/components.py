@@ -23,12 +23,12 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     distinct = materialize(links.select("a", "b").where("a != b").distinct())
     blocks = max(1, -(-distinct.count() // block_links))
 
-    def contract(block: pa.Table) -> pa.Table:
+    def as_stars(block: pa.Table) -> pa.Table:
         return pa.table(stars(block["a"].to_numpy(), block["b"].to_numpy()), ["node", "root"])
 
     ship_code_with_tasks()
     dealt = distinct.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(blocks)))
-    edges = materialize(dealt.groupBy("block").applyInArrow(contract, "node long, root long"))
+    edges = materialize(dealt.groupBy("block").applyInArrow(as_stars, "node long, root long"))
     while blocks > 1 and not _are_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges
