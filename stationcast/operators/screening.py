@@ -22,10 +22,10 @@ def screen(observations: DataFrame) -> DataFrame:
     is_possible = all_measured(MEASUREMENTS) & F.col("humidity").between(0, 100)
     # An impossible hour stays in its series without a temperature, where it acts as a gap.
     readings = observations.where(is_complete).withColumn(LABEL, F.when(is_possible, F.col(LABEL)))
-    verdict = F.when(F.isnull(LABEL), "impossible").when(F.isnotnull("reason"), "suspect")
+    finding = F.when(F.isnull(LABEL), "impossible").when(F.isnotnull("reason"), "suspect")
     current = with_suspicion(current_per_hour(readings, [LABEL])).select(
-        "obs_id", verdict.alias("verdict"), F.lit(True).alias("is_current")
+        "obs_id", finding.alias("finding"), F.lit(True).alias("is_current")
     )
-    fault = F.when(F.col("is_current"), F.col("verdict")).when(is_complete, "replaced")
+    fault = F.when(F.col("is_current"), F.col("finding")).when(is_complete, "replaced")
     judged = observations.join(current, "obs_id", "left")
     return judged.select(*observations.columns, fault.otherwise("incomplete").alias("fault"))

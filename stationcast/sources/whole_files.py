@@ -49,11 +49,11 @@ def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     absent = [path for path in paths if not exists(spark, path)]
     if absent:
         raise FileNotFoundError(f"No files at {', '.join(absent)}")
-    root, patterns = _split_root([full_uri(spark, path) for path in paths])
+    root, patterns = _split_root([full_uri(spark, own) for path in paths for own in _choices(path)])
 
     ship_code_with_tasks()
     manifest, size = _list_files(spark, root, patterns)
-    if len(paths) > 1:
+    if len(patterns) > 1:
         manifest = manifest.distinct()
     tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
     return manifest.repartition(tasks, "file_path").mapInArrow(
@@ -61,6 +61,15 @@ def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     )
 
 
+def _choices(glob: str) -> list[str]:
+    """The globs that one with `{this,that}` stands for."""
+    braces = re.search(r"\{([^{}]*)\}", glob)
+    if not braces:
+        return [glob]
+    before, after = glob[: braces.start()], glob[braces.end() :]
+    return [own for choice in braces[1].split(",") for own in _choices(before + choice + after)]
+
+
 def _split_root(uris: Sequence[str]) -> tuple[str, list[list[str]]]:
     """The deepest folder that holds all `uris`, and for each the name patterns below it."""
     split = [uri.rstrip("/").split("/") for uri in uris]

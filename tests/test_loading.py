@@ -57,7 +57,7 @@ def test_clean_lines_load_whatever_the_column_order(spark, exports):
 
 
 def test_paths_may_be_files_or_globs_and_rows_may_be_capped(spark, exports):
-    paths = [f"{exports}/plain.csv", f"{exports}/20*/*.csv"]
+    paths = [f"{exports}/plain.csv", f"{exports}/{{19*,20*}}/*.csv", f"{exports}/p*"]
     assert load_observations(spark, paths).count() == 2
     assert load_observations(spark, paths, max_rows=1).count() == 1
 
