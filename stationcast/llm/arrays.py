@@ -33,6 +33,8 @@ def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Whole texts, `as_bytes`, about `limit` bytes at a time, with the rows that they came from."""
+    # A worker serves many stages, and Arrow would hold on to the most that any of them needed.
+    pa.default_memory_pool().release_unused()
     texts = as_bytes(texts)
     for rows in slices(np.diff(byte_view(texts)[1]), limit):
         yield rows, texts[rows]

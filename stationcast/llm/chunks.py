@@ -19,6 +19,7 @@ _STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), _WHITE_SPAC
 
 _ID_LISTS = pa.list_(pa.int32())
 _CHUNKS_PER_CALL = 10_000
+_MAX_PARTS = 1000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,8 +51,8 @@ class ChunkEncoder:
     ) -> None:
         self._encode_chunks = encode_chunks
         self._memo_bytes = memo_bytes
-        self._chunks = pa.array([], pa.large_binary())
-        self._ids = pa.array([], _ID_LISTS)
+        # Chunks and their ids, in parts, because joining them would take twice the room.
+        self._memo: list[tuple[pa.Array, pa.Array]] = []
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts meet."""
@@ -64,24 +65,25 @@ class ChunkEncoder:
         return ids, chunk_offsets[np.searchsorted(cuts, text_offsets)]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        wanted_at = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        known = pa.chunked_array([chunks for chunks, _ in self._memo], pa.large_binary())
+        wanted_at = pc.index_in(known, distinct)
+        remembered = pa.chunked_array([ids for _, ids in self._memo], _ID_LISTS)
+        found = remembered.filter(wanted_at.is_valid()).combine_chunks()
         places = np.full(len(distinct), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        places[wanted_at.drop_null().to_numpy()] = np.arange(len(found))
 
         new = np.flatnonzero(places < 0)
         new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
-        places[new] = len(self._chunks) + np.arange(len(new))
-        self._remember(distinct.take(new))
-
-        ids = self._ids.take(places)
-        if self._chunks.nbytes + self._ids.nbytes > self._memo_bytes:
-            self._chunks, self._ids = distinct, ids
+        places[new] = len(found) + np.arange(len(new))
+        ids = pa.concat_arrays([found, self._remember(distinct.take(new))]).take(places)
+        if known.nbytes + remembered.nbytes > self._memo_bytes or len(self._memo) > _MAX_PARTS:
+            self._memo = [(distinct, ids)]
         return ids
 
-    def _remember(self, chunks: pa.Array) -> None:
-        ids = []
+    def _remember(self, chunks: pa.Array) -> pa.Array:
+        calls = [pa.array([], _ID_LISTS)]
         for first in range(0, len(chunks), _CHUNKS_PER_CALL):
             encoded = self._encode_chunks(chunks.slice(first, _CHUNKS_PER_CALL).to_pylist())
-            ids.append(pa.array(encoded, _ID_LISTS))
-        self._chunks = pa.concat_arrays([self._chunks, chunks])
-        self._ids = pa.concat_arrays([self._ids, *ids])
+            calls.append(pa.array(encoded, _ID_LISTS))
+        self._memo.append((chunks, pa.concat_arrays(calls)))
+        return self._memo[-1][1]

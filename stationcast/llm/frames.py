@@ -20,6 +20,8 @@ T = TypeVar("T")
 
 CARRIED = "carried"
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def carry(df: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns in one struct, where no working column can clash with them."""
@@ -43,6 +45,15 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return restore(carried.select(CARRIED, "result.*"), *carried.schema["result"].dataType.names)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Both sides of the pipe hold several copies of a batch, all of them outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for an object that each Python worker builds once for all its tasks of a stage.
 

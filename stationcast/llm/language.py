@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 # Bounds the model, which is gathered in one place and broadcast.
 MAX_LANGUAGES = 1000
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _NGRAMS_AT_ONCE = 1024
 
 
