@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm import language, line_dedup, quality, tables
-from stationcast.llm.frames import carry, restore
+from stationcast.llm.frames import carry, limit_arrow_batches, restore
 from stationcast.llm.jaccard import JaccardJoin
 from stationcast.llm.jobs import CLASSIFIER_FOLDS, packing_layout
 from stationcast.session import build_session
@@ -28,6 +28,7 @@ logger = logging.getLogger(__name__)
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language more than by chance."""
+    limit_arrow_batches(spark)
     model = language.train(docs.where(~tables.is_held_out(CLASSIFIER_FOLDS)))
     if not model.languages:
         logger.warning("No document has a language to learn from; keeping all that have a letter")
@@ -38,6 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that the quality classifier rejects. A null text is judged as an empty one."""
+    limit_arrow_batches(spark)
     labels = tables.labels(spark, sf_dir).where(~tables.is_held_out(CLASSIFIER_FOLDS))
     net = quality.train(docs, labels)
     if not net.is_trained:
@@ -55,11 +57,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact or near copies, keep the document with the smallest id."""
+    limit_arrow_batches(spark)
     return JaccardJoin(docs).keep_one_of_each()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each piece its place in a sequence of 2048 tokens."""
+    limit_arrow_batches(spark)
     return packing_layout(docs)
 
 
