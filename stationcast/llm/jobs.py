@@ -18,6 +18,7 @@ from stationcast.llm import (
     tables,
 )
 from stationcast.llm.chunks import tokenizer_file
+from stationcast.llm.frames import limit_arrow_batches
 from stationcast.llm.jaccard import JaccardJoin
 from stationcast.llm.tables import is_held_out
 
@@ -48,6 +49,7 @@ def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every text's quality, with a quarter of the labels held out to judge the scores by."""
+    limit_arrow_batches(spark)
     docs, held_out = tables.documents(spark, tables_dir), is_held_out(CLASSIFIER_FOLDS)
     net = quality.train(docs, tables.labels(spark, tables_dir).where(~held_out))
     scored = quality.score(docs, net)
@@ -120,6 +122,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every text's language, with a quarter of the documents held out to judge it by."""
+    limit_arrow_batches(spark)
     docs, held_out = tables.documents(spark, tables_dir), is_held_out(CLASSIFIER_FOLDS)
     identified = language.identify(docs, language.train(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
