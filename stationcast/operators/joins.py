@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from stationcast.execution import materialize, task_count
 
@@ -53,7 +54,21 @@ def salted_join(
     hashes = (rows if keys_from is None else keys_from).select(key_hash.alias("hash"))
     hot_hashes = hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0]
     salts = F.when(key_hash.isin(hot_hashes), task_count(rows.sparkSession)).otherwise(1)
+    values = (_quoted(field.name) for field in rows.schema if _is_hashable(field.dataType))
     # The partition parts even exact copies and, unlike a random salt, is the same after a retry.
-    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *values), salts))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*key, "salt"], how).drop("salt")
+    # Without the hint, a low estimate of the lookup's size would have it broadcast after all.
+    return salted.join(copies.hint("merge"), [*key, "salt"], how).drop("salt")
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -29,13 +29,19 @@ def test_running_totals_equal_those_of_one_window_per_group(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed, how):
-    lookup = spark.range(500).selectExpr("id AS key", "-id AS value").hint("merge")
+    lookup = spark.range(500).selectExpr("id AS key", "-id AS value")
     joined = joins.salted_join(skewed, lookup, ["key"], how)
     assert_same_rows(joined.collect(), skewed.join(lookup, "key", how).collect())
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.5 * sum(per_task)
 
 
+def test_a_salted_join_carries_columns_of_any_type_and_name(spark, skewed):
+    rows = skewed.selectExpr("*", "struct(array(map('id', id)) AS maps) AS nested", "1 AS `a.b`")
+    joined = joins.salted_join(rows, spark.range(500).selectExpr("id AS key"), ["key"], "left")
+    assert joined.where("nested.maps[0].id = id AND `a.b` = 1").count() == 6000
+
+
 @pytest.mark.parametrize(
     "job",
     [
