@@ -46,15 +46,27 @@ def unparsed_readings(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_clean()).select(*MESSAGE_COLUMNS, "failed", *TEXT_COLUMNS)
 
 
-def convert_with_defaults(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct readings into converted ones, with gaps filled, and rejected ones.
+def keep_text_where(parsed: DataFrame, is_needed: Column) -> DataFrame:
+    """Empty the text cells of all other `parse_feed` rows, which makes them cheap to cache."""
+    return parsed.withColumns({name: F.when(is_needed, F.col(name)) for name in TEXT_COLUMNS})
+
+
+def mark_unconvertible(feed: DataFrame) -> DataFrame:
+    """`parse_feed`, with the garbled measurements' names in `unconvertible`.
+
+    Only readings that have some keep their text.
+    """
+    checked = parse_feed(feed).withColumn("unconvertible", _unconvertible())
+    return keep_text_where(checked, F.col("unconvertible") != "")
+
+
+def convert_with_defaults(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split distinct `mark_unconvertible` readings into converted and rejected ones.
 
     A missing measurement or an unreadable time takes the fixed defaults, counted in
     `defaults_used`. A garbled measurement rejects the reading, which keeps its text and names the
     offending fields in `unconvertible`.
     """
-    checked = parse_feed(feed).withColumn("unconvertible", _unconvertible())
-
     gaps = sum(F.isnull(name).cast("int") for name in MODEL_COLUMNS)
     good = checked.where("unconvertible = ''").select(
         "reading_id", "station_id", *MODEL_COLUMNS, gaps.alias("defaults_used")

@@ -19,6 +19,8 @@ from stationcast.operators.feed import (
     convert_with_defaults,
     garbled_cells,
     is_clean,
+    keep_text_where,
+    mark_unconvertible,
     once_per_reading,
     parse_feed,
     unparsed_readings,
@@ -48,8 +50,9 @@ def convert_readings_with_defaults(
     Writes `converted`, which it returns, `rejected` with the values as sent, and their `counts`.
     """
     output_dir = output_dir or new_folder(spark, "converted")
-    converted, rejected = convert_with_defaults(_feed(spark, tables_dir))
-    stored = write_tables(output_dir, converted=converted, rejected=rejected)
+    with cached(mark_unconvertible(_feed(spark, tables_dir))) as checked:
+        converted, rejected = convert_with_defaults(checked)
+        stored = write_tables(output_dir, converted=converted, rejected=rejected)
     counts = {name: table.count() for name, table in stored.items()}
     logger.info("Converted %(converted)d readings and rejected %(rejected)d", counts)
     report = typed_table(spark, [counts], "converted bigint, rejected bigint")
@@ -77,10 +80,10 @@ def upsert_feed_into_archive(
     if not archive.commits():
         archive.upsert(merge_target(read_table(spark, tables_dir, "observations")))
 
-    feed = parse_feed(_feed(spark, tables_dir))
-    unparsed = once_per_reading(unparsed_readings(feed))
-    quarantine = partial(write_table, unparsed, f"{output_dir}/quarantine")
-    run_concurrently(spark, [partial(_merge, feed.where(is_clean()), archive), quarantine])
+    with cached(keep_text_where(parse_feed(_feed(spark, tables_dir)), ~is_clean())) as feed:
+        unparsed = once_per_reading(unparsed_readings(feed))
+        quarantine = partial(write_table, unparsed, f"{output_dir}/quarantine")
+        run_concurrently(spark, [partial(_merge, feed.where(is_clean()), archive), quarantine])
     return archive.read().drop("reading_id")
 
 

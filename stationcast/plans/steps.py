@@ -101,11 +101,9 @@ def observations_against_domains(spark: SparkSession, tables_dir: str) -> DataFr
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many complete observations of each station fall in the training and the test part."""
     complete = training.complete_rows(_observations(spark, tables_dir))
-    train, test = (
-        columns.row_count(part, ["station_id"]).withColumn("subset", F.lit(name))
-        for name, part in zip(("train", "test"), sampling.train_test_split(complete, ["obs_id"]))
-    )
-    return train.unionByName(test)
+    subset = F.when(sampling.is_held_out(["obs_id"]), "test").otherwise("train")
+    sizes = columns.row_count(complete.withColumn("subset", subset), ["station_id", "subset"])
+    return sizes.select("station_id", "n", "subset")
 
 
 def typed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
