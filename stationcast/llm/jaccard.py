@@ -25,7 +25,7 @@ from stationcast.llm.frames import CARRIED, carry, restore
 from stationcast.llm.neighbourhoods import DIGEST, SHARD_SHINGLES, find_neighbourhoods, take_census
 from stationcast.llm.signature_tree import similar_sets
 from stationcast.llm.words import shingle_sets
-from stationcast.operators.joins import lookup_join
+from stationcast.operators.joins import lookup_join, salted_join
 
 BLOCK_SHINGLES = 250_000
 
@@ -64,6 +64,10 @@ class JaccardJoin:
         )
         weight = F.greatest("size", F.lit(_LEAST_WEIGHT))
         members = materialize(members.withColumn("weight", weight))
+        # Tiles are filled from these texts alone, so the corpus is joined for them only once.
+        texts, keys = self._texts.select("key", "text"), members.select("key").distinct()
+        self._candidates = materialize(lookup_join(texts, keys, ["key"]))
+
         is_large = (F.sum("weight") > block_shingles).alias("is_large")
         members = lookup_join(members, members.groupBy("anchor").agg(is_large), ["anchor"])
         self._small, self._large = members.where("NOT is_large"), members.where("is_large")
@@ -77,9 +81,7 @@ class JaccardJoin:
         Links that could only repeat a known connection are not looked for, so a group of near
         copies costs in proportion to its size.
         """
-        labels = self._labels.select("key", "size", F.col("first.doc_id").alias("component_id"))
-        labelled = lookup_join(self._rows.select("key", "doc_id"), labels, ["key"])
-        return labelled.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+        return self._for_each_row(self._labels, F.col("first.doc_id").alias("component_id"))
 
     def keep_one_of_each(self) -> DataFrame:
         """The rows of `docs` with the smallest id of each component; of repeated rows, one."""
@@ -92,8 +94,8 @@ class JaccardJoin:
 
         If ids are unique, `set_id` is the smallest `doc_id` with the same set.
         """
-        rows = lookup_join(self._rows.select("key", "doc_id"), self._set_ids, ["key"])
-        return rows.select("doc_id", F.col("size").alias("n_shingles"), "set_id")
+        sets = self._census.distinct.select(*DIGEST, F.col("key").alias("set_id"))
+        return self._for_each_row(self._for_each_text(sets), F.col("set_id"))
 
     def links(self) -> DataFrame:
         """Every link between different sets: `set_a` < `set_b` and their `similarity`."""
@@ -107,28 +109,35 @@ class JaccardJoin:
         members = materialize(self.membership())
         copies = members.dropna(subset="set_id").groupBy("set_id").agg(F.count("*").alias("copies"))
         both_ways = self.links().selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own, set_id)")
-        partners = lookup_join(both_ways, copies, ["set_id"]).select("own", "copies")
+        partners = salted_join(materialize(both_ways), copies, ["set_id"]).select("own", "copies")
         linked = copies.withColumn("copies", F.col("copies") - 1).union(partners)
         counts = linked.groupBy("set_id").agg(F.sum("copies").alias("n_links"))
-        counted = lookup_join(members, counts, ["set_id"], "left").fillna(0, ["n_links"])
+        counted = salted_join(members, counts, ["set_id"], "left").fillna(0, ["n_links"])
         return counted.select(*members.columns, "n_links")
 
-    @cached_property
-    def _set_ids(self) -> DataFrame:
-        sets = self._census.distinct.select(*DIGEST, F.col("key").alias("set_id"))
-        return lookup_join(self._census.by_key, sets, DIGEST, "left").drop(*DIGEST)
+    def _for_each_text(self, by_digest: DataFrame) -> DataFrame:
+        """Each text's `key` and `size`, with the columns of its set."""
+        return salted_join(self._census.by_key, by_digest, DIGEST, "left").drop(*DIGEST)
+
+    def _for_each_row(self, by_key: DataFrame, result: Column) -> DataFrame:
+        """Each row's `doc_id` and `n_shingles`, with a `result` of its text."""
+        if self._texts is self._rows:
+            rows = by_key.withColumnRenamed("key", "doc_id")
+        else:
+            rows = salted_join(self._rows.select("key", "doc_id"), by_key, ["key"])
+        return rows.select("doc_id", F.col("size").alias("n_shingles"), result)
 
     @cached_property
     def _labels(self) -> DataFrame:
         """Each text's `key` and `size`, and the id and key of the `first` of its component."""
-        roots = self._roots().withColumnRenamed("node", "set_id")
-        labels = lookup_join(self._set_ids, roots, ["set_id"], "left")
-        labels = labels.withColumn("root", F.coalesce("root", "set_id", "key"))
+        sets = self._census.distinct.select(*DIGEST, F.col("key").alias("node"))
+        labels = self._for_each_text(sets.join(self._roots().hint("merge"), "node", "left"))
+        labels = labels.select("key", "size", F.coalesce("root", "node", "key").alias("root"))
         if self._texts is self._rows:
             return labels.withColumn("first", F.expr("struct(root AS doc_id, root AS key)"))
-        labels = labels.join(self._texts.select("key", "doc_id"), "key")
+        labels = materialize(labels.join(self._texts.select("key", "doc_id").hint("merge"), "key"))
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
-        return lookup_join(labels, labels.groupBy("root").agg(first), ["root"])
+        return salted_join(labels, labels.groupBy("root").agg(first), ["root"]).drop("doc_id")
 
     def _roots(self) -> DataFrame:
         """The connected components of the distinct sets.
@@ -145,8 +154,8 @@ class JaccardJoin:
             tiles = tiles.unionByName(_tiles(blocks, F.col("block"), F.col("key")))
         roots = connected_components(self._join_tiles(tiles))
 
-        rooted = lookup_join(self._large, roots.withColumnRenamed("node", "key"), ["key"], "left")
-        rooted = rooted.withColumn("root", F.coalesce("root", "key"))
+        rooted = self._large.join(roots.toDF("key", "root").hint("merge"), "key", "left")
+        rooted = materialize(rooted.withColumn("root", F.coalesce("root", "key")))
         sizes = rooted.groupBy("anchor", "root").count()
         largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root")).alias("largest"))
         marked = lookup_join(rooted, largest, ["anchor"])
@@ -208,7 +217,7 @@ class JaccardJoin:
             return pa.table({"a": a.clip(max=b), "b": b.clip(min=a), "similarity": similarity})
 
         schema = "a long, b long, similarity double" if all_links else "a long, b long"
-        texts = lookup_join(self._texts.select("key", "text"), tiles, ["key"])
+        texts = lookup_join(self._candidates, tiles, ["key"])
         return texts.groupBy("tile").applyInArrow(join_tile, schema)
 
 

@@ -136,6 +136,14 @@ def test_the_join_is_right_when_nothing_can_be_broadcast(spark, monkeypatch):
     assert_same_rows(components.collect(), plain_components(families()))
 
 
+def test_the_digests_and_components_of_documents_are_never_broadcast(spark, capsys):
+    join = JaccardJoin(documents(spark, [(1, "one text"), (2, "One  text"), (3, None)]))
+    join.components().explain()
+    join.membership().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(join.membership().collect()) == [(1, 1, 1), (2, 1, 1), (3, 0, None)]
+
+
 def test_an_empty_table_has_no_components(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().collect() == join.keep_one_of_each().collect() == []
