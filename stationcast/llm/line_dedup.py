@@ -35,14 +35,14 @@ def drop_common_lines(
         runs = LineRuns(docs.sparkSession, folder, min_documents, fanout)
         for batch in range(batches):
             runs.add(batch, _count(hashed.where(F.pmod("text_hash", F.lit(batches)) == batch)))
-        return _drop(docs, lookup_join(_lines(hashed), runs.common(), ["line_hash"]))
+        return _drop(docs, hashed, lookup_join(_lines(hashed), runs.common(), ["line_hash"]))
 
 
 def add_and_drop_common_lines(docs: DataFrame, runs: LineRuns, batch: int) -> DataFrame:
     """Add a batch to lasting `runs` and drop its lines that are common by now."""
     hashed = _hash_lines(docs)
     runs.add(batch, _count(hashed))
-    return _drop(docs, lookup_join(_lines(hashed), runs.common(), ["line_hash"]))
+    return _drop(docs, hashed, lookup_join(_lines(hashed), runs.common(), ["line_hash"]))
 
 
 def add_and_keep_first_lines(docs: DataFrame, runs: LineRuns, batch: int) -> DataFrame:
@@ -58,7 +58,7 @@ def add_and_keep_first_lines(docs: DataFrame, runs: LineRuns, batch: int) -> Dat
     firsts = lines.groupBy("line_hash").agg(F.min(place).alias("first"))
     firsts = firsts.join(unseen.hint("merge"), "line_hash", "left_semi")
     judged = lookup_join(lines, firsts, ["line_hash"], "left")
-    return _drop(docs, judged.where(~place.eqNullSafe(F.col("first"))))
+    return _drop(docs, hashed, judged.where(~place.eqNullSafe(F.col("first"))))
 
 
 def _split(text: Column) -> Column:
@@ -98,12 +98,13 @@ def _count(hashed: DataFrame) -> DataFrame:
     return once_each.groupBy("line_hash").agg(F.count("*").alias("documents"))
 
 
-def _drop(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _drop(docs: DataFrame, hashed: DataFrame, lines: DataFrame) -> DataFrame:
     row_key = _row_key()
     cuts = materialize(lines.groupBy(*row_key).agg(F.collect_set("line").alias("dropped")))
     # A row's list may be long, so the size that allows a broadcast is counted in lines.
     size = cuts.agg(F.sum(F.size("dropped"))).first()[0] or 0
-    joined = lookup_join(carry(docs, **row_key), cuts, list(row_key), "left", lookup_rows=size)
+    keyed = carry(docs, **row_key)
+    joined = lookup_join(keyed, cuts, list(row_key), "left", lookup_rows=size, keys_from=hashed)
 
     split = joined.withColumns(
         {"lines": _split(F.col("carried.text")), "dropped": F.coalesce("dropped", F.array())}

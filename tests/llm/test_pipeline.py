@@ -2,8 +2,10 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stationcast.operators import joins
 from stationcast.sources.tables import typed_table
 from tests.llm.made_up import (
     assert_passed_through,
@@ -68,6 +70,19 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, tables, stage):
     assert stage(spark, corpus(spark, []), tables).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [(corpus_pipeline.drop_common_lines, 12), (corpus_pipeline.drop_near_duplicates, 1)],
+)
+def test_a_map_column_is_carried_when_nothing_can_be_broadcast(
+    spark, tables, monkeypatch, stage, kept
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    docs = corpus(spark, [(n, FOOTER) for n in range(12)])
+    result = stage(spark, docs.withColumn("tags", F.create_map(F.lit("id"), "doc_id")), tables)
+    assert sorted(row.tags["id"] for row in result.collect()) == list(range(kept))
+
+
 def test_classifiers_with_nothing_to_learn_from_reject_no_text(spark, tables):
     docs = corpus(spark, [(900, "some text"), (901, "12 34")])
     assert corpus_pipeline.keep_known_languages(spark, docs, tables).collect() == docs.head(1)
