@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stationcast.execution import materialize, ship_code_with_tasks
 from stationcast.llm.frames import carry, restore
-from stationcast.operators.joins import lookup_join
+from stationcast.operators.joins import salted_join
 from stationcast.operators.ranking import with_row_numbers
 
 BLOCK_GROUPS = 50_000
@@ -59,7 +59,7 @@ def assign_shards(
     groups = materialize(stored.groupBy("group").agg(F.sum("size").alias("size")))
     # With blocks this large, at most a half of any set of groups can be heavy.
     block_groups = max(block_groups, round(4 * shards / _HEAVY_SHARE))
-    placed = lookup_join(stored, _place(groups, shards, block_groups).drop("size"), ["group"])
+    placed = salted_join(stored, _place(groups, shards, block_groups).drop("size"), ["group"])
     numbered = with_row_numbers(placed, ["shard"], ["order", "group", "row"], "slot")
     return restore(numbered.withColumn("slot", F.col("slot") - 1), "shard", "slot")
 
