@@ -1,9 +1,13 @@
 """Fitting forests, restating them as node tables, and answering with them."""
 
+import threading
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationcast.models import tuning
 from stationcast.models.forest import Forest
 from stationcast.models.growing_forest import GrowingForest
 from stationcast.models.serving import predict_with_fallback, score_requests
@@ -12,6 +16,7 @@ from stationcast.models.training import (
     ForestSettings,
     complete_rows,
     feature_importances,
+    run_fits,
     score_table,
     to_forest,
     train_forest,
@@ -76,6 +81,41 @@ def test_tuning_measures_a_real_fit_of_each_size(examples):
     assert errors.where("num_trees = 10").first().cv_rmse == pytest.approx(np.mean(separate))
 
 
+def test_tuning_grows_shared_levels_once_and_errs_as_separate_fits_do(examples, monkeypatch):
+    fitted = []
+
+    def noted_fit(train, **size):
+        fitted.append(size)
+        return train_forest(train, **size)
+
+    monkeypatch.setattr(tuning, "train_forest", noted_fit)
+    _, errors = tune_forest_size(examples)
+    assert len(fitted) == 2 * 3 + 1
+    left_out = [fold_of(["obs_id"], 3) == fold for fold in range(3)]
+    for row in errors.collect():
+        size = {"num_trees": row.num_trees, "max_depth": row.max_depth}
+        separate = [
+            model_rmse(train_forest(examples.where(~fold), **size), examples.where(fold))
+            for fold in left_out
+        ]
+        assert row.cv_rmse == pytest.approx(np.mean(separate), rel=1e-9)
+
+
+def test_the_upper_levels_of_a_forest_are_the_shallower_forest(examples, model):
+    shallow = train_servable_forest(examples, ForestSettings(max_depth=3))
+    for upper, own in zip(to_forest(model).down_to(3).nodes(), shallow.nodes(), strict=True):
+        assert tuple(upper) == pytest.approx(tuple(own))
+
+
+@pytest.mark.parametrize(("rows", "at_once"), [(0, 4), (1000, 4), (1_500_000, 2), (30_000_000, 1)])
+def test_fits_run_side_by_side_only_while_they_leave_cores_idle(spark, rows, at_once):
+    def fit():
+        time.sleep(0.2)
+        return threading.get_ident()
+
+    assert len(set(run_fits(spark, [fit] * 5, rows))) == at_once
+
+
 def test_very_deep_trees_and_very_many_can_be_scored(examples):
     chain = [(0, 2**30, None, None, 1, -1.0, 0.0)]
     for depth in range(30):
