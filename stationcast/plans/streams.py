@@ -7,10 +7,12 @@ a stream and an interval to the `start_...` functions of `stationcast.streaming`
 from __future__ import annotations
 
 import itertools
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.execution import run_concurrently
 from stationcast.models.forest import Forest
 from stationcast.models.registry import ModelRegistry, newest_forest
 from stationcast.sources.storage import new_folder
@@ -114,11 +116,19 @@ def stream_retrain_and_serve(
     )
 
     server = start_serving(requests.stream(), registry, f"{output_dir}/server", "250 milliseconds")
+
+    def serve(number: int, asked: Column) -> None:
+        requests.deliver(number, asked)
+        server.catch_up()
+
     try:
         for number, (start, end) in enumerate(_periods(requests.table)):
-            requests.deliver(number, _within("requested_at", start, end))
-            server.catch_up()
-            observations.deliver(number, _within("received_at", start, end))
+            # A period may lie in a few files, so one delivery alone would leave most cores idle.
+            arrivals = [
+                partial(serve, number, _within("requested_at", start, end)),
+                partial(observations.deliver, number, _within("received_at", start, end)),
+            ]
+            run_concurrently(spark, arrivals)
             start_retraining(observations.stream(), registry, f"{output_dir}/trainer").finish()
     finally:
         server.query.stop()

@@ -1,5 +1,6 @@
 """Streams fed one file at a time, stopped between the files and made to repeat a batch."""
 
+import threading
 from datetime import date
 
 import pandas as pd
@@ -213,3 +214,19 @@ def test_the_server_switches_to_each_refitted_model(spark, medium_tables, tmp_pa
         assert served.estimate.to_numpy() == pytest.approx(expected, abs=0.0051)
         arrived = sum(arrivals < served.requested_at.min())
         assert registry.settings(model_id)["train_rows"] <= arrived
+
+
+def test_a_periods_requests_and_observations_arrive_together(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    both, deliver = threading.Barrier(2, timeout=20), streams.Inbox.deliver
+
+    def deliver_with_the_other(inbox, number, rows):
+        both.wait()
+        deliver(inbox, number, rows)
+
+    monkeypatch.setattr(streams.Inbox, "deliver", deliver_with_the_other)
+    answers = to_frame(streams.stream_retrain_and_serve(spark, small_tables, str(tmp_path)))
+    asked = read_frame(small_tables, "requests").drop_duplicates("request_id")
+    assert sorted(answers.request_id) == sorted(asked.request_id)
+    assert asked.merge(answers).sort_values("requested_at").model_id.is_monotonic_increasing
