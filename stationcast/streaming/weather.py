@@ -9,7 +9,7 @@ from stationcast.functions.clock import HOURS_PER_DAY, hour_of_day, month_number
 from stationcast.functions.values import measured_or_null
 from stationcast.operators.hourly import version
 from stationcast.sources.upsert_table import UpsertTable
-from stationcast.streaming.runner import StreamJob, start_stream
+from stationcast.streaming.runner import StreamJob, adaptive_execution, start_stream
 
 _DAY_KEY = ("station_id", "obs_date")
 _DAY_SCHEMA = (
@@ -50,7 +50,13 @@ def start_daily_weather(
     """Upsert into `days` the `daily_weather` of every day that a batch touches."""
     spark, month = observations.sparkSession, month_number("obs_date")
     days = UpsertTable(spark, f"{output_dir}/days", _DAY_SCHEMA, _DAY_KEY, month)
-    query = start_stream(daily_weather(observations), days.upsert, output_dir, interval)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Otherwise every partition of the state writes a small file of its own for every month.
+        with adaptive_execution(batch):
+            days.upsert(batch, batch_id)
+
+    query = start_stream(daily_weather(observations), store, output_dir, interval)
     return StreamJob(query, days.read)
 
 

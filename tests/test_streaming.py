@@ -129,6 +129,46 @@ def test_a_correction_replaces_its_hour_in_the_daily_summary(network):
     assert run() == [(1, date(2024, 2, 20), 2, 10.0, 20.0, 15.0, 0.0)]
 
 
+def test_a_batch_of_daily_summaries_writes_one_file_per_month(network):
+    def run():
+        return stored(start_daily_weather(network.stream("observations"), network.output))
+
+    for batch in range(2):
+        rows = (observation(100 * batch + n, n // 2, n % 2 * 240, 20.0) for n in range(80))
+        network.send("observations", *rows)
+        assert len(run()) == 80
+        files = network.folder.glob(f"output/days/changes/commit={batch}/*/*.parquet")
+        assert sorted(path.parent.name for path in files) == ["part=202402", "part=202403"]
+
+
+def test_daily_summaries_take_empty_batches_repeated_ids_and_missing_values(network):
+    def run():
+        return start_daily_weather(network.stream("observations"), network.output).finish()
+
+    # Made-up rows, broken on purpose.
+    def row(obs_id, station, time, received, temperature, rain):
+        return (obs_id, station, time, received, temperature, rain, None, None, None, None)
+
+    network.send("observations", row(1, 1, None, at(0), 20.0, 1.0))
+    assert run().collect() == []
+    twice = [row(2, 1, at(0), at(0), 12.0, 1.0)] * 2
+    network.send("observations", *twice, row(3, 1, at(1), at(1), 20.0, 2.0))
+    run()
+    network.send(
+        "observations",
+        row(2, 1, at(0), at(0), 10.0, 5.0),
+        row(4, 1, at(1), None, 99.0, 9.0),
+        row(5, 2, at(0), at(0), -9999.0, float("nan")),
+        row(6, None, at(0), at(0), 7.0, None),
+    )
+    day = date(2024, 2, 20)
+    assert run().sort("station_id").collect() == [
+        (None, day, 1, 7.0, 7.0, 7.0, None),
+        (1, day, 2, 12.0, 20.0, 16.0, 3.0),
+        (2, day, 1, None, None, None, None),
+    ]
+
+
 def test_later_rows_withdraw_an_alert(network):
     def run():
         return stored(start_error_alerts(network.stream("observations"), FOREST, network.output))
