upsert_feed_into_archive: stop handling the same rows twice

Symptom: The merge parsed part of the feed twice and shuffled its hours twice, and returning the table scanned the changed layers twice and shuffled every month, changed or not.
Evidence: On 4.0 million observations and 1.0 million readings, two writes raced to fill the feed's cache and parsed 324,515 readings again; the final read scanned 350,532 rows again and shuffled 131 MB.
Fix: The cache is filled before the writes start, the feed's hours are joined on their grouping key without a second cache, UpsertTable passes single-layer partitions straight through, and its new one_row_per_key option reads large changes in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1039 -> 764 s, shuffle 4.29 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.85 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3981 -> 3016 s, shuffle 26.21 -> 16.81 GB, spill 0.00 -> 0.00 GB, read 20.50 -> 17.10 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 955 -> 689 s, shuffle 3.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.78 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 520 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import month_of_year, utc_date
+from stationcast.functions.clock import epoch_hour, month_of_year, utc_date
 from stationcast.functions.values import all_finite, finite_or_null
 from stationcast.operators.hourly import current_per_hour
 from stationcast.schema import MEASUREMENTS
@@ -38,15 +38,21 @@ def merge_target(observations: DataFrame) -> DataFrame:
 
 
 def feed_changes(stored: DataFrame, feed_hours: DataFrame) -> DataFrame:
-    """The feed hours that are new or newer than the stored ones, with their `outcome`.
+    """The feed's `current_per_hour` rows that are new or newer than stored, with their `outcome`.
 
     At equal arrival times the feed beats the archive and the greater `reading_id` beats the
     lesser. A reading that is stored already is therefore no change, and an hour that the feed
     inserted stays `inserted` when the feed corrects it.
     """
     arrival = F.struct("received_at", "reading_id")
-    held = stored.select(*HOUR_KEY, arrival.alias("held"), F.col("outcome").alias("held_outcome"))
-    newer = feed_hours.join(held, list(HOUR_KEY), "left").where(
+    held = stored.select(
+        epoch_hour("obs_hour").alias("hour_no"),
+        "station_id",
+        arrival.alias("held"),
+        F.col("outcome").alias("held_outcome"),
+    )
+    # The feed's hours were grouped by this very key, so they need no second shuffle.
+    newer = feed_hours.join(held, ["hour_no", "station_id"], "left").where(
         F.isnull("held") | (arrival > F.col("held"))
     )
     outcome = F.when(F.col("held_outcome") != "inserted", "updated").otherwise("inserted")

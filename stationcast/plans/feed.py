@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.execution import cached, run_concurrently, spread
-from stationcast.functions.clock import month_number, utc_date
+from stationcast.functions.clock import clock_hour, month_number, utc_date
 from stationcast.operators.archive import (
     HOUR_KEY,
     MERGED_ARCHIVE_SCHEMA,
@@ -76,21 +76,25 @@ def upsert_feed_into_archive(
     """
     output_dir = output_dir or new_folder(spark, "merged")
     month = month_number(utc_date("obs_hour"))
-    archive = UpsertTable(spark, f"{output_dir}/archive", MERGED_ARCHIVE_SCHEMA, HOUR_KEY, month)
+    archive = UpsertTable(
+        spark, f"{output_dir}/archive", MERGED_ARCHIVE_SCHEMA, HOUR_KEY, month, one_row_per_key=True
+    )
     if not archive.commits():
         archive.upsert(merge_target(read_table(spark, tables_dir, "observations")))
 
     with cached(keep_text_where(parse_feed(_feed(spark, tables_dir)), ~is_clean())) as feed:
+        readings = feed.where(is_clean())
+        # This fills the cache first. Two writes that both found it empty would both parse the feed.
+        months = archive.partitions_of(readings.select(clock_hour("obs_ts").alias("obs_hour")))
         unparsed = once_per_reading(unparsed_readings(feed))
         quarantine = partial(write_table, unparsed, f"{output_dir}/quarantine")
-        run_concurrently(spark, [partial(_merge, feed.where(is_clean()), archive), quarantine])
+        run_concurrently(spark, [partial(_merge, readings, archive, months), quarantine])
     return archive.read().drop("reading_id")
 
 
-def _merge(readings: DataFrame, archive: UpsertTable) -> None:
-    with cached(current_per_hour(readings, MEASUREMENTS, "reading_id")) as feed_hours:
-        stored = archive.read(partitions=archive.partitions_of(feed_hours))
-        archive.upsert(feed_changes(stored, feed_hours))
+def _merge(readings: DataFrame, archive: UpsertTable, months: list[int]) -> None:
+    feed_hours = current_per_hour(readings, MEASUREMENTS, "reading_id")
+    archive.upsert(feed_changes(archive.read(partitions=months), feed_hours))
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:

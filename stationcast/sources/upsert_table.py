@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from stationcast.sources.tables import typed_table
 MAX_LAYERS = 16
 
 # A compaction stops above a layer that is so many times larger than all the newer ones together.
+# A read tries to leave such a layer unshuffled.
 _SIZE_RATIO = 2
 
 _LAYER_PATTERNS = {"changes": "commit=*/part=*", "merged": "commit=*/part=*/since=*"}
@@ -45,6 +46,7 @@ class UpsertTable:
 
     `partition` is a whole number that follows from the key. A key may have several rows, which are
     replaced together. Key columns must not be null, and a table takes one writer at a time.
+    Declaring `one_row_per_key` changes no result, but lets large changes be read in one pass.
     """
 
     def __init__(
@@ -54,9 +56,11 @@ class UpsertTable:
         schema: str,
         key: Sequence[str],
         partition: Column | None = None,
+        one_row_per_key: bool = False,
     ) -> None:
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
         self._partition = F.lit(0) if partition is None else partition
+        self._one_row_per_key = one_row_per_key
         self._own = OwnFolders(spark)
 
     def commits(self) -> list[int]:
@@ -160,12 +164,29 @@ class UpsertTable:
 
     def _latest(self, partitions: list[list[_Layer]]) -> DataFrame:
         """Each key's rows, or its deletion, from the last of the layers that names it."""
-        rows = self._scan([layer for layers in partitions for layer in layers])
+        settled = self._scan([layers[0] for layers in partitions if len(layers) == 1])
+        oldest = [layers[0] for layers in partitions if len(layers) > 1]
         later = [layer for layers in partitions for layer in layers[1:]]
         if not later:
-            return rows
-        # Only the changed keys are grouped. While they are few, the oldest layers stay unshuffled.
-        last = self._scan(later).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            return settled
+        rows = self._scan(oldest + later)
+        if self._one_row_per_key and self._size(oldest) <= _SIZE_RATIO * self._size(later):
+            return settled.union(self._last_of_each_key(rows))
+        return settled.union(self._not_replaced(rows, self._scan(later)))
+
+    def _size(self, layers: list[_Layer]) -> int:
+        return sum(size_in_bytes(self.spark, layer.folder) for layer in layers)
+
+    def _last_of_each_key(self, rows: DataFrame) -> DataFrame:
+        """Reads every row once. As in a join, a key with a null in it replaces nothing."""
+        is_kept = F.col("commit") == F.max("commit").over(Window.partitionBy(*self.key))
+        for name in self.key:
+            is_kept |= F.isnull(name)
+        return rows.withColumn("is_kept", is_kept).where("is_kept").drop("is_kept")
+
+    def _not_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Groups only the changed keys. While they are few, the oldest layers stay unshuffled."""
+        last = changes.groupBy(*self.key).agg(F.max("commit").alias("commit"))
         replaced = [F.col(f"row.{name}") == F.col(f"last.{name}") for name in self.key]
         replaced.append(F.col("row.commit") < F.col("last.commit"))
         return rows.alias("row").join(last.alias("last"), replaced, "left_anti")

@@ -175,3 +175,18 @@ def test_the_feed_wins_a_tie_with_the_archive_but_not_if_it_is_older(example):
         (1, at(2), 20.0, 0.0, 1000.0, 60.0, at(7), "kept"),
         (1, at(3), 25.0, 0.0, 1000.0, 60.0, at(4), "inserted"),
     )
+
+
+def test_a_merge_takes_copies_empty_tables_and_rows_without_a_station(example):
+    example.given().expect(feed.upsert_feed_into_archive)
+    # Made-up rows, broken on purpose.
+    sent = (at(5), "2024/02/20", "0000 UTC", "21", "0", "1000", "60")
+    example.given(
+        observations=[*[observation(1, 1, 0, 20.0)] * 2, observation(2, None, 0, 20.0)],
+        feed_readings=[(1, 1, *sent), (1, 1, *sent), (2, None, *sent), (3, 1, at(9), *[None] * 6)],
+    ).expect(
+        feed.upsert_feed_into_archive,
+        (1, at(0), 21.0, 0.0, 1000.0, 60.0, at(5), "updated"),
+        (None, at(0), 20.0, 0.0, 1000.0, 60.0, at(0), "kept"),
+        (None, at(0), 21.0, 0.0, 1000.0, 60.0, at(5), "inserted"),
+    )

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from stationcast.models.archive_scoring import score_observations
 from stationcast.operators import export_audit, joins, run_errors
+from stationcast.operators.archive import feed_changes
 from stationcast.operators.feed import is_clean, parse_feed
-from stationcast.plans import archive, diagnostics, requests, scoring
+from stationcast.operators.hourly import current_per_hour
+from stationcast.plans import archive, diagnostics, feed, requests, scoring
 from stationcast.sources.exports import parse_exports
 from stationcast.sources.tables import read_table
-from tests.made_up import random_forest
+from tests.made_up import at, observation, random_forest
 
 
 @pytest.fixture
@@ -93,3 +95,34 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     lookup = spark.range(lookup_rows).withColumn("value", F.col("id"))
     assert ("salt" in plan_of(joins.lookup_join(spark.range(100), lookup, ["id"]))) == salted
+
+
+def test_the_merged_archive_reads_each_layer_once_and_shuffles_only_changed_months(
+    spark, example, plan_of
+):
+    reading = (1, 1, at(5), "2024/02/20", "0000 UTC", "21", "0", "1000", "60")
+    hours = [observation(1, 1, 0, 20.0), observation(2, 1, 240, 20.0)]
+    example.given(observations=hours, feed_readings=[reading])
+    plan = plan_of(feed.upsert_feed_into_archive(spark, str(example.folder)))
+    march, february = re.findall(r"^Location: .*", plan, re.MULTILINE)
+    assert march.endswith("part=202403]") and "part=202402" in february
+    steps = [step for step in operators(plan) if step in ("Scan", "Exchange", "Union")]
+    assert steps == ["Scan", "Scan", "Exchange", "Union"]
+
+
+def test_the_feed_is_cached_before_its_two_writes_start(spark, odd_tables, monkeypatch):
+    def whole_caches():
+        caches = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {each.id() for each in caches if each.numCachedPartitions() == each.numPartitions()}
+
+    before, added = whole_caches(), []
+    monkeypatch.setattr(feed, "run_concurrently", lambda *_: added.extend(whole_caches() - before))
+    feed.upsert_feed_into_archive(spark, odd_tables)
+    assert len(added) == 1
+
+
+def test_feed_hours_meet_the_stored_ones_without_a_second_shuffle(spark, odd_tables, plan_of):
+    readings = parse_feed(read_table(spark, odd_tables, "feed_readings"))
+    stored = readings.selectExpr("*", "obs_ts AS obs_hour", "'kept' AS outcome").hint("merge")
+    changes = feed_changes(stored, current_per_hour(readings, ["temperature"], "reading_id"))
+    assert operators(plan_of(changes)).count("Exchange") == 2

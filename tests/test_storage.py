@@ -10,6 +10,7 @@ from stationcast.models.registry import ModelRegistry
 from stationcast.sources import storage, upsert_table
 from stationcast.sources.tables import typed_table
 from stationcast.sources.upsert_table import UpsertTable
+from tests.comparison import assert_same_rows
 from tests.made_up import constant_forest, random_forest
 
 SCHEMA = "key int, value string"
@@ -66,6 +67,20 @@ def test_upserts_insert_replace_and_delete_whole_keys(table):
     assert sorted(table.read(before=1).collect()) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
 
 
+@pytest.mark.parametrize(("unchanged", "is_joined"), [(0, False), (5000, True)])
+def test_large_and_small_changes_are_read_alike(spark, tmp_path, capsys, unchanged, is_joined):
+    part = F.expr("coalesce(key DIV 10000, 0)")
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], part, one_row_per_key=True)
+    assert table.read().collect() == []
+    others = [(10_000, "elsewhere"), *((10 + n, str(n**3)) for n in range(unchanged))]
+    upsert(table, [(1, "a"), (2, "b"), (3, "c"), (None, "d"), *others])
+    upsert(table, [(1, "e"), (2, None), (4, "f"), (4, "f"), (None, "g")])
+    expected = [(1, "e"), (3, "c"), (4, "f"), (4, "f"), (None, "d"), (None, "g"), *others]
+    assert_same_rows(table.read().collect(), expected)
+    table.read().explain()
+    assert ("Join" in capsys.readouterr().out) == is_joined
+
+
 def test_an_unfinished_commit_is_invisible_and_a_repeated_one_doubles_nothing(table, tmp_path):
     upsert(table, [(1, "a")])
     upsert(table, [(1, "b")])
