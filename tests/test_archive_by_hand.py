@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from stationcast.plans import archive
-from tests.made_up import INF, NAN, at, observation
+from tests.made_up import INF, NAN, at, export_bytes, observation
 
 
 def series(station, temperatures):
@@ -104,3 +104,25 @@ def test_the_five_nearest_stations_count_whether_they_report_or_not(example):
         (1, at(1), 20.0, 2, 17.25),
         (1, at(2), 20.0, 0, None),
     ]
+
+
+@pytest.mark.parametrize(
+    ("sited", "expected"),
+    [
+        ([], []),
+        ([1], [(1, at(0), 0.0, 0, None)]),
+        ([1, 2], [(1, at(0), 0.0, 1, 8.0), (2, at(0), 8.0, 1, 0.0), (2, at(1), 9.0, 0, None)]),
+    ],
+)
+def test_the_neighbour_check_takes_few_sites_repeated_ids_and_nulls(example, sited, expected):
+    # Made-up rows, broken on purpose.
+    untimed = (5, 1, None, *observation(5, 1, 0, 20.0)[3:])
+    repeated = [observation(7, 2, 0, 6.0), *[observation(7, 2, 0, 8.0)] * 2]
+    others = [observation(8, 2, 1, 9.0), observation(9, None, 0, 30.0)]
+    example.given(
+        export_files=[(n, n, "a.csv", at(0), export_bytes()) for n in sited] * 2,
+        observations=[*series(1, [-0.0, None]), untimed, *repeated, *others],
+    )
+    checked = sorted(example.rows_of(archive.neighbour_temperature_check))
+    assert checked == expected
+    assert "-0.0" not in [str(row[2]) for row in checked]

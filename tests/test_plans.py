@@ -11,8 +11,10 @@ from stationcast.operators.archive import feed_changes
 from stationcast.operators.feed import is_clean, parse_feed
 from stationcast.operators.hourly import current_per_hour
 from stationcast.plans import archive, diagnostics, feed, requests, scoring
+from stationcast.plans.archive_sql import NEIGHBOUR_TEMPERATURE_CHECK
 from stationcast.sources.exports import parse_exports
 from stationcast.sources.tables import read_table
+from tests.comparison import assert_matches_sql
 from tests.made_up import at, observation, random_forest
 
 
@@ -126,3 +128,21 @@ def test_feed_hours_meet_the_stored_ones_without_a_second_shuffle(spark, odd_tab
     stored = readings.selectExpr("*", "obs_ts AS obs_hour", "'kept' AS outcome").hint("merge")
     changes = feed_changes(stored, current_per_hour(readings, ["temperature"], "reading_id"))
     assert operators(plan_of(changes)).count("Exchange") == 2
+
+
+def test_readings_are_copied_for_their_neighbours_after_the_last_shuffle(
+    spark, odd_tables, plan_of
+):
+    steps = operators(plan_of(archive.neighbour_temperature_check(spark, odd_tables)))
+    moves = [step for step in steps if step == "Exchange" or step.endswith("Join")]
+    assert moves == ["BroadcastHashJoin", "Exchange", "Exchange", "BroadcastHashJoin"]
+
+
+def test_a_large_network_broadcasts_neither_sites_nor_neighbours(
+    spark, odd_tables, plan_of, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    checked = archive.neighbour_temperature_check(spark, odd_tables)
+    steps = operators(plan_of(checked))
+    assert "BroadcastExchange" not in steps and steps.count("Exchange") == 3
+    assert_matches_sql(checked, NEIGHBOUR_TEMPERATURE_CHECK, odd_tables)
